@@ -8,7 +8,7 @@ a guess: it is measured first, and there is always a second way for what is too
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField, TimestampNTZType
 
@@ -39,12 +39,11 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def measure(rows: DataFrame) -> Measured:
-    """Pin the rows and take their size in the same pass."""
-    size = Observation()
+    """Pin the rows and take their size."""
+    pinned = pin(rows)
     row_bytes = sum(map(_field_bytes, rows.schema), F.lit(16).cast("long"))
-    pinned = pin(rows.observe(size, F.count("*").alias("count"), F.sum(row_bytes).alias("bytes")))
-    observed = size.get
-    return Measured(pinned, observed["count"], observed["bytes"] or 0)
+    ((count, size),) = pinned.agg(F.count("*"), F.sum(row_bytes)).collect()
+    return Measured(pinned, count, size or 0)
 
 
 def lookup(

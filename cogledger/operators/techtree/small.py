@@ -1,19 +1,18 @@
 """Walks over one game's tree inside a task, for trees that were measured to fit."""
 
-import sys
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 from itertools import batched
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Tasks get these functions by value, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cogledger.session import ship_by_value
+
+ship_by_value(__name__)
 
 # Every research of a tree with its direct prerequisites.
 Tree = dict[str, set[str]]

@@ -1 +1,46 @@
-"""Jobs that fit and test models."""
+"""Jobs that fit models on each game's latest import. Those that test a model log its quality."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cogledger.learning import forecast, launches, neighbours, next_research, playstyles, recipes
+from cogledger.learning.evaluation import Evaluated
+from cogledger.plans.inputs import latest_facts
+
+_log = logging.getLogger(__name__)
+
+
+def similar_forces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each force the five forces of other games with the most similar production mix."""
+    return neighbours.similar_forces(latest_facts(spark, data_dir))
+
+
+def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the forces of all games into eight play styles by what they produce."""
+    return playstyles.playstyles(latest_facts(spark, data_dir))
+
+
+def launch_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict from each force's first hour whether it launches, with models of other games."""
+    return _reported("launch prediction", launches.predict_launches(latest_facts(spark, data_dir)))
+
+
+def production_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the last reading of each item and fluid counter from the readings before it."""
+    return _reported("production forecast", forecast.backtest(latest_facts(spark, data_dir)))
+
+
+def next_research_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest three researches for each force, and test them against the one it really took."""
+    return _reported("next research", next_research.backtest(latest_facts(spark, data_dir)))
+
+
+def recipe_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn how much of which ingredients goes into each item and fluid."""
+    return recipes.infer_recipes(latest_facts(spark, data_dir))
+
+
+def _reported(model: str, result: Evaluated) -> DataFrame:
+    _log.info("%s: %s", model, result.metrics)
+    return result.predictions

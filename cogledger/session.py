@@ -3,12 +3,13 @@
 import atexit
 import re
 import shutil
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -59,3 +60,8 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so executors need no copy of the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
