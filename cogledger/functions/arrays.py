@@ -1,4 +1,4 @@
-"""Array expressions whose cost stays linear in the length of the array."""
+"""A helper for higher-order array expressions."""
 
 from collections.abc import Callable
 
@@ -12,24 +12,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     An expression that is mentioned inside a lambda is otherwise evaluated again for every element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def stretch_length(starts: Column, index: Column, items: Column) -> Column:
-    """How many of the items lie from ``starts[index]`` up to the next start or the end."""
-    return F.coalesce(F.get(starts, index + 1), F.size(items)) - F.get(starts, index)
-
-
-def forward_fill(array: Column) -> Column:
-    """Replace each null of a non-empty array by the nearest value before it, if there is one."""
-
-    def fill(items: Column) -> Column:
-        positions = F.sequence(F.lit(0), F.size(items) - 1)
-        known = F.filter(positions, lambda at: (at == 0) | F.get(items, at).isNotNull())
-        return let(known, lambda starts: F.flatten(repeats(items, starts)))
-
-    def repeats(items: Column, starts: Column) -> Column:
-        return F.transform(
-            starts, lambda at, i: F.array_repeat(F.get(items, at), stretch_length(starts, i, items))
-        )
-
-    return let(array, fill)

@@ -15,22 +15,18 @@ def clock_parts(field: Column) -> Column:
     return F.split(F.regexp_extract(field, _CLOCK, 1), ":")
 
 
-def clock_tick(parts: Column) -> Column:
-    """The clock in ticks; null for a bad clock or one beyond bigint."""
-    hours, minutes, seconds = _integers(parts)
-    ticks = F.try_add(
-        F.try_multiply(hours, F.lit(TICKS_PER_HOUR)),
-        F.try_add(
-            F.try_multiply(minutes, F.lit(TICKS_PER_MINUTE)),
-            F.try_multiply(seconds, F.lit(TICKS_PER_SECOND)),
-        ),
+def clock_tick(parts: str) -> Column:
+    """The clock in the named column of parts, in ticks; null for a bad clock or one beyond bigint."""
+    hours, minutes, seconds = (
+        f"try_multiply({part}, {ticks})"
+        for part, ticks in zip(_integers(parts), (TICKS_PER_HOUR, TICKS_PER_MINUTE, TICKS_PER_SECOND))
     )
-    return F.when(F.size(parts) == 3, ticks)
+    return F.expr(f"if(size({parts}) = 3, try_add({hours}, try_add({minutes}, {seconds})), NULL)")
 
 
-def clock_text(parts: Column) -> Column:
-    """The clock as unpadded ``h:m:s``. Minutes and seconds above 59 are kept as written."""
-    return F.when(F.size(parts) == 3, F.concat_ws(":", *_integers(parts)))
+def clock_text(parts: str) -> Column:
+    """The same clock as unpadded ``h:m:s``. Minutes and seconds above 59 are kept as written."""
+    return F.expr(f"if(size({parts}) = 3, concat_ws(':', {', '.join(_integers(parts))}), NULL)")
 
 
 def tick_text(tick: str) -> Column:
@@ -39,10 +35,10 @@ def tick_text(tick: str) -> Column:
     return F.concat_ws(":", game_hour(tick), minutes, seconds)
 
 
-def game_hour(tick: Column | str) -> Column:
+def game_hour(tick: str) -> Column:
     """The hour of play that a tick falls in, counted from 0."""
     return quotient(tick, TICKS_PER_HOUR)
 
 
-def _integers(parts: Column) -> list[Column]:
-    return [F.get(parts, index).try_cast("long") for index in range(3)]
+def _integers(parts: str) -> list[str]:
+    return [f"try_cast(get({parts}, {index}) AS bigint)" for index in range(3)]

@@ -1,11 +1,13 @@
-"""Predicates that pick facts by type and subtype. All of them are pushed down to Parquet."""
+"""Predicates that pick facts, mostly by type and subtype."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cogledger.model import MATERIAL_TYPES
+from cogledger.model import MATERIAL_TYPES, TAXONOMY
 
 Names = str | Sequence[str]
 
@@ -31,5 +33,15 @@ def is_tree_fact() -> Column:
     return is_tech_kind() & F.col("value").isNotNull() & (F.col("data_name") != F.col("data_type"))
 
 
+def in_taxonomy() -> Column:
+    """Whether a fact's type is known and allows its subtype."""
+    return reduce(or_, (is_kind(name, subtypes) for name, subtypes in TAXONOMY.items() if subtypes))
+
+
+def all_present(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
 def _is_among(column: str, names: Names) -> Column:
     return F.col(column) == names if isinstance(names, str) else F.col(column).isin(*names)

@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 _LEADING_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
 
-def numeric_prefix(text: Column | str) -> Column:
-    """The longest prefix of the text that is a number; empty if there is none."""
-    return F.regexp_extract(text, _LEADING_NUMBER, 0)
+def numeric_prefix(text: str) -> Column:
+    """The longest prefix of the named column that is a number; null if there is none."""
+    return F.regexp_substr(text, F.lit(_LEADING_NUMBER))
 
 
-def number(text: Column | str) -> Column:
-    """The text's numeric prefix as a double: ``12k`` is 12, ``nan`` is 0 and null stays null."""
-    prefix = F.nullif(numeric_prefix(text), F.lit(""))
-    return F.coalesce(prefix.cast("double"), F.when(F.isnotnull(text), 0.0))
+def number(text: str) -> Column:
+    """The column's numeric prefix as a double: ``12k`` is 12, ``nan`` is 0 and null stays null."""
+    return F.coalesce(numeric_prefix(text).cast("double"), F.when(F.isnotnull(text), 0.0))
 
 
-def quotient(dividend: Column | str, divisor: int) -> Column:
+def quotient(dividend: str, divisor: int) -> Column:
     """Whole-number division that is exact over the whole bigint range and floors negatives."""
-    dividend = F.col(dividend) if isinstance(dividend, str) else dividend
-    return F.call_function("div", dividend, F.lit(divisor)) - (dividend % divisor < 0).cast("long")
+    return F.expr(f"{dividend} DIV {divisor} - IF({dividend} % {divisor} < 0, 1, 0)")

@@ -1,4 +1,4 @@
-"""What the tokens of a line mean.
+"""What the tokens of a line mean, as expressions over an array column called ``tokens``.
 
 Markers set the type and subtype for the data that follows them:
 
@@ -6,76 +6,68 @@ Markers set the type and subtype for the data that follows them:
 * a type sets the type and keeps the subtype, so ``SOLID`` and ``FLUID`` never act as subtypes;
 * a subtype sets the subtype if the type in effect allows it, and is plain data otherwise.
 
-The type never depends on the subtype, so two forward fills over the line's few marker words
-settle both. That happens inside the row: labelling tokens needs no shuffle and no Python.
+A line is thus divided twice, into spans of one type and into spans of one subtype, and all tokens
+in the overlap of two spans mean the same. Both divisions open with a span at position -1, in which
+nothing is set yet. Finding them takes one pass over the tokens each.
 """
 
+from collections.abc import Iterable
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cogledger.functions.arrays import forward_fill, let, stretch_length
 from cogledger.model import ALIASES, TAXONOMY
 
 _TYPE_SET_BY = {name: name for name in TAXONOMY} | {word: to[0] for word, to in ALIASES.items()}
-_SUBTYPE_SET_BY = {word: to[1] for word, to in ALIASES.items()}
-_MARKER_WORDS = sorted({*TAXONOMY, *ALIASES, *chain(*TAXONOMY.values())})
-
-
-def in_taxonomy(data_type: Column, data_subtype: Column) -> Column:
-    """Whether the type allows the subtype; false if either is unknown or null."""
-    pairs = [f"{name}/{subtype}" for name, subtypes in TAXONOMY.items() for subtype in subtypes]
-    return F.coalesce(F.concat(data_type, F.lit("/"), data_subtype).isin(pairs), F.lit(False))
-
-
-def data_sections(tokens: Column) -> Column:
-    """Cut an array of tokens into the stretches of data between its markers.
-
-    Gives an array of ``(offset, length, data_type, data_subtype)``, with offsets from 0 and null
-    for a type or subtype that no marker has set yet.
-    """
-    return let(tokens, lambda tokens: let(_word_positions(tokens), lambda at: _cut(tokens, at)))
-
-
-def _word_positions(tokens: Column) -> Column:
-    """Where the marker words stand, after a -1 that opens the stretch before the first of them."""
-    positions = F.sequence(F.lit(-1), F.array_size(tokens) - 1)
-    return F.filter(positions, lambda at: (at < 0) | F.get(tokens, at).isin(_MARKER_WORDS))
-
-
-def _cut(tokens: Column, positions: Column) -> Column:
-    def describe(at: Column, data_type: Column) -> Column:
-        word = F.get(tokens, at)
-        sets_type = word.isin(*_TYPE_SET_BY)
-        sets_subtype = F.when(sets_type, _translate(word, _SUBTYPE_SET_BY)).when(
-            in_taxonomy(data_type, word), word
-        )
-        return F.struct(
-            at.alias("at"),
-            data_type.alias("data_type"),
-            sets_type.alias("sets_type"),
-            sets_subtype.alias("sets_subtype"),
-        )
-
-    def section(word: Column, index: Column, subtypes: Column) -> Column:
-        skipped = F.when(~word["sets_type"] & word["sets_subtype"].isNull(), 0).otherwise(1)
-        return F.struct(
-            (word["at"] + skipped).alias("offset"),
-            (stretch_length(positions, index, tokens) - skipped).alias("length"),
-            word["data_type"].alias("data_type"),
-            F.get(subtypes, index).alias("data_subtype"),
-        )
-
-    def sections(words: Column) -> Column:
-        return let(
-            forward_fill(words["sets_subtype"]),
-            lambda subtypes: F.transform(words, lambda word, i: section(word, i, subtypes)),
-        )
-
-    types = F.transform(positions, lambda at: _translate(F.get(tokens, at), _TYPE_SET_BY))
-    return let(F.zip_with(positions, forward_fill(types), describe), sections)
-
-
-def _translate(word: Column, meanings: dict[str, str]) -> Column:
-    return F.try_element_at(F.create_map(*map(F.lit, chain(*meanings.items()))), word)
+
+# The pairs of a marker that set the type and a word that sets the subtype from there on.
+_SUBTYPE_MARKERS = [(alias, alias) for alias in ALIASES] + [
+    (marker, word)
+    for marker, data_type in _TYPE_SET_BY.items()
+    for word in TAXONOMY[data_type]
+    if word not in TAXONOMY
+]
+_SUBTYPE_SET_BY = {word: ALIASES.get(word, [word])[-1] for _, word in _SUBTYPE_MARKERS}
+
+
+def type_starts() -> Column:
+    """The positions of the markers that set a type."""
+    return F.expr(
+        f"""filter(
+            sequence(-1, array_size(tokens) - 1),
+            p -> p < 0 OR get(tokens, p) IN ({_quoted(_TYPE_SET_BY)})
+        )"""
+    )
+
+
+def subtype_starts(type_starts: str) -> Column:
+    """The markers that set a subtype, as ``(position, type_span)``, the latter an index."""
+    sets_subtype = f"""
+        get(tokens, p) IN ({_quoted(_SUBTYPE_SET_BY)})
+        AND get(tokens, head) || ';' || get(tokens, p) IN ({_quoted(map(";".join, _SUBTYPE_MARKERS))})"""
+    span = f"sequence(head, coalesce(get({type_starts}, span + 1), size(tokens)) - 1)"
+    return F.expr(
+        f"""flatten(transform({type_starts}, (head, span) -> transform(
+            filter({span}, p -> p < 0 OR {sets_subtype}),
+            p -> named_struct('position', p, 'type_span', span)
+        )))"""
+    )
+
+
+def type_set_at(position: str) -> Column:
+    """The type that the marker at a position sets; null at -1."""
+    return _meaning(_TYPE_SET_BY, position)
+
+
+def subtype_set_at(position: str) -> Column:
+    """The subtype that the marker at a position sets; null at -1."""
+    return _meaning(_SUBTYPE_SET_BY, position)
+
+
+def _meaning(meanings: dict[str, str], position: str) -> Column:
+    return F.expr(f"map({_quoted(chain(*meanings.items()))})[get(tokens, {position})]")
+
+
+def _quoted(words: Iterable[str]) -> str:
+    return ", ".join(f"'{word}'" for word in words)

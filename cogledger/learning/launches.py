@@ -2,9 +2,9 @@
 
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +34,10 @@ def predict_launches(latest: DataFrame, folds: int = 3) -> Evaluated:
         )
         if not (launches and others):
             return scored.withColumn("probability", F.lit((launches + 1) / (launches + others + 2)))
-        regression = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4)
-        model = regression.fit(examples.where(F.col("fold") != held_out))
-        probability = vector_to_array("probability")[1].alias("probability")
-        return model.transform(scored).select(*examples.columns, probability)
+        regression = GeneralizedLinearRegression(
+            family="binomial", regParam=0.02, maxIter=10, tol=1e-3, predictionCol="probability"
+        )
+        return regression.fit(examples.where(F.col("fold") != held_out)).transform(scored)
 
     scores = pin(reduce(DataFrame.union, concurrently(latest.sparkSession, score, range(folds))))
     both_labels = len({row.launched for row in tallies}) == 2

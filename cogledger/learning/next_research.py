@@ -2,6 +2,7 @@
 
 Researches that the force's tree leaves open come first. Among equals, the one that more forces
 took right after the force's own last research wins, and then the one that more forces finished.
+Names that nobody ever finished, such as undefined prerequisites, are only a last resort.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from cogledger.model import FORCE
 from cogledger.operators import research
 from cogledger.operators.ordered import previous, scan, sum_after, sum_before
 from cogledger.operators.research import COMPLETION
-from cogledger.operators.sizing import lookup, pin
+from cogledger.operators.sizing import lookup, measure, pin
 
 _PICKS = ("pick_1", "pick_2", "pick_3")
 
@@ -35,8 +36,9 @@ def backtest(latest: DataFrame) -> Evaluated:
     visible, hidden = steps.where(~F.col("hidden")), steps.where("hidden")
     candidates = _candidates(visible, hidden.drop("research"), research.prerequisites(latest))
 
-    best = _picks(candidates, F.desc("open"), F.desc("followed"), F.desc("finished"))
-    most_finished = _picks(candidates.where(F.col("finished") > 0), F.desc("finished"))
+    ever_chosen = F.col("finished") > 0
+    best = _picks(candidates, ever_chosen.desc(), *map(F.desc, ["open", "followed", "finished"]))
+    most_finished = _picks(candidates.where(ever_chosen), F.desc("finished"))
     tested = (
         hidden.select(*FORCE, F.col("research").alias("held_out"))
         .join(best.toDF(*FORCE, "picks"), list(FORCE), "left")
@@ -65,14 +67,14 @@ def _candidates(visible: DataFrame, forces: DataFrame, edges: DataFrame) -> Data
     edges = pin(edges)
     named = research.tree_researches(edges).select("research", F.lit(0))
     finished = done.select("research", F.lit(1).alias("n")).union(named).groupBy("research")
-    finished = pin(finished.agg(F.sum("n").alias("finished")))
+    finished = measure(finished.agg(F.sum("n").alias("finished")))
     followed = visible.dropna(subset="after").groupBy("after", "research")
-    followed = pin(followed.agg(F.count("*").alias("followed")))
+    followed = measure(followed.agg(F.count("*").alias("followed")))
 
     ranking = ["overall", "after"]
-    votes = followed.join(finished, "research").withColumn("overall", F.lit(False))
+    votes = followed.rows.join(finished.join_side(), "research").withColumn("overall", F.lit(False))
     overall = {"overall": F.lit(True), "after": F.lit("")}
-    votes = votes.unionByName(finished.withColumns({**overall, "followed": F.col("finished")}))
+    votes = votes.unionByName(finished.rows.withColumns({**overall, "followed": F.col("finished")}))
     votes = votes.withColumns({"first": -F.col("followed"), "second": -F.col("finished")})
     ranks = scan(votes, ranking, ["first", "second", "research"], (1,), rank=sum_before(F.lit(1)))
 

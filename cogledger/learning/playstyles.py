@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cogledger.functions.arrays import let
 from cogledger.learning.profiles import profiles
 from cogledger.model import FORCE
-from cogledger.operators.sizing import lookup, pin
+from cogledger.operators.sizing import lookup, measure, pin
 from cogledger.session import concurrently
 
 # Mods bring ever more names, but the model must stay small. The names that weigh most get a
@@ -68,9 +68,9 @@ def _with_distances(styled: DataFrame) -> DataFrame:
     entries = _entries(styled).select(*FORCE, "style", "name", "share")
     sizes = F.broadcast(styled.groupBy("style").count())
     totals = entries.groupBy("style", "name").agg(F.sum("share").alias("total")).join(sizes, "style")
-    means = pin(totals.select("style", "name", (F.col("total") / F.col("count")).alias("mean")))
+    means = measure(totals.select("style", "name", (F.col("total") / F.col("count")).alias("mean")))
     squared = F.sum(F.col("mean") ** 2)
-    whole = means.groupBy("style").agg(squared.alias("whole"), F.count("*").alias("all_names"))
+    whole = means.rows.groupBy("style").agg(squared.alias("whole"), F.count("*").alias("all_names"))
     own = (
         lookup(entries, means, ["style", "name"], spread_by=FORCE)
         .groupBy(*FORCE, "style")

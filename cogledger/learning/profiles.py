@@ -7,6 +7,8 @@ from cogledger.functions.arrays import let
 from cogledger.model import FORCE
 from cogledger.operators.counters import final_readings
 
+_LARGEST_AMOUNT = 1e300
+
 
 def profiles(latest: DataFrame) -> DataFrame:
     """The ``names`` of the items that a force has made, most made first, and their ``shares``.
@@ -14,7 +16,9 @@ def profiles(latest: DataFrame) -> DataFrame:
     A row has one entry per item of the force, however many facts were logged about it.
     """
     made = final_readings(latest, "SOLID", "INPUT").where(F.col("amount") > 0)
-    items = F.sort_array(F.collect_list(F.struct("amount", "data_name")), asc=False)
+    # Corrupt values can be so large that their sum would not be a number any more.
+    amount = F.least("amount", F.lit(_LARGEST_AMOUNT)).alias("amount")
+    items = F.sort_array(F.collect_list(F.struct(amount, "data_name")), asc=False)
     amounts = F.col("items.amount")
     return (
         made.groupBy(*FORCE)

@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cogledger.functions.kinds import is_kind
 from cogledger.functions.numbers import quotient
 from cogledger.model import FORCE, MATERIAL_TYPES, TICKS_PER_HOUR
 from cogledger.operators.counters import rates
-from cogledger.operators.sizing import measure
 from cogledger.session import ship_by_value
 
 ship_by_value(__name__)
@@ -32,7 +32,7 @@ _REWEIGHTINGS = 20
 _PIVOTS = 10
 _LARGEST_GAIN = 1e100
 _STRETCH_TICKS = 3 * TICKS_PER_HOUR
-_GAINS_PER_SHARD = 100_000
+_FACTS_PER_SHARD = 100_000
 _FEWEST_SHARDS = 3
 # A shard judges a product only if it was made in this many of the ingredient's intervals.
 _MIN_INTERVALS = 10
@@ -45,20 +45,19 @@ def infer_recipes(latest: DataFrame, min_quantity: float = 0.5) -> DataFrame:
     counts the evidence. A pair is reported if two or more ``shards`` could judge it and even the
     lower quartile reaches ``min_quantity``.
     """
-    gains, count, _ = measure(
-        rates(latest, MATERIAL_TYPES).select(
-            F.xxhash64(*FORCE, quotient("ig_tick", _STRETCH_TICKS)).alias("stretch"),
-            F.xxhash64(*FORCE, "prev_tick").alias("start"),
-            F.xxhash64(*FORCE, "ig_tick").alias("end"),
-            (F.col("data_subtype") == "INPUT").alias("made"),
-            "data_type",
-            "data_name",
-            "gain",
-        )
+    logged = latest.where(is_kind(MATERIAL_TYPES)).count()
+    shards = max(_FEWEST_SHARDS, math.ceil(logged / _FACTS_PER_SHARD))
+    stretch = F.xxhash64(*FORCE, quotient("ig_tick", _STRETCH_TICKS))
+    gains = rates(latest, MATERIAL_TYPES).select(
+        F.pmod(stretch, F.lit(shards)).cast("int").alias("shard"),
+        F.xxhash64(*FORCE, "prev_tick").alias("start"),
+        F.xxhash64(*FORCE, "ig_tick").alias("end"),
+        (F.col("data_subtype") == "INPUT").alias("made"),
+        "data_type",
+        "data_name",
+        "gain",
     )
-    shards = max(_FEWEST_SHARDS, math.ceil(count / _GAINS_PER_SHARD))
-    dealt = gains.withColumn("shard", F.pmod("stretch", F.lit(shards)).cast("int"))
-    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+    by_shard = gains.repartitionById(shards, "shard").groupBy("shard")
     quartiles = F.percentile_approx("quantity", [0.25, 0.5, 0.75])
     return (
         by_shard.applyInPandas(_fit_shard, _FIT_SCHEMA)
@@ -82,19 +81,20 @@ def _fit_shard(gains: pd.DataFrame) -> pd.DataFrame:
     suspect = gains[["start", "end"]].isin([*falls["start"], *falls["end"]]).any(axis=1)
     gains = gains[~suspect & (gains["gain"] > 0)]
     by_item = gains.groupby(["data_type", "data_name"])
-    items = by_item.size().index
-    gains = gains.assign(item=by_item.ngroup(), interval=gains["start"] ^ gains["end"])
+    items = list(by_item.size().index)
+    gains = gains.assign(item=by_item.ngroup(), interval=gains.groupby(["start", "end"]).ngroup())
     made = gains.loc[gains["made"], ["interval", "item", "gain"]]
     fits = []
     for ingredient, used in gains[~gains["made"]].groupby("item"):
-        row = pd.Index(used["interval"]).get_indexer(made["interval"])
-        products = made.assign(row=row)[(row >= 0) & (made["item"] != ingredient)]
+        row_of = pd.Index(used["interval"]).get_indexer
+        products = made[(row_of(made["interval"]) >= 0) & (made["item"] != ingredient)]
         support = products["item"].value_counts().sort_index()
         support = support[support >= _MIN_INTERVALS]
         if 0 < len(support) < len(used):
             products = products[products["item"].isin(support.index)]
-            inputs = np.zeros((len(used), len(support)))
-            inputs[products["row"], support.index.get_indexer(products["item"])] = products["gain"]
+            cells = row_of(products["interval"]), support.index.get_indexer(products["item"])
+            inputs = np.zeros((len(used), len(support)), order="F")
+            inputs[cells] = products["gain"]
             quantities = _lower_edge(inputs, used["gain"].to_numpy())
             for (product, intervals), quantity in zip(support.items(), quantities):
                 fits.append((*items[product], *items[ingredient], quantity, intervals))
@@ -111,20 +111,24 @@ def _lower_edge(inputs: np.ndarray, output: np.ndarray) -> np.ndarray:
     inputs, output = inputs / length[:, None], output / length
     slopes, trust = np.ones(inputs.shape[1]), np.ones(len(output))
     for _ in range(_REWEIGHTINGS):
-        trusted = inputs.T * trust
-        slopes = _solve_non_negative(trusted @ inputs, trusted @ output, free=slopes > 0)
+        slopes = _fit_non_negative(inputs, output, trust, free=slopes > 0)
         excess = output - inputs @ slopes
         trust = np.where(excess > 0, _QUANTILE, 1 - _QUANTILE) / np.maximum(abs(excess), 1e-4)
     return slopes
 
 
-def _solve_non_negative(gram: np.ndarray, target: np.ndarray, free: np.ndarray) -> np.ndarray:
-    """Least squares with no negative slope, by block pivoting from a guess at the free ones."""
-    gram = gram + np.diag(1e-9 * np.diag(gram) + 1e-300)
+def _fit_non_negative(
+    inputs: np.ndarray, output: np.ndarray, trust: np.ndarray, free: np.ndarray
+) -> np.ndarray:
+    """Weighted least squares with no negative slope, by block pivoting from a guess at the free."""
     for _ in range(_PIVOTS):
-        slopes = np.zeros(len(target))
-        slopes[free] = np.linalg.solve(gram[np.ix_(free, free)], target[free])
-        misplaced = np.where(free, slopes < 0, gram @ slopes < target)
+        chosen = inputs[:, free]
+        trusted = chosen.T * trust
+        gram = trusted @ chosen
+        slopes = np.zeros(len(free))
+        slopes[free] = np.linalg.solve(gram + np.diag(1e-9 * gram.diagonal() + 1e-300), trusted @ output)
+        would_help = (trust * (output - chosen @ slopes[free])) @ inputs > 0
+        misplaced = np.where(free, slopes < 0, would_help)
         if not misplaced.any():
             break
         free = free ^ misplaced

@@ -7,7 +7,7 @@ from cogledger.model import COUNTER, COUNTER_TYPES, FACT_SCHEMA, SIDES
 from cogledger.operators import overview
 from cogledger.operators.counters import amounts
 from cogledger.operators.sizing import measure, pin
-from cogledger.sources.store import COMMITS_PER_SNAPSHOT, KeyedTable, Store
+from cogledger.sources.store import KeyedTable, Store
 
 _COUNTER_SCHEMA = (
     "game_name string, force string, data_type string, data_subtype string, data_name string, "
@@ -57,7 +57,7 @@ class LatestImportTable(Store):
         A newer import displaces its game's rows, more rows of the current one are added to them,
         and an older one that comes late is left out.
         """
-        if len(self.live_commits()) >= COMMITS_PER_SNAPSHOT:
+        if self.wants_snapshot():
             self.commit(snapshot=True, facts=self.facts(), dates=self._dates())
         stored = self._dates().withColumnRenamed("date", "stored")
         dates = overview.last_update(new_facts).join(stored, "game_name", "left")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cogledger.model import FACT_COLUMNS, FACT_SCHEMA
+from cogledger.session import unless_set
 from cogledger.sources.filesystem import literal
 
 
@@ -25,7 +26,10 @@ def export_games(facts: DataFrame, folder: str) -> None:
 
 def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Read the exported games back, and say where each lies and what it holds."""
-    exported = spark.read.schema(f"{FACT_SCHEMA}, game string").parquet(literal(folder))
+    # Spark would otherwise start a task of its own to list each game's folder.
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    with unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        exported = spark.read.schema(f"{FACT_SCHEMA}, game string").parquet(literal(folder))
     contents = exported.groupBy("game_name", F.col("game").alias("location")).agg(
         F.count_distinct("date").alias("imports"),
         F.count("*").alias("facts"),

@@ -42,8 +42,7 @@ def import_game(
 
 def append_imports(store: FactStore, log_lines: DataFrame, tech_lines: DataFrame) -> None:
     """Add the lines' facts and rejections to the store, whatever it holds already."""
-    facts, rejections = parse_imports(log_lines, tech_lines)
-    store.commit(facts=facts, rejections=rejections, imports=_imports_in(log_lines, tech_lines))
+    store.commit(**_tables_of(log_lines, tech_lines))
 
 
 def replace_imports(store: FactStore, log_lines: DataFrame, tech_lines: DataFrame) -> None:
@@ -52,9 +51,8 @@ def replace_imports(store: FactStore, log_lines: DataFrame, tech_lines: DataFram
     An import that gives no fact leaves the stored facts alone. Only the new rows are written, and
     running this twice gives the same tables as running it once.
     """
-    facts, rejections = parse_imports(log_lines, tech_lines)
     with store.transaction() as write:
-        new = write(facts=facts, rejections=rejections, imports=_imports_in(log_lines, tech_lines))
+        new = write(**_tables_of(log_lines, tech_lines))
         with_facts = _imports_in(new["facts"]).withColumn("table_name", F.lit("facts"))
         delivered = new["imports"].withColumn("table_name", F.lit("rejections"))
         write(replaced=with_facts.unionByName(delivered))
@@ -83,8 +81,7 @@ def load_pending(
                 lookup(lines, imports, IMPORT, "left_semi", spread_by=["line_pos"])
                 for lines in (log_lines, tech_lines)
             )
-            facts, rejections = parse_imports(logs, tech)
-            store.commit(facts=facts, rejections=rejections, imports=imports.rows)
+            append_imports(store, logs, tech)
             loaded += imports.count
     return loaded
 
@@ -112,6 +109,11 @@ def tally(loads: DataFrame, facts: DataFrame, rejections: DataFrame, key: tuple)
     )
 
 
+def _tables_of(log_lines: DataFrame, tech_lines: DataFrame) -> dict[str, DataFrame]:
+    parsed, imports = parse_imports(log_lines, tech_lines), _imports_in(log_lines, tech_lines)
+    return {"facts": parsed.facts, "rejections": parsed.rejections, "imports": imports}
+
+
 def _imports_in(rows: DataFrame, more: DataFrame | None = None) -> DataFrame:
     imports = rows.select(*IMPORT)
     return (imports if more is None else imports.union(more.select(*IMPORT))).distinct()

@@ -73,12 +73,12 @@ def load_requests(store: FactStore, requests: DataFrame, inbox: Inbox, label: st
     Requests are independent: two that name the same files load two copies.
     """
     checked = pin(check_requests(requests, inbox.files()))
-    lines = request_lines(checked, inbox).withColumnRenamed("line_no", "line_pos")
+    lines = pin(request_lines(checked, inbox).withColumnRenamed("line_no", "line_pos"))
     logs, tech = (lines.where(F.col("source") == source).drop("source") for source in _SOURCES)
-    facts, rejections = parse_imports(logs, tech, key=["request_id"])
+    parsed = parse_imports(logs, tech, key=["request_id"])
     imports = checked.where(F.col("status") == "ok").select(*IMPORT).distinct()
     with store.transaction(label) as write:
-        new = write(facts=facts, rejections=rejections, imports=imports)
+        new = write(facts=parsed.facts, rejections=parsed.rejections, imports=imports)
         counts = tally(checked, new["facts"], new["rejections"], ("request_id",))
         outcomes = checked.replace("ok", "loaded", "status").join(counts, "request_id")
         rejected = F.col("rejected_lines") + F.col("rejected_tokens")

@@ -8,7 +8,7 @@ values are left out. Repeats collapse in the partial aggregate, before anything
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cogledger.functions.kinds import Names, has_value
+from cogledger.functions.kinds import Names, all_present, has_value
 from cogledger.functions.numbers import number
 from cogledger.model import COUNTER, SIDES, STOCK, TICKS_PER_MINUTE
 from cogledger.operators.ordered import previous, scan
@@ -16,7 +16,9 @@ from cogledger.operators.ordered import previous, scan
 
 def amounts(facts: DataFrame, types: Names, subtypes: Names | None = None) -> DataFrame:
     """The facts of a kind that have a value, with its number as ``amount``."""
-    return facts.where(has_value(types, subtypes)).withColumn("amount", number("value"))
+    # Stating the null checks that joins would infer lets all users of a series share its shuffle.
+    usable = has_value(types, subtypes) & all_present([*COUNTER, "ig_tick"])
+    return facts.where(usable).withColumn("amount", number("value"))
 
 
 def readings(latest: DataFrame, types: Names, subtypes: Names = SIDES) -> DataFrame:

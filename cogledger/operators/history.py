@@ -45,9 +45,13 @@ def import_diff(facts: DataFrame) -> DataFrame:
 
     Tech-file kinds are left out, because every import stamps them with a new clock.
     """
-    age = F.col("imports") - F.col("import_no")
-    last_two = _imports(facts).where((age <= 1) & (F.col("imports") >= 2))
-    last_two = last_two.select(*IMPORT, (age == 0).alias("is_new"))
+    age = F.row_number().over(Window.partitionBy("game_name").orderBy(F.desc("date")))
+    newest = facts.select(*IMPORT).distinct().withColumn("age", age).where("age <= 2")
+    last_two = (
+        newest.withColumn("imports", F.count("*").over(Window.partitionBy("game_name")))
+        .where("imports = 2")
+        .selectExpr(*IMPORT, "age = 1 AS is_new")
+    )
     compared = lookup(facts.where(~is_tech_kind()), last_two, IMPORT, spread_by=["force", "ig_tick"])
     counts = compared.groupBy(*(name for name in _CONTENT if name != "ig_date")).agg(
         F.count_if(~F.col("is_new")).alias("old_copies"),
@@ -141,20 +145,14 @@ def restore(compacted: DataFrame, imports: DataFrame) -> DataFrame:
 
 
 def _imports(facts: DataFrame) -> DataFrame:
-    """Each import with its number, its neighbours' dates and its game's number of imports."""
+    """Each import with its number in its game and the dates of its neighbours."""
     by_date = _by_date("game_name")
-    return (
-        facts.select(*IMPORT)
-        .distinct()
-        .withColumns(
-            {
-                "import_no": F.row_number().over(by_date),
-                "prev_date": F.lag("date").over(by_date),
-                "next_date": F.lead("date").over(by_date),
-                "imports": F.count("*").over(Window.partitionBy("game_name")),
-            }
-        )
-    )
+    place = {
+        "import_no": F.row_number().over(by_date),
+        "prev_date": F.lag("date").over(by_date),
+        "next_date": F.lead("date").over(by_date),
+    }
+    return facts.select(*IMPORT).distinct().withColumns(place)
 
 
 def _by_date(*keys: str) -> WindowSpec:

@@ -82,6 +82,6 @@ def surviving_timeline(log_lines: DataFrame) -> DataFrame:
 def _scalar_tokens(log_lines: DataFrame, *types: str) -> DataFrame:
     """The well-formed data tokens of some types, with or without a subtype."""
     mentioning = log_lines.where(reduce(or_, map(F.col("line").contains, types)))
-    tokens = parsing.log_tokens(mentioning)
-    usable = tokens.where(is_kind(types) & ~parsing.has_extra_colon(F.col("token")))
+    tokens = parsing.parse_logs(mentioning).tokens
+    usable = tokens.where(is_kind(types) & ~F.expr(parsing.HAS_EXTRA_COLON))
     return usable.withColumn("amount", number("value"))

@@ -13,6 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cogledger.functions.kinds import all_present
 from cogledger.functions.numbers import quotient
 from cogledger.model import TICKS_PER_DAY
 
@@ -86,15 +87,16 @@ def scan(
 
     block = f"_block{len(widths)}"
     block_keys = [*keys, block]
-    # The join below would add these null checks to one of its sides only. Stated up front, both
-    # sides have the same plan up to the shuffle, and Spark runs that part once.
-    rows = rows.withColumn(block, quotient(order[0], widths[0]))
-    rows = reduce(DataFrame.where, map(F.isnotnull, block_keys), rows).repartition(*block_keys)
+    # The blocks feed both sides of a join. Spark computes and shuffles them only once if it finds
+    # the same plan on both, so null checks are stated up front and no column is left to prune.
+    others = [name for name in rows.columns if name not in keys]
+    rows = rows.where(all_present(keys)).withColumn(block, F.zeroifnull(quotient(order[0], widths[0])))
+    rows = rows.repartition(*block_keys)
 
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    summaries = rows.groupBy(*block_keys).agg(
-        *(spec.summarise(spec.value, position).alias(name) for name, spec in columns.items())
-    )
+    totals = (spec.summarise(spec.value, position).alias(name) for name, spec in columns.items())
+    summaries = rows.groupBy(*block_keys).agg(*totals, F.max(F.hash(*others)).alias("_unpruned"))
+    summaries = summaries.where(all_present(["_unpruned"])).drop("_unpruned")
     carries = {f"_{name}": replace(spec, value=F.col(name)) for name, spec in columns.items()}
     carried = scan(summaries, keys, [block], widths[1:], **carries)
     carried = carried.where(reduce(or_, map(F.isnotnull, carries))).select(*block_keys, *carries)

@@ -7,53 +7,64 @@ trimmed or converted, and what cannot be read is reported without stopping anyth
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cogledger.functions.clock import clock_parts, clock_text, clock_tick
-from cogledger.functions.tokens import data_sections
+from cogledger.functions.tokens import subtype_set_at, subtype_starts, type_set_at, type_starts
 from cogledger.model import IMPORT, MISSING_SUBTYPE
 from cogledger.operators.sizing import lookup
 
+# The condition that a log token has more colons than the one of ``name:value``.
+HAS_EXTRA_COLON = "substring_index(token, ':', 2) != token"
+
 _CONTEXT = ("force", "ig_date", "ig_tick")
-_FACT_FIELDS = (*_CONTEXT, "data_type", "data_subtype", "data_name", "value")
 _FIELDS_BEFORE_TOKENS = {"log": 3, "tech": 1}
 
 
-class Parsed(NamedTuple):
-    """What some lines gave. Both tables have the columns of those lines and ``source``.
+@dataclass(frozen=True)
+class Parsed:
+    """Some lines and their data tokens, each with a ``source`` and a ``reason`` if rejected."""
 
-    Facts add ``field_no`` and the fields of a fact. Rejections add ``reason`` and ``token``, which
-    is null when the whole line was rejected.
-    """
+    lines: DataFrame
+    tokens: DataFrame
+
+    @property
+    def facts(self) -> DataFrame:
+        """One row per accepted token, with its ``field_no`` and the fields of a fact."""
+        return _accepted(self.tokens).drop("token", "line")
 
-    facts: DataFrame
-    rejections: DataFrame
+    @property
+    def rejections(self) -> DataFrame:
+        """One row per rejected ``token``, and one with a null token per rejected line."""
+        origin = [name for name in self.lines.columns if name not in (*_CONTEXT, "research", "tokens")]
+        whole_lines = self.lines.selectExpr(*origin, "NULL")
+        return self.tokens.select(*origin, "token").union(whole_lines).where("reason IS NOT NULL")
 
 
 def check_log_lines(lines: DataFrame) -> DataFrame:
-    """Add each log line's clock, force and joined ``tokens``, and a ``reason`` if it is unusable."""
-    fields, clock = F.col("_fields"), F.col("_clock")
+    """Add each log line's clock, force and joined ``tokens``, and a ``reason`` if it is bad."""
     record = F.struct(
-        clock_text(clock).alias("ig_date"),
-        clock_tick(clock).alias("ig_tick"),
-        F.get(fields, 2).alias("force"),
-        F.get(fields, 3).alias("tokens"),
+        clock_text("_clock").alias("ig_date"),
+        clock_tick("_clock").alias("ig_tick"),
+        F.expr("get(_fields, 2) AS force"),
+        F.expr("get(_fields, 3) AS tokens"),
     )
-    reason = F.when(F.col("ig_tick").isNull(), "bad_clock").when(F.isnull("force"), "short_line")
+    reason = _first_of(bad_clock="ig_tick IS NULL", short_line="force IS NULL")
     return (
         lines.withColumn("_fields", F.split("line", ";", 4))
-        .withColumn("_clock", clock_parts(fields[0]))
+        .withColumn("_clock", clock_parts(F.get("_fields", 0)))
         # Filters cannot be pushed through a generator, so they never repeat the parsing.
-        .select(*lines.columns, F.inline(F.array(record)))
+        .select("*", F.inline(F.array(record)))
+        .drop("_fields", "_clock")
         .withColumns({"source": F.lit("log"), "reason": reason})
     )
 
 
 def check_tech_lines(lines: DataFrame) -> DataFrame:
-    """Add each tech line's research and joined ``tokens``, and a ``reason`` if it is unusable."""
+    """Add each tech line's research and joined ``tokens``, and a ``reason`` if it is bad."""
     header = F.substring_index("line", ";", 1)
     return lines.withColumns(
         {
@@ -75,105 +86,98 @@ def tech_records(tech_lines: DataFrame) -> DataFrame:
     return _accepted(check_tech_lines(tech_lines))
 
 
-def log_tokens(log_lines: DataFrame) -> DataFrame:
-    """One row per data token of a log, with its meaning and a ``reason`` if it gives no fact.
+def data_tokens(records: DataFrame, source: str) -> DataFrame:
+    """One row per data ``token`` of ``log`` or ``tech`` records, with its type and subtype.
 
-    ``name:value`` is split. A bare value is named after its type.
+    Each line is unnested into subtype spans, their overlaps with type spans, and the tokens there.
+    That takes time in proportion to the line's length, and needs no shuffle and no Python.
     """
-    token = F.col("token")
-    name = F.when(token.contains(":"), F.substring_index(token, ":", 1))
-    reason = (
-        F.when(F.col("data_type").isNull(), "no_type")
-        .when(F.col("data_subtype").isNull(), "no_subtype")
-        .when(has_extra_colon(token), "bad_pair")
+    kept = [name for name in records.columns if name != "tokens"]
+    type_spans = "sequence(subtype.type_span, coalesce(next.type_span, size(types) - 1))"
+    # The arrays are never null and are unnested in the outer form. Otherwise Spark would infer
+    # checks on them, push those down and work the spans out a second time, at far greater cost.
+    overlaps = (
+        records.withColumn("tokens", F.expr("split(coalesce(tokens, ''), ';')"))
+        .withColumn("types", type_starts())
+        .withColumn("subtypes", subtype_starts("types"))
+        .selectExpr("*", "posexplode_outer(subtypes) AS (nth, subtype)")
+        .selectExpr("*", "get(subtypes, nth + 1) AS next")
+        .selectExpr("*", f"explode({type_spans}) AS span")
+        .withColumns(
+            {
+                "data_type": type_set_at("types[span]"),
+                "data_subtype": subtype_set_at("subtype.position"),
+                "start": F.expr("greatest(types[span], subtype.position) + 1"),
+                "stop": F.expr("least(get(types, span + 1), next.position, size(tokens))"),
+            }
+        )
     )
-    return _data_tokens(log_records(log_lines), "log").withColumns(
-        {
-            "data_name": F.coalesce(name, "data_type"),
-            "value": F.substring_index(token, ":", -1),
-            "reason": reason,
-        }
+    field_no = f"start + pos + {_FIELDS_BEFORE_TOKENS[source]} AS field_no"
+    return (
+        overlaps.where("start < stop")
+        .selectExpr("*", "posexplode(slice(tokens, start + 1, stop - start)) AS (pos, token)")
+        .where("token != ''")
+        .selectExpr(*kept, field_no, "token", "data_type", "data_subtype")
     )
 
 
-def tech_tokens(tech_lines: DataFrame) -> DataFrame:
-    """One row per data token of a tech file, with the type and subtype in effect."""
-    return _data_tokens(tech_records(tech_lines), "tech")
-
-
 def tech_edges(tech_lines: DataFrame) -> DataFrame:
     """One row per edge from a ``research`` to a ``target`` that it unlocks or needs."""
-    typed = tech_tokens(tech_lines).where(F.col("data_type").isNotNull())
+    typed = data_tokens(tech_records(tech_lines), "tech").where("data_type IS NOT NULL")
     return typed.withColumns({"data_subtype": _tech_subtype(), "target": F.col("token")})
 
 
 def parse_logs(log_lines: DataFrame) -> Parsed:
-    """Flatten history logs. This is one pass over the lines, without a shuffle."""
-    return _outcome(log_lines, check_log_lines(log_lines), log_tokens(log_lines))
+    """Flatten history logs: ``name:value`` is split, and a bare value is named after its type."""
+    lines = check_log_lines(log_lines)
+    reason = _first_of(
+        no_type="data_type IS NULL", no_subtype="data_subtype IS NULL", bad_pair=HAS_EXTRA_COLON
+    )
+    fields = {
+        "data_name": F.expr("if(contains(token, ':'), substring_index(token, ':', 1), data_type)"),
+        "value": F.substring_index("token", ":", -1),
+        "reason": reason,
+    }
+    return Parsed(lines, data_tokens(_accepted(lines), "log").withColumns(fields))
 
 
-def parse_tech(tech_lines: DataFrame, log_lines: DataFrame, key: Sequence[str] = IMPORT) -> Parsed:
-    """Flatten tech files into facts named after their research.
+def parse_tech(tech_lines: DataFrame, logs: DataFrame, key: Sequence[str] = IMPORT) -> Parsed:
+    """Flatten tech files into facts named after their research, with whole tokens as values.
 
-    A tech file has no force or clock, so its facts take those of the last accepted line, in file
-    order, of the log with the same ``key``. Without such a line they are rejected.
+    A tech file has no force or clock, so its facts take those of the last of the log records, in
+    file order, that have the same ``key``. Without such a record they are rejected.
     """
+    lines = check_tech_lines(tech_lines)
     last_line = F.max_by(F.struct(*_CONTEXT), "line_pos").alias("last")
-    contexts = log_records(log_lines).groupBy(*key).agg(last_line).select(*key, "last.*")
-    records = lookup(tech_records(tech_lines), contexts, key, "left", spread_by=["line_pos"])
-    reason = F.when(F.isnull("data_type"), "no_type").when(F.isnull("ig_tick"), "no_context")
-    tokens = _data_tokens(records, "tech").withColumns(
-        {
-            "data_subtype": _tech_subtype(),
-            "data_name": F.col("research"),
-            "value": F.col("token"),
-            "reason": reason,
-        }
-    )
-    return _outcome(tech_lines, check_tech_lines(tech_lines), tokens)
+    contexts = logs.groupBy(*key).agg(last_line).select(*key, "last.*")
+    records = lookup(_accepted(lines), contexts, key, "left", spread_by=["line_pos"])
+    fields = {
+        "data_subtype": _tech_subtype(),
+        "value": F.col("token"),
+        "reason": _first_of(no_type="data_type IS NULL", no_context="ig_tick IS NULL"),
+    }
+    tokens = data_tokens(records, "tech").withColumnRenamed("research", "data_name")
+    return Parsed(lines, tokens.withColumns(fields))
 
 
 def parse_imports(
     log_lines: DataFrame, tech_lines: DataFrame, key: Sequence[str] = IMPORT
 ) -> Parsed:
     """Flatten both files of many imports. Repeated lines and tokens give repeated facts."""
-    logs, tech = parse_logs(log_lines), parse_tech(tech_lines, log_lines, key)
-    return Parsed(logs.facts.unionByName(tech.facts), logs.rejections.unionByName(tech.rejections))
-
-
-def has_extra_colon(token: Column) -> Column:
-    """Whether a log token has more colons than the one of ``name:value``."""
-    return F.substring_index(token, ":", 2) != token
-
+    logs = parse_logs(log_lines)
+    tech = parse_tech(tech_lines, _accepted(logs.lines), key)
+    lines = logs.lines.unionByName(tech.lines, allowMissingColumns=True)
+    return Parsed(lines, logs.tokens.unionByName(tech.tokens))
 
-def _data_tokens(records: DataFrame, source: str) -> DataFrame:
-    kept = [name for name in records.columns if name != "tokens"]
-    section = F.slice("tokens", F.col("offset") + 1, F.col("length"))
-    field_no = F.col("offset") + F.col("pos") + _FIELDS_BEFORE_TOKENS[source]
-    return (
-        records.withColumn("tokens", F.split("tokens", ";"))
-        .withColumn("sections", data_sections(F.col("tokens")))
-        # The outer form spares the emptiness check that would work out the sections twice.
-        .select(*kept, "tokens", F.inline_outer("sections"))
-        .select("*", F.posexplode(section).alias("pos", "token"))
-        .where(F.col("token") != "")
-        .select(*kept, field_no.alias("field_no"), "token", "data_type", "data_subtype")
-    )
 
-
-def _outcome(lines: DataFrame, checked_lines: DataFrame, tokens: DataFrame) -> Parsed:
-    origin = [*lines.columns, "source"]
-    rejected = F.col("reason").isNotNull()
-    bad_tokens = tokens.where(rejected).select(*origin, "token", "reason")
-    bad_lines = checked_lines.where(rejected).select(*origin, "reason")
-    return Parsed(
-        _accepted(tokens).select(*origin, "field_no", *_FACT_FIELDS),
-        bad_tokens.unionByName(bad_lines, allowMissingColumns=True),
-    )
+def _first_of(**conditions: str) -> Column:
+    """The name of the first condition that holds; null if none does."""
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def _accepted(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("reason").isNull()).drop("reason")
+    return rows.where("reason IS NULL").drop("reason")
 
 
 def _tech_subtype() -> Column:

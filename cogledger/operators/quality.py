@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cogledger.functions.kinds import is_kind
+from cogledger.functions.kinds import in_taxonomy, is_kind
 from cogledger.functions.numbers import numeric_prefix
-from cogledger.functions.tokens import in_taxonomy
 from cogledger.model import COUNTER_TYPES, IMPORT, SIDES
 from cogledger.operators import parsing
 from cogledger.operators.balances import BALANCE_KEY
@@ -55,22 +54,21 @@ def fact_profile(facts: DataFrame) -> DataFrame:
     counts = {
         "facts": F.count("*"),
         "null_values": F.count_if(whole.isNull()),
-        "clean_numbers": F.count_if((numeric > 0) & (numeric == whole)),
-        "prefix_numbers": F.count_if((numeric > 0) & (numeric < whole)),
-        "non_numbers": F.count_if(numeric == 0),
+        "clean_numbers": F.count_if(numeric == whole),
+        "prefix_numbers": F.count_if(numeric < whole),
+        "non_numbers": F.count_if(numeric.isNull() & whole.isNotNull()),
     }
-    known = in_taxonomy(F.col("data_type"), F.col("data_subtype")).alias("in_taxonomy")
     profile = lengths.groupBy(*kind).agg(*(count.alias(name) for name, count in counts.items()))
-    return profile.select(*kind, known, *counts)
+    return profile.select(*kind, in_taxonomy().alias("in_taxonomy"), *counts)
 
 
 def dangling_prerequisites(tech_lines: DataFrame) -> DataFrame:
     """Prerequisites that a tech file names but never defines."""
     key = [*IMPORT, "prerequisite"]
     named = (
-        parsing.tech_tokens(tech_lines)
+        parsing.tech_edges(tech_lines)
         .where(is_kind("RESEARCH", "PREREQUISITE"))
-        .withColumnRenamed("token", "prerequisite")
+        .withColumnRenamed("target", "prerequisite")
         .groupBy(*key)
         .agg(
             F.count_distinct("research").alias("needed_by"),

@@ -8,7 +8,7 @@ a guess: it is measured first, and there is always a second way for what is too
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField, TimestampNTZType
 
@@ -41,8 +41,8 @@ def pin(rows: DataFrame) -> DataFrame:
 def measure(rows: DataFrame) -> Measured:
     """Pin the rows and take their size."""
     pinned = pin(rows)
-    row_bytes = sum(map(_field_bytes, rows.schema), F.lit(16).cast("long"))
-    ((count, size),) = pinned.agg(F.count("*"), F.sum(row_bytes)).collect()
+    row_bytes = " + ".join(["16L", *map(_field_bytes, rows.schema)])
+    ((count, size),) = pinned.selectExpr("count(*)", f"sum({row_bytes})").collect()
     return Measured(pinned, count, size or 0)
 
 
@@ -100,7 +100,7 @@ def _salted_join(
     return joined.drop("_salt")
 
 
-def _field_bytes(field: StructField) -> Column | int:
+def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (NumericType, BooleanType, TimestampNTZType)):
-        return 8
-    return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + 16
+        return "8"
+    return f"16 + coalesce(octet_length(string(`{field.name}`)), 0)"

@@ -31,7 +31,9 @@ def classify_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every data token of both files with the type and subtype in effect where it stands."""
     logs, tech = waiting_lines(spark, data_dir)
     columns = ["source", *IMPORT, "line_pos", "field_no", "token", "data_type", "data_subtype"]
-    return parsing.log_tokens(logs).select(columns).union(parsing.tech_tokens(tech).select(columns))
+    of_logs = parsing.data_tokens(parsing.log_records(logs), "log")
+    of_tech = parsing.data_tokens(parsing.tech_records(tech), "tech")
+    return of_logs.select(columns).union(of_tech.select(columns))
 
 
 def log_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def tech_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def tech_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the tech files into facts, with the force and clock of their log's last line."""
     logs, tech = waiting_lines(spark, data_dir)
-    return parsing.parse_tech(tech, logs).facts.select(*FACT_COLUMNS)
+    return parsing.parse_tech(tech, parsing.log_records(logs)).facts.select(*FACT_COLUMNS)
 
 
 def waiting_facts(spark: SparkSession, data_dir: str) -> DataFrame:

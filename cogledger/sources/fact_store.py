@@ -44,7 +44,7 @@ class FactStore(Store):
         """A stored table with all its columns, less the rows of imports replaced since."""
         rows = self.read(name)
         columns = [column for column in rows.columns if column != "commit"]
-        if self.folders("replaced"):
+        if name in ("facts", "rejections") and self.folders("replaced"):
             replaced = self.read("replaced").where(F.col("table_name") == name)
             newest = replaced.groupBy(*IMPORT).agg(F.max("commit").alias("replaced_in"))
             rows = lookup(rows, newest, IMPORT, "left", spread_by=columns)

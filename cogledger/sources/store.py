@@ -49,6 +49,10 @@ class Store:
         snapshots = [at for at, commit in enumerate(commits) if commit.kind == "snapshot"]
         return commits[max(snapshots, default=0) :]
 
+    def wants_snapshot(self) -> bool:
+        """Whether readers have to merge so many commits that rewriting them as one pays off."""
+        return len(self.live_commits()) >= COMMITS_PER_SNAPSHOT
+
     def has(self, label: str) -> bool:
         """Whether a write with this label was finished, so that a retry can be skipped."""
         return any(commit.label == label for commit in self.commits())
@@ -122,7 +126,7 @@ class KeyedTable(Store):
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Let the rows take the place of all stored rows with the same keys."""
-        if len(self.live_commits()) >= COMMITS_PER_SNAPSHOT:
+        if self.wants_snapshot():
             self.commit(snapshot=True, rows=self.rows())
         self.commit(label, rows=rows)
 

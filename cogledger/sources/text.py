@@ -3,21 +3,22 @@
 import posixpath
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cogledger.operators.sizing import lookup, pin
+from cogledger.operators.ordered import scan, sum_before
 from cogledger.sources import filesystem
 
 # Up to this many wanted files are picked from a folder's listing; for more, all files are read.
-_MOST_FILES_TO_PICK = 20_000
+_MOST_FILES_TO_PICK = 5_000
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_no`` and ``line`` of each line of one file."""
     if posixpath.basename(path).startswith(("_", ".")):
         raise ValueError(f"Spark does not read files whose name starts with '_' or '.': {path}")
-    return _numbered_lines(spark.read.text(filesystem.literal(path)), F.col("uri")).drop("file")
+    text = spark.read.text(filesystem.literal(path))
+    return _numbered_lines(text.withColumn("file", F.col("_metadata.file_name"))).drop("file")
 
 
 class Inbox:
@@ -36,22 +37,21 @@ class Inbox:
         """The ``path`` and ``file`` of everything that is there now, empty files included."""
         if self._manifest is not None:
             return self._manifest
-        uris = pa.table({"uri": pa.array(self._scan().inputFiles(), pa.string())})
+        uris = pa.table({"uri": pa.array(self._text().inputFiles(), pa.string())})
         name = self._relative(F.col("uri"))
         return self.spark.createDataFrame(uris).select(name.alias("path"), name.alias("file"))
 
     def lines(self, files: DataFrame) -> DataFrame:
         """The ``file``, ``line_no`` and ``line`` of each line of at least the given files."""
-        scan = self._scan()
-        codes = files.select(F.xxhash64("file")).distinct().take(_MOST_FILES_TO_PICK + 1)
+        text = self._text().withColumn("file", self._relative(F.col("_metadata.file_path")))
+        codes = files.select(F.xxhash64("file")).take(_MOST_FILES_TO_PICK + 1)
         if len(codes) <= _MOST_FILES_TO_PICK:
             # A filter on file metadata is applied to the listing, so no other file is opened.
             wanted = ", ".join(["NULL", *(f"{code}L" for (code,) in codes)])
-            code = F.xxhash64(self._relative(F.col("_metadata.file_path")))
-            scan = scan.select("value", "_metadata", code.alias("code")).where(f"code IN ({wanted})")
-        return _numbered_lines(scan, self._relative(F.col("uri")))
+            text = text.where(f"xxhash64(file) IN ({wanted})")
+        return _numbered_lines(text)
 
-    def _scan(self) -> DataFrame:
+    def _text(self) -> DataFrame:
         return self.spark.read.text(filesystem.literal(self.folder), recursiveFileLookup=True)
 
     def _relative(self, uri: Column) -> Column:
@@ -61,25 +61,16 @@ class Inbox:
         return F.substr(path, F.lit(len(prefix) + 1))
 
 
-def _numbered_lines(scan: DataFrame, file_name: Column) -> DataFrame:
-    """Number the lines of each file from 1, however many splits it is read in.
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of each ``file`` from 1, however many splits it is read in.
 
-    Ids rise by one within a split. Only the size and first id of each split are brought together
-    to turn them into line numbers, so no file is sorted or held by one task.
+    Ids rise within a split, and only the splits' line counts meet, so no task sees a whole file.
     """
-    split = ["uri", "split_start"]
-    lines = pin(
-        scan.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line"),
-        )
+    lines = text.select(
+        "file",
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
     )
-    splits = lines.groupBy(*split).agg(F.max("id").alias("last_id"), F.count("*").alias("lines"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start"))
-    shifts = splits.select(
-        *split, file_name.alias("file"), (lines_so_far - F.col("last_id")).alias("shift")
-    )
-    numbered = lookup(lines, shifts, split, spread_by=["id"])
-    return numbered.select("file", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+    counted = scan(lines, ["file"], ["split_start", "id"], (1,), before=sum_before(F.lit(1)))
+    return counted.select("file", (F.col("before") + 1).alias("line_no"), "line")

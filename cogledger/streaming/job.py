@@ -1,21 +1,21 @@
 """What all streaming jobs share: exactly-once writes, and starting again from a checkpoint."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cogledger.session import unless_set
 from cogledger.sources.store import Store
 
 # No message is ever too late, so state is not dropped by a watermark. It is kept on disk instead
-# of the heap, and each batch uploads only its changes.
+# of the heap, each batch uploads only its changes, and no lookups are spent on counting its rows.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -52,7 +52,7 @@ class StreamJob(ABC):
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._write_once)
         )
-        with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+        with unless_set(stream.sparkSession, _STATE_DEFAULTS):
             return writer.start()
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,16 +62,3 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
         else:
             self.write(batch, label)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in conf if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, conf[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -42,8 +42,8 @@ class LiveFacts(StreamJob):
         return _once(_with_lines(stream))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        facts, rejections = parsing.parse_logs(pin(batch))
-        self.store.commit(label, facts=facts, rejections=rejections)
+        parsed = parsing.parse_logs(pin(batch))
+        self.store.commit(label, facts=parsed.facts, rejections=parsed.rejections)
 
     def result(self) -> DataFrame:
         return self.store.read("facts").drop("commit")
@@ -102,7 +102,7 @@ class StallAlerts(UpsertJob):
     KEY = STOCK
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parsing.parse_logs(_with_lines(stream)).facts.drop("line")
+        return parsing.parse_logs(_with_lines(stream)).facts
 
     def changes(self, batch: DataFrame) -> DataFrame:
         arrived = pin(readings(batch, MATERIAL_TYPES, "INPUT").drop("data_subtype"))

@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from cogledger import settings
 from cogledger.session import build_session
 from tests import odd_tables
-from tests.support import configured, write_tables
+from tests.support import TIGHT_LIMITS, configured, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,13 +44,5 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def tight_limits(spark):
-    """Limits so low that small tables take the paths meant for huge and skewed ones."""
-    limits = {
-        settings.BROADCAST_BYTES.key: "0",
-        settings.ROWS_PER_KEY.key: "5",
-        settings.GROUP_ROWS.key: "12",
-        settings.SEARCH_EDGES.key: "12",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with configured(spark, limits):
+    with configured(spark, TIGHT_LIMITS):
         yield

@@ -8,11 +8,21 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from cogledger import settings
 from cogledger.model import FACT_SCHEMA
 from cogledger.sources.tables import SCHEMAS
 
 DATE = datetime(2024, 2, 1)
 
+# Limits so low that small tables take the paths meant for huge and skewed ones.
+TIGHT_LIMITS = {
+    settings.BROADCAST_BYTES.key: "0",
+    settings.ROWS_PER_KEY.key: "5",
+    settings.GROUP_ROWS.key: "12",
+    settings.SEARCH_EDGES.key: "12",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

@@ -192,12 +192,19 @@ def brute_force_picks(data_dir):
     known = {*finished.index, *edges.research, *edges.prerequisite}
     rows, popular_hits = [], 0
     for last in steps[hidden].itertuples():
-        done = set(visible.research[(visible.game_name == last.game_name) & (visible.force == last.force)])
-        tree = edges[edges.game_name == last.game_name]
-        is_open = {*tree.research, *tree.prerequisite} - {*tree.research[~tree.prerequisite.isin(done)]}
+        own = visible[(visible.game_name == last.game_name) & (visible.force == last.force)]
+        done, tree = set(own.research), edges[edges.game_name == last.game_name]
+        closed = set(tree.research[~tree.prerequisite.isin(done)])
+        is_open = {*tree.research, *tree.prerequisite} - closed
         ranked = sorted(
-            (r not in is_open, -followed.get((last.prev_research, r), 0), -finished.get(r, 0), r)
-            for r in known - done
+            (
+                research not in finished,
+                research not in is_open,
+                -followed.get((last.prev_research, research), 0),
+                -finished.get(research, 0),
+                research,
+            )
+            for research in known - done
         )
         picks = ([entry[-1] for entry in ranked] + [None] * 3)[:3]
         rows.append((last.game_name, last.force, last.research, *picks, last.research in picks))
