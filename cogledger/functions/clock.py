@@ -16,11 +16,9 @@ def clock_parts(field: Column) -> Column:
 
 
 def clock_tick(parts: str) -> Column:
-    """The clock in the named column of parts, in ticks; null for a bad clock or one beyond bigint."""
-    hours, minutes, seconds = (
-        f"try_multiply({part}, {ticks})"
-        for part, ticks in zip(_integers(parts), (TICKS_PER_HOUR, TICKS_PER_MINUTE, TICKS_PER_SECOND))
-    )
+    """The ticks of the named column of parts; null for a bad clock or one beyond bigint."""
+    units = (TICKS_PER_HOUR, TICKS_PER_MINUTE, TICKS_PER_SECOND)
+    hours, minutes, seconds = map("try_multiply({}, {})".format, _integers(parts), units)
     return F.expr(f"if(size({parts}) = 3, try_add({hours}, try_add({minutes}, {seconds})), NULL)")
 
 

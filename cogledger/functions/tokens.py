@@ -43,9 +43,10 @@ def type_starts() -> Column:
 
 def subtype_starts(type_starts: str) -> Column:
     """The markers that set a subtype, as ``(position, type_span)``, the latter an index."""
+    pairs = _quoted(f"{marker};{word}" for marker, word in _SUBTYPE_MARKERS)
     sets_subtype = f"""
         get(tokens, p) IN ({_quoted(_SUBTYPE_SET_BY)})
-        AND get(tokens, head) || ';' || get(tokens, p) IN ({_quoted(map(";".join, _SUBTYPE_MARKERS))})"""
+        AND get(tokens, head) || ';' || get(tokens, p) IN ({pairs})"""
     span = f"sequence(head, coalesce(get({type_starts}, span + 1), size(tokens)) - 1)"
     return F.expr(
         f"""flatten(transform({type_starts}, (head, span) -> transform(

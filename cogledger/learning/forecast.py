@@ -43,7 +43,7 @@ def backtest(latest: DataFrame) -> Evaluated:
 
 
 def _extrapolate(known: list[Column], tick: Column) -> Column:
-    """Where a counter will stand at a tick, from its readings, newest first; the last may be null."""
+    """Where a counter will stand at a tick. Readings come newest first; the last may be null."""
     first, second, third = (
         (later["amount"] - earlier["amount"]) / (later["ig_tick"] - earlier["ig_tick"])
         for later, earlier in zip(known, known[1:])

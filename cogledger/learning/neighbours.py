@@ -1,6 +1,6 @@
 """For each force, the forces of other games with the most similar production mix.
 
-Forces are sorted by the items that they make most of and cut into cells of equal size, so like
+Forces are sorted by the items that they make most of and cut into cells of bounded size, so like
 meets like and no crowd of equal profiles can overfill a cell. Each force searches its own cell
 first. It visits another cell only if that cell's range of weights allows a match that beats its
 worst one by more than the tolerance. Every similarity found is therefore exact, and at most the
@@ -9,7 +9,7 @@ tolerance below that of the true neighbour in its place.
 
 import math
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cogledger import settings
@@ -19,6 +19,7 @@ from cogledger.learning.profiles import profiles, unit_length
 from cogledger.model import FORCE
 from cogledger.operators.sizing import lookup, measure, pin
 
+_PAIR = (*FORCE, "other_game", "other_force")
 _MATCH_SCHEMA = (
     "game_name string, force string, other_game string, other_force string, similarity double"
 )
@@ -34,7 +35,8 @@ def similar_forces(latest: DataFrame, places: int = 5, tolerance: float = 0.02)
     unit = profiles(latest).withColumn("weights", unit_length(F.col("shares")))
     forces, count, _ = measure(unit.select(*_PROFILE))
     # Cells grow with the root of the count, which balances searching them against choosing them.
-    size = min(max(_SMALLEST_CELL, 4 * math.isqrt(count)), settings.GROUP_ROWS.of(latest.sparkSession))
+    size = max(_SMALLEST_CELL, 4 * math.isqrt(count))
+    size = min(size, settings.GROUP_ROWS.of(latest.sparkSession))
     members = _in_cells(forces, size) if count > size else forces.withColumn("cell", F.lit(0))
     at_home = members.withColumn("lot", F.lit(0))
     matches = _search(at_home, at_home, places)
@@ -53,42 +55,52 @@ def _in_cells(forces: DataFrame, size: int) -> DataFrame:
 def _search_further(
     members: DataFrame, matches: DataFrame, size: int, places: int, tolerance: float
 ) -> DataFrame:
+    """Improve the matches found at home by visits to other cells."""
+
     def standing(found: DataFrame) -> DataFrame:
         """The forces with the similarity ``to_beat``, and whether they are ``short`` of matches."""
         worst = F.when(F.count("*") == places, F.min("similarity")).alias("worst")
-        return members.join(found.groupBy(*FORCE).agg(worst), list(FORCE), "left").withColumns(
-            {"short": F.isnull("worst"), "to_beat": F.zeroifnull("worst") + tolerance}
+        return (
+            members.withColumnRenamed("cell", "home")
+            .join(found.groupBy(*FORCE).agg(worst), list(FORCE), "left")
+            .withColumns({"short": F.isnull("worst"), "to_beat": F.zeroifnull("worst") + tolerance})
         )
 
     def after_visits(found: DataFrame, visitors: DataFrame, hosts: DataFrame) -> DataFrame:
-        more = _search(*_in_lots(pin(visitors.select(*_PROFILE, "cell")), hosts, size), places)
-        return _best(found.unionByName(more).dropDuplicates(more.columns[:-1]), places).drop("place")
-
-    seekers = pin(standing(matches).where(F.col("to_beat") < 1))
-    prospects = pin(_prospects(seekers, members))
-    first = seekers.drop("cell").join(prospects.where(F.col("turn") <= _FIRST_VISITS), list(FORCE))
+        visitors, count, _ = measure(visitors.select(*_PROFILE, "cell"))
+        if not count:
+            return found
+        found = found.unionByName(_search(*_in_lots(visitors, hosts, size), places))
+        return _best(found.dropDuplicates(list(_PAIR)), places).drop("place")
+
+    seekers = pin(standing(matches).where("to_beat < 1"))
+    prospects = pin(_prospects(seekers, _ranges(members)))
+    is_first = F.col("turn") <= _FIRST_VISITS
+    first = seekers.join(prospects.where(is_first), list(FORCE))
     short = seekers.where("short").withColumn("cell", F.lit(_SPARE_CELL))
     hosts = members.unionByName(_spares(members, places))
     matches = pin(after_visits(matches, first.unionByName(short, allowMissingColumns=True), hosts))
 
-    later = prospects.where(F.col("turn") > _FIRST_VISITS)
-    rest = standing(matches).drop("cell").join(later, list(FORCE))
-    return after_visits(matches, rest.where(F.col("at_most") > F.col("to_beat")), members)
+    rest = standing(matches).join(prospects.where(~is_first), list(FORCE))
+    return after_visits(matches, rest.where("at_most > to_beat"), members)
 
 
-def _prospects(seekers: DataFrame, members: DataFrame) -> DataFrame:
-    """The other cells that could improve a seeker's matches, in the ``turn`` to visit them."""
-    entry = F.inline(F.arrays_zip("names", "weights")).alias("name", "weight")
+def _ranges(members: DataFrame) -> DataFrame:
+    """The ``low`` and ``high`` weight of each name in each cell, and the cell's ``sole_game``."""
     sole_game = F.when(F.min("game_name") == F.max("game_name"), F.min("game_name"))
     cells = members.groupBy("cell").agg(F.count("*").alias("size"), sole_game.alias("sole_game"))
-    ranges = (
-        members.select("cell", entry)
+    return (
+        members.select("cell", _each_weight())
         .groupBy("cell", "name")
-        .agg(F.count("*").alias("makers"), F.min("weight").alias("low"), F.max("weight").alias("high"))
+        .agg(F.count("*").alias("n"), F.min("weight").alias("low"), F.max("weight").alias("high"))
         .join(cells, "cell")
-        .withColumn("low", F.when(F.col("makers") == F.col("size"), F.col("low")).otherwise(0.0))
+        .withColumn("low", F.expr("if(n = size, low, 0)"))
     )
-    entries = seekers.select(*FORCE, F.col("cell").alias("home"), "to_beat", entry)
+
+
+def _prospects(seekers: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The other cells that could improve a seeker's matches, with the ``turn`` to visit them in."""
+    entries = seekers.select(*FORCE, "home", "to_beat", _each_weight())
     weight = F.col("weight")
     outside = F.greatest(F.col("low") - weight, weight - F.col("high"), F.lit(0.0))
     # For unit vectors the cosine is 1 - d²/2, and no member is nearer than the cell's box.
@@ -97,10 +109,10 @@ def _prospects(seekers: DataFrame, members: DataFrame) -> DataFrame:
     by_promise = Window.partitionBy(*FORCE).orderBy(F.desc("at_most"), F.xxhash64(*FORCE, "cell"))
     return (
         lookup(entries, ranges, ["name"], spread_by=FORCE)
-        .where((F.col("cell") != F.col("home")) & ~F.col("sole_game").eqNullSafe(F.col("game_name")))
+        .where("cell != home AND sole_game IS DISTINCT FROM game_name")
         .groupBy(*FORCE, "to_beat", "cell")
         .agg(at_most.alias("at_most"))
-        .where(F.col("at_most") > F.col("to_beat"))
+        .where("at_most > to_beat")
         .select(*FORCE, "cell", "at_most", F.row_number().over(by_promise).alias("turn"))
     )
 
@@ -125,6 +137,7 @@ def _in_lots(visitors: DataFrame, hosts: DataFrame, size: int) -> tuple[DataFram
 def _search(visitors: DataFrame, hosts: DataFrame, places: int) -> DataFrame:
     def grouped(rows: DataFrame) -> GroupedData:
         columns = ["cell", "lot", *_PROFILE]
+        # Naming the columns anew tells the two sides apart when they are the same table.
         return rows.select(*columns).toDF(*columns).groupBy("cell", "lot")
 
     cells = grouped(visitors).cogroup(grouped(hosts))
@@ -132,5 +145,10 @@ def _search(visitors: DataFrame, hosts: DataFrame, places: int) -> DataFrame:
 
 
 def _best(matches: DataFrame, places: int) -> DataFrame:
-    best_first = Window.partitionBy(*FORCE).orderBy(F.desc("similarity"), "other_game", "other_force")
-    return matches.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
+    order = [F.desc("similarity"), "other_game", "other_force"]
+    place = F.row_number().over(Window.partitionBy(*FORCE).orderBy(*order))
+    return matches.withColumn("place", place).where(F.col("place") <= places)
+
+
+def _each_weight() -> Column:
+    return F.inline(F.arrays_zip("names", "weights")).alias("name", "weight")

@@ -13,7 +13,7 @@ from cogledger.model import FORCE
 from cogledger.operators import research
 from cogledger.operators.ordered import previous, scan, sum_after, sum_before
 from cogledger.operators.research import COMPLETION
-from cogledger.operators.sizing import lookup, measure, pin
+from cogledger.operators.sizing import Measured, lookup, measure, pin
 
 _PICKS = ("pick_1", "pick_2", "pick_3")
 
@@ -32,17 +32,18 @@ def backtest(latest: DataFrame) -> Evaluated:
         later=sum_after(F.lit(1)),
         after=previous("research"),
     )
-    steps = pin(steps.withColumn("hidden", (F.col("later") == 0) & (F.col("earlier") > 0)))
-    visible, hidden = steps.where(~F.col("hidden")), steps.where("hidden")
-    candidates = _candidates(visible, hidden.drop("research"), research.prerequisites(latest))
+    steps = pin(steps.withColumn("hidden", F.expr("later = 0 AND earlier > 0")))
+    visible, hidden = steps.where("NOT hidden"), steps.where("hidden")
+    forces = hidden.select(*FORCE, "after", "earlier")
+    candidates = _candidates(visible, forces, pin(research.prerequisites(latest)))
 
     ever_chosen = F.col("finished") > 0
     best = _picks(candidates, ever_chosen.desc(), *map(F.desc, ["open", "followed", "finished"]))
     most_finished = _picks(candidates.where(ever_chosen), F.desc("finished"))
     tested = (
         hidden.select(*FORCE, F.col("research").alias("held_out"))
-        .join(best.toDF(*FORCE, "picks"), list(FORCE), "left")
-        .join(most_finished.toDF(*FORCE, "popular"), list(FORCE), "left")
+        .join(best, list(FORCE), "left")
+        .join(most_finished.withColumnRenamed("picks", "popular"), list(FORCE), "left")
     )
 
     def hit(picks: str) -> Column:
@@ -60,43 +61,52 @@ def backtest(latest: DataFrame) -> Evaluated:
 def _candidates(visible: DataFrame, forces: DataFrame, edges: DataFrame) -> DataFrame:
     """Every research that can be among a force's picks, with the evidence for it.
 
-    A force with n researches finds its best three of any ranking among that ranking's first n + 3,
-    so no force is ever paired with all researches.
+    ``forces`` has each force's number of ``earlier`` researches and the last of them, ``after``.
     """
     done = visible.select(*COMPLETION, "ig_tick")
-    edges = pin(edges)
-    named = research.tree_researches(edges).select("research", F.lit(0))
-    finished = done.select("research", F.lit(1).alias("n")).union(named).groupBy("research")
-    finished = measure(finished.agg(F.sum("n").alias("finished")))
-    followed = visible.dropna(subset="after").groupBy("after", "research")
-    followed = measure(followed.agg(F.count("*").alias("followed")))
-
-    ranking = ["overall", "after"]
-    votes = followed.rows.join(finished.join_side(), "research").withColumn("overall", F.lit(False))
-    overall = {"overall": F.lit(True), "after": F.lit("")}
-    votes = votes.unionByName(finished.rows.withColumns({**overall, "followed": F.col("finished")}))
-    votes = votes.withColumns({"first": -F.col("followed"), "second": -F.col("finished")})
-    ranks = scan(votes, ranking, ["first", "second", "research"], (1,), rank=sum_before(F.lit(1)))
-
-    askers = forces.withColumn("overall", F.lit(False)).unionByName(forces.withColumns(overall))
-    depth = F.explode(F.sequence(F.lit(0), F.col("earlier") + len(_PICKS) - 1)).alias("rank")
-    asked = askers.select(*FORCE, *ranking, depth)
-    leading = lookup(asked, ranks.select(*ranking, "rank", "research"), [*ranking, "rank"], spread_by=FORCE)
+    named = edges.selectExpr("explode(array(research, prerequisite)) AS research", "0 AS n")
+    mentions = named.union(done.selectExpr("research", "1"))
+    finished = measure(mentions.groupBy("research").agg(F.sum("n").alias("finished")))
+    successions = visible.dropna(subset="after").groupBy("after", "research")
+    followed = measure(successions.agg(F.count("*").alias("followed")))
 
+    is_open = research.available(done, edges).selectExpr(*COMPLETION, "true AS open")
     offered = (
-        research.available(done, edges)
-        .select(*COMPLETION, F.lit(True).alias("open"))
-        .union(leading.select(*COMPLETION, F.lit(False)))
+        is_open.union(_leaders(forces, finished, followed).selectExpr(*COMPLETION, "false"))
         .groupBy(*COMPLETION)
-        .agg(F.max("open").alias("open"))
+        .agg(F.bool_or("open").alias("open"))
         .join(done, list(COMPLETION), "left_anti")
+        .join(forces, list(FORCE))
     )
     offered = lookup(offered, finished, ["research"], spread_by=FORCE)
-    offered = offered.join(forces.select(*FORCE, "after"), list(FORCE))
     return pin(lookup(offered, followed, ["after", "research"], "left", spread_by=FORCE))
 
 
+def _leaders(forces: DataFrame, finished: Measured, followed: Measured) -> DataFrame:
+    """For each force, the top of two rankings: the overall one, and that after its last research.
+
+    A force with n researches finds its best three of a ranking among that ranking's first n + 3,
+    so no force is ever paired with all researches.
+    """
+    ranking = ["overall", "after"]
+    in_overall = {"overall": F.lit(True), "after": F.lit("")}
+
+    def in_both(by_last_research: DataFrame, overall: DataFrame) -> DataFrame:
+        specific = by_last_research.withColumn("overall", F.lit(False))
+        return specific.unionByName(overall.withColumns(in_overall))
+
+    entries = in_both(
+        followed.rows.join(finished.join_side(), "research"),
+        finished.rows.withColumn("followed", F.col("finished")),
+    ).selectExpr(*ranking, "-followed AS first", "-finished AS second", "research")
+    ranks = scan(entries, ranking, ["first", "second", "research"], (1,), rank=sum_before(F.lit(1)))
+    wanted = F.explode(F.sequence(F.lit(0), F.col("earlier") + len(_PICKS) - 1))
+    asked = in_both(forces, forces).withColumn("rank", wanted)
+    return lookup(asked, ranks, [*ranking, "rank"], spread_by=FORCE)
+
+
 def _picks(candidates: DataFrame, *preference: Column) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*FORCE).orderBy(*preference, "research"))
     best = candidates.withColumn("place", place).where(F.col("place") <= len(_PICKS))
-    return best.groupBy(*FORCE).agg(F.sort_array(F.collect_list(F.struct("place", "research")))["research"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "research")))
+    return best.groupBy(*FORCE).agg(in_order["research"].alias("picks"))

@@ -5,16 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cogledger.functions.arrays import let
 from cogledger.learning.profiles import profiles
 from cogledger.model import FORCE
 from cogledger.operators.sizing import lookup, measure, pin
 from cogledger.session import concurrently
 
-# Mods bring ever more names, but the model must stay small. The names that weigh most get a
-# dimension each, and all others share a few more by their hash.
-_OWN_DIMENSIONS = 96
-_SHARED_DIMENSIONS = 32
+# Mods bring ever more names, but the model must stay small. It is fitted on the names that weigh
+# most; the others hardly move a mean, so they add about the same to a force's distance from each.
+_DIMENSIONS = 128
 
 
 def playstyles(latest: DataFrame, styles: int = 8, restarts: int = 3) -> DataFrame:
@@ -24,7 +22,7 @@ def playstyles(latest: DataFrame, styles: int = 8, restarts: int = 3) -> DataFra
     """
     forces = pin(profiles(latest))
     weights = _entries(forces).groupBy("name").agg(F.sum(F.col("share") ** 2).alias("weight"))
-    heaviest = [row.name for row in weights.orderBy(F.desc("weight"), "name").take(_OWN_DIMENSIONS)]
+    heaviest = [row.name for row in weights.orderBy(F.desc("weight"), "name").take(_DIMENSIONS)]
     if not heaviest:
         return _with_distances(forces.withColumn("style", F.lit(0)))
     vectors = pin(forces.withColumn("features", array_to_vector(_dense(heaviest))))
@@ -43,32 +41,23 @@ def _entries(forces: DataFrame) -> DataFrame:
     return forces.select("*", F.inline(F.arrays_zip("names", "shares")).alias("name", "share"))
 
 
-def _dense(heaviest: list[str]) -> Column:
-    """A profile as an array, cut to 12 decimals so that equal profiles are equal bit for bit."""
+def _dense(names: list[str]) -> Column:
+    """The shares of some names, cut to 12 decimals so that equal profiles are equal bit for bit."""
 
-    def dimension(name: Column) -> Column:
-        own = F.nullifzero(F.array_position(F.lit(heaviest), name))
-        return F.coalesce(own, -F.pmod(F.xxhash64(name), F.lit(_SHARED_DIMENSIONS)))
+    def share(name: Column) -> Column:
+        position = F.array_position("names", name).cast("int")
+        return F.rint(F.zeroifnull(F.get("shares", position - 1)) * 1e12) / 1e12
 
-    def share_in(wanted: Column, entries: Column) -> Column:
-        def add(total: Column, entry: Column) -> Column:
-            return F.when(entry["dimension"] == wanted, total + entry["shares"]).otherwise(total)
-
-        return F.rint(F.aggregate(entries, F.lit(0.0), add) * 1e12) / 1e12
-
-    dimensions = F.sequence(F.lit(1 - _SHARED_DIMENSIONS), F.lit(len(heaviest)))
-    return let(
-        F.arrays_zip(F.transform("names", dimension).alias("dimension"), "shares"),
-        lambda entries: F.transform(dimensions, lambda wanted: share_in(wanted, entries)),
-    )
+    return F.transform(F.lit(names), share)
 
 
 def _with_distances(styled: DataFrame) -> DataFrame:
     """Measure over all names. The two broadcast tables have one row per style."""
     entries = _entries(styled).select(*FORCE, "style", "name", "share")
     sizes = F.broadcast(styled.groupBy("style").count())
-    totals = entries.groupBy("style", "name").agg(F.sum("share").alias("total")).join(sizes, "style")
-    means = measure(totals.select("style", "name", (F.col("total") / F.col("count")).alias("mean")))
+    totals = entries.groupBy("style", "name").agg(F.sum("share").alias("total"))
+    mean = (F.col("total") / F.col("count")).alias("mean")
+    means = measure(totals.join(sizes, "style").select("style", "name", mean))
     squared = F.sum(F.col("mean") ** 2)
     whole = means.rows.groupBy("style").agg(squared.alias("whole"), F.count("*").alias("all_names"))
     own = (

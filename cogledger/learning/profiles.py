@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cogledger.functions.arrays import let
 from cogledger.model import FORCE
 from cogledger.operators.counters import final_readings
 
@@ -26,19 +25,21 @@ def profiles(latest: DataFrame) -> DataFrame:
         .select(
             *FORCE,
             F.col("items.data_name").alias("names"),
-            _divided(amounts, _total(amounts)).alias("shares"),
+            _scaled(amounts, power=1).alias("shares"),
         )
     )
 
 
 def unit_length(vector: Column) -> Column:
     """The vector scaled to a Euclidean length of 1."""
-    return _divided(vector, F.sqrt(_total(F.transform(vector, lambda part: part * part))))
+    return _scaled(vector, power=2)
 
 
-def _total(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, part: total + part)
-
-
-def _divided(vector: Column, divisor: Column) -> Column:
-    return let(divisor, lambda by: F.transform(vector, lambda part: part / by))
+def _scaled(vector: Column, power: int) -> Column:
+    """A positive vector divided by its norm of the given power."""
+    return F.aggregate(
+        vector,
+        F.lit(0.0),
+        lambda total, part: total + part**power,
+        lambda total: F.transform(vector, lambda part: part / total ** (1 / power)),
+    )

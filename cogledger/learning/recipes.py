@@ -25,7 +25,10 @@ from cogledger.session import ship_by_value
 ship_by_value(__name__)
 
 _PAIR = ["product_type", "product", "ingredient_type", "ingredient"]
-_FIT_SCHEMA = ", ".join([*(f"{name} string" for name in _PAIR), "quantity double, intervals bigint"])
+_FIT_SCHEMA = (
+    "product_type string, product string, ingredient_type string, ingredient string, "
+    "quantity double, intervals bigint"
+)
 
 _QUANTILE = 0.05
 _REWEIGHTINGS = 20
@@ -34,7 +37,7 @@ _LARGEST_GAIN = 1e100
 _STRETCH_TICKS = 3 * TICKS_PER_HOUR
 _FACTS_PER_SHARD = 100_000
 _FEWEST_SHARDS = 3
-# A shard judges a product only if it was made in this many of the ingredient's intervals.
+# A shard fits a product only if it was made in this many of the ingredient's intervals.
 _MIN_INTERVALS = 10
 
 
@@ -42,7 +45,7 @@ def infer_recipes(latest: DataFrame, min_quantity: float = 0.5) -> DataFrame:
     """The ``quantity`` of an ingredient that goes into one unit of a product.
 
     ``quantity_low`` and ``quantity_high`` are the quartiles over the shards, and ``intervals``
-    counts the evidence. A pair is reported if two or more ``shards`` could judge it and even the
+    counts the evidence. A pair is reported if two or more ``shards`` could fit it and even the
     lower quartile reaches ``min_quantity``.
     """
     logged = latest.where(is_kind(MATERIAL_TYPES)).count()
@@ -84,8 +87,12 @@ def _fit_shard(gains: pd.DataFrame) -> pd.DataFrame:
     items = list(by_item.size().index)
     gains = gains.assign(item=by_item.ngroup(), interval=gains.groupby(["start", "end"]).ngroup())
     made = gains.loc[gains["made"], ["interval", "item", "gain"]]
+    # An ingredient needs more intervals than there are products in them, to tell those apart.
+    uses = gains.assign(products=gains.groupby("interval")["made"].transform("sum"))[~gains["made"]]
+    products = uses.groupby("item")["products"]
+    uses = uses[products.transform("size") > products.transform("mean")]
     fits = []
-    for ingredient, used in gains[~gains["made"]].groupby("item"):
+    for ingredient, used in uses.groupby("item"):
         row_of = pd.Index(used["interval"]).get_indexer
         products = made[(row_of(made["interval"]) >= 0) & (made["item"] != ingredient)]
         support = products["item"].value_counts().sort_index()
@@ -125,8 +132,9 @@ def _fit_non_negative(
         chosen = inputs[:, free]
         trusted = chosen.T * trust
         gram = trusted @ chosen
+        ridge = np.diag(1e-9 * gram.diagonal() + 1e-300)
         slopes = np.zeros(len(free))
-        slopes[free] = np.linalg.solve(gram + np.diag(1e-9 * gram.diagonal() + 1e-300), trusted @ output)
+        slopes[free] = np.linalg.solve(gram + ridge, trusted @ output)
         would_help = (trust * (output - chosen @ slopes[free])) @ inputs > 0
         misplaced = np.where(free, slopes < 0, would_help)
         if not misplaced.any():

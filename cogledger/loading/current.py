@@ -31,8 +31,8 @@ class CounterTable(KeyedTable):
             newest = pin(newest)
         stored = self.rows(among=newest).select(*COUNTER, F.struct(*_RECENCY).alias("old"))
         action = F.when(F.isnull("old"), "inserted").when(F.col("new") > F.col("old"), "updated")
-        merged = newest.join(stored, list(COUNTER), "left")
-        self.upsert(merged.select(*COUNTER, "new.*", action.alias("action")).dropna(subset="action"))
+        merged = newest.join(stored, list(COUNTER), "left").withColumn("action", action)
+        self.upsert(merged.dropna(subset="action").select(*COUNTER, "new.*", "action"))
 
     def counters(self) -> DataFrame:
         """All counters, with the ``action`` that the last merge took on each."""
@@ -49,7 +49,11 @@ class LatestImportTable(Store):
         super().__init__(spark, root, schemas)
 
     def facts(self) -> DataFrame:
-        return overview.of_imports(self.read("facts"), self._dates())
+        return self.table("facts")
+
+    def table(self, name: str) -> DataFrame:
+        dates = overview.last_update(self.read("dates"))
+        return dates if name == "dates" else overview.of_imports(self.read("facts"), dates)
 
     def refresh(self, new_facts: DataFrame, label: str = "") -> None:
         """Take in new facts, reading only the stored dates.
@@ -57,12 +61,8 @@ class LatestImportTable(Store):
         A newer import displaces its game's rows, more rows of the current one are added to them,
         and an older one that comes late is left out.
         """
-        if self.wants_snapshot():
-            self.commit(snapshot=True, facts=self.facts(), dates=self._dates())
-        stored = self._dates().withColumnRenamed("date", "stored")
+        self.compact_if_due()
+        stored = self.table("dates").withColumnRenamed("date", "stored")
         dates = overview.last_update(new_facts).join(stored, "game_name", "left")
         current = measure(dates.where(F.col("date") >= F.coalesce("stored", "date")).drop("stored"))
         self.commit(label, facts=overview.of_imports(new_facts, current), dates=current.rows)
-
-    def _dates(self) -> DataFrame:
-        return overview.last_update(self.read("dates"))

@@ -7,6 +7,7 @@ the import, and its paths name files of an inbox.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cogledger.functions.numbers import quotient
 from cogledger.loading.imports import tally
 from cogledger.model import IMPORT
 from cogledger.operators.parsing import parse_imports
@@ -16,6 +17,7 @@ from cogledger.sources.text import Inbox
 from cogledger.sources.uploads import line_count
 
 _SOURCES = ("log", "tech")
+_LINES_PER_LOT = 10_000
 
 
 def check_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -62,7 +64,8 @@ def request_lines(checked: DataFrame, inbox: Inbox) -> DataFrame:
     """The numbered lines of both files of every request that was checked against the inbox."""
     files = F.create_map(F.lit("log"), "log_file", F.lit("tech"), "tech_file")
     runnable = checked.where(F.col("status") == "ok")
-    wanted = measure(runnable.select("request_id", *IMPORT, F.explode(files).alias("source", "file")))
+    each_file = F.explode(files).alias("source", "file")
+    wanted = measure(runnable.select("request_id", *IMPORT, each_file))
     lines = lookup(inbox.lines(wanted.rows), wanted, ["file"], spread_by=["line_no"])
     return lines.select("request_id", "source", "line_no", *IMPORT, "line")
 
@@ -73,7 +76,9 @@ def load_requests(store: FactStore, requests: DataFrame, inbox: Inbox, label: st
     Requests are independent: two that name the same files load two copies.
     """
     checked = pin(check_requests(requests, inbox.files()))
-    lines = pin(request_lines(checked, inbox).withColumnRenamed("line_no", "line_pos"))
+    lines = request_lines(checked, inbox).withColumnRenamed("line_no", "line_pos")
+    # Dealing the lines out anew spreads the copies of a file that many requests name.
+    lines = pin(lines.repartition("request_id", quotient("line_pos", _LINES_PER_LOT)))
     logs, tech = (lines.where(F.col("source") == source).drop("source") for source in _SOURCES)
     parsed = parse_imports(logs, tech, key=["request_id"])
     imports = checked.where(F.col("status") == "ok").select(*IMPORT).distinct()

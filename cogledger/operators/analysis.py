@@ -17,6 +17,8 @@ PROGRESS       RESEARCH          minutes_taken   game minutes since the force's
 Balance rows have the subtype ``NET``, and progress rows are named after their research.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,13 +65,13 @@ def analyzed_data(latest: DataFrame) -> DataFrame:
 
 def _as_measures(rows: DataFrame, family: tuple[str, str], **measures: Column) -> DataFrame:
     """One row for each of the measures that a row has a value for."""
-    pairs = (part for name, value in measures.items() for part in (F.lit(name), value.cast("string")))
+    pairs = [(F.lit(name), value.cast("string")) for name, value in measures.items()]
     subjects = rows.select(
         *COUNTER,
         "ig_tick",
         tick_text("ig_tick").alias("ig_date"),
         F.lit(family[0]).alias("analysis_type"),
         F.lit(family[1]).alias("analysis_subtype"),
-        F.stack(F.lit(len(measures)), *pairs).alias("analysis_name", "value"),
+        F.stack(F.lit(len(pairs)), *chain(*pairs)).alias("analysis_name", "value"),
     )
     return subjects.where(F.col("value").isNotNull())

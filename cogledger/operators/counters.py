@@ -55,10 +55,8 @@ def rates(latest: DataFrame, types: Names, subtypes: Names = SIDES) -> DataFrame
 
 def stocks(latest: DataFrame, types: Names) -> DataFrame:
     """The INPUT reading less the OUTPUT reading of each name, at every tick that has both."""
-    sides = [
-        F.max(F.when(F.col("data_subtype") == side, F.col("amount"))).alias(f"{side.lower()}_amount")
-        for side in SIDES
-    ]
-    paired = amounts(latest, types, SIDES).groupBy(*STOCK, "ig_tick").agg(*sides)
+    made, used = (F.max(F.when(F.col("data_subtype") == side, F.col("amount"))) for side in SIDES)
+    by_tick = amounts(latest, types, SIDES).groupBy(*STOCK, "ig_tick")
+    paired = by_tick.agg(made.alias("input_amount"), used.alias("output_amount"))
     stock = F.col("input_amount") - F.col("output_amount")
     return paired.withColumn("stock", stock).where(F.col("stock").isNotNull())

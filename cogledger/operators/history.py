@@ -52,7 +52,8 @@ def import_diff(facts: DataFrame) -> DataFrame:
         .where("imports = 2")
         .selectExpr(*IMPORT, "age = 1 AS is_new")
     )
-    compared = lookup(facts.where(~is_tech_kind()), last_two, IMPORT, spread_by=["force", "ig_tick"])
+    logged = facts.where(~is_tech_kind())
+    compared = lookup(logged, last_two, IMPORT, spread_by=["force", "ig_tick"])
     counts = compared.groupBy(*(name for name in _CONTENT if name != "ig_date")).agg(
         F.count_if(~F.col("is_new")).alias("old_copies"),
         F.count_if("is_new").alias("new_copies"),

@@ -29,7 +29,7 @@ def scalar_series(log_lines: DataFrame) -> DataFrame:
 
 
 def first_rocket_ranking(log_lines: DataFrame) -> DataFrame:
-    """Rank forces by their first rocket, over all games and within their own; ties share a place."""
+    """Rank forces by their first rocket, overall and within their game; ties share a place."""
     rockets = _scalar_tokens(log_lines, "ROCKETS").where(F.col("amount") >= 1)
     firsts = rockets.groupBy(*FORCE).agg(F.min("ig_tick").alias("first_tick"))
     # Every force enters two races, so one pass over counts per tick settles both places.
@@ -79,6 +79,13 @@ def surviving_timeline(log_lines: DataFrame) -> DataFrame:
     )
 
 
+def surviving_lines(log_lines: DataFrame) -> DataFrame:
+    """The log lines that no reload left behind. Loading only these gives each tick one history."""
+    key = [*IMPORT, "line_pos"]
+    abandoned = surviving_timeline(log_lines).where("abandoned").select(*key)
+    return lookup(log_lines, abandoned, key, "left_anti", spread_by=["line_pos"])
+
+
 def _scalar_tokens(log_lines: DataFrame, *types: str) -> DataFrame:
     """The well-formed data tokens of some types, with or without a subtype."""
     mentioning = log_lines.where(reduce(or_, map(F.col("line").contains, types)))

@@ -89,21 +89,28 @@ def scan(
     block_keys = [*keys, block]
     # The blocks feed both sides of a join. Spark computes and shuffles them only once if it finds
     # the same plan on both, so null checks are stated up front and no column is left to prune.
-    others = [name for name in rows.columns if name not in keys]
-    rows = rows.where(all_present(keys)).withColumn(block, F.zeroifnull(quotient(order[0], widths[0])))
-    rows = rows.repartition(*block_keys)
+    blocks = (
+        rows.where(all_present(keys))
+        .withColumn(block, F.zeroifnull(quotient(order[0], widths[0])))
+        .repartition(*block_keys)
+    )
+    unpruned = F.max(F.hash(*(name for name in rows.columns if name not in keys)))
 
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     totals = (spec.summarise(spec.value, position).alias(name) for name, spec in columns.items())
-    summaries = rows.groupBy(*block_keys).agg(*totals, F.max(F.hash(*others)).alias("_unpruned"))
-    summaries = summaries.where(all_present(["_unpruned"])).drop("_unpruned")
+    summaries = blocks.groupBy(*block_keys).agg(*totals, unpruned.alias("_unpruned"))
+    summaries = summaries.where("_unpruned IS NOT NULL").drop("_unpruned")
+
     carries = {f"_{name}": replace(spec, value=F.col(name)) for name, spec in columns.items()}
     carried = scan(summaries, keys, [block], widths[1:], **carries)
     carried = carried.where(reduce(or_, map(F.isnotnull, carries))).select(*block_keys, *carries)
 
-    combined = {n: spec.combine(F.col(n), F.col(f"_{n}")) for n, spec in columns.items()}
-    within_blocks = scan(rows, block_keys, order, (), **columns)
-    return within_blocks.join(carried, block_keys, "left").withColumns(combined).drop(block, *carries)
+    return (
+        scan(blocks, block_keys, order, (), **columns)
+        .join(carried, block_keys, "left")
+        .withColumns({n: spec.combine(F.col(n), F.col(f"_{n}")) for n, spec in columns.items()})
+        .drop(block, *carries)
+    )
 
 
 def as_of(probes: DataFrame, series: DataFrame, keys: Sequence[str]) -> DataFrame:

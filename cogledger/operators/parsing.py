@@ -39,9 +39,8 @@ class Parsed:
     @property
     def rejections(self) -> DataFrame:
         """One row per rejected ``token``, and one with a null token per rejected line."""
-        origin = [name for name in self.lines.columns if name not in (*_CONTEXT, "research", "tokens")]
-        whole_lines = self.lines.selectExpr(*origin, "NULL")
-        return self.tokens.select(*origin, "token").union(whole_lines).where("reason IS NOT NULL")
+        lines = self.lines.drop(*_CONTEXT, "research", "tokens").withColumn("token", F.lit(None))
+        return self.tokens.select(*lines.columns).union(lines).where("reason IS NOT NULL")
 
 
 def check_log_lines(lines: DataFrame) -> DataFrame:

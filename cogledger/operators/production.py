@@ -27,7 +27,7 @@ _HOURS_PER_BLOCK = 10_000
 # The modified z-score of Iglewicz and Hoaglin: its scale factor and its usual threshold.
 _SCORE_SCALE = 0.6745
 _SCORE_THRESHOLD = 3.5
-# A counter with fewer rates, or with less spread among them, has no usual pace to judge by.
+# A counter with fewer rates, or with less spread among them, has no usual pace to compare with.
 _MIN_RATES = 8
 _MIN_SPREAD = 0.001
 

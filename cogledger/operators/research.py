@@ -12,7 +12,7 @@ from cogledger.functions.kinds import has_value
 from cogledger.model import FORCE, MATERIAL_TYPES
 from cogledger.operators.counters import amounts
 from cogledger.operators.ordered import percentiles, previous, scan, sum_before
-from cogledger.operators.sizing import lookup, pin
+from cogledger.operators.sizing import lookup, pin, spread
 
 COMPLETION = (*FORCE, "research")
 RESEARCH = ("game_name", "research")
@@ -32,7 +32,8 @@ def completions(latest: DataFrame) -> DataFrame:
 def prerequisites(latest: DataFrame) -> DataFrame:
     """The distinct edges of each game's tree: a ``research`` needs a ``prerequisite``."""
     edges = latest.where(has_value("RESEARCH", "PREREQUISITE"))
-    return edges.select("game_name", "data_name", "value").toDF(*RESEARCH, "prerequisite").distinct()
+    named = edges.selectExpr("game_name", "data_name AS research", "value AS prerequisite")
+    return named.distinct()
 
 
 def tree_researches(edges: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def time_percentiles(latest: DataFrame) -> DataFrame:
 
 def available(done: DataFrame, edges: DataFrame) -> DataFrame:
     """What each force with some completions could research next, and since which tick."""
-    needs = pin(tree_researches(edges))
+    needs, done = pin(tree_researches(edges)), spread(done, *FORCE)
     steps = edges.join(needs, list(RESEARCH))
     met = done.withColumnRenamed("research", "prerequisite")
     opened = (

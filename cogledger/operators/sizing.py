@@ -8,7 +8,7 @@ a guess: it is measured first, and there is always a second way for what is too
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField, TimestampNTZType
 
@@ -46,6 +46,14 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(pinned, count, size or 0)
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle rows over a fixed number of tasks, ahead of a step that makes much work of few bytes.
+
+    Adaptive execution goes by bytes alone, and would merge such partitions.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def lookup(
     rows: DataFrame,
     other: DataFrame | Measured,

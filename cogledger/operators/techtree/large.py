@@ -20,7 +20,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """Grow all shortest paths from the longest ones known.
 
     While those are few, they are extended by every known path, which doubles the reach, so a long
-    chain takes few passes. While they are many, they are extended by single edges, which is cheaper.
+    chain takes few passes. While they are many, extending them by single edges is cheaper.
     """
     direct = longest = measure(edges.withColumn("hops", F.lit(1)))
     known, reach = direct.rows, 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cogledger.model import FORCE
 from cogledger.operators.research import COMPLETION, RESEARCH, tree_researches
-from cogledger.operators.sizing import lookup, measure, pin, split_by_size
+from cogledger.operators.sizing import lookup, measure, pin, split_by_size, spread
 from cogledger.operators.techtree import large, small
 from cogledger.settings import GROUP_ROWS, SEARCH_EDGES, Limit
 
@@ -22,7 +22,7 @@ def closure(edges: DataFrame) -> DataFrame:
 
 
 def redundant_edges(edges: DataFrame) -> DataFrame:
-    """The edges that other edges imply, each judged alone, with the shortest way without it."""
+    """The edges that other edges imply, each taken alone, with the shortest way without it."""
     columns = "research string, prerequisite string, detour_hops int"
     return _walk(edges, SEARCH_EDGES, small.detours, large.detours, columns)
 
@@ -41,7 +41,7 @@ def cycles(edges: DataFrame) -> DataFrame:
 
 def remaining_research(done: DataFrame, edges: DataFrame) -> DataFrame:
     """For each research that a force lacks, how many it takes in all and how many are left."""
-    required = measure(_requirements(edges))
+    required, done = measure(_requirements(edges)), spread(done, *FORCE)
     sizes = required.rows.groupBy(*RESEARCH).agg(F.count("*").alias("required"))
     goals = lookup(done.select(*FORCE).distinct(), sizes, ["game_name"], spread_by=["force"])
     met = done.select(*FORCE, F.col("research").alias("prerequisite"))

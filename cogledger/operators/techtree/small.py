@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cogledger.operators.sizing import spread
 from cogledger.session import ship_by_value
 
 ship_by_value(__name__)
@@ -25,18 +26,19 @@ def walk_each(edges: DataFrame, walk: Callable[[Tree], Iterator[tuple]], columns
     schema = StructType.fromDDL(f"game_name string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
-    def walk_game(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def walk_game(
+        key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         tree: Tree = {}
         for part in parts:
-            for research, needed in zip(part["research"].to_pylist(), part["prerequisite"].to_pylist()):
+            ends = part.select(["research", "prerequisite"]).to_pydict()
+            for research, needed in zip(*ends.values()):
                 tree.setdefault(research, set()).add(needed)
                 tree.setdefault(needed, set())
         for rows in batched(walk(tree), _ROWS_PER_BATCH):
             yield pa.record_batch([pa.repeat(key[0], len(rows)), *zip(*rows)], schema=arrow_schema)
 
-    # A fixed number of tasks, since few bytes of edges make much work and should not be coalesced.
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return edges.repartition(tasks, "game_name").groupBy("game_name").applyInArrow(walk_game, schema)
+    return spread(edges, "game_name").groupBy("game_name").applyInArrow(walk_game, schema)
 
 
 def shortest_paths(tree: Tree) -> Iterator[tuple]:
@@ -69,7 +71,7 @@ def tiers(tree: Tree) -> Iterator[tuple]:
 
 
 def cycles(tree: Tree) -> Iterator[tuple]:
-    """Kosaraju's algorithm: searching backwards in reverse finishing order finds one group a time."""
+    """Kosaraju's algorithm: a backward search, in reverse finishing order, finds each group."""
     needed_by: Tree = {research: set() for research in tree}
     for research, direct in tree.items():
         for prerequisite in direct:

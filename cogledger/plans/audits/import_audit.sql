@@ -11,5 +11,6 @@ SELECT game_name, date, row_number() OVER by_date AS import_no, facts, distinct_
     has_tree IS NULL AS lacks_tree, loaded_twice,
     date = max(date) OVER (PARTITION BY game_name) AS is_latest
 FROM imports
-LEFT JOIN (SELECT DISTINCT game_name, date, true AS has_tree FROM tree_elements) USING (game_name, date)
+LEFT JOIN (SELECT DISTINCT game_name, date, true AS has_tree FROM tree_elements)
+    USING (game_name, date)
 WINDOW by_date AS (PARTITION BY game_name ORDER BY date)

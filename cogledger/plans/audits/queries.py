@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cogledger.operators import history, quality
-from cogledger.plans.inputs import stored_facts
-from cogledger.sources.tables import read_table
+from cogledger.plans.inputs import lines_to_parse, stored_facts
 
 
 def import_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,4 +33,4 @@ def fact_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dangling_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find prerequisites that a waiting tech file never defines."""
-    return quality.dangling_prerequisites(read_table(spark, data_dir, "tech_lines"))
+    return quality.dangling_prerequisites(lines_to_parse(spark, data_dir, "tech_lines"))

@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cogledger.functions.numbers import quotient
+from cogledger.model import IMPORT
 from cogledger.operators.overview import last_data
+from cogledger.operators.sizing import spread
 from cogledger.session import scratch_path
 from cogledger.sources.tables import read_table
 from cogledger.sources.text import Inbox
 from cogledger.sources.uploads import unpack
 
+_LINES_PER_LOT = 256
+
 
 def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, with all imports."""
@@ -19,9 +24,18 @@ def latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_data(stored_facts(spark, data_dir))
 
 
+def lines_to_parse(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of lines, dealt out over all cores if its files have too few splits to feed them."""
+    lines = read_table(spark, data_dir, table)
+    if 2 * lines.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism:
+        return lines
+    return spread(lines, *IMPORT, quotient("line_pos", _LINES_PER_LOT))
+
+
 def waiting_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The lines of the history logs and of the tech files that have not been loaded yet."""
-    return read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "tech_lines")
+    logs, tech = (lines_to_parse(spark, data_dir, table) for table in ("log_lines", "tech_lines"))
+    return logs, tech
 
 
 def uploaded_files(spark: SparkSession, data_dir: str) -> Inbox:

@@ -1,6 +1,7 @@
 -- uses: message_lines as source_lines, checked_lines
 WITH gaps AS (
-    SELECT *, date > lag(date) OVER (PARTITION BY game_name ORDER BY date) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+        date > lag(date) OVER (PARTITION BY game_name ORDER BY date) + INTERVAL 30 MINUTE AS opens
     FROM checked_lines
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY game_name ORDER BY date) AS session_no

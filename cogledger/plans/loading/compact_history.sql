@@ -9,7 +9,8 @@ WITH imports AS (
     FROM (SELECT *, count(*) AS copies FROM raw_data GROUP BY ALL)
     JOIN imports USING (game_name, date)
     WINDOW same_fact AS (
-        PARTITION BY game_name, force, ig_date, ig_tick, data_type, data_subtype, data_name, value, copies
+        PARTITION BY game_name, force, ig_date, ig_tick, data_type, data_subtype, data_name, value,
+            copies
         ORDER BY date
     )
 )

@@ -1,12 +1,12 @@
 """Jobs that write stored tables. Each starts a new store and returns what it then holds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cogledger.loading import exports, imports, requests
 from cogledger.loading.current import CounterTable, LatestImportTable
-from cogledger.model import FACT_COLUMNS
 from cogledger.operators import history, parsing
-from cogledger.plans.inputs import stored_facts, uploaded_files, waiting_lines
+from cogledger.plans.inputs import lines_to_parse, stored_facts, uploaded_files, waiting_lines
 from cogledger.session import scratch_path
 from cogledger.sources.fact_store import FactStore
 from cogledger.sources.store import save
@@ -59,7 +59,7 @@ def merge_current_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each counter's newest value, merge the waiting logs in, and show what changed."""
     table = CounterTable(spark, scratch_path(spark, "counters"))
     table.merge(stored_facts(spark, data_dir))
-    table.merge(parsing.parse_logs(read_table(spark, data_dir, "log_lines")).facts)
+    table.merge(parsing.parse_logs(lines_to_parse(spark, data_dir, "log_lines")).facts)
     return table.counters()
 
 
@@ -67,7 +67,7 @@ def refresh_last_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each game's latest import, and bring it up to date from the waiting files."""
     table = LatestImportTable(spark, scratch_path(spark, "latest"))
     table.refresh(stored_facts(spark, data_dir))
-    table.refresh(parsing.parse_imports(*waiting_lines(spark, data_dir)).facts.select(*FACT_COLUMNS))
+    table.refresh(parsing.parse_imports(*waiting_lines(spark, data_dir)).facts)
     return table.facts()
 
 
@@ -83,6 +83,12 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return save(history.compact(stored_facts(spark, data_dir)), scratch_path(spark, "history"))
 
 
+def restore_first_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the history, and rebuild from that each game's first import as it was loaded."""
+    first = stored_facts(spark, data_dir).groupBy("game_name").agg(F.min("date").alias("date"))
+    return history.restore(compact_history(spark, data_dir), first)
+
+
 def _store_with_history(spark: SparkSession, data_dir: str) -> FactStore:
     store = FactStore(spark, scratch_path(spark, "facts"))
     store.commit(facts=stored_facts(spark, data_dir))

@@ -1,0 +1 @@
+SELECT * FROM raw_data QUALIFY date = min(date) OVER (PARTITION BY game_name)

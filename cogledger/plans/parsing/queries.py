@@ -7,7 +7,7 @@ from cogledger.loading.requests import check_requests, request_lines
 from cogledger.model import FACT_COLUMNS, IMPORT
 from cogledger.operators import log_series, parsing
 from cogledger.operators.balances import balances
-from cogledger.plans.inputs import uploaded_files, waiting_lines
+from cogledger.plans.inputs import lines_to_parse, uploaded_files, waiting_lines
 from cogledger.session import scratch_path
 from cogledger.sources.store import save
 from cogledger.sources.tables import read_table
@@ -38,19 +38,21 @@ def classify_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the history logs into facts."""
-    return parsing.parse_logs(read_table(spark, data_dir, "log_lines")).facts.select(*FACT_COLUMNS)
+    logs = lines_to_parse(spark, data_dir, "log_lines")
+    return parsing.parse_logs(logs).facts.select(*FACT_COLUMNS)
 
 
 def tech_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the tech files into edges from a research to what it unlocks or needs."""
-    edges = parsing.tech_edges(read_table(spark, data_dir, "tech_lines"))
+    edges = parsing.tech_edges(lines_to_parse(spark, data_dir, "tech_lines"))
     return edges.select(*IMPORT, "data_type", "data_subtype", "research", "target")
 
 
 def tech_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the tech files into facts, with the force and clock of their log's last line."""
-    logs, tech = waiting_lines(spark, data_dir)
-    return parsing.parse_tech(tech, parsing.log_records(logs)).facts.select(*FACT_COLUMNS)
+    logs = parsing.log_records(read_table(spark, data_dir, "log_lines"))
+    tech = lines_to_parse(spark, data_dir, "tech_lines")
+    return parsing.parse_tech(tech, logs).facts.select(*FACT_COLUMNS)
 
 
 def waiting_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +85,9 @@ def first_rocket_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def surviving_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reloads in each log and mark the play that they undid."""
     return log_series.surviving_timeline(read_table(spark, data_dir, "log_lines"))
+
+
+def surviving_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the history logs into facts, leaving out the play that reloads undid."""
+    logs = log_series.surviving_lines(lines_to_parse(spark, data_dir, "log_lines"))
+    return parsing.parse_logs(logs).facts.select(*FACT_COLUMNS)

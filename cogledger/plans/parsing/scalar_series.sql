@@ -6,5 +6,6 @@ SELECT game_name, date, force, data_type, data_name, ig_tick,
     count(*) AS tokens,
     count(*) FILTER (data_subtype IS NULL) AS dropped
 FROM outcomes
-WHERE source = 'log' AND data_type IN ('LAUNCHED', 'ROCKETS', 'EVOLUTION') AND token NOT LIKE '%:%:%'
+WHERE source = 'log' AND data_type IN ('LAUNCHED', 'ROCKETS', 'EVOLUTION')
+    AND token NOT LIKE '%:%:%'
 GROUP BY ALL

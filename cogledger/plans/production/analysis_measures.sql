@@ -18,7 +18,8 @@ WITH measures AS (
 )
 SELECT date, game_name, force,
     format('{}:{}:{}', ig_tick // 216000, ig_tick // 3600 % 60, ig_tick // 60 % 60) AS ig_date,
-    ig_tick, data_type, data_subtype, data_name, analysis_type, analysis_subtype, analysis_name, value
+    ig_tick, data_type, data_subtype, data_name,
+    analysis_type, analysis_subtype, analysis_name, value
 FROM measures
 JOIN last_update USING (game_name)
 WHERE value IS NOT NULL

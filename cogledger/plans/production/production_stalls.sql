@@ -1,7 +1,8 @@
 -- uses: readings
 WITH changes AS (
     SELECT *,
-        CASE WHEN lead(amount) OVER counter <> amount THEN lead(ig_tick) OVER counter END AS changes_at
+        CASE WHEN lead(amount) OVER counter <> amount THEN lead(ig_tick) OVER counter END
+            AS changes_at
     FROM readings
     WHERE data_type IN ('SOLID', 'FLUID') AND data_subtype = 'INPUT'
     WINDOW counter AS (PARTITION BY game_name, force, data_type, data_name ORDER BY ig_tick)

@@ -12,4 +12,6 @@ USING KEY (game_name, research, prerequisite, reached) AS (
         AND known.reached = e.prerequisite
     WHERE e.research <> s.research OR e.prerequisite <> s.prerequisite
 )
-SELECT game_name, research, prerequisite, hops AS detour_hops FROM searches WHERE reached = prerequisite
+SELECT game_name, research, prerequisite, hops AS detour_hops
+FROM searches
+WHERE reached = prerequisite

@@ -22,7 +22,9 @@ WITH contents(view_name, games) AS (
     UNION ALL SELECT 'BUILD', list(game_name) FROM build_balance
 )
 SELECT game_name, view_name, count(held) AS row_count
-FROM (SELECT game_name, unnest((SELECT list(view_name) FROM contents)) AS view_name FROM last_update)
+FROM (
+    SELECT game_name, unnest((SELECT list(view_name) FROM contents)) AS view_name FROM last_update
+)
 LEFT JOIN (SELECT view_name, unnest(games) AS game_name, true AS held FROM contents)
     USING (game_name, view_name)
 GROUP BY ALL

@@ -51,9 +51,8 @@ class FactStore(Store):
             rows = rows.where(F.col("commit") >= F.coalesce("replaced_in", "commit"))
         return rows.select(*columns)
 
-    def compact(self) -> None:
-        """Rewrite all loads as one, with the facts clustered by import and kind."""
+    def _snapshot(self) -> dict[str, DataFrame]:
         tables = {name: self.table(name) for name in self.schemas if name != "replaced"}
-        clustering = [*IMPORT, "data_type", "data_subtype", "force", "data_name", "ig_tick"]
-        facts = tables.pop("facts").repartitionByRange(*clustering)
-        self.commit(snapshot=True, facts=facts.sortWithinPartitions(*clustering), **tables)
+        order = [*IMPORT, "data_type", "data_subtype", "force", "data_name", "ig_tick"]
+        clustered = tables["facts"].repartitionByRange(*order).sortWithinPartitions(*order)
+        return {**tables, "facts": clustered}

@@ -40,7 +40,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, target = _resolve(spark, folder)
     if not system.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(target))
+    # The listing is fetched as one text, since every call into the JVM is slow.
+    entries = system.listStatus(target)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -58,5 +62,9 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple:
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    target = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

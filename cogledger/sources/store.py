@@ -49,10 +49,6 @@ class Store:
         snapshots = [at for at, commit in enumerate(commits) if commit.kind == "snapshot"]
         return commits[max(snapshots, default=0) :]
 
-    def wants_snapshot(self) -> bool:
-        """Whether readers have to merge so many commits that rewriting them as one pays off."""
-        return len(self.live_commits()) >= COMMITS_PER_SNAPSHOT
-
     def has(self, label: str) -> bool:
         """Whether a write with this label was finished, so that a retry can be skipped."""
         return any(commit.label == label for commit in self.commits())
@@ -67,6 +63,10 @@ class Store:
         """All committed rows of a table, each with the id of its ``commit``."""
         return self._read(table, self.folders(table))
 
+    def table(self, name: str) -> DataFrame:
+        """A table as it stands. Stores in which rows supersede each other leave the old out."""
+        return self.read(name).drop("commit")
+
     @contextmanager
     def transaction(
         self, label: str = "", snapshot: bool = False
@@ -75,23 +75,40 @@ class Store:
 
         All that it wrote becomes visible together when the block ends without an error.
         """
-        commit_id = f"{len(self.commits()):010d}-{uuid.uuid4().hex[:12]}"
+        earlier = self.commits()
+        commit_id = f"{len(earlier):010d}-{uuid.uuid4().hex[:12]}"
 
-        def write_one(item: tuple[str, DataFrame]) -> DataFrame:
-            table, rows = item
-            folder = f"{self.root}/{table}/commit={commit_id}"
-            rows.to(StructType.fromDDL(self.schemas[table])).write.parquet(folder)
-            return self._read(table, [folder]).drop("commit")
+        def write(**tables: DataFrame) -> dict[str, DataFrame]:
+            def write_one(name: str) -> DataFrame:
+                folder = f"{self.root}/{name}/commit={commit_id}"
+                tables[name].to(StructType.fromDDL(self.schemas[name])).write.parquet(folder)
+                return self._read(name, [folder]).drop("commit")
 
-        yield lambda **tables: dict(zip(tables, concurrently(self.spark, write_one, tables.items())))
+            return dict(zip(tables, concurrently(self.spark, write_one, tables)))
+
+        yield write
+        if self.commits() != earlier:
+            raise RuntimeError(f"another writer changed {self.root}; nothing was committed")
         marker = f"{commit_id}.{'snapshot' if snapshot else 'change'}.{quote(label, safe='')}"
         filesystem.touch(self.spark, f"{self.root}/_commits/{marker}")
 
-    def commit(self, label: str = "", snapshot: bool = False, **tables: DataFrame) -> None:
+    def commit(self, label: str = "", **tables: DataFrame) -> None:
         """Write tables by keyword, all or nothing."""
-        with self.transaction(label, snapshot) as write:
+        with self.transaction(label) as write:
             write(**tables)
 
+    def compact(self) -> None:
+        """Rewrite all tables as they stand, in one commit that readers use instead of the rest."""
+        with self.transaction(snapshot=True) as write:
+            write(**self._snapshot())
+
+    def compact_if_due(self) -> None:
+        if len(self.live_commits()) >= COMMITS_PER_SNAPSHOT:
+            self.compact()
+
+    def _snapshot(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in self.schemas}
+
     def _read(self, table: str, folders: list[str]) -> DataFrame:
         schema = f"{self.schemas[table]}, commit string"
         if not folders:
@@ -120,14 +137,16 @@ class KeyedTable(Store):
             rows = rows.withColumn("age", F.rank().over(newest_first)).where(F.col("age") == 1)
         return rows.select(*columns)
 
+    def table(self, name: str) -> DataFrame:
+        return self.rows()
+
     def rows(self, among: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or only the keys found in ``among``."""
         return self.versions(among).drop("commit")
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Let the rows take the place of all stored rows with the same keys."""
-        if self.wants_snapshot():
-            self.commit(snapshot=True, rows=self.rows())
+        self.compact_if_due()
         self.commit(label, rows=rows)
 
 

@@ -46,7 +46,7 @@ class LiveFacts(StreamJob):
         self.store.commit(label, facts=parsed.facts, rejections=parsed.rejections)
 
     def result(self) -> DataFrame:
-        return self.store.read("facts").drop("commit")
+        return self.store.table("facts")
 
 
 class LiveBalances(StreamJob):
@@ -69,7 +69,7 @@ class LiveBalances(StreamJob):
         self.store.commit(label, balances=batch)
 
     def result(self) -> DataFrame:
-        return self.store.read("balances").drop("commit")
+        return self.store.table("balances")
 
 
 class UpsertJob(StreamJob):
@@ -112,7 +112,10 @@ class StallAlerts(UpsertJob):
             stored.dropna(subset="ig_tick")
             .unionByName(arrived, allowMissingColumns=True)
             .groupBy(*STOCK, "ig_tick")
-            .agg(F.max(F.greatest("amount", "stored")).alias("amount"), F.max("stored").alias("was"))
+            .agg(
+                F.max(F.greatest("amount", "stored")).alias("amount"),
+                F.max("stored").alias("stored"),
+            )
         )
         age = F.row_number().over(Window.partitionBy(*STOCK).orderBy(F.desc("ig_tick")))
 
@@ -128,7 +131,7 @@ class StallAlerts(UpsertJob):
                 of_age(1, "amount").alias("amount"),
                 of_age(2, "ig_tick").alias("prev_tick"),
                 of_age(2, "amount").alias("prev_amount"),
-                F.bool_or(~F.col("amount").eqNullSafe(F.col("was"))).alias("changed"),
+                F.bool_or(~F.col("amount").eqNullSafe(F.col("stored"))).alias("changed"),
             )
         )
         stalled = F.col("amount").eqNullSafe(F.col("prev_amount")) & (F.col("amount") > 0)

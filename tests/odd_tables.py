@@ -96,7 +96,7 @@ def _import_content(rng, scale):
         rows.append((force, tick, kind, name, None if rng.random() < 0.05 else value))
 
     for _ in range(4 * scale):
-        force, name, data_type = rng.choice(FORCES), rng.choice(NAMES), rng.choice(TYPES + ["SOLID"])
+        force, name, data_type = map(rng.choice, (FORCES, NAMES, [*TYPES, "SOLID"]))
         for tick in rng.sample(TICKS, rng.choice([1, 3, 18])):
             for side in rng.choice([["INPUT"], ["OUTPUT"]] + [["INPUT", "OUTPUT"]] * 5):
                 add(force, tick, f"{data_type}/{side}", name, _number(rng))
@@ -132,9 +132,9 @@ def _log_line(rng):
 
 
 def _tech_line(rng):
-    header = rng.choice(["research-name:{}"] * 6 + ["{}", ":{}:rest"]).format(rng.choice(RESEARCHES))
-    tokens = rng.choices(MARKERS[-3:] * 6 + MARKERS + RESEARCHES * 3 + ["a:1:2"], k=rng.randint(0, 7))
-    return ";".join([header, *tokens])
+    form = rng.choice(["research-name:{}"] * 6 + ["{}", ":{}:rest"])
+    words = MARKERS[-3:] * 6 + MARKERS + RESEARCHES * 3 + ["a:1:2"]
+    return ";".join([form.format(rng.choice(RESEARCHES)), *rng.choices(words, k=rng.randint(0, 7))])
 
 
 def _waiting(rng, make_line):
@@ -151,7 +151,8 @@ def _waiting(rng, make_line):
 def _messages(rng):
     rows = []
     for number in range(400):
-        sent = DATES[1] + timedelta(minutes=10 * rng.randint(-90, 90), microseconds=rng.randint(0, 1))
+        offset = timedelta(minutes=10 * rng.randint(-90, 90), microseconds=rng.randint(0, 1))
+        sent = DATES[1] + offset
         received = sent + timedelta(seconds=rng.choice([0, 5, 600, 601, 172_800]))
         line = None if rng.random() < 0.1 else _log_line(rng)
         row = (number, _game(rng), None if rng.random() < 0.1 else sent, received, line)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from cogledger import settings
 from cogledger.operators import ordered, sizing
 from cogledger.operators.balances import balance
+from cogledger.operators.parsing import parse_imports
 from cogledger.plans.registry import all_jobs
+from cogledger.sources.tables import read_table
 from tests.support import assert_same_table, configured, fact, facts, tuples
 
 JOBS = all_jobs()
@@ -45,9 +47,10 @@ def test_a_view_s_filter_and_columns_reach_the_scan(spark, sample_dir, plan_of):
     assert "value:string" not in plan_of(JOBS["forces"](spark, sample_dir))
 
 
-@pytest.mark.parametrize("name", ["log_facts", "tech_edges", "classify_tokens", "waiting_facts"])
-def test_parsing_needs_no_shuffle_and_no_python_and_is_done_once(spark, sample_dir, plan_of, name):
-    plan = plan_of(JOBS[name](spark, sample_dir))
+def test_parsing_needs_no_shuffle_and_no_python_and_is_done_once(spark, sample_dir, plan_of):
+    logs, tech = (read_table(spark, sample_dir, name) for name in ("log_lines", "tech_lines"))
+    parsed = parse_imports(logs, tech)
+    plan = plan_of(parsed.facts) + plan_of(parsed.rejections)
     assert not re.search(r"Exchange hashpartitioning|Python|Filter .*lambdafunction", plan)
 
 
@@ -75,7 +78,7 @@ def test_work_along_series_reads_the_facts_once(spark, sample_dir, plan_of, name
 
 
 def test_a_much_repeated_fact_is_split_over_several_balance_tasks(spark, plan_of):
-    rows = [fact(f"SOLID/{side}", str(name), "1") for side in ("INPUT", "OUTPUT") for name in range(40)]
+    rows = [fact(f"SOLID/{side}", str(n), "1") for side in ("INPUT", "OUTPUT") for n in range(40)]
     table = facts(spark, rows + [fact("SOLID/OUTPUT", "0", str(value)) for value in range(20_000)])
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -90,7 +93,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, plan_of, how
     other = spark.range(60).selectExpr("id % 30 AS key", "id AS detail")
     expected = tuples(skewed.join(other, "key", how))
     for limit, joined_by_salt in [(10_000, False), (1000, True)]:
-        with configured(spark, {settings.BROADCAST_BYTES.key: limit, settings.ROWS_PER_KEY.key: 100}):
+        limits = {settings.BROADCAST_BYTES.key: limit, settings.ROWS_PER_KEY.key: 100}
+        with configured(spark, limits):
             joined = sizing.lookup(skewed, other, ["key"], how, spread_by=["position"])
         assert ("_salt" in plan_of(joined)) == joined_by_salt
         assert tuples(joined) == expected

@@ -70,10 +70,22 @@ def test_a_transaction_shows_all_its_tables_or_none(spark, tmp_path):
     assert [tuples(store.read(name), "key", "value") for name in ("one", "two")] == [[("a", 1)]] * 2
 
 
+def test_a_write_that_another_overtook_is_not_committed(spark, tmp_path):
+    store = Store(spark, str(tmp_path), {"one": PAIRS})
+    with pytest.raises(RuntimeError, match="another writer"), store.transaction(snapshot=True):
+        store.commit(one=frame(spark, [("a", 1)], PAIRS))
+    assert tuples(store.table("one")) == [("a", 1)]
+
+
 def test_upserts_replace_whole_keys_and_are_folded_into_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "COMMITS_PER_SNAPSHOT", 2)
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
-    batches = [[("a", 1), ("a", 2), ("b", 1), ("d", 0)], [("a", 3)], [("c", 1)], [("b", 5), ("b", 6)]]
+    batches = [
+        [("a", 1), ("a", 2), ("b", 1), ("d", 0)],
+        [("a", 3)],
+        [("c", 1)],
+        [("b", 5), ("b", 6)],
+    ]
     for number, rows in enumerate(batches):
         table.upsert(frame(spark, rows, PAIRS), label=str(number))
     assert tuples(table.rows()) == [("a", 3), ("b", 5), ("b", 6), ("c", 1), ("d", 0)]

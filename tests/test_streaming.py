@@ -61,7 +61,7 @@ def test_a_batch_that_fails_before_its_commit_is_stored_once(spark, root, delive
     assert tuples(job.store.read("rejections"), "token", "reason") == [("stray", "no_type")]
 
 
-def test_a_batch_that_fails_after_its_commit_is_not_counted_again(spark, root, deliver, monkeypatch):
+def test_a_batch_that_fails_after_its_commit_is_counted_once(spark, root, deliver, monkeypatch):
     touch = filesystem.touch
 
     def touch_and_fail(*args):
@@ -89,12 +89,14 @@ def test_late_readings_raise_an_alert_and_only_changed_counters_are_written(spar
     job = live.StallAlerts(spark, root)
     deliver(job, message(1, "SOLID;INPUT;a:1;b:1", 2), message(2, "SOLID;INPUT;a:7;b:2", 4))
     counters = deliver(job, message(3, "SOLID;INPUT;a:7", 3), message(4, "SOLID;INPUT;b:2", 1))
-    assert tuples(counters, "data_name", "prev_tick", "stalled") == [("a", 180, True), ("b", 120, False)]
+    alerts = tuples(counters, "data_name", "prev_tick", "stalled")
+    assert alerts == [("a", 180, True), ("b", 120, False)]
     assert job.store.read("rows").count() == 3
 
 
 def test_an_earlier_completion_that_comes_late_moves_the_unlock(spark, root, deliver):
-    job = live.ResearchUnlocks(spark, root, facts(spark, [fact("UNLOCKED/FLUID", "oil", "gas")] * 2))
+    tree = facts(spark, [fact("UNLOCKED/FLUID", "oil", "gas")] * 2)
+    job = live.ResearchUnlocks(spark, root, tree)
     deliver(job, message(1, "RESEARCHED;oil;other", 9))
     unlocks = deliver(job, message(2, "RESEARCH;COMPLETED;oil", 2))
     assert tuples(unlocks) == [("alpha", "player", "oil", "FLUID", "gas", 120)]
@@ -106,7 +108,7 @@ def test_copies_of_a_fact_in_different_batches_all_stay(spark, root, deliver):
     assert tuples(deliver(job, row, table="raw_data")) == [row, row]
 
 
-def test_the_loader_service_finds_files_that_arrive_after_it_started(spark, root, deliver, tmp_path):
+def test_the_loader_service_finds_files_that_arrive_later(spark, root, deliver, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "a.log").write_text("0:0:1.0: ;x;f;SOLID;INPUT;a:1\njunk")
     job = LoaderService(spark, root, Inbox(spark, f"{tmp_path}/inbox"))

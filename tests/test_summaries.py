@@ -25,8 +25,8 @@ def test_distinct_counts_are_within_five_percent(spark, request, tables):
 
 
 def test_sketches_of_separate_loads_combine(spark):
-    loads = [facts(spark, [fact("SOLID/INPUT", name, "1") for name in names]) for names in ("ab", "bc")]
-    first, second = map(estimates.daily_sketches, loads)
+    loads = [[fact("SOLID/INPUT", name, "1") for name in names] for names in ("ab", "bc")]
+    first, second = (estimates.daily_sketches(facts(spark, rows)) for rows in loads)
     assert tuples(estimates.distinct_counts(first.union(second)))[0] == ("all", "all", 4, 1, 1, 3)
 
 
@@ -37,7 +37,8 @@ def test_quantiles_are_within_one_percent_of_the_ranks(spark, request, tables):
         SELECT data_type, data_name, ig_tick // 216000, list(stock ORDER BY stock)
         FROM ({statement("stocks")}) WHERE data_type IN ('SOLID', 'FLUID') GROUP BY ALL"""
     exact = sorted(zip(*run_sql(grouped, data_dir).to_pydict().values()))
-    for found, (*key, stocks) in zip(tuples(approx_stock_quantiles(spark, data_dir)), exact, strict=True):
+    estimated = tuples(approx_stock_quantiles(spark, data_dir))
+    for found, (*key, stocks) in zip(estimated, exact, strict=True):
         size = len(stocks)
         assert found[:4] == (*key, size)
         for quantile, estimate in zip((0.1, 0.5, 0.9), found[4:], strict=True):
@@ -49,7 +50,8 @@ def test_quantiles_are_within_one_percent_of_the_ranks(spark, request, tables):
 def test_every_import_comes_back_from_the_compacted_history(spark, odd_dir):
     many_copies = facts(spark, [fact("SOLID/INPUT", "cog", "1")] * 70_000)
     original = stored_facts(spark, odd_dir).union(many_copies)
-    restored = history.restore(history.compact(original), original.select("game_name", "date").distinct())
+    imports = original.select("game_name", "date").distinct()
+    restored = history.restore(history.compact(original), imports)
     assert_same_table(restored.toArrow(), original.toArrow())
 
 

@@ -24,7 +24,9 @@ def trees_dir(tmp_path_factory):
         "figure of eight": ["ab", "ba", "bc", "cd", "db"],
         **{f"random {n}": [rng.choices("abcdefgh", k=2) for _ in range(n)] for n in range(4, 30)},
     }
-    rows = [fact("RESEARCH/PREREQUISITE", *edge, game=game) for game in trees for edge in trees[game]]
+    rows = [
+        fact("RESEARCH/PREREQUISITE", *edge, game=game) for game in trees for edge in trees[game]
+    ]
     return write_tables(tmp_path_factory.mktemp("trees"), raw_data=rows)
 
 
