@@ -59,7 +59,8 @@ def analyzed_data(latest: DataFrame) -> DataFrame:
         minutes_taken=F.col("ticks_taken") / TICKS_PER_MINUTE,
     )
     measures = flows.union(balances).union(progress)
-    dated = lookup(measures, last_update(latest), ["game_name"], spread_by=["force", "ig_tick"])
+    dates, spread_by = last_update(latest), ["force", "ig_tick"]
+    dated = lookup(measures, dates, ["game_name"], spread_by=spread_by, skewed_like=latest)
     return dated.select(*ANALYSIS_COLUMNS)
 
 

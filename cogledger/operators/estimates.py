@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cogledger.functions.clock import game_hour
 from cogledger.model import COUNTER, FORCE, MATERIAL_TYPES
 from cogledger.operators.counters import stocks
-from cogledger.operators.sizing import pin
 
 _DISTINCT = {"games": ("game_name",), "forces": FORCE, "series": COUNTER}
 
@@ -65,9 +64,9 @@ def stock_quantiles(latest: DataFrame) -> DataFrame:
 def frequent_names(facts: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The pairs of type and name that each make up at least ``min_share`` of the fact table.
 
-    Names repeat so much that partial counts are as small as a sketch would be, so the counts are
-    exact and the table is read once.
+    Names repeat so much that each task's partial counts are about as small as a sketch would be, so
+    the counts are exact.
     """
-    counts = pin(facts.groupBy("data_type", "data_name").agg(F.count("*").alias("facts")))
-    totalled = counts.withColumn("total_facts", counts.agg(F.sum("facts")).scalar())
+    counts = facts.groupBy("data_type", "data_name").agg(F.count("*").alias("facts"))
+    totalled = counts.withColumn("total_facts", facts.agg(F.count("*")).scalar())
     return totalled.where(F.col("facts") / F.col("total_facts") >= min_share)

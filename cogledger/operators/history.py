@@ -123,7 +123,7 @@ def compact(facts: DataFrame) -> DataFrame:
     """
     imports = _imports(facts).select(*IMPORT, "import_no", "next_date")
     held = facts.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
-    held = lookup(held, imports, IMPORT, spread_by=["force", "ig_tick"])
+    held = lookup(held, imports, IMPORT, spread_by=["force", "ig_tick"], skewed_like=facts)
     gaps_before = F.col("import_no") - F.row_number().over(_by_date(*_CONTENT, "copies"))
     return (
         held.withColumn("gaps_before", gaps_before)

@@ -20,7 +20,7 @@ from cogledger.model import (
 )
 from cogledger.operators import counters
 from cogledger.operators.ordered import percentiles, previous, runs, scan
-from cogledger.operators.sizing import lookup, split_by_size
+from cogledger.operators.sizing import lookup, pin, split_by_size
 
 _HOURS_PER_BLOCK = 10_000
 
@@ -94,8 +94,8 @@ def stalls(latest: DataFrame) -> DataFrame:
 
 def anomalies(latest: DataFrame) -> DataFrame:
     """Production rates far from their counter's median, measured in median absolute deviations."""
-    rates = counters.rates(latest, MATERIAL_TYPES, "INPUT").select(*STOCK, "ig_tick", "per_minute")
-    short, long = split_by_size(rates, STOCK, settings.GROUP_ROWS)
+    made = latest.where(is_kind(MATERIAL_TYPES, "INPUT"))
+    short, long = split_by_size(made, STOCK, settings.GROUP_ROWS)
     found = _outliers(short, _with_median_in_memory)
     return found if long is None else found.unionByName(_outliers(long, _with_median_by_rank))
 
@@ -181,7 +181,8 @@ def _sum_if(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("amount")).otherwise(0.0))
 
 
-def _outliers(rates: DataFrame, with_median: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _outliers(made: DataFrame, with_median: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    rates = counters.rates(made, MATERIAL_TYPES).select(*STOCK, "ig_tick", "per_minute")
     centred = with_median(rates, "per_minute").withColumnRenamed("median", "median_rate")
     offset = F.col("per_minute") - F.col("median_rate")
     centred = centred.where(F.col("rates") >= _MIN_RATES).withColumn("distance", F.abs(offset))
@@ -204,6 +205,7 @@ def _with_median_in_memory(rates: DataFrame, column: str) -> DataFrame:
 
 def _with_median_by_rank(rates: DataFrame, column: str) -> DataFrame:
     """The same for counters that are too long for one task."""
+    rates = pin(rates)
     sizes = rates.groupBy(*STOCK).agg(F.count("*").alias("rates"))
     medians = percentiles(rates, STOCK, column, {"median": 0.5}).join(sizes, list(STOCK))
     return lookup(rates, medians, STOCK, spread_by=["ig_tick"])

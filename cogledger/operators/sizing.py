@@ -8,7 +8,7 @@ a guess: it is measured first, and there is always a second way for what is too
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField, TimestampNTZType
 
@@ -35,7 +35,8 @@ class Measured(NamedTuple):
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Naming the columns anew lets Spark tell the result from its source when the two are joined.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def measure(rows: DataFrame) -> Measured:
@@ -46,7 +47,7 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(pinned, count, size or 0)
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows over a fixed number of tasks, ahead of a step that makes much work of few bytes.
 
     Adaptive execution goes by bytes alone, and would merge such partitions.
@@ -61,51 +62,46 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be heavily skewed, to ``other``, whose keys are not.
 
     ``other`` is broadcast if it measures small enough. Otherwise both sides are shuffled, and the
-    rows of a hot key are dealt out over several tasks by a hash of the ``spread_by`` columns.
+    rows of a hot key are dealt out over several tasks by a hash of the ``spread_by`` columns. Hot
+    keys are found by counting ``rows``, or ``skewed_like`` where that is cheaper to compute.
     ``how`` is one of ``inner``, ``left``, ``left_semi`` and ``left_anti``.
     """
     other = other if isinstance(other, Measured) else measure(other)
+    on = list(on)
     if other.fits_broadcast:
-        return rows.join(other.join_side(), list(on), how)
-    return _salted_join(rows, other.rows, list(on), how, spread_by)
+        return rows.join(other.join_side(), on, how)
+
+    counted = rows if skewed_like is None else skewed_like
+    hot = measure(_groups_over(counted, on, settings.ROWS_PER_KEY)).join_side()
+    parts = F.coalesce("_parts", F.lit(1))
+    # The salt comes from the row's content, so a task that is run again deals the same hands.
+    dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts))
+    every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
+    copied = other.rows.join(hot, on, "left").withColumn("_salt", every_salt)
+    joined = dealt.drop("_parts").join(copied.drop("_parts").hint("merge"), [*on, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], limit: settings.Limit
 ) -> tuple[DataFrame, DataFrame | None]:
     """Part the groups within the limit from the larger ones, which are None if there are none."""
-    most = limit.of(rows.sparkSession)
-    rows, count, _ = measure(rows)
-    large = _groups_over(rows, keys, most) if count > most else None
-    if large is None or large.count == 0:
+    large = _groups_over(rows, keys, limit)
+    if large.isEmpty():
         return rows, None
-    return (
-        rows.join(large.join_side(), list(keys), "left_anti"),
-        rows.join(large.join_side(), list(keys), "left_semi"),
-    )
-
+    large = measure(large).join_side()
+    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
 
-def _groups_over(rows: DataFrame, keys: Sequence[str], most: int) -> Measured:
-    """The keys with more than ``most`` rows, each with the number of parts that it needs."""
-    parts = F.ceil(F.count("*") / most).alias("_parts")
-    return measure(rows.groupBy(*keys).agg(parts).where(F.col("_parts") > 1))
 
-
-def _salted_join(
-    rows: DataFrame, other: DataFrame, on: list[str], how: str, spread_by: Sequence[str]
-) -> DataFrame:
-    hot = _groups_over(rows, on, settings.ROWS_PER_KEY.of(rows.sparkSession)).join_side()
-    parts = F.coalesce("_parts", F.lit(1))
-    # The salt comes from the row's content, so a task that is run again deals the same hands.
-    dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts))
-    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-    copied = other.join(hot, on, "left").withColumn("_salt", every_salt)
-    joined = dealt.drop("_parts").join(copied.drop("_parts").hint("merge"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+def _groups_over(rows: DataFrame, keys: Sequence[str], limit: settings.Limit) -> DataFrame:
+    """The keys with more rows than the limit, each with the number of parts that it needs."""
+    parts = F.ceil(F.count("*") / limit.of(rows.sparkSession))
+    return rows.groupBy(*keys).agg(parts.alias("_parts")).where("_parts > 1")
 
 
 def _field_bytes(field: StructField) -> str:

@@ -46,7 +46,9 @@ def detours(edges: DataFrame) -> DataFrame:
     first edges to arrive anywhere are enough to tell, so later ones are not followed.
     """
     edges = edges.where(F.col("research") != F.col("prerequisite"))
-    frontier = measure(edges.withColumns({"via": F.col("prerequisite"), "hops": F.lit(1)}))
+    forks = edges.groupBy(*RESEARCH).count().where("count > 1")
+    starts = edges.join(forks, list(RESEARCH), "left_semi")
+    frontier = measure(starts.withColumns({"via": F.col("prerequisite"), "hops": F.lit(1)}))
     known = frontier.rows
     by_arrival = Window.partitionBy(*_PATH).orderBy("hops", "via")
     for hops in count(2):

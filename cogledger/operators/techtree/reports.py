@@ -6,37 +6,35 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cogledger import settings
 from cogledger.model import FORCE
 from cogledger.operators.research import COMPLETION, RESEARCH, tree_researches
 from cogledger.operators.sizing import lookup, measure, pin, split_by_size, spread
 from cogledger.operators.techtree import large, small
-from cogledger.settings import GROUP_ROWS, SEARCH_EDGES, Limit
-
-_stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
 def closure(edges: DataFrame) -> DataFrame:
     """All that each research needs, with the fewest ``hops``. On a cycle, it needs itself."""
     columns = "research string, prerequisite string, hops int"
-    return _walk(edges, SEARCH_EDGES, small.shortest_paths, large.shortest_paths, columns)
+    return _walk(edges, small.each_research, small.shortest_paths, large.shortest_paths, columns)
 
 
 def redundant_edges(edges: DataFrame) -> DataFrame:
     """The edges that other edges imply, each taken alone, with the shortest way without it."""
     columns = "research string, prerequisite string, detour_hops int"
-    return _walk(edges, SEARCH_EDGES, small.detours, large.detours, columns)
+    return _walk(edges, small.each_research, small.detours, large.detours, columns)
 
 
 def tiers(edges: DataFrame) -> DataFrame:
     """Place each research one tier above its deepest prerequisite, unless a cycle blocks it."""
     columns = "research string, blocked boolean, tier int, deepest_prerequisite string"
-    return _walk(edges, GROUP_ROWS, small.tiers, large.tiers, columns)
+    return _walk(edges, small.each_tree, small.tiers, large.tiers, columns)
 
 
 def cycles(edges: DataFrame) -> DataFrame:
     """The groups of researches that need each other, named after their smallest member."""
     columns = "research string, cycle_id string, cycle_size bigint"
-    return _walk(edges, GROUP_ROWS, small.cycles, large.cycles, columns)
+    return _walk(edges, small.each_tree, small.cycles, large.cycles, columns)
 
 
 def remaining_research(done: DataFrame, edges: DataFrame) -> DataFrame:
@@ -47,7 +45,7 @@ def remaining_research(done: DataFrame, edges: DataFrame) -> DataFrame:
     met = done.select(*FORCE, F.col("research").alias("prerequisite"))
     progress = lookup(met, required, ["game_name", "prerequisite"], spread_by=["force"])
     return (
-        _stack([goals, progress])
+        _stacked(goals, progress)
         .groupBy(*COMPLETION)
         .agg(
             F.max("required").alias("required"),
@@ -66,7 +64,7 @@ def gateways(edges: DataFrame, unlocks: DataFrame) -> DataFrame:
     materials = required.join(unlocks.hint("merge"), list(RESEARCH)).drop("research").distinct()
     everyone = required.where(F.col("research") == F.col("prerequisite")).drop("research")
     return (
-        _stack([dependents, materials, everyone])
+        _stacked(dependents, materials, everyone)
         .groupBy("game_name", "prerequisite")
         .agg(
             F.count("research").alias("dependents"),
@@ -84,8 +82,13 @@ def _requirements(edges: DataFrame) -> DataFrame:
 
 
 def _walk(
-    edges: DataFrame, limit: Limit, in_task: Callable, with_joins: Callable, columns: str
+    edges: DataFrame, in_tasks: Callable, walk: Callable, with_joins: Callable, columns: str
 ) -> DataFrame:
-    within, above = split_by_size(edges, ["game_name"], limit)
-    rows = small.walk_each(within, in_task, columns)
+    """Run ``walk`` by way of ``in_tasks`` on the trees that fit, and ``with_joins`` on the rest."""
+    within, above = split_by_size(pin(edges), ["game_name"], settings.GROUP_ROWS)
+    rows = in_tasks(within, walk, columns)
     return rows if above is None else rows.unionByName(with_joins(pin(above)))
+
+
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

@@ -1,15 +1,18 @@
 """Walks over one game's tree inside a task, for trees that were measured to fit."""
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cogledger import settings
 from cogledger.operators.sizing import spread
 from cogledger.session import ship_by_value
 
@@ -17,48 +20,53 @@ ship_by_value(__name__)
 
 # Every research of a tree with its direct prerequisites.
 Tree = dict[str, set[str]]
+Rows = Iterator[tuple]
 
 _ROWS_PER_BATCH = 50_000
 
 
-def walk_each(edges: DataFrame, walk: Callable[[Tree], Iterator[tuple]], columns: str) -> DataFrame:
+def each_tree(edges: DataFrame, walk: Callable[[Tree], Rows], columns: str) -> DataFrame:
     """Run ``walk`` on the tree of each game, and give its rows with ``game_name`` in front."""
-    schema = StructType.fromDDL(f"game_name string, {columns}")
-    arrow_schema = to_arrow_schema(schema)
+    return _apply(edges, ["game_name"], walk, columns)
 
-    def walk_game(
-        key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        tree: Tree = {}
-        for part in parts:
-            ends = part.select(["research", "prerequisite"]).to_pydict()
-            for research, needed in zip(*ends.values()):
-                tree.setdefault(research, set()).add(needed)
-                tree.setdefault(needed, set())
-        for rows in batched(walk(tree), _ROWS_PER_BATCH):
-            yield pa.record_batch([pa.repeat(key[0], len(rows)), *zip(*rows)], schema=arrow_schema)
 
-    return spread(edges, "game_name").groupBy("game_name").applyInArrow(walk_game, schema)
+def each_research(edges: DataFrame, search: Callable[[Tree, str], Rows], columns: str) -> DataFrame:
+    """Run ``search`` from every research. Several tasks share the searches of a larger tree."""
+    size = F.count("*").over(Window.partitionBy("game_name"))
+    sized = edges.withColumn("lots", F.ceil(size / settings.SEARCH_EDGES.of(edges.sparkSession)))
+    copies = sized.withColumn("lot", F.expr("explode(sequence(0, lots - 1))"))
 
+    def walk(tree: Tree, lot: int, lots: int) -> Rows:
+        for research in sorted(tree)[lot::lots]:
+            yield from search(tree, research)
 
-def shortest_paths(tree: Tree) -> Iterator[tuple]:
-    for research, direct in tree.items():
-        for hops, level in enumerate(_levels(tree, direct, set()), start=1):
-            yield from ((research, prerequisite, hops) for prerequisite in level)
+    return _apply(copies, ["game_name", "lot", "lots"], walk, columns)
 
 
-def detours(tree: Tree) -> Iterator[tuple]:
-    for research, direct in tree.items():
-        for prerequisite in direct - {research}:
-            other_ways = _levels(tree, direct - {prerequisite}, {research})
-            for hops, level in enumerate(other_ways, start=1):
-                if prerequisite in level:
-                    yield research, prerequisite, hops
-                    break
+def shortest_paths(tree: Tree, research: str) -> Rows:
+    for hops, level in enumerate(_levels(tree, tree[research], set()), start=1):
+        yield from ((research, prerequisite, hops) for prerequisite in level)
+
+
+def detours(tree: Tree, research: str) -> Rows:
+    """Search outwards, letting the two earliest first edges arrive at each name."""
+    direct = tree[research] - {research}
+    first_edges = {prerequisite: {prerequisite} for prerequisite in direct}
+    queue = deque((prerequisite, prerequisite, 1) for prerequisite in direct if len(direct) > 1)
+    while queue:
+        name, via, hops = queue.popleft()
+        for onward in tree[name]:
+            arrived = first_edges.setdefault(onward, set())
+            if onward != research and len(arrived) < 2 and via not in arrived:
+                arrived.add(via)
+                queue.append((onward, via, hops + 1))
+                if onward in direct:
+                    yield research, onward, hops + 1
 
 
-def tiers(tree: Tree) -> Iterator[tuple]:
+def tiers(tree: Tree) -> Rows:
     order = TopologicalSorter(tree)
+    # After a cycle is reported, the sorter still hands out everything that no cycle blocks.
     with suppress(CycleError):
         order.prepare()
     blocked, below = set(tree), set()
@@ -70,7 +78,7 @@ def tiers(tree: Tree) -> Iterator[tuple]:
     yield from ((research, True, None, None) for research in blocked)
 
 
-def cycles(tree: Tree) -> Iterator[tuple]:
+def cycles(tree: Tree) -> Rows:
     """Kosaraju's algorithm: a backward search, in reverse finishing order, finds each group."""
     needed_by: Tree = {research: set() for research in tree}
     for research, direct in tree.items():
@@ -84,6 +92,27 @@ def cycles(tree: Tree) -> Iterator[tuple]:
             yield from ((research, cycle_id, len(group)) for research in group)
 
 
+def _apply(edges: DataFrame, keys: list[str], walk: Callable[..., Rows], columns: str) -> DataFrame:
+    """Call ``walk`` with each group's tree and its keys after the game, and stream its rows out."""
+    schema = StructType.fromDDL(f"game_name string, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def walk_group(
+        key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        game, *others = key
+        tree: Tree = {}
+        for part in parts:
+            ends = part.select(["research", "prerequisite"]).to_pydict()
+            for research, needed in zip(*ends.values()):
+                tree.setdefault(research, set()).add(needed)
+                tree.setdefault(needed, set())
+        for rows in batched(walk(tree, *(other.as_py() for other in others)), _ROWS_PER_BATCH):
+            yield pa.record_batch([pa.repeat(game, len(rows)), *zip(*rows)], schema=arrow_schema)
+
+    return spread(edges, *keys).groupBy(*keys).applyInArrow(walk_group, schema)
+
+
 def _levels(tree: Tree, level: set[str], seen: set[str]) -> Iterator[set[str]]:
     """The levels of a breadth-first search that stays off ``seen`` and adds to it."""
     while level := level - seen:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cogledger.functions.numbers import quotient
 from cogledger.model import IMPORT
 from cogledger.operators.overview import last_data
-from cogledger.operators.sizing import spread
 from cogledger.session import scratch_path
 from cogledger.sources.tables import read_table
 from cogledger.sources.text import Inbox
@@ -26,10 +25,10 @@ def latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_to_parse(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of lines, dealt out over all cores if its files have too few splits to feed them."""
-    lines = read_table(spark, data_dir, table)
-    if 2 * lines.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism:
+    lines, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    if 2 * lines.rdd.getNumPartitions() > cores:
         return lines
-    return spread(lines, *IMPORT, quotient("line_pos", _LINES_PER_LOT))
+    return lines.repartition(cores, *IMPORT, quotient("line_pos", _LINES_PER_LOT))
 
 
 def waiting_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

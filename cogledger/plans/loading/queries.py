@@ -14,7 +14,10 @@ from cogledger.sources.tables import read_table
 
 
 def import_game_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every loader call on its uploaded files, and return the fact table that they fill."""
+    """Run every loader call on its uploaded files, and return the fact table that they fill.
+
+    This is the bulk form of ``imports.import_game``, which takes one call's three arguments.
+    """
     store = FactStore(spark, scratch_path(spark, "facts"))
     calls = read_table(spark, data_dir, "import_requests")
     requests.load_requests(store, calls, uploaded_files(spark, data_dir))

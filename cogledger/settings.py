@@ -25,5 +25,5 @@ ROWS_PER_KEY = Limit("spark.cogledger.rowsPerKey", 1_000_000)
 # The largest group that a task may hold in memory; larger groups are worked on with joins.
 GROUP_ROWS = Limit("spark.cogledger.groupRows", 200_000)
 
-# The same for path searches in a tech tree, whose work can grow with the square of its edges.
-SEARCH_EDGES = Limit("spark.cogledger.searchEdges", 4_000)
+# Searching a tech tree from every research takes a further task for each so many of its edges.
+SEARCH_EDGES = Limit("spark.cogledger.searchEdges", 2_000)

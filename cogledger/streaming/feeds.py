@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cogledger.session import scratch_path
+from cogledger.session import scratch_path, unless_set
 from cogledger.sources import filesystem
 from cogledger.streaming.job import StreamJob
 
@@ -33,8 +33,11 @@ def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
     staged, feed = scratch_path(spark, "deliveries"), scratch_path(spark, "feed")
     delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
-    for name in filesystem.names_in(spark, staged):
-        if name.startswith("delivery="):
-            filesystem.move(spark, f"{staged}/{name}", f"{feed}/{name}")
-            job.start(read_feed(spark, feed, rows.schema)).awaitTermination()
+    # Every partition of a stream's state has a fixed cost per batch, so one per core is enough.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with unless_set(spark, {"spark.sql.shuffle.partitions": cores}):
+        for name in filesystem.names_in(spark, staged):
+            if name.startswith("delivery="):
+                filesystem.move(spark, f"{staged}/{name}", f"{feed}/{name}")
+                job.start(read_feed(spark, feed, rows.schema)).awaitTermination()
     return job.result()

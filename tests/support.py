@@ -19,7 +19,7 @@ TIGHT_LIMITS = {
     settings.BROADCAST_BYTES.key: "0",
     settings.ROWS_PER_KEY.key: "5",
     settings.GROUP_ROWS.key: "12",
-    settings.SEARCH_EDGES.key: "12",
+    settings.SEARCH_EDGES.key: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

@@ -107,6 +107,12 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, tight_limits):
     assert max(per_task) < (400,)
 
 
+def test_pinned_rows_join_their_own_source_without_adaptive_execution(spark, odd_dir):
+    expected = tuples(JOBS["tech_tree_changes"](spark, odd_dir))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert tuples(JOBS["tech_tree_changes"](spark, odd_dir)) == expected
+
+
 def test_groups_are_split_by_their_measured_size(spark, skewed):
     assert sizing.split_by_size(skewed, ["key"], settings.GROUP_ROWS)[1] is None
     with configured(spark, {settings.GROUP_ROWS.key: 100}):

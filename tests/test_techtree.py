@@ -41,7 +41,7 @@ def trees_dir(tmp_path_factory):
     ],
 )
 def test_walks_match_their_statements(spark, trees_dir, job, limit):
-    with configured(spark, {settings.GROUP_ROWS.key: limit, settings.SEARCH_EDGES.key: limit}):
+    with configured(spark, {settings.GROUP_ROWS.key: limit, settings.SEARCH_EDGES.key: 8}):
         found = job(spark, trees_dir).toArrow()
     assert_same_table(found, run_sql(statement(job.__name__), trees_dir))
 
@@ -57,6 +57,6 @@ def test_depth_is_not_limited_in_a_task(spark):
 
 
 def test_a_long_chain_is_closed_with_joins(spark):
-    with configured(spark, {settings.SEARCH_EDGES.key: 1}):
+    with configured(spark, {settings.GROUP_ROWS.key: 1}):
         found = tuples(reports.closure(frame(spark, chain(150), EDGES)))
     assert found == [("alpha", f"{a:05}", f"{b:05}", a - b) for a in range(151) for b in range(a)]
