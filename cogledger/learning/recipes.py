@@ -30,13 +30,16 @@ _FIT_SCHEMA = (
     "quantity double, intervals bigint"
 )
 
+# The quantile of use that counts as its lower edge, and the steps allowed for fitting it.
 _QUANTILE = 0.05
 _REWEIGHTINGS = 20
 _PIVOTS = 10
-_LARGEST_GAIN = 1e100
+
 _STRETCH_TICKS = 3 * TICKS_PER_HOUR
 _FACTS_PER_SHARD = 100_000
 _FEWEST_SHARDS = 3
+# A gain above this is corrupt, and would overflow when squared.
+_LARGEST_GAIN = 1e100
 # A shard fits a product only if it was made in this many of the ingredient's intervals.
 _MIN_INTERVALS = 10
 
@@ -78,21 +81,13 @@ def infer_recipes(latest: DataFrame, min_quantity: float = 0.5) -> DataFrame:
 
 def _fit_shard(gains: pd.DataFrame) -> pd.DataFrame:
     """Regress the use of each ingredient on what was made in the same intervals."""
-    # A counter that falls shows a reload or a corrupt value in one of its two snapshots. Neither
-    # can be trusted, so the intervals before and after it are left out as well.
-    falls = gains[~gains["gain"].between(0, _LARGEST_GAIN)]
-    suspect = gains[["start", "end"]].isin([*falls["start"], *falls["end"]]).any(axis=1)
-    gains = gains[~suspect & (gains["gain"] > 0)]
+    gains = _trusted(gains)
     by_item = gains.groupby(["data_type", "data_name"])
     items = list(by_item.size().index)
     gains = gains.assign(item=by_item.ngroup(), interval=gains.groupby(["start", "end"]).ngroup())
     made = gains.loc[gains["made"], ["interval", "item", "gain"]]
-    # An ingredient needs more intervals than there are products in them, to tell those apart.
-    uses = gains.assign(products=gains.groupby("interval")["made"].transform("sum"))[~gains["made"]]
-    products = uses.groupby("item")["products"]
-    uses = uses[products.transform("size") > products.transform("mean")]
     fits = []
-    for ingredient, used in uses.groupby("item"):
+    for ingredient, used in _solvable_uses(gains).groupby("item"):
         row_of = pd.Index(used["interval"]).get_indexer
         products = made[(row_of(made["interval"]) >= 0) & (made["item"] != ingredient)]
         support = products["item"].value_counts().sort_index()
@@ -108,6 +103,24 @@ def _fit_shard(gains: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(fits, columns=[*_PAIR, "quantity", "intervals"])
 
 
+def _trusted(gains: pd.DataFrame) -> pd.DataFrame:
+    """The positive gains of the intervals that touch no fall of a counter.
+
+    A fall shows a reload or a corrupt value in one of its two snapshots, and there is no telling
+    which, so the intervals before and after it are left out as well.
+    """
+    falls = gains[~gains["gain"].between(0, _LARGEST_GAIN)]
+    suspect = gains[["start", "end"]].isin([*falls["start"], *falls["end"]]).any(axis=1)
+    return gains[~suspect & (gains["gain"] > 0)]
+
+
+def _solvable_uses(gains: pd.DataFrame) -> pd.DataFrame:
+    """The uses of ingredients that have more intervals than those have products to tell apart."""
+    uses = gains.assign(products=gains.groupby("interval")["made"].transform("sum"))[~gains["made"]]
+    products = uses.groupby("item")["products"]
+    return uses[products.transform("size") > products.transform("mean")]
+
+
 def _lower_edge(inputs: np.ndarray, output: np.ndarray) -> np.ndarray:
     """Non-negative slopes that put ``inputs @ slopes`` at a low quantile of a positive output.
 
@@ -127,7 +140,7 @@ def _lower_edge(inputs: np.ndarray, output: np.ndarray) -> np.ndarray:
 def _fit_non_negative(
     inputs: np.ndarray, output: np.ndarray, trust: np.ndarray, free: np.ndarray
 ) -> np.ndarray:
-    """Weighted least squares with no negative slope, by block pivoting from a guess at the free."""
+    """Weighted least squares with no negative slope, by block pivoting on the ``free`` ones."""
     for _ in range(_PIVOTS):
         chosen = inputs[:, free]
         trusted = chosen.T * trust

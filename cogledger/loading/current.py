@@ -7,7 +7,7 @@ from cogledger.model import COUNTER, COUNTER_TYPES, FACT_SCHEMA, SIDES
 from cogledger.operators import overview
 from cogledger.operators.counters import amounts
 from cogledger.operators.sizing import measure, pin
-from cogledger.sources.store import KeyedTable, Store
+from cogledger.sources.store import Commit, KeyedTable, Store
 
 _COUNTER_SCHEMA = (
     "game_name string, force string, data_type string, data_subtype string, data_name string, "
@@ -28,6 +28,7 @@ class CounterTable(KeyedTable):
         newest = amounts(facts, COUNTER_TYPES, SIDES).groupBy(*COUNTER)
         newest = newest.agg(F.max(F.struct(*_RECENCY)).alias("new"))
         if self.commits():
+            # Used twice below: to pick the stored counters, and to compare with them.
             newest = pin(newest)
         stored = self.rows(among=newest).select(*COUNTER, F.struct(*_RECENCY).alias("old"))
         action = F.when(F.isnull("old"), "inserted").when(F.col("new") > F.col("old"), "updated")
@@ -36,9 +37,10 @@ class CounterTable(KeyedTable):
 
     def counters(self) -> DataFrame:
         """All counters, with the ``action`` that the last merge took on each."""
-        last_merge = max((commit.id for commit in self.commits()), default=None)
+        commits = self.live_commits()
+        last_merge = commits[-1].id if commits else None
         action = F.when(F.col("commit") == F.lit(last_merge), F.col("action")).otherwise("kept")
-        return self.versions().withColumn("action", action).drop("commit")
+        return self._current("rows", commits).withColumn("action", action).drop("commit")
 
 
 class LatestImportTable(Store):
@@ -51,10 +53,6 @@ class LatestImportTable(Store):
     def facts(self) -> DataFrame:
         return self.table("facts")
 
-    def table(self, name: str) -> DataFrame:
-        dates = overview.last_update(self.read("dates"))
-        return dates if name == "dates" else overview.of_imports(self.read("facts"), dates)
-
     def refresh(self, new_facts: DataFrame, label: str = "") -> None:
         """Take in new facts, reading only the stored dates.
 
@@ -66,3 +64,7 @@ class LatestImportTable(Store):
         dates = overview.last_update(new_facts).join(stored, "game_name", "left")
         current = measure(dates.where(F.col("date") >= F.coalesce("stored", "date")).drop("stored"))
         self.commit(label, facts=overview.of_imports(new_facts, current), dates=current.rows)
+
+    def _current(self, name: str, commits: list[Commit]) -> DataFrame:
+        dates = overview.last_update(self.written("dates", commits))
+        return dates if name == "dates" else overview.of_imports(self.written(name, commits), dates)

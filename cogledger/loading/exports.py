@@ -24,6 +24,12 @@ def export_games(facts: DataFrame, folder: str) -> None:
     named.write.partitionBy("game").parquet(folder)
 
 
+def read_game(spark: SparkSession, folder: str, game_name: str) -> DataFrame:
+    """The fact table of one exported game, read from its own folder alone."""
+    (name,) = spark.range(1).select(folder_name(F.lit(game_name))).first()
+    return spark.read.schema(FACT_SCHEMA).parquet(literal(f"{folder}/game={name}"))
+
+
 def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Read the exported games back, and say where each lies and what it holds."""
     # Spark would otherwise start a task of its own to list each game's folder.

@@ -10,7 +10,7 @@ from cogledger.operators.parsing import parse_imports
 from cogledger.operators.sizing import lookup, measure, pin
 from cogledger.sources import filesystem
 from cogledger.sources.fact_store import FactStore
-from cogledger.sources.text import read_file
+from cogledger.sources.text import read_lines
 
 
 def import_game(
@@ -27,16 +27,8 @@ def import_game(
             raise FileNotFoundError(f"no such file: {path}")
     date = date or datetime.now(UTC).replace(microsecond=0)
     date = date.astimezone(UTC).replace(tzinfo=None) if date.tzinfo else date
-
-    def lines(path: str) -> DataFrame:
-        return read_file(store.spark, path).select(
-            F.lit(game_name).alias("game_name"),
-            F.lit(date.isoformat()).cast("timestamp_ntz").alias("date"),
-            F.col("line_no").alias("line_pos"),
-            "line",
-        )
-
-    append_imports(store, lines(log_path), lines(tech_path))
+    logs, tech = (read_lines(store.spark, path, game_name, date) for path in (log_path, tech_path))
+    append_imports(store, pin(logs), pin(tech))
     return date
 
 
@@ -88,7 +80,7 @@ def load_pending(
 
 def load_summary(store: FactStore) -> DataFrame:
     """What the store holds of each finished import."""
-    return tally(store.table("imports"), store.table("facts"), store.table("rejections"), IMPORT)
+    return tally(*store.tables("imports", "facts", "rejections"), IMPORT)
 
 
 def tally(loads: DataFrame, facts: DataFrame, rejections: DataFrame, key: tuple) -> DataFrame:

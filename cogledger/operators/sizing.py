@@ -79,7 +79,7 @@ def lookup(
     counted = rows if skewed_like is None else skewed_like
     hot = measure(_groups_over(counted, on, settings.ROWS_PER_KEY)).join_side()
     parts = F.coalesce("_parts", F.lit(1))
-    # The salt comes from the row's content, so a task that is run again deals the same hands.
+    # The salt comes from the row's content, so a retried task gives each row the same one.
     dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts))
     every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
     copied = other.rows.join(hot, on, "left").withColumn("_salt", every_salt)
@@ -90,7 +90,7 @@ def lookup(
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], limit: settings.Limit
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Part the groups within the limit from the larger ones, which are None if there are none."""
+    """Separate the groups within the limit from the larger ones; None if there are no such."""
     large = _groups_over(rows, keys, limit)
     if large.isEmpty():
         return rows, None

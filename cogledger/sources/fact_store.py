@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cogledger.model import FACT_COLUMNS, FACT_SCHEMA, IMPORT
 from cogledger.operators.sizing import lookup
-from cogledger.sources.store import Store
+from cogledger.sources.store import Commit, Store
 
 _IMPORT_SCHEMA = "game_name string, date timestamp_ntz"
 
@@ -40,14 +40,15 @@ class FactStore(Store):
         """The fact table, as the views and reports take it."""
         return self.table("facts").select(*FACT_COLUMNS)
 
-    def table(self, name: str) -> DataFrame:
-        """A stored table with all its columns, less the rows of imports replaced since."""
-        rows = self.read(name)
-        columns = [column for column in rows.columns if column != "commit"]
-        if name in ("facts", "rejections") and self.folders("replaced"):
-            replaced = self.read("replaced").where(F.col("table_name") == name)
+    def _current(self, name: str, commits: list[Commit]) -> DataFrame:
+        """Leave out the rows of imports that a later commit replaced."""
+        rows = self.written(name, commits)
+        columns = rows.columns
+        if name in ("facts", "rejections") and self.folders("replaced", commits):
+            replaced = self.written("replaced", commits).where(F.col("table_name") == name)
             newest = replaced.groupBy(*IMPORT).agg(F.max("commit").alias("replaced_in"))
-            rows = lookup(rows, newest, IMPORT, "left", spread_by=columns)
+            spread_by = ["force", "ig_tick"] if name == "facts" else ["line_pos"]
+            rows = lookup(rows, newest, IMPORT, "left", spread_by=spread_by)
             rows = rows.where(F.col("commit") >= F.coalesce("replaced_in", "commit"))
         return rows.select(*columns)
 

@@ -24,7 +24,7 @@ COMMITS_PER_SNAPSHOT = 24
 
 
 class Commit(NamedTuple):
-    """A finished write. Ids sort by age, and a ``snapshot`` stands in for all before it."""
+    """A finished write. Ids sort by age. One of the kind ``snapshot`` replaces all before it."""
 
     id: str
     kind: str
@@ -40,6 +40,7 @@ class Store:
         self.schemas = schemas
 
     def commits(self) -> list[Commit]:
+        """Every finished write, oldest first."""
         markers = filesystem.names_in(self.spark, f"{self.root}/_commits")
         return [Commit(*unquote(name).split(".", 2)) for name in markers if name[0].isdigit()]
 
@@ -53,19 +54,25 @@ class Store:
         """Whether a write with this label was finished, so that a retry can be skipped."""
         return any(commit.label == label for commit in self.commits())
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that make up a table now."""
-        live = {f"commit={commit.id}" for commit in self.live_commits()}
-        written = filesystem.names_in(self.spark, f"{self.root}/{table}")
-        return [f"{self.root}/{table}/{name}" for name in written if name in live]
+    def folders(self, name: str, commits: list[Commit] | None = None) -> list[str]:
+        """A table's folders that belong to some commits, by default the live ones."""
+        commits = self.live_commits() if commits is None else commits
+        wanted = {f"commit={commit.id}" for commit in commits}
+        written = filesystem.names_in(self.spark, f"{self.root}/{name}")
+        return [f"{self.root}/{name}/{folder}" for folder in written if folder in wanted]
 
-    def read(self, table: str) -> DataFrame:
-        """All committed rows of a table, each with the id of its ``commit``."""
-        return self._read(table, self.folders(table))
+    def written(self, name: str, commits: list[Commit] | None = None) -> DataFrame:
+        """All rows in those folders, superseded ones too, each with the id of its ``commit``."""
+        return self._read(name, self.folders(name, commits))
 
     def table(self, name: str) -> DataFrame:
-        """A table as it stands. Stores in which rows supersede each other leave the old out."""
-        return self.read(name).drop("commit")
+        """A table as it stands."""
+        return self.tables(name)[0]
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables as they stand at one moment, whatever is committed meanwhile."""
+        commits = self.live_commits()
+        return [self._current(name, commits).drop("commit") for name in names]
 
     @contextmanager
     def transaction(
@@ -103,9 +110,14 @@ class Store:
             write(**self._snapshot())
 
     def compact_if_due(self) -> None:
+        """Compact once readers have to merge many commits."""
         if len(self.live_commits()) >= COMMITS_PER_SNAPSHOT:
             self.compact()
 
+    def _current(self, name: str, commits: list[Commit]) -> DataFrame:
+        """The written rows that still count. Stores whose rows supersede each other narrow this."""
+        return self.written(name, commits)
+
     def _snapshot(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in self.schemas}
 
@@ -125,30 +137,28 @@ class KeyedTable(Store):
         super().__init__(spark, root, {"rows": schema})
         self.key = list(key)
 
-    def versions(self, among: DataFrame | None = None) -> DataFrame:
-        """The newest rows of all keys, or of those found in ``among``, with their ``commit``."""
-        rows = self.read("rows")
-        columns = rows.columns
-        if among is not None and self.folders("rows"):
-            keys = among.select(*self.key).distinct()
-            rows = lookup(rows, keys, self.key, "left_semi", spread_by=columns)
-        if len(self.live_commits()) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
-            rows = rows.withColumn("age", F.rank().over(newest_first)).where(F.col("age") == 1)
-        return rows.select(*columns)
-
-    def table(self, name: str) -> DataFrame:
-        return self.rows()
-
     def rows(self, among: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or only the keys found in ``among``."""
-        return self.versions(among).drop("commit")
+        return self._current("rows", self.live_commits(), among).drop("commit")
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Let the rows take the place of all stored rows with the same keys."""
         self.compact_if_due()
         self.commit(label, rows=rows)
 
+    def _current(
+        self, name: str, commits: list[Commit], among: DataFrame | None = None
+    ) -> DataFrame:
+        rows = self.written(name, commits)
+        columns = rows.columns
+        if among is not None and commits:
+            keys = among.select(*self.key).distinct()
+            rows = lookup(rows, keys, self.key, "left_semi", spread_by=columns)
+        if len(commits) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
+            rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
+        return rows.select(*columns)
+
 
 def save(rows: DataFrame, folder: str) -> DataFrame:
     """Write a result to a folder that must not exist yet, and return it as read back."""

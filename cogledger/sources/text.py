@@ -1,6 +1,7 @@
 """History logs and tech files as UTF-8 text files, read into numbered lines."""
 
 import posixpath
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,20 @@ from cogledger.sources import filesystem
 _MOST_FILES_TO_PICK = 5_000
 
 
-def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_no`` and ``line`` of each line of one file."""
+def read_lines(spark: SparkSession, path: str, game_name: str, date: datetime) -> DataFrame:
+    """Read one file as the waiting lines of an import, with ``line_pos`` counting from 1.
+
+    Lines end at LF, CRLF or CR, and a last line without a line end keeps all its characters.
+    """
     if posixpath.basename(path).startswith(("_", ".")):
         raise ValueError(f"Spark does not read files whose name starts with '_' or '.': {path}")
     text = spark.read.text(filesystem.literal(path))
-    return _numbered_lines(text.withColumn("file", F.col("_metadata.file_name"))).drop("file")
+    return _numbered_lines(text.withColumn("file", F.col("_metadata.file_name"))).select(
+        F.lit(game_name).alias("game_name"),
+        F.lit(date.isoformat()).cast("timestamp_ntz").alias("date"),
+        F.col("line_no").alias("line_pos"),
+        "line",
+    )
 
 
 class Inbox:

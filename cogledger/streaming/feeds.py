@@ -32,10 +32,14 @@ def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
     spark = rows.sparkSession
     staged, feed = scratch_path(spark, "deliveries"), scratch_path(spark, "feed")
     delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
-    # Every partition of a stream's state has a fixed cost per batch, so one per core is enough.
-    cores = str(spark.sparkContext.defaultParallelism)
-    with unless_set(spark, {"spark.sql.shuffle.partitions": cores}):
+    tuning = {
+        # With a writer per delivery, tasks need not sort their rows first.
+        "spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1),
+        # Every partition of a stream's state has a fixed cost per batch, so one per core is enough.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    with unless_set(spark, tuning):
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
         for name in filesystem.names_in(spark, staged):
             if name.startswith("delivery="):
                 filesystem.move(spark, f"{staged}/{name}", f"{feed}/{name}")

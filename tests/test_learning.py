@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cogledger import settings
-from cogledger.learning import forecast, next_research
+from cogledger.learning import cell_search, forecast, next_research
 from cogledger.learning.launches import predict_launches
 from cogledger.learning.neighbours import similar_forces
 from cogledger.learning.playstyles import playstyles
@@ -84,6 +84,12 @@ def test_neighbours_are_exact_without_tolerance(spark, odd_dir):
     check_neighbours(found, true_profiles(odd_dir), tolerance=0)
 
 
+def test_a_cell_larger_than_a_tile_is_searched_whole(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(cell_search, "_TILE", 3)
+    found = queries.similar_forces(spark, sample_dir)
+    check_neighbours(found, true_profiles(sample_dir), tolerance=0)
+
+
 def test_a_crowd_of_equal_forces_finds_forces_it_shares_nothing_with(spark):
     crowd = [fact("SOLID/INPUT", "cog", "5", force=f"f{n}", game="big") for n in range(30)]
     others = [fact("SOLID/INPUT", f"item{n}", "1", game=f"small{n}") for n in range(3)]

@@ -9,7 +9,7 @@ import pytest
 
 from cogledger.loading import imports
 from cogledger.loading.current import CounterTable, LatestImportTable
-from cogledger.loading.exports import describe_exports, export_games
+from cogledger.loading.exports import describe_exports, export_games, read_game
 from cogledger.plans.inputs import stored_facts, waiting_lines
 from cogledger.plans.statements import statement
 from cogledger.sources import filesystem
@@ -108,3 +108,6 @@ def test_exported_games_can_be_read_alone_and_add_up_to_the_table(spark, odd_dir
         games.append(pq.read_table(row["location"], partitioning=None))
         assert set(games[-1]["game_name"].to_pylist()) == {row["game_name"]}
     assert_same_table(pa.concat_tables(games), run_sql("FROM raw_data", odd_dir))
+
+    nameless = run_sql("FROM raw_data WHERE game_name = ''", odd_dir)
+    assert_same_table(read_game(spark, f"{tmp_path}/games", "").toArrow(), nameless)

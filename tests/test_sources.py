@@ -8,13 +8,17 @@ import pytest
 from cogledger import session
 from cogledger.sources import store as store_module
 from cogledger.sources.store import KeyedTable, Store
-from cogledger.sources.text import Inbox, read_file
+from cogledger.sources.text import Inbox, read_lines
 from cogledger.sources.uploads import unpack
-from tests.support import configured, frame, tuples
+from tests.support import DATE, configured, frame, tuples
 
 PAIRS = "key string, value bigint"
 
 
+def read_file(spark, path):
+    return read_lines(spark, path, "alpha", DATE).select("line_pos", "line")
+
+
 def test_lines_keep_their_order_over_many_splits(spark, tmp_path):
     texts = [f"é{number * 7919 % 1000}" * (number % 4) + "." for number in range(3000)]
     ends = ["\n", "\r\n", "\r"]
@@ -61,13 +65,13 @@ def test_a_transaction_shows_all_its_tables_or_none(spark, tmp_path):
     rows = frame(spark, [("a", 1)], PAIRS)
     with pytest.raises(InterruptedError), store.transaction("a.b/c") as write:
         assert tuples(write(one=rows)["one"]) == [("a", 1)]
-        assert store.read("one").isEmpty()
+        assert store.table("one").isEmpty()
         raise InterruptedError
-    assert store.read("one").isEmpty() and not store.has("a.b/c")
+    assert store.table("one").isEmpty() and not store.has("a.b/c")
 
     store.commit("a.b/c", one=rows, two=rows)
     assert store.has("a.b/c")
-    assert [tuples(store.read(name), "key", "value") for name in ("one", "two")] == [[("a", 1)]] * 2
+    assert list(map(tuples, store.tables("one", "two"))) == [[("a", 1)]] * 2
 
 
 def test_a_write_that_another_overtook_is_not_committed(spark, tmp_path):

@@ -58,7 +58,7 @@ def test_a_batch_that_fails_before_its_commit_is_stored_once(spark, root, delive
         deliver(job, sent)
     assert job.result().isEmpty()
     assert tuples(deliver(job, sent), "message_id", "field_no", "value") == [(1, 6, "9")]
-    assert tuples(job.store.read("rejections"), "token", "reason") == [("stray", "no_type")]
+    assert tuples(job.store.table("rejections"), "token", "reason") == [("stray", "no_type")]
 
 
 def test_a_batch_that_fails_after_its_commit_is_counted_once(spark, root, deliver, monkeypatch):
@@ -91,7 +91,7 @@ def test_late_readings_raise_an_alert_and_only_changed_counters_are_written(spar
     counters = deliver(job, message(3, "SOLID;INPUT;a:7", 3), message(4, "SOLID;INPUT;b:2", 1))
     alerts = tuples(counters, "data_name", "prev_tick", "stalled")
     assert alerts == [("a", 180, True), ("b", 120, False)]
-    assert job.store.read("rows").count() == 3
+    assert job.store.written("rows").count() == 3
 
 
 def test_an_earlier_completion_that_comes_late_moves_the_unlock(spark, root, deliver):
