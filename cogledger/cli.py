@@ -1,69 +1,143 @@
-"""The command line: load a game, query a store with SQL, or run a ready-made job."""
+"""Load games into a store, query it, keep tables current from a feed, or run a ready-made job."""
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cogledger.loading.imports import import_game
-from cogledger.operators import catalog
+from cogledger.loading import imports
+from cogledger.operators import catalog, overview
+from cogledger.plans.inputs import waiting_lines
 from cogledger.plans.registry import all_jobs
 from cogledger.session import build_session
 from cogledger.sources.fact_store import FactStore
+from cogledger.sources.tables import SCHEMAS
+from cogledger.sources.text import Inbox
+from cogledger.streaming import live
+from cogledger.streaming.feeds import read_feed
+from cogledger.streaming.imports import LatestImports, LoaderService
+
+# The streaming jobs, each with the table whose rows its feed holds.
+_STREAMS = {
+    "loader": (LoaderService, "import_requests"),
+    "latest": (LatestImports, "raw_data"),
+    "facts": (live.LiveFacts, "live_lines"),
+    "balances": (live.LiveBalances, "live_lines"),
+    "stalls": (live.StallAlerts, "live_lines"),
+    "health": (live.FeedHealth, "live_lines"),
+    "sessions": (live.PlaySessions, "live_lines"),
+    "unlocks": (live.ResearchUnlocks, "live_lines"),
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "jobs":
+    if args.command is None:
         for name, job in sorted(all_jobs().items()):
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:30}{_summary(job)}")
         return
-
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cogledger").setLevel(logging.INFO)
-    spark = spark or build_session()
-    match args.command:
-        case "import":
-            try:
-                date = import_game(FactStore(spark, args.store), args.log, args.tech, args.game)
-            except (FileNotFoundError, ValueError) as problem:
-                parser.error(str(problem))
-            print(f"imported {args.game!r} at {date}")
-        case "compact":
-            FactStore(spark, args.store).compact()
-        case "sql":
-            store = FactStore(spark, args.store)
-            catalog.publish(store.facts())
-            store.table("rejections").createOrReplaceTempView("rejections")
-            _deliver(spark.sql(args.query), args.output)
-        case "run":
-            _deliver(all_jobs()[args.job](spark, args.data), args.output)
-
-
-def _parser() -> argparse.ArgumentParser:
-    store = argparse.ArgumentParser(add_help=False)
-    store.add_argument("--store", required=True, help="folder of the fact store")
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", help="new folder for the result as Parquet; else a preview")
-
-    parser = argparse.ArgumentParser(prog="cogledger", description=__doc__)
-    add = parser.add_subparsers(dest="command", required=True).add_parser
-    load = add("import", parents=[store], help="load one game's two files")
-    load.add_argument("log", help="path of the history log")
-    load.add_argument("tech", help="path of the tech file")
-    load.add_argument("game", help="name of the game")
-    add("compact", parents=[store], help="rewrite a store's many loads as one")
-    add("sql", parents=[store, output], help="query a store's views").add_argument("query")
-    add("jobs", help="list the ready-made jobs")
-    run = add("run", parents=[output], help="run a ready-made job")
-    run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    run.add_argument("--data", required=True, help="folder of input tables")
+    try:
+        args.command(spark or build_session(), args)
+    except FileNotFoundError as problem:
+        parser.error(str(problem))
+
+
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Load one game's history log and tech file."""
+    date = imports.import_game(FactStore(spark, args.store), args.log, args.tech, args.game)
+    print(f"imported {args.game!r} at {date}")
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load the waiting lines of a data folder, skipping finished imports unless told to replace."""
+    store, lines = FactStore(spark, args.store), waiting_lines(spark, args.data)
+    if args.replace:
+        imports.replace_imports(store, *lines)
+    else:
+        print(f"loaded {imports.load_pending(store, *lines, args.instalments)} imports")
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the many loads of a fact store as one."""
+    FactStore(spark, args.store).compact()
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Query the facts, the views and the rejections of a fact store."""
+    store = FactStore(spark, args.store)
+    catalog.publish(store.facts())
+    store.table("rejections").createOrReplaceTempView("rejections")
+    _deliver(spark.sql(args.query), args.output)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from a folder that Parquet files are dropped into."""
+    job, table = _STREAMS[args.job]
+    extras = [Inbox(spark, args.inbox)] if "inbox" in args else []
+    extras += [overview.last_data(FactStore(spark, args.trees).facts())] if "trees" in args else []
+    trigger = {"processingTime": args.every} if args.every else {}
+    feed = read_feed(spark, args.feed, SCHEMAS[table])
+    job(spark, args.store, *extras).start(feed, **trigger).awaitTermination()
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made job over a data folder."""
+    _deliver(all_jobs()[args.job](spark, args.data), args.output)
+
+
+def _parser() -> ArgumentParser:
+    store = _option("--store", "folder of the store")
+    data = _option("--data", "folder of input tables")
+    output = _option("--output", "new folder for the result; without it, a preview", required=False)
+    feed = _option("--feed", "folder to watch")
+    every = _option("--every", "such as '1 minute'; without it, catch up and stop", required=False)
+    needs = {
+        "loader": [_option("--inbox", "folder of the files that requests name")],
+        "unlocks": [_option("--trees", "fact store with the games' tech trees")],
+    }
+
+    parser = ArgumentParser(prog="cogledger", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def add(name: str, command: Callable | None, *options: ArgumentParser) -> ArgumentParser:
+        summary = _summary(command) if command else "List the ready-made jobs."
+        added = commands.add_parser(name, parents=options, help=summary)
+        added.set_defaults(command=command)
+        return added
+
+    one_game = add("import", _import, store)
+    one_game.add_argument("log", help="path of the history log")
+    one_game.add_argument("tech", help="path of the tech file")
+    one_game.add_argument("game", help="name of the game")
+    manner = add("load", _load, store, data).add_mutually_exclusive_group()
+    manner.add_argument("--replace", action="store_true", help="replace stored imports")
+    manner.add_argument("--instalments", type=int, default=1, help="number of separate commits")
+    add("compact", _compact, store)
+    add("sql", _sql, store, output).add_argument("query")
+    streams = add("stream", _stream).add_subparsers(dest="job", required=True)
+    for name, (job, _) in _STREAMS.items():
+        options = [feed, store, every, *needs.get(name, [])]
+        streams.add_parser(name, parents=options, help=_summary(job))
+    add("jobs", None)
+    add("run", _run, data, output).add_argument("job", choices=sorted(all_jobs()), metavar="job")
     return parser
 
 
+def _option(flag: str, meaning: str, required: bool = True) -> ArgumentParser:
+    option = ArgumentParser(add_help=False)
+    option.add_argument(flag, required=required, help=meaning)
+    return option
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output is None:
         rows.show(truncate=False)

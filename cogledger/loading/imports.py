@@ -45,9 +45,14 @@ def replace_imports(store: FactStore, log_lines: DataFrame, tech_lines: DataFram
     """
     with store.transaction() as write:
         new = write(**_tables_of(log_lines, tech_lines))
-        with_facts = _imports_in(new["facts"]).withColumn("table_name", F.lit("facts"))
-        delivered = new["imports"].withColumn("table_name", F.lit("rejections"))
-        write(replaced=with_facts.unionByName(delivered))
+
+        def displaced(name: str, by: DataFrame) -> DataFrame:
+            """Only imports that were really stored are recorded, which keeps reads cheap."""
+            stored = _imports_in(store.written(name)).intersect(_imports_in(by))
+            return stored.withColumn("table_name", F.lit(name))
+
+        of_facts = displaced("facts", by=new["facts"])
+        write(replaced=of_facts.union(displaced("rejections", by=new["imports"])))
 
 
 def load_pending(

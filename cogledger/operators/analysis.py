@@ -3,18 +3,20 @@
 A row has the columns of a fact, which say what was measured and when, and three more that name the
 measure. New measures therefore need no new columns, and tools that chart facts chart these too.
 
-=============  ================  ==============  ==============================================
+=============  ================  ==============  ===================================================
 analysis_type  analysis_subtype  analysis_name   value
-=============  ================  ==============  ==============================================
-FLOW           INTERVAL          gain            change of a counter since its previous reading
-FLOW           INTERVAL          per_minute      that change per game minute
-BALANCE        MOMENT            stock           the INPUT reading less the OUTPUT reading
-BALANCE        MOMENT            used_share      OUTPUT over INPUT, where INPUT is above 0
+=============  ================  ==============  ===================================================
+FLOW           HOUR              closing         an item or fluid counter's last reading in the hour
+FLOW           HOUR              gain            its change since the closing before
+BALANCE        CURRENT           stock           the newest INPUT reading less the OUTPUT reading
+BALANCE        CURRENT           peak_stock      the greatest stock up to then
+BALANCE        CURRENT           used_share      OUTPUT over INPUT, where INPUT is above 0
 PROGRESS       RESEARCH          step_no         a research's place among its force's
 PROGRESS       RESEARCH          minutes_taken   game minutes since the force's previous research
-=============  ================  ==============  ==============================================
+=============  ================  ==============  ===================================================
 
-Balance rows have the subtype ``NET``, and progress rows are named after their research.
+Flow rows stand at the first tick of their game hour, balance rows have the subtype ``NET``, and
+progress rows are named after their research.
 """
 
 from itertools import chain
@@ -23,10 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cogledger.functions.clock import tick_text
-from cogledger.model import COUNTER, COUNTER_TYPES, FACT_COLUMNS, TICKS_PER_MINUTE
-from cogledger.operators import counters, research
+from cogledger.model import COUNTER, FACT_COLUMNS, TICKS_PER_HOUR, TICKS_PER_MINUTE
 from cogledger.operators.overview import last_update
+from cogledger.operators.production import hourly_production
+from cogledger.operators.research import timeline
 from cogledger.operators.sizing import lookup
+from cogledger.operators.stock import current_stock
 
 _MEASURE = ("analysis_type", "analysis_subtype", "analysis_name")
 ANALYSIS_COLUMNS = (*FACT_COLUMNS[:-1], *_MEASURE, "value")
@@ -35,16 +39,17 @@ ANALYSIS_COLUMNS = (*FACT_COLUMNS[:-1], *_MEASURE, "value")
 def analyzed_data(latest: DataFrame) -> DataFrame:
     """All measures of the given imports, with values as text like those of facts."""
     flows = _as_measures(
-        counters.rates(latest, COUNTER_TYPES),
-        ("FLOW", "INTERVAL"),
+        hourly_production(latest).withColumn("ig_tick", F.col("game_hour") * TICKS_PER_HOUR),
+        ("FLOW", "HOUR"),
+        closing=F.col("closing"),
         gain=F.col("gain"),
-        per_minute=F.col("per_minute"),
     )
     made = F.col("input_amount")
     balances = _as_measures(
-        counters.stocks(latest, COUNTER_TYPES).withColumn("data_subtype", F.lit("NET")),
-        ("BALANCE", "MOMENT"),
+        current_stock(latest).withColumn("data_subtype", F.lit("NET")),
+        ("BALANCE", "CURRENT"),
         stock=F.col("stock"),
+        peak_stock=F.col("peak_stock"),
         used_share=F.when(made > 0, F.col("output_amount") / made),
     )
     completed = {
@@ -53,7 +58,7 @@ def analyzed_data(latest: DataFrame) -> DataFrame:
         "data_name": F.col("research"),
     }
     progress = _as_measures(
-        research.timeline(latest).withColumns(completed),
+        timeline(latest).withColumns(completed),
         ("PROGRESS", "RESEARCH"),
         step_no=F.col("step_no"),
         minutes_taken=F.col("ticks_taken") / TICKS_PER_MINUTE,

@@ -37,11 +37,16 @@ class Parsed:
         return _accepted(self.tokens).drop("token", "line")
 
     @property
-    def rejections(self) -> DataFrame:
-        """One row per rejected ``token``, and one with a null token per rejected line."""
+    def quarantine(self) -> DataFrame:
+        """One row per rejected ``token`` with its whole ``line``, and one per rejected line."""
         lines = self.lines.drop(*_CONTEXT, "research", "tokens").withColumn("token", F.lit(None))
         return self.tokens.select(*lines.columns).union(lines).where("reason IS NOT NULL")
 
+    @property
+    def rejections(self) -> DataFrame:
+        """The same with either the line or the token, so it grows no faster than the input."""
+        return self.quarantine.withColumn("line", F.expr("if(token IS NULL, line, NULL)"))
+
 
 def check_log_lines(lines: DataFrame) -> DataFrame:
     """Add each log line's clock, force and joined ``tokens``, and a ``reason`` if it is bad."""

@@ -12,25 +12,27 @@ from cogledger.operators.balances import BALANCE_KEY
 
 def balance_key_audit(facts: DataFrame) -> DataFrame:
     """The moments at which a balance loses a name for want of a side, or multiplies repeats."""
+    # Marking every text keeps nulls, which aggregates skip, as a value of their own.
+    value = F.coalesce(F.concat(F.lit("="), "value"), F.lit("null"))
+    is_input, is_output = (F.col("data_subtype") == side for side in SIDES)
 
-    def tally(side: str) -> Column:
-        return F.count_if(F.col("data_subtype") == side)
+    def varies(on_side: Column) -> Column:
+        return F.min(F.when(on_side, value)) != F.max(F.when(on_side, value))
 
-    by_value = (
+    groups = (
         facts.where(is_kind(COUNTER_TYPES, SIDES))
-        .groupBy(*BALANCE_KEY, "value")
-        .agg(tally("INPUT").alias("inputs"), tally("OUTPUT").alias("outputs"))
+        .groupBy(*BALANCE_KEY)
+        .agg(
+            F.count_if(is_input).alias("inputs"),
+            F.count_if(is_output).alias("outputs"),
+            (varies(is_input) | varies(is_output)).alias("conflicting"),
+        )
     )
     inputs, outputs = F.col("inputs"), F.col("outputs")
-    groups = by_value.groupBy(*BALANCE_KEY).agg(
-        F.greatest(F.count_if(inputs > 0), F.count_if(outputs > 0)).alias("values_on_a_side"),
-        F.sum(inputs).alias("inputs"),
-        F.sum(outputs).alias("outputs"),
-    )
     problem = (
         F.when(outputs == 0, "input_only")
         .when(inputs == 0, "output_only")
-        .when(F.col("values_on_a_side") > 1, "conflicting")
+        .when(F.col("conflicting"), "conflicting")
         .otherwise("repeated")
     )
     return groups.where((inputs != 1) | (outputs != 1)).select(

@@ -62,8 +62,8 @@ def waiting_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every line and token that cannot be loaded to a quarantine table, with the reason."""
-    rejections = parsing.parse_imports(*waiting_lines(spark, data_dir)).rejections
-    quarantine = rejections.select(*IMPORT, "source", "line_pos", "line", "token", "reason")
+    rejected = parsing.parse_imports(*waiting_lines(spark, data_dir)).quarantine
+    quarantine = rejected.select(*IMPORT, "source", "line_pos", "line", "token", "reason")
     return save(quarantine, scratch_path(spark, "quarantine"))
 
 

@@ -1,14 +1,15 @@
 -- The rows of the analysis table, with values as numbers.
--- uses: production_rates, stocks, research_timeline, last_update
+-- uses: hourly_production, current_stock, research_timeline, last_update
 WITH measures AS (
-    SELECT *, 'FLOW' AS analysis_type, 'INTERVAL' AS analysis_subtype,
-        unnest(['gain', 'per_minute']) AS analysis_name, unnest([gain, per_minute]) AS value
-    FROM production_rates
+    SELECT *, game_hour * 216000 AS ig_tick, 'FLOW' AS analysis_type, 'HOUR' AS analysis_subtype,
+        unnest(['closing', 'gain']) AS analysis_name, unnest([closing, gain]) AS value
+    FROM hourly_production
     UNION ALL BY NAME
-    SELECT *, 'NET' AS data_subtype, 'BALANCE' AS analysis_type, 'MOMENT' AS analysis_subtype,
-        unnest(['stock', 'used_share']) AS analysis_name,
-        unnest([stock, if(input_amount > 0, output_amount / input_amount, NULL)]) AS value
-    FROM stocks
+    SELECT *, 'NET' AS data_subtype, 'BALANCE' AS analysis_type, 'CURRENT' AS analysis_subtype,
+        unnest(['stock', 'peak_stock', 'used_share']) AS analysis_name,
+        unnest([stock, peak_stock, if(input_amount > 0, output_amount / input_amount, NULL)])
+            AS value
+    FROM current_stock
     UNION ALL BY NAME
     SELECT *, 'RESEARCH' AS data_type, 'COMPLETED' AS data_subtype, research AS data_name,
         'PROGRESS' AS analysis_type, 'RESEARCH' AS analysis_subtype,

@@ -1,4 +1,7 @@
-"""One game from its two files to every view, traced by hand. The files are made up for the test."""
+"""The command line, and one game traced by hand from its files to every view.
+
+The files and messages are made up for the tests.
+"""
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,8 +9,11 @@ import pytest
 from cogledger.cli import main
 from cogledger.operators import catalog
 from cogledger.plans.registry import all_jobs
+from cogledger.plans.statements import statement
 from cogledger.sources.fact_store import FactStore
-from tests.support import tuples
+from cogledger.sources.tables import SCHEMAS
+from cogledger.streaming.live import ResearchUnlocks
+from tests.support import DATE, arrow_table, assert_same_table, run_sql, tuples
 
 LOG = """\
 00:01:05.30: ;stats;player;SOLID;INPUT;iron:100;copper:40;OUTPUT;iron:30;
@@ -90,3 +96,22 @@ def test_jobs_are_listed_and_run(spark, odd_dir, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
     main(["run", "last_update", "--data", odd_dir], spark)
     assert "007" in capsys.readouterr().out
+
+
+def test_waiting_lines_are_loaded_once_however_often_it_is_asked(spark, odd_dir, tmp_path, capsys):
+    load = ["load", "--data", odd_dir, "--store", str(tmp_path)]
+    for command in (load, [*load, "--replace"], ["compact", "--store", str(tmp_path)], load):
+        main(command, spark)
+    assert capsys.readouterr().out.endswith("loaded 0 imports\n")
+    stored = FactStore(spark, str(tmp_path)).facts().toArrow()
+    assert_same_table(stored, run_sql(statement("waiting_facts"), odd_dir))
+
+
+def test_a_stream_announces_unlocks_from_a_stored_tree(spark, store_dir, tmp_path):
+    message = (1, "007", None, DATE, "0:0:2.0: ;x;player;RESEARCHED;oil")
+    (tmp_path / "feed").mkdir()
+    pq.write_table(arrow_table([message], SCHEMAS["live_lines"]), tmp_path / "feed" / "1.parquet")
+    folders = ["--feed", f"{tmp_path}/feed", "--store", f"{tmp_path}/out", "--trees", store_dir]
+    main(["stream", "unlocks", *folders], spark)
+    job = ResearchUnlocks(spark, f"{tmp_path}/out", FactStore(spark, store_dir).facts())
+    assert tuples(job.result(), "target", "ig_tick") == [("gas", 120), ("pump", 120)]

@@ -1,4 +1,7 @@
-"""What loads promise about retries, failures and the rows already stored."""
+"""What loads promise about retries, failures and the rows already stored.
+
+The lines here, the malformed ones too, are made up for the tests.
+"""
 
 from datetime import timedelta
 from pathlib import Path
@@ -36,16 +39,27 @@ def test_appending_again_doubles_the_import_and_touches_no_stored_file(spark, tm
     assert tuples(imports.load_summary(store)) == [("alpha", DATE, 2, 0, 2, 0, 60)]
 
 
+def test_a_long_line_of_rejected_tokens_is_not_stored_once_per_token(spark, tmp_path):
+    store = FactStore(spark, str(tmp_path))
+    log = lines(spark, ["0:0:1.0: ;x;f" + ";stray" * 200_000])
+    imports.append_imports(store, log, lines(spark, []))
+    counts = store.table("rejections").groupBy("line_pos", "line", "token", "reason").count()
+    assert tuples(counts) == [(1, None, "stray", "no_type", 200_000)]
+
+
 def test_replacing_twice_and_compacting_change_nothing(spark, odd_dir, tmp_path):
     store = FactStore(spark, str(tmp_path))
     store.commit(facts=stored_facts(spark, odd_dir))
     for _ in range(2):
         imports.replace_imports(store, *waiting_lines(spark, odd_dir))
+    rejected = f"""
+        SELECT * REPLACE (if(token IS NULL, line, NULL) AS line)
+        FROM ({statement("rejected_rows")})"""
     for step in (lambda: None, store.compact):
         step()
         rejections = store.table("rejections").drop("request_id")
         assert_same_table(store.facts().toArrow(), run_sql(statement("replace_import"), odd_dir))
-        assert_same_table(rejections.toArrow(), run_sql(statement("rejected_rows"), odd_dir))
+        assert_same_table(rejections.toArrow(), run_sql(rejected, odd_dir))
     assert len(store.folders("facts")) == 1
 
 
