@@ -35,7 +35,7 @@ def backtest(latest: DataFrame) -> Evaluated:
     steps = pin(steps.withColumn("hidden", F.expr("later = 0 AND earlier > 0")))
     visible, hidden = steps.where("NOT hidden"), steps.where("hidden")
     forces = hidden.select(*FORCE, "after", "earlier")
-    candidates = _candidates(visible, forces, pin(research.prerequisites(latest)))
+    candidates = _candidates(visible, forces, research.prerequisites(latest))
 
     ever_chosen = F.col("finished") > 0
     best = _picks(candidates, ever_chosen.desc(), *map(F.desc, ["open", "followed", "finished"]))

@@ -1,5 +1,6 @@
 """Loading imports into the fact store, from two files or from tables of waiting lines."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -88,7 +89,9 @@ def load_summary(store: FactStore) -> DataFrame:
     return tally(*store.tables("imports", "facts", "rejections"), IMPORT)
 
 
-def tally(loads: DataFrame, facts: DataFrame, rejections: DataFrame, key: tuple) -> DataFrame:
+def tally(
+    loads: DataFrame, facts: DataFrame, rejections: DataFrame, key: Sequence[str]
+) -> DataFrame:
     """Count the facts and rejections of each of the ``loads``, with zeros where it has none."""
     kept = facts.select(*key, F.concat("source", F.lit("_facts")).alias("outcome"), "ig_tick")
     what = F.when(F.isnull("token"), "rejected_lines").otherwise("rejected_tokens")
@@ -107,6 +110,7 @@ def tally(loads: DataFrame, facts: DataFrame, rejections: DataFrame, key: tuple)
 
 
 def _tables_of(log_lines: DataFrame, tech_lines: DataFrame) -> dict[str, DataFrame]:
+    """What a load writes. Each table parses the lines itself, which beats storing all tokens."""
     parsed, imports = parse_imports(log_lines, tech_lines), _imports_in(log_lines, tech_lines)
     return {"facts": parsed.facts, "rejections": parsed.rejections, "imports": imports}
 

@@ -20,13 +20,12 @@ _SOURCES = ("log", "tech")
 _LINES_PER_LOT = 10_000
 
 
-def check_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
+def check_requests(requests: DataFrame, files: DataFrame, detail: str = "file") -> DataFrame:
     """Give each request a ``status``: ``ok``, or the first thing that it lacks.
 
-    ``files`` has a ``path`` and one other, non-null column. That column is added for both files
-    of the request, as ``log_<column>`` and ``tech_<column>``.
+    ``files`` has a ``path`` and a non-null ``detail`` column, which is added for both files of the
+    request as ``log_<detail>`` and ``tech_<detail>``.
     """
-    (detail,) = (name for name in files.columns if name != "path")
     known = measure(files.select("path", detail))
     for source in _SOURCES:
         named = known._replace(rows=known.rows.toDF(f"{source}_path", f"{source}_{detail}"))
@@ -48,7 +47,7 @@ def dry_run(requests: DataFrame, uploads: DataFrame) -> DataFrame:
     one import.
     """
     sizes = uploads.select("path", line_count(F.col("content")).alias("line_count"))
-    checked = check_requests(requests, sizes)
+    checked = check_requests(requests, sizes, detail="line_count")
     runnable = checked.where(F.col("status") == "ok").groupBy(*IMPORT, "status").count()
     shared = runnable.where(F.col("count") > 1)
     return lookup(checked, shared, [*IMPORT, "status"], "left", spread_by=["request_id"]).select(

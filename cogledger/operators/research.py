@@ -8,7 +8,7 @@ their game's tree goes through ``lookup``.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cogledger.functions.kinds import has_value
+from cogledger.functions.kinds import all_present, has_value
 from cogledger.model import FORCE, MATERIAL_TYPES
 from cogledger.operators.counters import amounts
 from cogledger.operators.ordered import percentiles, previous, scan, sum_before
@@ -20,7 +20,7 @@ RESEARCH = ("game_name", "research")
 
 def completion_facts(latest: DataFrame) -> DataFrame:
     """Every report of a finished ``research``, repeats included."""
-    reports = latest.where(has_value("RESEARCH", "COMPLETED"))
+    reports = latest.where(has_value("RESEARCH", "COMPLETED") & all_present(FORCE))
     return reports.select(*FORCE, F.col("value").alias("research"), "ig_tick")
 
 
@@ -30,18 +30,20 @@ def completions(latest: DataFrame) -> DataFrame:
 
 
 def prerequisites(latest: DataFrame) -> DataFrame:
-    """The distinct edges of each game's tree: a ``research`` needs a ``prerequisite``."""
+    """The distinct edges of each game's tree: a ``research`` needs a ``prerequisite``.
+
+    They are few beside the facts and are read many times, so they come checkpointed.
+    """
     edges = latest.where(has_value("RESEARCH", "PREREQUISITE"))
     named = edges.selectExpr("game_name", "data_name AS research", "value AS prerequisite")
-    return named.distinct()
+    return pin(named.distinct())
 
 
 def tree_researches(edges: DataFrame) -> DataFrame:
     """The names at either end of a game's edges, each with its number of ``prerequisites``."""
     ends = edges.select("game_name", F.posexplode(F.array("prerequisite", "research")))
-    return ends.toDF("game_name", "needs", "research").groupBy(*RESEARCH).agg(
-        F.sum("needs").alias("prerequisites")
-    )
+    ends = ends.toDF("game_name", "needs", "research")
+    return ends.groupBy(*RESEARCH).agg(F.sum("needs").alias("prerequisites"))
 
 
 def unlocks(latest: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def time_percentiles(latest: DataFrame) -> DataFrame:
 
 def available(done: DataFrame, edges: DataFrame) -> DataFrame:
     """What each force with some completions could research next, and since which tick."""
-    needs, done = pin(tree_researches(edges)), spread(done, *FORCE)
+    needs, done = tree_researches(edges), spread(done, *FORCE)
     steps = edges.join(needs, list(RESEARCH))
     met = done.withColumnRenamed("research", "prerequisite")
     opened = (

@@ -44,6 +44,7 @@ def remaining_research(done: DataFrame, edges: DataFrame) -> DataFrame:
     goals = lookup(done.select(*FORCE).distinct(), sizes, ["game_name"], spread_by=["force"])
     met = done.select(*FORCE, F.col("research").alias("prerequisite"))
     progress = lookup(met, required, ["game_name", "prerequisite"], spread_by=["force"])
+    # A goal brings its size, and each finished requirement brings one row with a prerequisite.
     return (
         _stacked(goals, progress)
         .groupBy(*COMPLETION)
@@ -63,6 +64,7 @@ def gateways(edges: DataFrame, unlocks: DataFrame) -> DataFrame:
     dependents = required.where(F.col("research") != F.col("prerequisite"))
     materials = required.join(unlocks.hint("merge"), list(RESEARCH)).drop("research").distinct()
     everyone = required.where(F.col("research") == F.col("prerequisite")).drop("research")
+    # Rows of dependents have a research, rows of materials a kind, and the rest only add zeros.
     return (
         _stacked(dependents, materials, everyone)
         .groupBy("game_name", "prerequisite")
@@ -85,7 +87,7 @@ def _walk(
     edges: DataFrame, in_tasks: Callable, walk: Callable, with_joins: Callable, columns: str
 ) -> DataFrame:
     """Run ``walk`` by way of ``in_tasks`` on the trees that fit, and ``with_joins`` on the rest."""
-    within, above = split_by_size(pin(edges), ["game_name"], settings.GROUP_ROWS)
+    within, above = split_by_size(edges, ["game_name"], settings.GROUP_ROWS)
     rows = in_tasks(within, walk, columns)
     return rows if above is None else rows.unionByName(with_joins(pin(above)))
 

@@ -1,7 +1,6 @@
 """Jobs that write stored tables. Each starts a new store and returns what it then holds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cogledger.loading import exports, imports, requests
 from cogledger.loading.current import CounterTable, LatestImportTable
@@ -86,12 +85,6 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return save(history.compact(stored_facts(spark, data_dir)), scratch_path(spark, "history"))
 
 
-def restore_first_imports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the history, and rebuild from that each game's first import as it was loaded."""
-    first = stored_facts(spark, data_dir).groupBy("game_name").agg(F.min("date").alias("date"))
-    return history.restore(compact_history(spark, data_dir), first)
-
-
 def _store_with_history(spark: SparkSession, data_dir: str) -> FactStore:
     store = FactStore(spark, scratch_path(spark, "facts"))
     store.commit(facts=stored_facts(spark, data_dir))
