@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cogledger.model import FACT_COLUMNS, FACT_SCHEMA
+from cogledger.operators.sizing import lookup
 from cogledger.session import unless_set
 from cogledger.sources.filesystem import literal
 
@@ -19,9 +20,10 @@ def export_games(facts: DataFrame, folder: str) -> None:
 
     Rebalancing gives a small game one file and splits a large one over several tasks.
     """
-    by_game = facts.select(*FACT_COLUMNS).hint("rebalance", "game_name")
-    named = by_game.withColumn("game", folder_name(F.col("game_name")))
-    named.write.partitionBy("game").parquet(folder)
+    games = facts.select("game_name").distinct().withColumn("game", folder_name(F.col("game_name")))
+    named = lookup(facts, games, ["game_name"], spread_by=["force", "ig_tick"])
+    by_game = named.select(*FACT_COLUMNS, "game").hint("rebalance", "game")
+    by_game.write.partitionBy("game").parquet(folder)
 
 
 def read_game(spark: SparkSession, folder: str, game_name: str) -> DataFrame:

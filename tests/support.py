@@ -81,6 +81,9 @@ def tuples(rows, *columns):
 def assert_same_table(actual, expected):
     """Compare two Arrow tables as multisets of rows, allowing for float error."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    order = [(name, "ascending") for name in actual.column_names]
+    if actual.sort_by(order).columns == expected.sort_by(order).columns:
+        return
     got, wanted = (_sorted(zip(*table.to_pydict().values())) for table in (actual, expected))
     for got_row, wanted_row in zip(got, wanted):
         assert all(map(_same, got_row, wanted_row)), f"{got_row} != {wanted_row}"
