@@ -1,6 +1,7 @@
 """The plans and building blocks that keep large and skewed inputs spread over many tasks."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -113,6 +114,16 @@ def test_pinned_rows_join_their_own_source_without_adaptive_execution(spark, odd
         assert tuples(JOBS["tech_tree_changes"](spark, odd_dir)) == expected
 
 
+@pytest.mark.parametrize("name", ["read_lines", "stock_at_research", "similar_forces"])
+def test_stages_that_are_run_again_give_the_same_rows(spark, odd_dir, tight_limits, name):
+    rows = JOBS[name](spark, odd_dir)
+    before = Counter(rows.collect())
+    # Forgetting its shuffle output is what Spark does when it loses an executor.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(rows.collect()) == before
+
+
 def test_groups_are_split_by_their_measured_size(spark, skewed):
     assert sizing.split_by_size(skewed, ["key"], settings.GROUP_ROWS)[1] is None
     with configured(spark, {settings.GROUP_ROWS.key: 100}):
