@@ -8,9 +8,9 @@ a guess: it is measured first, and there is always a second way for what is too
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StructField, TimestampNTZType
+from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField, TimestampNTZType
 
 from cogledger import settings
 from cogledger.session import shared_folder
@@ -42,11 +42,15 @@ def pin(rows: DataFrame) -> DataFrame:
 def measure(rows: DataFrame) -> Measured:
     """Pin the rows and take their size."""
     pinned = pin(rows)
-    row_bytes = " + ".join(["16L", *map(_field_bytes, rows.schema)])
-    ((count, size),) = pinned.selectExpr("count(*)", f"sum({row_bytes})").collect()
+    ((count, size),) = pinned.select(F.count("*"), F.sum(row_bytes(rows))).collect()
     return Measured(pinned, count, size or 0)
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each of the rows takes."""
+    return F.expr(" + ".join(["16L", *map(_field_bytes, rows.schema)]))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows over a fixed number of tasks, ahead of a step that makes much work of few bytes.
 
@@ -66,23 +70,36 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be heavily skewed, to ``other``, whose keys are not.
 
-    ``other`` is broadcast if it measures small enough. Otherwise both sides are shuffled, and the
-    rows of a hot key are dealt out over several tasks by a hash of the ``spread_by`` columns. Hot
-    keys are found by counting ``rows``, or ``skewed_like`` where that is cheaper to compute.
-    ``how`` is one of ``inner``, ``left``, ``left_semi`` and ``left_anti``.
+    ``other`` is broadcast if it measures small enough, and goes through ``salted_join`` if not.
     """
     other = other if isinstance(other, Measured) else measure(other)
-    on = list(on)
     if other.fits_broadcast:
-        return rows.join(other.join_side(), on, how)
+        return rows.join(other.join_side(), list(on), how)
+    return salted_join(rows, other.rows, on, how, spread_by=spread_by, skewed_like=skewed_like)
+
 
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle both sides, dealing out the ``rows`` of a hot key by a hash of ``spread_by``.
+
+    Hot keys are found by counting ``rows``, or ``skewed_like`` where that is cheaper to compute.
+    ``how`` is one of ``inner``, ``left``, ``left_semi`` and ``left_anti``.
+    """
+    on = list(on)
     counted = rows if skewed_like is None else skewed_like
     hot = measure(_groups_over(counted, on, settings.ROWS_PER_KEY)).join_side()
     parts = F.coalesce("_parts", F.lit(1))
     # The salt comes from the row's content, so a retried task gives each row the same one.
     dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts))
     every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
-    copied = other.rows.join(hot, on, "left").withColumn("_salt", every_salt)
+    copied = other.join(hot, on, "left").withColumn("_salt", every_salt)
     joined = dealt.drop("_parts").join(copied.drop("_parts").hint("merge"), [*on, "_salt"], how)
     return joined.drop("_salt")
 
@@ -98,6 +115,24 @@ def split_by_size(
     return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
 
 
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each key from 0 along ``order``, or all rows if there are no keys.
+
+    The rows are sorted in ranges of even size, whatever their ties, and only the lengths of the
+    ranges meet. Keys must not be null.
+    """
+    sort = [*keys, *order, "_at"]
+    at = F.monotonically_increasing_id()
+    ranges = pin(rows).withColumn("_at", at).repartitionByRange(*sort).sortWithinPartitions(*sort)
+    ranges = pin(ranges.withColumns({"_at": at, "_range": F.spark_partition_id()}))
+
+    runs = ranges.groupBy(*keys, "_range").agg(F.count("*").alias("_n"), F.max("_at").alias("_end"))
+    last_number = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_range")) - 1
+    shifts = runs.select(*keys, "_range", (last_number - F.col("_end")).alias("_shift"))
+    shifted = lookup(ranges, shifts, [*keys, "_range"], spread_by=["_at"])
+    return shifted.select(*rows.columns, (F.col("_at") + F.col("_shift")).alias(name))
+
+
 def _groups_over(rows: DataFrame, keys: Sequence[str], limit: settings.Limit) -> DataFrame:
     """The keys with more rows than the limit, each with the number of parts that it needs."""
     parts = F.ceil(F.count("*") / limit.of(rows.sparkSession))
@@ -105,6 +140,9 @@ def _groups_over(rows: DataFrame, keys: Sequence[str], limit: settings.Limit) ->
 
 
 def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (NumericType, BooleanType, TimestampNTZType)):
+    kind, column = field.dataType, "`" + field.name.replace("`", "``") + "`"
+    if isinstance(kind, (NumericType, BooleanType, TimestampNTZType)):
         return "8"
-    return f"16 + coalesce(octet_length(string(`{field.name}`)), 0)"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"16 + 8L * coalesce(array_size({column}), 0)"
+    return f"16 + coalesce(octet_length(string({column})), 0)"

@@ -11,25 +11,25 @@ def literal(path: str) -> str:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     return system.isFile(target)
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path from its file system's root, without scheme or host."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     return system.makeQualified(target).toUri().getPath()
 
 
 def uri(spark: SparkSession, path: str) -> str:
     """The path as a full, percent-encoded URI."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     return system.makeQualified(target).toUri().toASCIIString()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that must not exist yet."""
-    system, target = _resolve(spark, folder)
+    system, target = resolve(spark, folder)
     if system.exists(target):
         raise FileExistsError(folder)
     system.mkdirs(target)
@@ -37,7 +37,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly in a folder; none if the folder does not exist."""
-    system, target = _resolve(spark, folder)
+    system, target = resolve(spark, folder)
     if not system.exists(target):
         return []
     # The listing is fetched as one text, since every call into the JVM is slow.
@@ -49,19 +49,20 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which every file system does in one step. It must not exist yet."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     system.create(target, False).close()
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    system, source = _resolve(spark, path)
-    _, target = _resolve(spark, new_path)
+    system, source = resolve(spark, path)
+    _, target = resolve(spark, new_path)
     system.mkdirs(target.getParent())
     if not system.rename(source, target):
         raise OSError(f"could not move {path} to {new_path}")
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple:
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as an object for its methods."""
     target = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
