@@ -21,18 +21,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toUri().getPath()
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """The path as a full, percent-encoded URI."""
-    system, target = resolve(spark, path)
-    return system.makeQualified(target).toUri().toASCIIString()
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that must not exist yet."""
+def make_task_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder that must not exist yet, and return the URI by which PyArrow finds it."""
     system, target = resolve(spark, folder)
     if system.exists(target):
         raise FileExistsError(folder)
     system.mkdirs(target)
+    return system.makeQualified(target).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

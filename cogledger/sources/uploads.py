@@ -29,8 +29,7 @@ def unpack(uploads: DataFrame, folder: str) -> Inbox:
     lost or run twice.
     """
     spark = uploads.sparkSession
-    filesystem.make_folder(spark, folder)
-    folder_uri = filesystem.uri(spark, folder).replace("s3a://", "s3://", 1)
+    folder_uri = filesystem.make_task_folder(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(folder_uri)
