@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -10,10 +11,14 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cogledger.llm import arrays
+from cogledger.operators.sizing import lookup
 
 # The text that a task works on at once. A longer text is never cut; it is a block of its own.
 BLOCK_BYTES = 6 * 2**20
 
+# The columns that address a row which a block sends to a part, and the answer back.
+ROUTES = "part int, block long"
+
 _ROW_BYTES = 64
 _BLOCKS_PER_TASK = 2**24
 
@@ -35,6 +40,22 @@ def texts_by_id(documents: DataFrame) -> DataFrame:
     return texts.groupBy("doc_id").agg(F.max("text").alias("text"))
 
 
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of the rows that share a ``doc_id``, keep one with the greatest text. Null ids all stay."""
+    if not has_repeats(documents, "doc_id"):
+        return documents
+    chosen = F.max_by(F.struct("*"), utf8("text")).alias("row")
+    named = documents.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(chosen).select("row.*")
+    return named.union(documents.where(F.isnull("doc_id")))
+
+
+def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not in another table, with their columns unchanged."""
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    kept = lookup(rows, unwanted.select("doc_id"), ["doc_id"], "left_anti", spread_by=["row.text"])
+    return kept.select("row.*")
+
+
 def has_repeats(rows: DataFrame, key: str) -> bool:
     """Whether a key occurs twice. Asking shuffles keys alone, and mostly spares shuffling rows."""
     return rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").count() > 0
@@ -51,16 +72,33 @@ def blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[int,
     return enumerate(_regrouped(batches, limit), first_id)
 
 
+def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as a batch of its own, for rows that hold a whole block."""
+    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+
+
+def parcels(block: pa.Scalar, parts: np.ndarray) -> tuple[dict, np.ndarray]:
+    """The ``ROUTES`` and offsets that cut a block's values, sorted by part, into a row per part."""
+    offsets = arrays.runs(parts)
+    parts = parts[offsets[:-1]].astype(np.int32)
+    return {"part": parts, "block": pa.repeat(block, len(parts))}, offsets
+
+
 def parts_for(spark: SparkSession, size: int, size_per_part: int) -> int:
     """Enough parts to keep each within a size, and to feed all cores unless the work is tiny."""
     busy_cores = min(spark.sparkContext.defaultParallelism, 16 * size // size_per_part)
     return max(1, busy_cores, math.ceil(size / size_per_part))
 
 
-def by_part(rows: DataFrame, parts: int, part: Column | None = None) -> GroupedData:
-    """Group by a ``part`` column that counts from 0, with exactly one task for each part."""
+def to_parts(rows: DataFrame, parts: int, part: Column | None = None) -> DataFrame:
+    """Shuffle by a ``part`` column that counts from 0, with exactly one task for each part."""
     rows = rows.withColumn("part", (F.col("part") if part is None else part).cast("int"))
-    return rows.repartitionById(parts, "part").groupBy("part")
+    return rows.repartitionById(parts, "part")
+
+
+def by_part(rows: DataFrame, parts: int, part: Column | None = None) -> GroupedData:
+    """Group by part. The columns are named anew, so that two views of a table can be cogrouped."""
+    return to_parts(rows.toDF(*rows.columns), parts, part).groupBy("part")
 
 
 def by_block(rows: DataFrame, tasks: int) -> GroupedData:

@@ -5,10 +5,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cogledger.llm import chat, mixing, quality, sharding, token_counts
+from cogledger.llm import chat, jaccard, language_model, mixing, quality, sharding, token_counts
 from cogledger.llm.corpus import utf8
 from cogledger.llm.decontamination import contamination
+from cogledger.llm.graph_search import nearest_neighbours
+from cogledger.llm.neighbour_graph import build_graph
 from cogledger.llm.phrase_index import build_index
+from cogledger.llm.repeats import remove_repeats
 from cogledger.session import scratch_path
 from cogledger.sources.filesystem import literal
 
@@ -55,6 +58,23 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_graph(embeddings), embeddings.where(F.col("vec_id") % 20 == 0))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occurred earlier."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def word_piece_counts(
     spark: SparkSession, data_dir: str, vocabulary_path: str | None = None
 ) -> DataFrame:
@@ -65,6 +85,26 @@ def word_piece_counts(
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of six sevenths of the documents."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, folds=7)
+    model, scores = language_model.fit_and_score(documents, ~held_out)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.unigrams.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 or more of five-word shingles."""
+    return jaccard.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learnt without a third of the labels."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, folds=3)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from cogledger.llm import arrays
 
 _GAP = ord(" ")
-_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
@@ -66,12 +66,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     """A 64-bit hash of all bytes of each span."""
     chunks = eight_bytes(data)
     hashes = chunks[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
-    hashes += lengths.view(np.uint64) * _GOLDEN_RATIO
+    hashes += lengths.view(np.uint64) * GOLDEN_RATIO
 
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) >> 3
     spans, skipped = np.repeat(long, further), arrays.ranges(1, further) << 3
     rest = chunks[starts[spans] + skipped] & _FIRST_BYTES[np.minimum(lengths[spans] - skipped, 8)]
-    rest = arrays.mix(rest + skipped.view(np.uint64) * _GOLDEN_RATIO)
+    rest = arrays.mix(rest + skipped.view(np.uint64) * GOLDEN_RATIO)
     hashes[long] += arrays.sums(rest.view(np.int64), arrays.offsets_of(further)).view(np.uint64)
     return arrays.mix(hashes)
