@@ -1,6 +1,7 @@
 """The Spark session, the cluster's shared scratch folder and concurrent job submission."""
 
 import atexit
+import pickle
 import re
 import shutil
 import sys
@@ -10,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -79,3 +80,13 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_by_value(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object whose class is shipped by value, which a plain broadcast would not do."""
+
+    class Packed:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Packed())
