@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cogledger.llm import arrays
-from cogledger.operators.sizing import lookup
 
 # The text that a task works on at once. A longer text is never cut; it is a block of its own.
 BLOCK_BYTES = 6 * 2**20
@@ -40,22 +39,6 @@ def texts_by_id(documents: DataFrame) -> DataFrame:
     return texts.groupBy("doc_id").agg(F.max("text").alias("text"))
 
 
-def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """Of the rows that share a ``doc_id``, keep one with the greatest text. Null ids all stay."""
-    if not has_repeats(documents, "doc_id"):
-        return documents
-    chosen = F.max_by(F.struct("*"), utf8("text")).alias("row")
-    named = documents.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(chosen).select("row.*")
-    return named.union(documents.where(F.isnull("doc_id")))
-
-
-def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not in another table, with their columns unchanged."""
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    kept = lookup(rows, unwanted.select("doc_id"), ["doc_id"], "left_anti", spread_by=["row.text"])
-    return kept.select("row.*")
-
-
 def has_repeats(rows: DataFrame, key: str) -> bool:
     """Whether a key occurs twice. Asking shuffles keys alone, and mostly spares shuffling rows."""
     return rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").count() > 0

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cogledger.llm import arrays, corpus, vocabulary
 from cogledger.llm.ngram_trie import ABSENT, PROBABILITY_OF_CODE, TrigramTrie, mapped_trie
 from cogledger.llm.vocabulary import UNKNOWN, TokenBlocks, Unigrams
-from cogledger.session import scratch_path
+from cogledger.session import broadcast_by_value, scratch_path
 from cogledger.sources import filesystem
 from cogledger.sources.scratch import ScratchTable, run_and_free
 
@@ -132,7 +132,7 @@ def _build_tries(
 ) -> str:
     spark = blocks.table.rows.sparkSession
     folder = filesystem.make_task_folder(spark, scratch_path(spark, "ngram-tries"))
-    shared_layout, shared_unigrams = map(spark.sparkContext.broadcast, (layout, unigrams))
+    shared_layout, shared_unigrams = (broadcast_by_value(spark, it) for it in (layout, unigrams))
 
     def build(shard: pa.Table, parcels: pa.Table) -> pa.Table:
         number = shard["part"][0].as_py()
@@ -149,7 +149,7 @@ def _build_tries(
 
 def _scores(model: LanguageModel, blocks: TokenBlocks) -> DataFrame:
     spark, folder, options = model.words.sparkSession, model.folder, model.options
-    layout, unigrams = map(spark.sparkContext.broadcast, (model.layout, model.unigrams))
+    layout, unigrams = (broadcast_by_value(spark, it) for it in (model.layout, model.unigrams))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

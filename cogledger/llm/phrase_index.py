@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cogledger.llm import arrays, corpus, words
+from cogledger.session import broadcast_by_value
 from cogledger.sources.scratch import ScratchTable
 
 _ENTRY_SCHEMA = (
@@ -105,7 +106,7 @@ def _search(index: PhraseIndex, tasks: int, items: pa.Table, window: int, slop:
     owners, starts = arrays.owners(counts), arrays.ranges(found.offsets[:-1], counts)
     lengths = np.minimum(sizes, window)[owners]
     windows = _Windows(arrays.whole(items["item_id"]), terms, owners, starts, lengths)
-    shared = spark.sparkContext.broadcast(windows)
+    shared = broadcast_by_value(spark, windows)
 
     numbered = pa.table({"term": vocabulary, "number": np.arange(len(vocabulary))})
     postings = index.entries.join(F.broadcast(spark.createDataFrame(numbered)), "term")

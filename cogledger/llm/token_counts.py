@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cogledger.llm import arrays, corpus, words
+from cogledger.session import broadcast_by_value
 
 _WORD_START, _INSIDE_WORD, _STUCK = 0, 1, -1
 _ROOTS = 2
@@ -61,7 +62,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     0. Every row is counted on its own and keeps its other columns, apart from those three names,
     so nulls, repeats and an empty table pass through.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(Automaton(vocabulary))
+    shared = broadcast_by_value(documents.sparkSession, Automaton(vocabulary))
 
     @F.arrow_udf(", ".join(f"{name} long" for name in _COUNTS))
     def count(texts: pa.Array) -> pa.Array:
