@@ -8,8 +8,8 @@ other, but the two stages that compare texts by id let it pass.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cogledger.llm import corpus
 from cogledger.llm.decontamination import contamination
+from cogledger.llm.filtering import one_row_per_id, without
 from cogledger.llm.jaccard import near_duplicate_groups
 from cogledger.llm.mixing import mix_sources
 from cogledger.llm.phrase_index import build_index
@@ -29,13 +29,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of similar documents, and of a repeated row one."""
     groups = near_duplicate_groups(docs)
-    return corpus.without(corpus.one_row_per_id(docs), groups.where("component_id <> doc_id"))
+    return without(one_row_per_id(docs), groups.where("component_id <> doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop all rows of the documents of which a twentieth or more quotes the benchmark."""
     report = contamination(build_index(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    return corpus.without(docs, report.where("contaminated"))
+    return without(docs, report.where("contaminated"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
