@@ -32,7 +32,7 @@ class Components:
                 self._names = roots
             else:
                 moved = _renamed(self._names.rows, "root", roots, spread_by="id")
-                self._names = measure(moved.unionByName(roots.rows))
+                self._names = measure(moved.unionByName(roots.rows).repartition("id"))
             edges = _between(edges.rows, roots)
 
 
