@@ -42,13 +42,16 @@ def _dot_products(left: pa.Table, right: pa.Table) -> np.ndarray:
     def codes(values: pa.ChunkedArray, known: pa.Array) -> np.ndarray:
         return pc.index_in(values, known).fill_null(-1).to_numpy()
 
-    def dense(table: pa.Table) -> np.ndarray:
-        matrix = np.zeros((table.num_rows, len(shared) + 1))
+    def dense(table: pa.Table, some_names: pa.Array) -> np.ndarray:
+        matrix = np.zeros((table.num_rows, len(some_names) + 1))
         rows = np.repeat(np.arange(table.num_rows), pc.list_value_length(table["names"]))
-        columns = codes(pc.list_flatten(table["names"]), shared)
+        columns = codes(pc.list_flatten(table["names"]), some_names)
         matrix[rows, columns] = pc.list_flatten(table["weights"])
         return matrix[:, :-1]
 
-    products = dense(left) @ dense(right).T
+    products = np.zeros((left.num_rows, right.num_rows))
+    for start in range(0, len(shared), _TILE):
+        some_names = shared.slice(start, _TILE)
+        products += dense(left, some_names) @ dense(right, some_names).T
     products[codes(left["game_name"], games)[:, None] == codes(right["game_name"], games)] = -1
     return products

@@ -1,10 +1,13 @@
 """The result of a model that was tested on data it had not seen."""
 
+import uuid
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cogledger.operators.sizing import pin
+from cogledger.sources.filesystem import literal
 
 
 class Evaluated(NamedTuple):
@@ -19,3 +22,19 @@ def evaluate(predictions: DataFrame, **metrics: Column) -> Evaluated:
     predictions = pin(predictions)
     measured = predictions.agg(*(metric.alias(name) for name, metric in metrics.items()))
     return Evaluated(predictions, measured.first().asDict())
+
+
+def record_metrics(result: Evaluated, model: str, folder: str) -> None:
+    """Add a run's metrics to the table in a folder, which many jobs can do at once."""
+    cells = [cell for pair in result.metrics.items() for cell in map(F.lit, pair)]
+    metrics = result.predictions.sparkSession.range(1, numPartitions=1).select(
+        F.lit(model).alias("model"),
+        F.explode(F.create_map(*cells).cast("map<string,double>")).alias("metric", "value"),
+        F.current_timestamp().alias("measured_at"),
+    )
+    metrics.write.parquet(f"{folder}/run={uuid.uuid4()}")
+
+
+def recorded_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``model``, ``metric``, ``value``, ``measured_at`` and ``run`` of all recorded runs."""
+    return spark.read.parquet(literal(folder))

@@ -1,5 +1,6 @@
 """Predicting from a force's first game hour whether it will ever launch anything."""
 
+import sys
 from functools import reduce
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -58,7 +59,7 @@ def _examples(latest: DataFrame) -> DataFrame:
     )
 
     def magnitude(total: Column) -> Column:
-        return F.log1p(F.least(F.greatest(total, F.lit(0.0)), F.lit(1e15)))
+        return F.log1p(F.least(F.greatest(total, F.lit(0.0)), F.lit(sys.float_info.max)))
 
     kinds = [is_kind(data_type, side) for data_type in COUNTER_TYPES for side in SIDES]
     totals = [F.sum(F.when(kind, F.col("amount"))) for kind in kinds]

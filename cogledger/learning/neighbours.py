@@ -1,88 +1,74 @@
 """For each force, the forces of other games with the most similar production mix.
 
-Forces are sorted by the items that they make most of and cut into cells of bounded size, so like
-meets like and no crowd of equal profiles can overfill a cell. Each force searches its own cell
-first. It visits another cell only if that cell's range of weights allows a match that beats its
-worst one by more than the tolerance. Every similarity found is therefore exact, and at most the
-tolerance below that of the true neighbour in its place.
+Forces are sorted by the items that they make most of and cut into cells of a fixed size, so like
+meets like and no crowd of equal profiles can overfill a cell. Runs of cells form a tree, whose
+nodes know the range of each name's weight below them. Each force searches its own cell first. It
+then descends only into nodes that could beat its worst match by more than the tolerance. So every
+similarity found is exact, and at most the tolerance below that of the true neighbour in its place.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from cogledger import settings
 from cogledger.functions.numbers import quotient
 from cogledger.learning.cell_search import best_matches
 from cogledger.learning.profiles import profiles, unit_length
 from cogledger.model import FORCE
-from cogledger.operators.sizing import lookup, measure, pin
+from cogledger.operators.sizing import Measured, lookup, measure, number_rows, pin
 
 _PAIR = (*FORCE, "other_game", "other_force")
 _MATCH_SCHEMA = (
     "game_name string, force string, other_game string, other_force string, similarity double"
 )
 _PROFILE = (*FORCE, "names", "weights")
-_SMALLEST_CELL = 1024
+_BRANCHES = 8
+_WEIGHT_STEPS = 16
 _SPARE_CELL = -1
 # The most promising cells are visited first, since what they give rules most others out.
 _FIRST_VISITS = 2
 
 
-def similar_forces(latest: DataFrame, places: int = 5, tolerance: float = 0.02) -> DataFrame:
+def similar_forces(
+    latest: DataFrame, places: int = 5, tolerance: float = 0.02, cell_size: int = 256
+) -> DataFrame:
     """The ``places`` most similar forces of other games, by the cosine of their profiles."""
     unit = profiles(latest).withColumn("weights", unit_length(F.col("shares")))
-    forces, count, _ = measure(unit.select(*_PROFILE))
-    # Cells grow with the root of the count, which balances searching them against choosing them.
-    size = max(_SMALLEST_CELL, 4 * math.isqrt(count))
-    size = min(size, settings.GROUP_ROWS.of(latest.sparkSession))
-    members = _in_cells(forces, size) if count > size else forces.withColumn("cell", F.lit(0))
+    members, count, _ = measure(_in_cells(unit.select(*_PROFILE), cell_size))
+    levels = []
+    while not levels or cell_size * _BRANCHES ** len(levels) < count:
+        nodes = members.withColumn("cell", quotient("cell", _BRANCHES ** len(levels)))
+        levels.insert(0, measure(_ranges(nodes)))
+
     at_home = members.withColumn("lot", F.lit(0))
-    matches = _search(at_home, at_home, places)
-    if count > size:
-        matches = _search_further(members, pin(matches), size, places, tolerance)
+    matches = pin(_search(at_home, at_home, places))
+    hosts = members.unionByName(_spares(members, places))
+    for most_nodes in (_FIRST_VISITS, None):
+        seekers = pin(_standing(members, matches, places, tolerance).where("to_beat < 1"))
+        short = seekers.where("short").withColumn("cell", F.lit(_SPARE_CELL))
+        visitors = seekers.join(_prospects(seekers, levels, most_nodes), list(FORCE))
+        visitors, visits, _ = measure(visitors.unionByName(short).select(*_PROFILE, "cell"))
+        if visits:
+            found = matches.unionByName(_search(*_in_lots(visitors, hosts, 4 * cell_size), places))
+            matches = pin(_best(found.dropDuplicates(list(_PAIR)), places).drop("place"))
     return _best(matches, places).select(*FORCE, "place", "other_game", "other_force", "similarity")
 
 
 def _in_cells(forces: DataFrame, size: int) -> DataFrame:
-    order = ["names", *FORCE]
-    in_order = forces.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = in_order.withColumn("cell", F.monotonically_increasing_id())
-    return pin(numbered.withColumn("cell", quotient("cell", size)))
-
-
-def _search_further(
-    members: DataFrame, matches: DataFrame, size: int, places: int, tolerance: float
-) -> DataFrame:
-    """Improve the matches found at home by visits to other cells."""
-
-    def standing(found: DataFrame) -> DataFrame:
-        """The forces with the similarity ``to_beat``, and whether they are ``short`` of matches."""
-        worst = F.when(F.count("*") == places, F.min("similarity")).alias("worst")
-        return (
-            members.withColumnRenamed("cell", "home")
-            .join(found.groupBy(*FORCE).agg(worst), list(FORCE), "left")
-            .withColumns({"short": F.isnull("worst"), "to_beat": F.zeroifnull("worst") + tolerance})
-        )
+    steps = F.transform("weights", lambda weight: F.floor(weight * _WEIGHT_STEPS))
+    # Among like forces the games are mixed, since a force may not match its own.
+    order = {"outline": F.arrays_zip("names", steps), "mixed": F.xxhash64(*FORCE)}
+    numbered = number_rows(forces.withColumns(order), [], list(order), "number")
+    return numbered.select(*_PROFILE, quotient("number", size).alias("cell"))
 
-    def after_visits(found: DataFrame, visitors: DataFrame, hosts: DataFrame) -> DataFrame:
-        visitors, count, _ = measure(visitors.select(*_PROFILE, "cell"))
-        if not count:
-            return found
-        found = found.unionByName(_search(*_in_lots(visitors, hosts, size), places))
-        return _best(found.dropDuplicates(list(_PAIR)), places).drop("place")
-
-    seekers = pin(standing(matches).where("to_beat < 1"))
-    prospects = pin(_prospects(seekers, _ranges(members)))
-    is_first = F.col("turn") <= _FIRST_VISITS
-    first = seekers.join(prospects.where(is_first), list(FORCE))
-    short = seekers.where("short").withColumn("cell", F.lit(_SPARE_CELL))
-    hosts = members.unionByName(_spares(members, places))
-    matches = pin(after_visits(matches, first.unionByName(short, allowMissingColumns=True), hosts))
 
-    rest = standing(matches).join(prospects.where(~is_first), list(FORCE))
-    return after_visits(matches, rest.where("at_most > to_beat"), members)
+def _standing(members: DataFrame, found: DataFrame, places: int, tolerance: float) -> DataFrame:
+    """The forces with the similarity ``to_beat``, and whether they are ``short`` of matches."""
+    worst = F.when(F.count("*") == places, F.min("similarity")).alias("worst")
+    return (
+        members.withColumnRenamed("cell", "home")
+        .join(found.groupBy(*FORCE).agg(worst), list(FORCE), "left")
+        .withColumns({"short": F.isnull("worst"), "to_beat": F.zeroifnull("worst") + tolerance})
+    )
 
 
 def _ranges(members: DataFrame) -> DataFrame:
@@ -98,23 +84,35 @@ def _ranges(members: DataFrame) -> DataFrame:
     )
 
 
-def _prospects(seekers: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The other cells that could improve a seeker's matches, with the ``turn`` to visit them in."""
-    entries = seekers.select(*FORCE, "home", "to_beat", _each_weight())
+def _prospects(seekers: DataFrame, levels: list[Measured], most_nodes: int | None) -> DataFrame:
+    """The other cells that could improve each seeker's matches, or only the most promising."""
     weight = F.col("weight")
     outside = F.greatest(F.col("low") - weight, weight - F.col("high"), F.lit(0.0))
-    # For unit vectors the cosine is 1 - d²/2, and no member is nearer than the cell's box.
+    # For unit vectors the cosine is 1 - d²/2, and no member is nearer than the node's box.
     squared_distance = 1 - F.sum(weight * weight - outside * outside)
     at_most = F.least(1 - squared_distance / 2, F.sum(weight * F.col("high")))
     by_promise = Window.partitionBy(*FORCE).orderBy(F.desc("at_most"), F.xxhash64(*FORCE, "cell"))
-    return (
-        lookup(entries, ranges, ["name"], spread_by=FORCE)
-        .where("cell != home AND sole_game IS DISTINCT FROM game_name")
-        .groupBy(*FORCE, "to_beat", "cell")
-        .agg(at_most.alias("at_most"))
-        .where("at_most > to_beat")
-        .select(*FORCE, "cell", "at_most", F.row_number().over(by_promise).alias("turn"))
-    )
+    first_child = F.col("cell") * _BRANCHES
+    children = F.explode(F.sequence(first_child, first_child + _BRANCHES - 1))
+
+    reached = seekers.withColumn("cell", F.lit(0).cast("long"))
+    for depth, ranges in enumerate(levels, 1):
+        below = reached.withColumn("cell", children)
+        below = below.where("cell != home") if depth == len(levels) else below
+        entries = below.select(*FORCE, "to_beat", "cell", _each_weight())
+        nodes = (
+            lookup(entries, ranges, ["cell", "name"], spread_by=FORCE)
+            .where("sole_game IS DISTINCT FROM game_name")
+            .groupBy(*FORCE, "to_beat", "cell")
+            .agg(at_most.alias("at_most"))
+            .where("at_most > to_beat")
+        )
+        if most_nodes:
+            nodes = nodes.withColumn("turn", F.row_number().over(by_promise))
+            nodes = nodes.where(F.col("turn") <= most_nodes)
+        nodes = pin(nodes.select(*FORCE, "cell"))
+        reached = seekers.join(nodes, list(FORCE))
+    return nodes
 
 
 def _spares(members: DataFrame, places: int) -> DataFrame:

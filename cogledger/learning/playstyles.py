@@ -1,18 +1,19 @@
 """Play styles: k-means clusters of the forces' production mixes."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cogledger.learning.profiles import profiles
 from cogledger.model import FORCE
-from cogledger.operators.sizing import lookup, measure, pin
+from cogledger.operators.sizing import Measured, lookup, measure, number_rows, pin
 from cogledger.session import concurrently
 
-# Mods bring ever more names, but the model must stay small. It is fitted on the names that weigh
-# most; the others hardly move a mean, so they add about the same to a force's distance from each.
-_DIMENSIONS = 128
+# Every name has a dimension of its own, up to this many. Since the centres are dense and must fit a
+# broadcast, lighter names beyond that share dimensions with others. No name is left out.
+_MOST_DIMENSIONS = 2**20
 
 
 def playstyles(latest: DataFrame, styles: int = 8, restarts: int = 3) -> DataFrame:
@@ -21,11 +22,12 @@ def playstyles(latest: DataFrame, styles: int = 8, restarts: int = 3) -> DataFra
     The clustering is the best of several ``restarts``, which run at the same time.
     """
     forces = pin(profiles(latest))
-    weights = _entries(forces).groupBy("name").agg(F.sum(F.col("share") ** 2).alias("weight"))
-    heaviest = [row.name for row in weights.orderBy(F.desc("weight"), "name").take(_DIMENSIONS)]
-    if not heaviest:
+    lightness = (-F.sum(F.col("share") ** 2)).alias("lightness")
+    names = _entries(forces).groupBy("name").agg(lightness)
+    names = measure(number_rows(names, [], ["lightness", "name"], "index"))
+    if not names.count:
         return _with_distances(forces.withColumn("style", F.lit(0)))
-    vectors = pin(forces.withColumn("features", array_to_vector(_dense(heaviest))))
+    vectors = pin(forces.join(_sparse_vectors(forces, names), list(FORCE)))
 
     def fit(seed: int) -> KMeansModel:
         # Unlike the block solver, the row solver copes with fewer distinct profiles than styles.
@@ -41,14 +43,22 @@ def _entries(forces: DataFrame) -> DataFrame:
     return forces.select("*", F.inline(F.arrays_zip("names", "shares")).alias("name", "share"))
 
 
-def _dense(names: list[str]) -> Column:
-    """The shares of some names, cut to 12 decimals so that equal profiles are equal bit for bit."""
-
-    def share(name: Column) -> Column:
-        position = F.array_position("names", name).cast("int")
-        return F.rint(F.zeroifnull(F.get("shares", position - 1)) * 1e12) / 1e12
-
-    return F.transform(F.lit(names), share)
+def _sparse_vectors(forces: DataFrame, names: Measured) -> DataFrame:
+    """Each force's shares as ``features``, cut to 12 decimals so that equal profiles are equal."""
+    size = min(names.count, _MOST_DIMENSIONS)
+    entries = (
+        lookup(_entries(forces).select(*FORCE, "name", "share"), names, ["name"], spread_by=FORCE)
+        .repartition(*FORCE)
+        .groupBy(*FORCE, (F.col("index") % size).alias("index"))
+        .agg((F.rint(F.sum("share") * 1e12) / 1e12).alias("share"))
+        .groupBy(*FORCE)
+        .agg(F.sort_array(F.collect_list(F.struct("index", "share"))).alias("entries"))
+    )
+    # Only the JSON reader can make a sparse vector without leaving the JVM.
+    fields = f"0 AS type, {size} AS size, entries.index AS indices, entries.share AS values"
+    text = F.expr(f"to_json(struct(struct({fields}) AS features))")
+    vector = F.from_json(text, StructType().add("features", VectorUDT()))["features"]
+    return entries.select(*FORCE, vector.alias("features"))
 
 
 def _with_distances(styled: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """The production mix of each force, as a sparse vector over item names."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cogledger.model import FORCE
 from cogledger.operators.counters import final_readings
 
-_LARGEST_AMOUNT = 1e300
-
 
 def profiles(latest: DataFrame) -> DataFrame:
     """The ``names`` of the items that a force has made, most made first, and their ``shares``.
@@ -15,10 +15,10 @@ def profiles(latest: DataFrame) -> DataFrame:
     A row has one entry per item of the force, however many facts were logged about it.
     """
     made = final_readings(latest, "SOLID", "INPUT").where(F.col("amount") > 0)
-    # Corrupt values can be so large that their sum would not be a number any more.
-    amount = F.least("amount", F.lit(_LARGEST_AMOUNT)).alias("amount")
+    amount = F.least("amount", F.lit(sys.float_info.max)).alias("amount")
     items = F.sort_array(F.collect_list(F.struct(amount, "data_name")), asc=False)
-    amounts = F.col("items.amount")
+    # Relative to the largest, even amounts near the end of the double range have a finite sum.
+    amounts = F.transform("items", lambda item: item["amount"] / F.col("items")[0]["amount"])
     return (
         made.groupBy(*FORCE)
         .agg(items.alias("items"))

@@ -4,153 +4,167 @@ Between two snapshots, a force uses of an ingredient at least what the recipes o
 for. Building, fuel and unlogged products only add to that. So the quantities are the slopes of the
 lower edge of use against production, which a non-negative low-quantile regression finds.
 
-Each force's play is cut into stretches of a few hours, which are dealt into shards of bounded size.
-Every shard is fitted by itself. The median over the shards is the estimate, and their disagreement
-shows how far to trust it.
+It is fitted by reweighted least squares. In each pass, lots of intervals give their sums, and the
+sums of an ingredient are added up and solved. A recipe thus rests on all evidence about its
+ingredient, and on nothing else in the table.
 """
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cogledger.functions.kinds import is_kind
-from cogledger.functions.numbers import quotient
-from cogledger.model import FORCE, MATERIAL_TYPES, TICKS_PER_HOUR
+from cogledger.model import FORCE, MATERIAL_TYPES
 from cogledger.operators.counters import rates
+from cogledger.operators.sizing import lookup, measure, pin, spread
 from cogledger.session import ship_by_value
 
 ship_by_value(__name__)
 
-_PAIR = ["product_type", "product", "ingredient_type", "ingredient"]
-_FIT_SCHEMA = (
-    "product_type string, product string, ingredient_type string, ingredient string, "
-    "quantity double, intervals bigint"
-)
-
 # The quantile of use that counts as its lower edge, and the steps allowed for fitting it.
 _QUANTILE = 0.05
-_REWEIGHTINGS = 20
+_PASSES = 12
 _PIVOTS = 10
 
-_STRETCH_TICKS = 3 * TICKS_PER_HOUR
-_FACTS_PER_SHARD = 100_000
-_FEWEST_SHARDS = 3
-# A gain above this is corrupt, and would overflow when squared.
-_LARGEST_GAIN = 1e100
-# A shard fits a product only if it was made in this many of the ingredient's intervals.
+_INTERVALS_PER_LOT = 5000
+# A product is fitted only if it was made in this many of all the ingredient's intervals.
 _MIN_INTERVALS = 10
+# Counters are rounded, so no fit counts as closer than this share of an interval's gains.
+_PRECISION = 1e-4
+
+_SUMS_SCHEMA = (
+    "ingredient long, lot long, products array<long>, intervals array<long>, gram array<double>, "
+    "moments array<double>, rows long, misfit double"
+)
+_FIT_SCHEMA = (
+    "ingredient long, lots array<long>, products array<long>, intervals array<long>, "
+    "quantities array<double>, errors array<double>"
+)
 
 
-def infer_recipes(latest: DataFrame, min_quantity: float = 0.5) -> DataFrame:
+def infer_recipes(latest: DataFrame, least_evidence: float = 4.0) -> DataFrame:
     """The ``quantity`` of an ingredient that goes into one unit of a product.
 
-    ``quantity_low`` and ``quantity_high`` are the quartiles over the shards, and ``intervals``
-    counts the evidence. A pair is reported if two or more ``shards`` could fit it and even the
-    lower quartile reaches ``min_quantity``.
+    ``intervals`` counts the times that both were seen together. A pair is reported, however small
+    its quantity, if that is at least ``least_evidence`` times its ``standard_error``.
     """
-    logged = latest.where(is_kind(MATERIAL_TYPES)).count()
-    shards = max(_FEWEST_SHARDS, math.ceil(logged / _FACTS_PER_SHARD))
-    stretch = F.xxhash64(*FORCE, quotient("ig_tick", _STRETCH_TICKS))
-    gains = rates(latest, MATERIAL_TYPES).select(
-        F.pmod(stretch, F.lit(shards)).cast("int").alias("shard"),
-        F.xxhash64(*FORCE, "prev_tick").alias("start"),
-        F.xxhash64(*FORCE, "ig_tick").alias("end"),
-        (F.col("data_subtype") == "INPUT").alias("made"),
-        "data_type",
-        "data_name",
-        "gain",
-    )
-    by_shard = gains.repartitionById(shards, "shard").groupBy("shard")
-    quartiles = F.percentile_approx("quantity", [0.25, 0.5, 0.75])
-    return (
-        by_shard.applyInPandas(_fit_shard, _FIT_SCHEMA)
-        .groupBy(*_PAIR)
-        .agg(
-            quartiles[1].alias("quantity"),
-            quartiles[0].alias("quantity_low"),
-            quartiles[2].alias("quantity_high"),
-            F.count("*").alias("shards"),
-            F.sum("intervals").alias("intervals"),
+    gains = pin(
+        rates(latest, MATERIAL_TYPES).select(
+            F.xxhash64(*FORCE, "prev_tick").alias("start"),
+            F.xxhash64(*FORCE, "ig_tick").alias("end"),
+            F.xxhash64("data_type", "data_name").alias("item"),
+            *("data_type", "data_name", "data_subtype", "gain"),
         )
-        .where((F.col("shards") >= 2) & (F.col("quantity_low") >= min_quantity))
     )
-
-
-def _fit_shard(gains: pd.DataFrame) -> pd.DataFrame:
-    """Regress the use of each ingredient on what was made in the same intervals."""
-    gains = _trusted(gains)
-    by_item = gains.groupby(["data_type", "data_name"])
-    items = list(by_item.size().index)
-    gains = gains.assign(item=by_item.ngroup(), interval=gains.groupby(["start", "end"]).ngroup())
-    made = gains.loc[gains["made"], ["interval", "item", "gain"]]
-    fits = []
-    for ingredient, used in _solvable_uses(gains).groupby("item"):
-        row_of = pd.Index(used["interval"]).get_indexer
-        products = made[(row_of(made["interval"]) >= 0) & (made["item"] != ingredient)]
-        support = products["item"].value_counts().sort_index()
-        support = support[support >= _MIN_INTERVALS]
-        if 0 < len(support) < len(used):
-            products = products[products["item"].isin(support.index)]
-            cells = row_of(products["interval"]), support.index.get_indexer(products["item"])
-            inputs = np.zeros((len(used), len(support)), order="F")
-            inputs[cells] = products["gain"]
-            quantities = _lower_edge(inputs, used["gain"].to_numpy())
-            for (product, intervals), quantity in zip(support.items(), quantities):
-                fits.append((*items[product], *items[ingredient], quantity, intervals))
-    return pd.DataFrame(fits, columns=[*_PAIR, "quantity", "intervals"])
-
-
-def _trusted(gains: pd.DataFrame) -> pd.DataFrame:
+    lots = pin(_lots(_trusted(gains)))
+    fits = lots.select("ingredient", F.array("lot").alias("lots"))
+    fits = fits.withColumns({"products": F.lit([0]), "quantities": F.lit([0.0])})
+    # Residuals below a blur count alike. Starting wide and narrowing it takes far fewer passes.
+    for blur in np.geomspace(1, _PRECISION, _PASSES):
+        fits = _refit(lots, fits, float(blur))
+    errors = _refit(lots, fits, blur=None).select("ingredient", "errors")
+
+    pairs = F.inline(F.arrays_zip("products", "quantities", "errors", "intervals"))
+    found = fits.drop("errors").join(errors, "ingredient").select("ingredient", pairs)
+    found = found.where(F.col("quantities") >= least_evidence * F.col("errors"))
+    found = found.toDF("ingredient_id", "product_id", "quantity", "standard_error", "intervals")
+    items = measure(gains.select("item", "data_type", "data_name").distinct())
+    for role in ("product", "ingredient"):
+        named = items._replace(rows=items.rows.toDF(f"{role}_id", f"{role}_type", role))
+        found = lookup(found, named, [f"{role}_id"], spread_by=["quantity"])
+    names = "product_type", "product", "ingredient_type", "ingredient"
+    return found.select(*names, "quantity", "standard_error", "intervals")
+
+
+def _trusted(gains: DataFrame) -> DataFrame:
     """The positive gains of the intervals that touch no fall of a counter.
 
     A fall shows a reload or a corrupt value in one of its two snapshots, and there is no telling
     which, so the intervals before and after it are left out as well.
     """
-    falls = gains[~gains["gain"].between(0, _LARGEST_GAIN)]
-    suspect = gains[["start", "end"]].isin([*falls["start"], *falls["end"]]).any(axis=1)
-    return gains[~suspect & (gains["gain"] > 0)]
-
-
-def _solvable_uses(gains: pd.DataFrame) -> pd.DataFrame:
-    """The uses of ingredients that have more intervals than those have products to tell apart."""
-    uses = gains.assign(products=gains.groupby("interval")["made"].transform("sum"))[~gains["made"]]
-    products = uses.groupby("item")["products"]
-    return uses[products.transform("size") > products.transform("mean")]
-
+    falls = gains.where("gain < 0 OR gain >= double('inf')")
+    suspect = measure(falls.select(F.explode(F.array("start", "end"))).distinct())
+    for end in ("start", "end"):
+        snapshots = suspect._replace(rows=suspect.rows.toDF(end))
+        gains = lookup(gains, snapshots, [end], "left_anti", spread_by=["item"])
+    return gains.where("gain > 0")
+
+
+def _lots(gains: DataFrame) -> DataFrame:
+    """Each ingredient's intervals in lots: how much was ``used``, and which ``items`` ``made``."""
+    made = gains.where("data_subtype = 'INPUT'").groupBy("start", "end")
+    made = made.agg(F.collect_list(F.struct("item", "gain")).alias("made"))
+    uses = gains.where("data_subtype = 'OUTPUT'").withColumnRenamed("item", "ingredient")
+    counts = uses.groupBy("ingredient").agg(F.ceil(F.count("*") / _INTERVALS_PER_LOT).alias("lots"))
+    return (
+        lookup(uses, counts, ["ingredient"], spread_by=["end"])
+        .join(made, ["start", "end"])
+        .withColumn("lot", F.pmod("end", "lots"))
+        .transform(spread, "ingredient", "lot")
+        .groupBy("ingredient", "lot")
+        .agg(F.expr("collect_list(struct(gain, made.item AS items, made.gain AS made)) AS seen"))
+        .selectExpr(
+            *("ingredient", "lot", "seen.gain AS used", "transform(seen, s -> size(s.made)) AS n"),
+            *("flatten(seen.items) AS items", "flatten(seen.made) AS made"),
+        )
+    )
 
-def _lower_edge(inputs: np.ndarray, output: np.ndarray) -> np.ndarray:
-    """Non-negative slopes that put ``inputs @ slopes`` at a low quantile of a positive output.
 
-    This is quantile regression by iteratively reweighted least squares. Rows are scaled to equal
-    length first, so that a huge or corrupt one counts no more than any other.
-    """
-    length = np.hypot(output, np.linalg.norm(inputs, axis=1))
-    inputs, output = inputs / length[:, None], output / length
-    slopes, trust = np.ones(inputs.shape[1]), np.ones(len(output))
-    for _ in range(_REWEIGHTINGS):
-        slopes = _fit_non_negative(inputs, output, trust, free=slopes > 0)
-        excess = output - inputs @ slopes
-        trust = np.where(excess > 0, _QUANTILE, 1 - _QUANTILE) / np.maximum(abs(excess), 1e-4)
-    return slopes
-
-
-def _fit_non_negative(
-    inputs: np.ndarray, output: np.ndarray, trust: np.ndarray, free: np.ndarray
-) -> np.ndarray:
-    """Weighted least squares with no negative slope, by block pivoting on the ``free`` ones."""
+def _refit(lots: DataFrame, fits: DataFrame, blur: float | None) -> DataFrame:
+    """One pass. Without a ``blur`` all rows weigh the same, which gives the errors of the fit."""
+
+    def sum_lots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (pd.DataFrame(_sums(lot, blur) for lot in frame.itertuples()) for frame in frames)
+
+    so_far = fits.select("ingredient", F.explode("lots").alias("lot"), "products", "quantities")
+    sums = lots.join(so_far, ["ingredient", "lot"]).mapInPandas(sum_lots, _SUMS_SCHEMA)
+    return pin(spread(sums, "ingredient").groupBy("ingredient").applyInPandas(_solve, _FIT_SCHEMA))
+
+
+def _sums(lot: tuple, blur: float | None) -> tuple:
+    """A lot's weighted normal equations. Rows are scaled alike, so no huge one outweighs others."""
+    products, columns, intervals = np.unique(lot.items, return_inverse=True, return_counts=True)
+    made = np.zeros((len(lot.used), len(products)))
+    made[np.repeat(np.arange(len(made)), lot.n), columns] = lot.made * (lot.items != lot.ingredient)
+    scale = np.maximum(lot.used, made.max(axis=1))
+    made, used = made / scale[:, None], lot.used / scale
+    known = dict(zip(lot.products, lot.quantities))
+    excess = used - made @ [known.get(product, 0) for product in products]
+    side = np.where(excess > 0, _QUANTILE, 1 - _QUANTILE)
+    trusted = made.T * (side / np.maximum(abs(excess), blur) if blur else 1)
+    sums = (trusted @ made).ravel(), trusted @ used, len(used), abs(excess).sum()
+    return lot.ingredient, lot.lot, products, intervals, *sums
+
+
+def _solve(lots: pd.DataFrame) -> pd.DataFrame:
+    """Add up an ingredient's lots, and solve without negative slopes by block pivoting."""
+    products = np.unique(np.concatenate(lots["products"].tolist()))
+    size = len(products)
+    gram, moments, intervals = np.zeros((size, size)), np.zeros(size), np.zeros(size, int)
+    for lot in lots.itertuples():
+        at = np.searchsorted(products, lot.products)
+        gram[np.ix_(at, at)] += lot.gram.reshape(len(at), -1)
+        moments[at] += lot.moments
+        intervals[at] += lot.intervals
+    gram += np.diag(1e-9 * gram.diagonal() + 1e-300)
+
+    def inverse(chosen: np.ndarray) -> np.ndarray:
+        return np.linalg.inv(gram[np.ix_(chosen, chosen)])
+
+    free = fitted = intervals >= _MIN_INTERVALS
     for _ in range(_PIVOTS):
-        chosen = inputs[:, free]
-        trusted = chosen.T * trust
-        gram = trusted @ chosen
-        ridge = np.diag(1e-9 * gram.diagonal() + 1e-300)
-        slopes = np.zeros(len(free))
-        slopes[free] = np.linalg.solve(gram + ridge, trusted @ output)
-        would_help = (trust * (output - chosen @ slopes[free])) @ inputs > 0
-        misplaced = np.where(free, slopes < 0, would_help)
+        slopes = np.zeros(size)
+        slopes[free] = inverse(free) @ moments[free]
+        misplaced = fitted & np.where(free, slopes < 0, moments > gram @ slopes)
         if not misplaced.any():
             break
         free = free ^ misplaced
-    return np.maximum(slopes, 0)
+
+    errors, spare_rows = np.full(size, np.inf), lots["rows"].sum() - fitted.sum()
+    if spare_rows >= _MIN_INTERVALS:
+        noise = max(lots["misfit"].sum() / spare_rows, _PRECISION)
+        errors[fitted] = noise * np.sqrt(abs(inverse(fitted).diagonal()))
+    fit = lots["lot"].to_numpy(), products, intervals, np.maximum(slopes, 0), errors
+    return pd.DataFrame([(lots["ingredient"].iloc[0], *fit)])

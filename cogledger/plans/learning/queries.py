@@ -1,12 +1,16 @@
-"""Jobs that fit models on each game's latest import. Those that test a model log its quality."""
+"""Jobs that fit models on each game's latest import.
+
+Those that test a model add its quality to the table ``model-metrics`` in the shared folder.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cogledger.learning import forecast, launches, neighbours, next_research, playstyles, recipes
-from cogledger.learning.evaluation import Evaluated
+from cogledger.learning.evaluation import Evaluated, record_metrics
 from cogledger.plans.inputs import latest_facts
+from cogledger.session import shared_folder
 
 _log = logging.getLogger(__name__)
 
@@ -42,5 +46,7 @@ def recipe_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(model: str, result: Evaluated) -> DataFrame:
-    _log.info("%s: %s", model, result.metrics)
+    folder = f"{shared_folder(result.predictions.sparkSession)}/model-metrics"
+    record_metrics(result, model, folder)
+    _log.info("%s: %s, recorded in %s", model, result.metrics, folder)
     return result.predictions

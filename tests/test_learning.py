@@ -4,17 +4,19 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cogledger import settings
-from cogledger.learning import cell_search, forecast, next_research
+from cogledger.learning import cell_search, forecast, next_research, recipes
+from cogledger.learning.evaluation import recorded_metrics
 from cogledger.learning.launches import predict_launches
 from cogledger.learning.neighbours import similar_forces
 from cogledger.learning.playstyles import playstyles
-from cogledger.learning.recipes import infer_recipes
+from cogledger.learning.profiles import profiles as profiles_of
 from cogledger.plans.inputs import latest_facts
 from cogledger.plans.learning import queries
 from cogledger.plans.statements import statement
-from tests.support import configured, fact, facts, run_sql, tuples
+from cogledger.session import shared_folder
+from tests.support import fact, facts, run_sql, tuples, write_tables
 
 FORCE = ["game_name", "force"]
 
@@ -71,16 +73,15 @@ def check_styles(found, profiles):
     return (own**2).sum()
 
 
-@pytest.mark.parametrize("cell_size", [40, 10_000])
+@pytest.mark.parametrize("cell_size", [40, 256])
 def test_neighbours_are_within_the_tolerance_of_the_true_ones(spark, large_sample_dir, cell_size):
-    with configured(spark, {settings.GROUP_ROWS.key: cell_size}):
-        found = queries.similar_forces(spark, large_sample_dir)
-        check_neighbours(found, true_profiles(large_sample_dir), tolerance=0.02)
+    found = similar_forces(latest_facts(spark, large_sample_dir), cell_size=cell_size)
+    check_neighbours(found, true_profiles(large_sample_dir), tolerance=0.02)
 
 
 @pytest.mark.usefixtures("tight_limits")
 def test_neighbours_are_exact_without_tolerance(spark, odd_dir):
-    found = similar_forces(latest_facts(spark, odd_dir), tolerance=0)
+    found = similar_forces(latest_facts(spark, odd_dir), tolerance=0, cell_size=3)
     check_neighbours(found, true_profiles(odd_dir), tolerance=0)
 
 
@@ -93,8 +94,8 @@ def test_a_cell_larger_than_a_tile_is_searched_whole(spark, sample_dir, monkeypa
 def test_a_crowd_of_equal_forces_finds_forces_it_shares_nothing_with(spark):
     crowd = [fact("SOLID/INPUT", "cog", "5", force=f"f{n}", game="big") for n in range(30)]
     others = [fact("SOLID/INPUT", f"item{n}", "1", game=f"small{n}") for n in range(3)]
-    with configured(spark, {settings.GROUP_ROWS.key: 4}):
-        found = tuples(similar_forces(facts(spark, crowd + others)), "game_name", "similarity")
+    found = similar_forces(facts(spark, crowd + others), cell_size=4)
+    found = tuples(found, "game_name", "similarity")
     assert found == [("big", 0.0)] * 90 + [(f"small{n}", 0.0) for n in range(3) for _ in range(5)]
 
 
@@ -104,6 +105,25 @@ def test_styles_are_nearly_as_tight_as_the_best_of_ten_runs(spark, large_sample_
     assert cost <= 1.25 * best_k_means_cost(profiles.to_numpy(), clusters=8, runs=10)
 
 
+def test_styles_are_found_among_hundreds_of_names(spark, tmp_path):
+    rng = random.Random(0)
+    rows = [
+        fact("SOLID/INPUT", f"item-{force % 8}-{item}", str(rng.randint(90, 110)), game=str(force))
+        for force in range(240)
+        for item in range(52)
+    ]
+    data_dir = write_tables(tmp_path, raw_data=rows)
+    profiles, found = true_profiles(data_dir), queries.playstyle_clusters(spark, data_dir)
+    assert check_styles(found, profiles) <= 1.25 * best_k_means_cost(profiles.to_numpy(), 8, 10)
+    assert len({(int(game) % 8, style) for game, style in tuples(found, "game_name", "style")}) == 8
+
+
+def test_huge_amounts_keep_their_proportions(spark):
+    amounts = {"a": "1.5e308", "b": "1.5e308", "c": "1e308"}
+    table = facts(spark, [fact("SOLID/INPUT", *pair) for pair in amounts.items()])
+    assert profiles_of(table).first().shares == pytest.approx([0.375, 0.375, 0.25])
+
+
 def test_styles_of_odd_profiles(spark, odd_dir):
     check_styles(queries.playstyle_clusters(spark, odd_dir), true_profiles(odd_dir))
 
@@ -240,13 +260,13 @@ def test_a_hidden_research_is_not_learned(spark):
     assert tuples(found) == [("alpha", "player", "b", None, None, None, False)]
 
 
-def test_planted_recipes_are_recovered_despite_other_use_and_corrupt_values(spark):
-    recipes = {"plate": {"ore": 2}, "cog": {"plate": 3, "ore": 1}, "lens": {"cog": 1}, "ore": {}}
+def play(book, games, snapshots):
+    """Counters of games that follow some recipes, and use their items for other things too."""
     rng, rows = random.Random(0), []
-    for game in range(40):
-        totals = {(side, item): 0.0 for side in ("INPUT", "OUTPUT") for item in recipes}
-        for minute in range(20):
-            for product, ingredients in recipes.items():
+    for game in games:
+        totals = {(side, item): 0.0 for side in ("INPUT", "OUTPUT") for item in book}
+        for minute in range(snapshots):
+            for product, ingredients in book.items():
                 made = rng.randint(1, 100)
                 totals["INPUT", product] += made
                 totals["OUTPUT", product] += rng.choice([0.01, 0.01, rng.uniform(0, 80)])
@@ -256,9 +276,26 @@ def test_planted_recipes_are_recovered_despite_other_use_and_corrupt_values(spar
                 # The corrupt values are made up for the test.
                 value = rng.choice(["nan", None, "1e9"]) if rng.random() < 0.01 else str(total)
                 rows.append(fact(f"SOLID/{side}", item, value, 3600 * minute, game=str(game)))
-    found = tuples(infer_recipes(facts(spark, rows)), "product", "ingredient", "quantity")
-    planted = {(made, used): n for made, needs in recipes.items() for used, n in needs.items()}
-    assert {(made, used): n for made, used, n in found} == pytest.approx(planted, rel=0.02)
+    return rows
+
+
+def test_planted_recipes_are_recovered_whatever_else_the_table_holds(spark, monkeypatch):
+    book = {"plate": {"ore": 2}, "cog": {"plate": 3, "ore": 1}, "lens": {"cog": 1}, "ore": {}}
+    book["wire"], rare_mod = {"plate": 0.25}, {"gem": {"dust": 5}, "dust": {}}
+    table = facts(spark, play(book, range(40), 20) + play(rare_mod, ["modded"], 30))
+
+    def inferred(rows):
+        found = tuples(recipes.infer_recipes(rows), "product", "ingredient", "quantity")
+        return {(made, used): quantity for made, used, quantity in found}
+
+    books, found = (book | rare_mod).items(), inferred(table)
+    planted = {(made, used): n for made, needs in books for used, n in needs.items()}
+    assert found == pytest.approx(planted, rel=0.02)
+
+    unrelated = facts(spark, [fact("SOLID/INPUT", "sand", "1", game="other")])
+    unrelated = unrelated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(2_000_000))))
+    monkeypatch.setattr(recipes, "_INTERVALS_PER_LOT", 100)
+    assert inferred(table.union(table).union(unrelated.drop("copy"))) == pytest.approx(found)
 
 
 def test_recipes_of_odd_counters_are_finite(spark, odd_dir):
@@ -278,3 +315,19 @@ def test_recipes_of_odd_counters_are_finite(spark, odd_dir):
 )
 def test_no_facts_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "job, model, metrics",
+    [
+        (queries.launch_prediction, "launch prediction", 1),
+        (queries.production_forecast, "production forecast", 2),
+        (queries.next_research_recommendation, "next research", 2),
+    ],
+)
+def test_a_tested_model_records_its_quality(spark, sample_dir, job, model, metrics):
+    job(spark, sample_dir)
+    recorded = recorded_metrics(spark, f"{shared_folder(spark)}/model-metrics")
+    newest = recorded.orderBy(F.desc("measured_at")).take(metrics)
+    assert len({row.metric for row in newest}) == metrics
+    assert all(row.model == model and 0 < row.value <= 1 for row in newest)
