@@ -11,9 +11,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cogledger.operators.research import RESEARCH
-from cogledger.operators.sizing import measure, pin
+from cogledger.operators.sizing import measure, pin, salted_join
 
 _PATH = [*RESEARCH, "prerequisite"]
+_MOST_BRANCHES = 8
+
+
+class _Pile:
+    """Rows gathered pass by pass, and folded into one checkpoint before their union gets wide."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows, self._branches = rows, 1
+
+    def add(self, more: DataFrame) -> None:
+        self.rows, self._branches = self.rows.unionByName(more), self._branches + 1
+        if self._branches > _MOST_BRANCHES:
+            self.rows, self._branches = pin(self.rows.hint("rebalance")), 1
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -23,20 +36,20 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     chain takes few passes. While they are many, extending them by single edges is cheaper.
     """
     direct = longest = measure(edges.withColumn("hops", F.lit(1)))
-    known, reach = direct.rows, 1
+    known, reach = _Pile(direct.rows), 1
     while longest.count:
         leap = longest.count <= direct.count
-        steps = (known if leap else direct.rows).withColumnRenamed("hops", "further")
+        steps = (known.rows if leap else direct.rows).withColumnRenamed("hops", "further")
         found = pin(
             _extend(longest.rows, steps)
             .groupBy(*_PATH)
             .agg(F.min(F.col("hops") + F.col("further")).alias("hops"))
-            .join(known.hint("merge"), _PATH, "left_anti")
+            .join(known.rows.hint("merge"), _PATH, "left_anti")
         )
-        known = known.unionByName(found)
+        known.add(found)
         reach += reach if leap else 1
         longest = measure(found.where(F.col("hops") == reach))
-    return known
+    return known.rows
 
 
 def detours(edges: DataFrame) -> DataFrame:
@@ -49,44 +62,45 @@ def detours(edges: DataFrame) -> DataFrame:
     forks = edges.groupBy(*RESEARCH).count().where("count > 1")
     starts = edges.join(forks, list(RESEARCH), "left_semi")
     frontier = measure(starts.withColumns({"via": F.col("prerequisite"), "hops": F.lit(1)}))
-    known = frontier.rows
+    known = _Pile(frontier.rows)
     by_arrival = Window.partitionBy(*_PATH).orderBy("hops", "via")
     for hops in count(2):
         if not frontier.count:
             break
         onward = _extend(frontier.rows, edges).where(F.col("research") != F.col("prerequisite"))
         frontier = measure(
-            known.unionByName(onward.withColumn("hops", F.lit(hops)))
+            known.rows.unionByName(onward.withColumn("hops", F.lit(hops)))
             .groupBy(*_PATH, "via")
             .agg(F.min("hops").alias("hops"))
             .withColumn("arrival", F.row_number().over(by_arrival))
             .where((F.col("arrival") <= 2) & (F.col("hops") == hops))
             .drop("arrival")
         )
-        known = known.unionByName(frontier.rows)
-    indirect = known.where(F.col("via") != F.col("prerequisite")).join(edges, _PATH, "left_semi")
+        known.add(frontier.rows)
+    indirect = known.rows.where("via != prerequisite").join(edges, _PATH, "left_semi")
     return indirect.select(*_PATH, F.col("hops").alias("detour_hops"))
 
 
 def tiers(edges: DataFrame) -> DataFrame:
     """Peel off, tier by tier, the edges whose prerequisite waits for nothing any more."""
-    waiting, peeled = edges, []
+    at_least_zero = edges.select("game_name", "prerequisite", F.lit(None), F.lit(0))
+    waiting, peeled = edges, _Pile(at_least_zero.toDF(*_PATH, "tier"))
     for tier in count(1):
         unplaced = waiting.select("game_name", F.col("research").alias("prerequisite")).distinct()
-        unplaced = unplaced.withColumn("waits", F.lit(True)).hint("merge")
-        marked = pin(waiting.join(unplaced, ["game_name", "prerequisite"], "left"))
+        unplaced = unplaced.withColumn("waits", F.lit(True))
+        needed = ["game_name", "prerequisite"]
+        marked = pin(salted_join(waiting, unplaced, needed, "left", spread_by=["research"]))
         met = marked.where(F.isnull("waits")).select(*_PATH, F.lit(tier).alias("tier"))
         if met.isEmpty():
             break
-        peeled.append(met)
+        peeled.add(met)
         waiting = marked.where("waits").select(*_PATH)
 
-    at_least_zero = edges.select("game_name", "prerequisite", F.lit(None), F.lit(0))
     never_met = waiting.select(*_PATH, F.lit(None).cast("int").alias("tier"))
     deepest = F.min(F.struct((-F.col("tier")).alias("depth"), "tier", "prerequisite"))
     blocked = F.bool_or(F.isnull("tier"))
     return (
-        reduce(DataFrame.union, [never_met, at_least_zero, *peeled])
+        never_met.unionByName(peeled.rows)
         .groupBy(*RESEARCH)
         .agg(blocked.alias("blocked"), F.when(~blocked, deepest).alias("deepest"))
         .select(
@@ -122,10 +136,10 @@ def cycles(edges: DataFrame) -> DataFrame:
 
 
 def _extend(paths: DataFrame, steps: DataFrame) -> DataFrame:
-    """Move the end of each path along every step that starts there."""
-    steps = steps.withColumnRenamed("research", "joint").hint("merge")
-    joined = paths.withColumnRenamed("prerequisite", "joint").join(steps, ["game_name", "joint"])
-    return joined.drop("joint")
+    """Move the end of each path along every step that starts there. Paths into a hub are salted."""
+    paths = paths.withColumnRenamed("prerequisite", "joint")
+    steps = steps.withColumnRenamed("research", "joint")
+    return salted_join(paths, steps, ["game_name", "joint"], spread_by=["research"]).drop("joint")
 
 
 def _smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -139,8 +153,8 @@ def _smallest_reachable(edges: DataFrame) -> DataFrame:
     while True:
         # A label is itself reached, so following labels as well as arcs cuts long ways short.
         ways = arcs.union(labels)
-        targets = labels.withColumnRenamed("research", "reached").hint("merge")
-        offers = ways.join(targets, ["game_name", "forward", "reached"]).select(*node, "label")
+        targets, at = labels.withColumnRenamed("research", "reached"), [*node[:2], "reached"]
+        offers = salted_join(ways, targets, at, spread_by=["research"]).select(*node, "label")
         updated = pin(
             labels.withColumn("before", F.col("label"))
             .unionByName(offers, allowMissingColumns=True)
