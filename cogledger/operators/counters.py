@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cogledger.functions.kinds import Names, all_present, has_value
 from cogledger.functions.numbers import number
 from cogledger.model import COUNTER, SIDES, STOCK, TICKS_PER_MINUTE
-from cogledger.operators.ordered import previous, scan
+from cogledger.operators.ordered import steps
 
 
 def amounts(facts: DataFrame, types: Names, subtypes: Names | None = None) -> DataFrame:
@@ -39,16 +39,9 @@ def final_readings(latest: DataFrame, types: Names, subtypes: Names = SIDES) ->
 
 def rates(latest: DataFrame, types: Names, subtypes: Names = SIDES) -> DataFrame:
     """Each step from one reading of a counter to the next, with its gain and pace."""
-    steps = scan(
-        readings(latest, types, subtypes),
-        COUNTER,
-        ["ig_tick"],
-        prev_tick=previous("ig_tick"),
-        prev_amount=previous("amount"),
-    )
     gain = F.col("amount") - F.col("prev_amount")
     pace = gain * TICKS_PER_MINUTE / (F.col("ig_tick") - F.col("prev_tick"))
-    return steps.where(F.col("prev_tick").isNotNull()).select(
+    return steps(readings(latest, types, subtypes), COUNTER, "amount").select(
         *COUNTER, "ig_tick", "prev_tick", gain.alias("gain"), pace.alias("per_minute")
     )
 

@@ -113,6 +113,25 @@ def scan(
     )
 
 
+def steps(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each row but the first of its series, with the ``prev_tick`` and ``prev_<value>`` before it.
+
+    Only the first and last row of a block leave it. The series has one row per key and tick.
+    """
+    row = F.struct(F.col("ig_tick").alias("prev_tick"), F.col(value).alias(f"prev_{value}"))
+    in_block = Window.partitionBy(*keys, "_block").orderBy("ig_tick")
+    marked = series.withColumn("_block", quotient("ig_tick", TICKS_PER_DAY)).withColumns(
+        {"_before": F.lag(row).over(in_block), "_next": F.lead("ig_tick").over(in_block)}
+    )
+    across = (
+        marked.where("_before IS NULL OR _next IS NULL")
+        .withColumn("_edge", F.lag(row).over(Window.partitionBy(*keys).orderBy("ig_tick")))
+        .where("_before IS NULL AND _edge IS NOT NULL")
+        .select(*series.columns, "_edge.*")
+    )
+    return marked.where("_before IS NOT NULL").select(*series.columns, "_before.*").union(across)
+
+
 def as_of(probes: DataFrame, series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each probe the other columns of its series' newest row at or before its ``ig_tick``.
 
