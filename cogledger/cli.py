@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cogledger.loading import imports
-from cogledger.operators import catalog, overview
+from cogledger.operators import catalog
 from cogledger.plans.inputs import waiting_lines
 from cogledger.plans.registry import all_jobs
 from cogledger.session import build_session
@@ -70,7 +70,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Query the facts, the views and the rejections of a fact store."""
     store = FactStore(spark, args.store)
-    catalog.publish(store.facts())
+    catalog.publish_store(store)
     store.table("rejections").createOrReplaceTempView("rejections")
     _deliver(spark.sql(args.query), args.output)
 
@@ -79,7 +79,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a folder that Parquet files are dropped into."""
     job, table = _STREAMS[args.job]
     extras = [Inbox(spark, args.inbox)] if "inbox" in args else []
-    extras += [overview.last_data(FactStore(spark, args.trees).facts())] if "trees" in args else []
+    extras += [FactStore(spark, args.trees).latest()] if "trees" in args else []
     trigger = {"processingTime": args.every} if args.every else {}
     feed = read_feed(spark, args.feed, SCHEMAS[table])
     job(spark, args.store, *extras).start(feed, **trigger).awaitTermination()

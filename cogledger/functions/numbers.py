@@ -14,7 +14,13 @@ def numeric_prefix(text: str) -> Column:
 
 def number(text: str) -> Column:
     """The column's numeric prefix as a double: ``12k`` is 12, ``nan`` is 0 and null stays null."""
-    return F.coalesce(numeric_prefix(text).cast("double"), F.when(F.isnotnull(text), 0.0))
+    return F.expr(number_sql(text))
+
+
+def number_sql(text: str) -> str:
+    """The same as an SQL expression."""
+    prefix = f"double(regexp_substr({text}, r'{_LEADING_NUMBER}'))"
+    return f"coalesce({prefix}, if({text} IS NULL, NULL, 0D))"
 
 
 def quotient(dividend: str, divisor: int) -> Column:

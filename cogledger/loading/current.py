@@ -27,7 +27,7 @@ class CounterTable(KeyedTable):
         """Take in new facts. Repeated and older facts change nothing, so a merge can be retried."""
         newest = amounts(facts, COUNTER_TYPES, SIDES).groupBy(*COUNTER)
         newest = newest.agg(F.max(F.struct(*_RECENCY)).alias("new"))
-        if self.commits():
+        if self.version():
             # Used twice below: to pick the stored counters, and to compare with them.
             newest = pin(newest)
         stored = self.rows(among=newest).select(*COUNTER, F.struct(*_RECENCY).alias("old"))
@@ -46,6 +46,8 @@ class CounterTable(KeyedTable):
 class LatestImportTable(Store):
     """The facts of each game's latest import, beside a small table of those imports' dates."""
 
+    supersedes = True
+
     def __init__(self, spark: SparkSession, root: str):
         schemas = {"facts": FACT_SCHEMA, "dates": "game_name string, date timestamp_ntz"}
         super().__init__(spark, root, schemas)

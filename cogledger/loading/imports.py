@@ -1,6 +1,6 @@
 """Loading imports into the fact store, from two files or from tables of waiting lines."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from cogledger.operators.parsing import parse_imports
 from cogledger.operators.sizing import lookup, measure, pin
 from cogledger.sources import filesystem
 from cogledger.sources.fact_store import FactStore
+from cogledger.sources.store import Change
 from cogledger.sources.text import read_lines
 
 
@@ -38,22 +39,24 @@ def append_imports(store: FactStore, log_lines: DataFrame, tech_lines: DataFrame
     store.commit(**_tables_of(log_lines, tech_lines))
 
 
-def replace_imports(store: FactStore, log_lines: DataFrame, tech_lines: DataFrame) -> None:
+def replace_imports(
+    store: FactStore,
+    log_lines: DataFrame,
+    tech_lines: DataFrame,
+    audit: Callable[[Change], None] | None = None,
+) -> None:
     """Let each delivered import take the place of a stored one with the same game and date.
 
-    An import that gives no fact leaves the stored facts alone. Only the new rows are written, and
-    running this twice gives the same tables as running it once.
+    An import that gives no fact leaves the stored facts alone, and running this twice gives the
+    same tables as running it once. ``audit`` gets the new rows once they are written, and can stop
+    the load by raising an error.
     """
-    with store.transaction() as write:
-        new = write(**_tables_of(log_lines, tech_lines))
-
-        def displaced(name: str, by: DataFrame) -> DataFrame:
-            """Only imports that were really stored are recorded, which keeps reads cheap."""
-            stored = _imports_in(store.written(name)).intersect(_imports_in(by))
-            return stored.withColumn("table_name", F.lit(name))
-
-        of_facts = displaced("facts", by=new["facts"])
-        write(replaced=of_facts.union(displaced("rejections", by=new["imports"])))
+    with store.transaction() as change:
+        change.write(**_tables_of(log_lines, tech_lines))
+        if audit:
+            audit(change)
+        store.displace(change, "facts", change.table("facts"))
+        store.displace(change, "rejections", change.table("imports"))
 
 
 def load_pending(
@@ -110,9 +113,8 @@ def tally(
 
 
 def _tables_of(log_lines: DataFrame, tech_lines: DataFrame) -> dict[str, DataFrame]:
-    """What a load writes. Each table parses the lines itself, which beats storing all tokens."""
-    parsed, imports = parse_imports(log_lines, tech_lines), _imports_in(log_lines, tech_lines)
-    return {"facts": parsed.facts, "rejections": parsed.rejections, "imports": imports}
+    outcomes = parse_imports(log_lines, tech_lines).outcomes
+    return {"outcomes": outcomes, "imports": _imports_in(log_lines, tech_lines)}
 
 
 def _imports_in(rows: DataFrame, more: DataFrame | None = None) -> DataFrame:

@@ -7,17 +7,16 @@ the import, and its paths name files of an inbox.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cogledger.functions.numbers import quotient
 from cogledger.loading.imports import tally
 from cogledger.model import IMPORT
 from cogledger.operators.parsing import parse_imports
 from cogledger.operators.sizing import lookup, measure, pin
 from cogledger.sources.fact_store import FactStore
+from cogledger.sources.scratch import ScratchTable
 from cogledger.sources.text import Inbox
 from cogledger.sources.uploads import line_count
 
 _SOURCES = ("log", "tech")
-_LINES_PER_LOT = 10_000
 
 
 def check_requests(requests: DataFrame, files: DataFrame, detail: str = "file") -> DataFrame:
@@ -59,13 +58,18 @@ def dry_run(requests: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
+def check_against(requests: DataFrame, inbox: Inbox) -> DataFrame:
+    """Check the requests, looking in the inbox for only the files that they name."""
+    named = requests.select(F.explode(F.array("log_path", "tech_path")).alias("path"))
+    files = inbox.files(named).select("path", F.struct("file", "size").alias("file"))
+    return check_requests(requests, files)
+
+
 def request_lines(checked: DataFrame, inbox: Inbox) -> DataFrame:
     """The numbered lines of both files of every request that was checked against the inbox."""
-    files = F.create_map(F.lit("log"), "log_file", F.lit("tech"), "tech_file")
-    runnable = checked.where(F.col("status") == "ok")
-    each_file = F.explode(files).alias("source", "file")
-    wanted = measure(runnable.select("request_id", *IMPORT, each_file))
-    lines = lookup(inbox.lines(wanted.rows), wanted, ["file"], spread_by=["line_no"])
+    files = F.explode(F.create_map(F.lit("log"), "log_file", F.lit("tech"), "tech_file"))
+    wanted = checked.where(F.col("status") == "ok").select("*", files.alias("source", "found"))
+    lines = inbox.lines(wanted.select("request_id", "source", *IMPORT, "found.*"))
     return lines.select("request_id", "source", "line_no", *IMPORT, "line")
 
 
@@ -74,16 +78,14 @@ def load_requests(store: FactStore, requests: DataFrame, inbox: Inbox, label: st
 
     Requests are independent: two that name the same files load two copies.
     """
-    checked = pin(check_requests(requests, inbox.files()))
+    checked = pin(check_against(requests, inbox))
     lines = request_lines(checked, inbox).withColumnRenamed("line_no", "line_pos")
-    # Dealing the lines out anew spreads the copies of a file that many requests name.
-    lines = pin(lines.repartition("request_id", quotient("line_pos", _LINES_PER_LOT)))
-    logs, tech = (lines.where(F.col("source") == source).drop("source") for source in _SOURCES)
-    parsed = parse_imports(logs, tech, key=["request_id"])
     imports = checked.where(F.col("status") == "ok").select(*IMPORT).distinct()
-    with store.transaction(label) as write:
-        new = write(facts=parsed.facts, rejections=parsed.rejections, imports=imports)
-        counts = tally(checked, new["facts"], new["rejections"], ("request_id",))
+    with ScratchTable(lines, "lines") as lines, store.transaction(label) as change:
+        logs, tech = (lines.where(F.col("source") == source).drop("source") for source in _SOURCES)
+        parsed = parse_imports(logs, tech, key=["request_id"])
+        change.write(outcomes=parsed.outcomes, imports=imports)
+        counts = tally(checked, change.table("facts"), change.table("rejections"), ("request_id",))
         outcomes = checked.replace("ok", "loaded", "status").join(counts, "request_id")
         rejected = F.col("rejected_lines") + F.col("rejected_tokens")
-        write(requests=outcomes.withColumn("rejections", rejected))
+        change.write(requests=outcomes.withColumn("rejections", rejected))

@@ -1,57 +1,111 @@
-"""Balances: what was made, killed or built against what was used, lost or removed."""
+"""Balances: what was made, killed or built against what was used, lost or removed.
+
+They are stated in SQL, so that a published view finds its hot keys anew each time it is read.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from cogledger.functions.kinds import Names, is_kind
-from cogledger.functions.numbers import number
+from cogledger.functions.numbers import number_sql
 from cogledger.model import COUNTER_TYPES
 
 # The columns on which the two sides of a stored balance must agree.
 BALANCE_KEY = ("date", "game_name", "force", "ig_tick", "data_type", "data_name")
 
+# A key is hot if its pairs overfill a square tile with this side.
+_TILE_SIDE = 1000
+_COPIES_PER_LOT = 100
+
+# Any key after this many of the hottest has too small a share of all pairs to hold a job up.
+_MOST_HOT_KEYS = 10_000
+
 
 def pair_sides(
-    facts: DataFrame, types: Names, key: Sequence[str], details: Sequence[str]
+    facts: DataFrame, types: Sequence[str], key: Sequence[str], details: Sequence[str]
 ) -> DataFrame:
-    """Pair INPUT and OUTPUT facts that agree on ``key``; works on streams too.
+    """Pair INPUT and OUTPUT facts that agree on ``key``.
 
     Gives the key, both values as ``input`` and ``output``, their difference as ``stock``, and each
     of ``details`` once per side. A name with one side only gives no row, and repeats multiply.
-    The key holds the tick and the name, so a large game is spread evenly; should one fact be
-    repeated very often, adaptive execution splits its partition.
     """
+    spark = facts.sparkSession
+    return spark.sql(_pairs_sql(spark, "{facts}", types, key, details), facts=facts)
 
-    def side(subtype: str) -> DataFrame:
-        name = subtype.lower()
-        return facts.where(is_kind(types, subtype)).select(
-            *key,
-            *(F.col(detail).alias(f"{name}_{detail}") for detail in details),
-            F.col("value").alias(name),
-        )
-
-    pairs = side("INPUT").join(side("OUTPUT").hint("merge"), list(key))
-    return pairs.withColumn("stock", number("input") - number("output"))
 
-
-def balances(facts: DataFrame, types: Names = COUNTER_TYPES) -> DataFrame:
+def balances(facts: DataFrame, types: Sequence[str] = COUNTER_TYPES) -> DataFrame:
     """The balance of every name at every logged moment of every import."""
-    return pair_sides(facts, types, BALANCE_KEY, ["ig_date"]).select(
-        "date",
-        "game_name",
-        "force",
-        "ig_tick",
-        F.col("input_ig_date").alias("ig_date"),
-        "data_type",
-        "data_name",
-        "input",
-        "output",
-        "stock",
-    )
+    return facts.sparkSession.sql(balances_sql(facts.sparkSession, "{facts}", types), facts=facts)
 
 
 def balance(facts: DataFrame, data_type: str) -> DataFrame:
     """The balances of one counter type."""
-    return balances(facts, data_type).drop("data_type")
+    return balances(facts, [data_type]).drop("data_type")
+
+
+def balances_sql(spark: SparkSession, table: str, types: Sequence[str]) -> str:
+    """The query for ``balances`` over a named table."""
+    return f"""
+        SELECT date, game_name, force, ig_tick, input_ig_date AS ig_date, data_type, data_name,
+            input, output, stock
+        FROM ({_pairs_sql(spark, table, types, BALANCE_KEY, ["ig_date"])})"""
+
+
+def _pairs_sql(
+    spark: SparkSession,
+    table: str,
+    types: Sequence[str],
+    key: Sequence[str],
+    details: Sequence[str],
+) -> str:
+    """A plain join for most keys, and a join in tiles for those with very many pairs.
+
+    Adaptive execution goes by input bytes, so it would leave m × n pairs to one task. It does drop
+    the second join, and the filters of the first, as soon as it sees that no key is hot.
+    """
+    keys, tasks = ", ".join(key), spark.conf.get("spark.sql.shuffle.partitions")
+
+    def side(name: str, other: str) -> str:
+        renamed = ", ".join(f"{detail} AS {name}_{detail}" for detail in details)
+        return f"""
+            {name}s AS (
+                SELECT {keys}, {renamed}, value AS {name}, {number_sql("value")} AS {name}_number
+                FROM sides WHERE data_subtype = '{name.upper()}'
+            ), usual_{name}s AS (
+                SELECT /*+ BROADCAST(hot) */ *
+                FROM {name}s LEFT ANTI JOIN hot ON xxhash64({keys}) = key_hash
+            ), counted_{name}s AS (
+                SELECT /*+ BROADCAST(hot) */ *, count(*) AS copies
+                FROM {name}s JOIN hot ON xxhash64({keys}) = key_hash GROUP BY ALL
+            ), {name}_lots AS (
+                SELECT *, least(copies - first_copy, {_COPIES_PER_LOT}) AS {name}_copies,
+                    pmod(xxhash64(*), {name}_tiles) AS {name}_tile
+                FROM counted_{name}s
+                LATERAL VIEW explode(sequence(0, copies - 1, {_COPIES_PER_LOT})) AS first_copy
+            ), tiled_{name}s AS (
+                SELECT /*+ REPARTITION({tasks}, {keys}, input_tile, output_tile) */ *,
+                    explode(sequence(0, {other}_tiles - 1)) AS {other}_tile
+                FROM {name}_lots
+            )"""
+
+    sided = ", ".join(f"input_{detail}, output_{detail}" for detail in details)
+    pair = f"{keys}, {sided}, input, output, input_number - output_number AS stock"
+    return f"""
+        WITH sides AS (
+            SELECT * FROM {table} WHERE data_type IN ({", ".join(map(repr, types))})
+        ), sizes AS (
+            SELECT xxhash64({keys}) AS key_hash,
+                count_if(data_subtype = 'INPUT') / {_TILE_SIDE} AS m,
+                count_if(data_subtype = 'OUTPUT') / {_TILE_SIDE} AS n
+            FROM sides GROUP BY ALL
+        ), hot AS (
+            SELECT key_hash,
+                least(ceil(m), {tasks}) AS input_tiles, least(ceil(n), {tasks}) AS output_tiles
+            FROM sizes WHERE m * n > 1 ORDER BY m * n DESC, key_hash LIMIT {_MOST_HOT_KEYS}
+        ), {side("input", "output")}, {side("output", "input")}
+        SELECT /*+ MERGE(usual_outputs) */ {pair}
+        FROM usual_inputs JOIN usual_outputs USING ({keys})
+        UNION ALL
+        SELECT /*+ MERGE(tiled_outputs) */ {pair}
+        FROM tiled_inputs JOIN tiled_outputs USING ({keys}, input_tile, output_tile)
+        LATERAL VIEW explode(sequence(1, input_copies * output_copies)) AS copy"""

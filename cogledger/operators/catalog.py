@@ -5,36 +5,53 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cogledger.model import COUNTER_TYPES
+from cogledger.model import COUNTER_TYPES, FACT_COLUMNS
 from cogledger.operators import overview
-from cogledger.operators.balances import balance
+from cogledger.operators.balances import balances_sql
+from cogledger.sources.fact_store import FactStore
+from cogledger.sources.filesystem import literal
 
 VIEW_NAMES = ("last_update", "last_data", "forces", *overview.LISTINGS, *COUNTER_TYPES)
 
 
 def publish_balances(facts: DataFrame) -> DataFrame:
-    """Register one balance view per counter type, and return ``stat_views``, which lists them."""
-    spark = facts.sparkSession
-    for data_type in COUNTER_TYPES:
-        balance(facts, data_type).createOrReplaceTempView(data_type)
-    names = spark.tvf.explode(F.lit(list(COUNTER_TYPES))).toDF("view_name")
-    names.createOrReplaceTempView("stat_views")
-    return spark.table("stat_views")
+    """Register the facts as ``raw_data`` with their balances, and return the list of those."""
+    facts.createOrReplaceTempView("raw_data")
+    _define(facts.sparkSession, _balance_views(facts.sparkSession))
+    return facts.sparkSession.table("stat_views")
 
 
 def publish(facts: DataFrame) -> None:
-    """Register the facts as ``raw_data`` with all their views. Call it again after a load."""
-    latest = overview.last_data(facts)
-    views = {
-        "raw_data": facts,
-        "last_update": overview.last_update(facts),
-        "last_data": latest,
-        "forces": overview.forces(latest),
-        **{name: overview.listing(latest, name) for name in overview.LISTINGS},
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
+    """Register a fixed table of facts as ``raw_data``, with all its views."""
     publish_balances(facts)
+    overview.last_update(facts).createOrReplaceTempView("last_update")
+    overview.last_data(facts).createOrReplaceTempView("last_data")
+    _define(facts.sparkSession, _latest_views())
+
+
+def publish_store(store: FactStore) -> None:
+    """Register the same views over a store, so that they show every later load by themselves.
+
+    The views are kept as SQL text that names the store's folders, and Spark looks at those anew for
+    each query. The latest imports are taken from the store's small table of dates, and only the
+    folders of their days are read.
+    """
+    facts, dates = (
+        "parquet.`" + literal(store.open_folder(name)).replace("`", "``") + "`"
+        for name in ("facts", "dates")
+    )
+    columns = ", ".join(FACT_COLUMNS)
+    tables = {
+        "raw_data": f"SELECT {columns} FROM {facts}",
+        "last_update": f"SELECT max(date) AS date, game_name FROM {dates} GROUP BY game_name",
+        "last_data": f"""
+            WITH latest AS (SELECT * FROM last_update), recent AS (
+                SELECT * FROM {facts}
+                WHERE array_contains((SELECT collect_set(date(date)) FROM latest), date(day))
+            )
+            SELECT {columns} FROM recent LEFT SEMI JOIN latest USING (game_name, date)""",
+    }
+    _define(store.spark, tables | _latest_views() | _balance_views(store.spark))
 
 
 def view_row_counts(spark: SparkSession) -> DataFrame:
@@ -45,3 +62,33 @@ def view_row_counts(spark: SparkSession) -> DataFrame:
     ones = [spark.table(name).select("game_name", F.lit(name), F.lit(1)) for name in VIEW_NAMES]
     tally = reduce(DataFrame.union, ones, zeros)
     return tally.groupBy("game_name", "view_name").agg(F.sum("rows").alias("row_count"))
+
+
+def _latest_views() -> dict[str, str]:
+    views = {
+        "forces": """
+            SELECT game_name, first.ig_tick, first.ig_date, force FROM (
+                SELECT game_name, force, min(struct(ig_tick, ig_date)) AS first
+                FROM last_data GROUP BY game_name, force
+            )"""
+    }
+    for name, (data_type, subtype) in overview.LISTINGS.items():
+        of_subtype = f"AND data_subtype = '{subtype}'" if subtype else ""
+        views[name] = f"""
+            SELECT game_name, force, ig_tick, ig_date, data_name, value
+            FROM last_data WHERE data_type = '{data_type}' {of_subtype}"""
+    return views
+
+
+def _balance_views(spark: SparkSession) -> dict[str, str]:
+    views = {
+        name: f"SELECT * EXCEPT (data_type) FROM ({balances_sql(spark, 'raw_data', [name])})"
+        for name in COUNTER_TYPES
+    }
+    names = ", ".join(map(repr, COUNTER_TYPES))
+    return views | {"stat_views": f"SELECT explode(array({names})) AS view_name"}
+
+
+def _define(spark: SparkSession, views: dict[str, str]) -> None:
+    for name, query in views.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")

@@ -11,6 +11,67 @@ from cogledger.operators.sizing import lookup, pin
 _CONTENT = tuple(name for name in FACT_COLUMNS if name != "date")
 _TREE_ELEMENT = ("data_subtype", "research", "target")
 
+# Goes through a game's pieces from the newest, handing each the gaps that are still open in it.
+_GAPS_OF_PIECES = """
+    aggregate(
+        pieces,
+        struct(
+            array(struct(-9223372036854775808L AS first, 9223372036854775807L AS last)) AS gaps,
+            cast(array() AS array<array<struct<first: bigint, last: bigint>>>) AS handed
+        ),
+        (so_far, piece) -> struct(
+            flatten(transform(so_far.gaps, gap -> array_compact(array(
+                if(gap.first < piece.first,
+                    struct(gap.first AS first, least(gap.last, piece.first - 1) AS last), NULL),
+                if(gap.last > piece.last,
+                    struct(greatest(gap.first, piece.last + 1) AS first, gap.last AS last), NULL)
+            )))) AS gaps,
+            concat(so_far.handed, array(
+                filter(so_far.gaps, gap -> gap.first <= piece.last AND gap.last >= piece.first)
+            )) AS handed
+        )
+    ).handed"""
+
+
+def stitch(stored: DataFrame, waiting: DataFrame) -> DataFrame:
+    """One history per game from its overlapping imports, with each fact's ``source``.
+
+    A piece is the facts of one import and source, apart from tech facts, and covers all ticks from
+    its first to its last. Each tick is taken from the newest piece that covers it; at equal dates
+    that is the waiting one. So play survives that a rotated or broken-off log has lost.
+    """
+    piece = [*IMPORT, "source"]
+
+    def logged(rows: DataFrame, source: str) -> DataFrame:
+        return rows.where(~is_tech_kind()).select(*FACT_COLUMNS, F.lit(source).alias("source"))
+
+    facts = logged(stored, "stored").union(pin(logged(waiting, "waiting")))
+    ends = F.min("ig_tick").alias("first"), F.max("ig_tick").alias("last")
+    spans = facts.groupBy(*piece).agg(*ends)
+    newest_first = F.sort_array(F.collect_list(F.struct("date", "source", "first", "last")), False)
+    showing = (
+        spans.groupBy("game_name")
+        .agg(newest_first.alias("pieces"))
+        .withColumn("gaps", F.expr(_GAPS_OF_PIECES))
+        .select("game_name", F.inline(F.arrays_zip("pieces", "gaps")))
+        .select("game_name", "pieces.date", "pieces.source", "gaps")
+        .where(F.size("gaps") > 0)
+    )
+    in_gap = F.exists("gaps", lambda gap: F.col("ig_tick").between(gap["first"], gap["last"]))
+    kept = lookup(facts, showing, piece, spread_by=["force", "ig_tick"]).where(in_gap)
+    return kept.select(*FACT_COLUMNS, "source")
+
+
+def import_sizes(facts: DataFrame) -> DataFrame:
+    """How many facts each import has, how many differ, how many lack a value, and its last tick."""
+    distinct = facts.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
+    return distinct.groupBy(*IMPORT).agg(
+        F.sum("copies").alias("facts"),
+        F.count("*").alias("distinct_facts"),
+        F.sum(F.when(F.isnull("value"), F.col("copies")).otherwise(0)).alias("null_values"),
+        F.max("ig_tick").alias("last_tick"),
+    )
+
 
 def import_audit(facts: DataFrame) -> DataFrame:
     """Every import's size and reach, flagging those that look broken off or loaded twice."""

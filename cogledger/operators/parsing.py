@@ -21,6 +21,7 @@ from cogledger.operators.sizing import lookup
 HAS_EXTRA_COLON = "substring_index(token, ':', 2) != token"
 
 _CONTEXT = ("force", "ig_date", "ig_tick")
+_WHEREABOUTS = ("line_pos", "token")
 _FIELDS_BEFORE_TOKENS = {"log": 3, "tech": 1}
 
 
@@ -47,6 +48,14 @@ class Parsed:
         """The same with either the line or the token, so it grows no faster than the input."""
         return self.quarantine.withColumn("line", F.expr("if(token IS NULL, line, NULL)"))
 
+    @property
+    def outcomes(self) -> DataFrame:
+        """The facts and, with a ``reason``, the rejections, from one pass over the tokens."""
+        if_rejected = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in _WHEREABOUTS}
+        tokens = self.tokens.drop("line").withColumns(if_rejected)
+        lines = self.lines.drop(*_CONTEXT, "research", "tokens").where("reason IS NOT NULL")
+        return tokens.unionByName(lines, allowMissingColumns=True)
+
 
 def check_log_lines(lines: DataFrame) -> DataFrame:
     """Add each log line's clock, force and joined ``tokens``, and a ``reason`` if it is bad."""

@@ -6,6 +6,7 @@ from cogledger.functions.numbers import quotient
 from cogledger.model import IMPORT
 from cogledger.operators.overview import last_data
 from cogledger.session import scratch_path
+from cogledger.sources.fact_store import FactStore
 from cogledger.sources.tables import read_table
 from cogledger.sources.text import Inbox
 from cogledger.sources.uploads import unpack
@@ -18,6 +19,13 @@ def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_data")
 
 
+def store_with_history(spark: SparkSession, data_dir: str) -> FactStore:
+    """A new store that holds the fact table."""
+    store = FactStore(spark, scratch_path(spark, "facts"))
+    store.commit(facts=stored_facts(spark, data_dir))
+    return store
+
+
 def latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of each game's latest import."""
     return last_data(stored_facts(spark, data_dir))

@@ -1,14 +1,25 @@
 """Jobs that write stored tables. Each starts a new store and returns what it then holds."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cogledger.loading import exports, imports, requests
 from cogledger.loading.current import CounterTable, LatestImportTable
 from cogledger.operators import history, parsing
-from cogledger.plans.inputs import lines_to_parse, stored_facts, uploaded_files, waiting_lines
+from cogledger.operators.sizing import pin
+from cogledger.plans.inputs import (
+    lines_to_parse,
+    store_with_history,
+    stored_facts,
+    uploaded_files,
+    waiting_lines,
+)
 from cogledger.session import scratch_path
 from cogledger.sources.fact_store import FactStore
-from cogledger.sources.store import save
+from cogledger.sources.filesystem import literal
+from cogledger.sources.store import Change, save
 from cogledger.sources.tables import read_table
 
 
@@ -31,14 +42,14 @@ def validate_import_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the waiting imports to the stored history, and return the grown table."""
-    store = _store_with_history(spark, data_dir)
+    store = store_with_history(spark, data_dir)
     imports.append_imports(store, *waiting_lines(spark, data_dir))
     return store.facts()
 
 
 def replace_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting imports so that they replace stored ones of the same game and date."""
-    store = _store_with_history(spark, data_dir)
+    store = store_with_history(spark, data_dir)
     imports.replace_imports(store, *waiting_lines(spark, data_dir))
     return store.facts()
 
@@ -85,7 +96,29 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return save(history.compact(stored_facts(spark, data_dir)), scratch_path(spark, "history"))
 
 
-def _store_with_history(spark: SparkSession, data_dir: str) -> FactStore:
-    store = FactStore(spark, scratch_path(spark, "facts"))
-    store.commit(facts=stored_facts(spark, data_dir))
-    return store
+def stitch_game_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one history per game, keeping the play that its newer logs have lost."""
+    waiting = parsing.parse_logs(lines_to_parse(spark, data_dir, "log_lines")).facts
+    stitched = history.stitch(stored_facts(spark, data_dir), waiting)
+    return save(stitched, scratch_path(spark, "history"))
+
+
+def open_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what other tools see in the fact folder across a stopped load, its rerun and a merge."""
+    store, lines = store_with_history(spark, data_dir), waiting_lines(spark, data_dir)
+
+    def seen(stage: str) -> DataFrame:
+        plain = spark.read.parquet(literal(store.open_folder("facts")))
+        return pin(history.import_sizes(plain).select(F.lit(stage).alias("stage"), "*"))
+
+    def stop(_: Change) -> None:
+        raise InterruptedError
+
+    created = seen("created")
+    with suppress(InterruptedError):
+        imports.replace_imports(store, *lines, audit=stop)
+    stopped = seen("stopped")
+    imports.replace_imports(store, *lines)
+    replaced = seen("replaced")
+    store.compact()
+    return created.union(stopped).union(replaced).union(seen("merged"))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cogledger.loading.requests import check_requests, request_lines
-from cogledger.model import FACT_COLUMNS, IMPORT
+from cogledger.functions.kinds import is_kind
+from cogledger.loading.requests import check_against, request_lines
+from cogledger.model import COUNTER_TYPES, FACT_COLUMNS, IMPORT, SIDES
 from cogledger.operators import log_series, parsing
 from cogledger.operators.balances import balances
+from cogledger.operators.sizing import pin
 from cogledger.plans.inputs import lines_to_parse, uploaded_files, waiting_lines
 from cogledger.session import scratch_path
 from cogledger.sources.store import save
@@ -16,7 +18,7 @@ from cogledger.sources.tables import read_table
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read both text files of every valid loader call into numbered lines."""
     inbox = uploaded_files(spark, data_dir)
-    checked = check_requests(read_table(spark, data_dir, "import_requests"), inbox.files())
+    checked = check_against(read_table(spark, data_dir, "import_requests"), inbox)
     return request_lines(checked, inbox)
 
 
@@ -69,7 +71,7 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logs_to_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw logs to each force's net stock of every name at every logged moment."""
-    return balances(log_facts(spark, data_dir))
+    return balances(pin(log_facts(spark, data_dir).where(is_kind(COUNTER_TYPES, SIDES))))
 
 
 def scalar_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Jobs that return one view of the fact table, or publish the views for SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cogledger.loading.imports import append_imports
 from cogledger.operators import catalog, overview
 from cogledger.operators.balances import balance
-from cogledger.plans.inputs import latest_facts, stored_facts
+from cogledger.operators.sizing import pin
+from cogledger.plans.inputs import latest_facts, store_with_history, stored_facts, waiting_lines
 
 
 def last_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +104,18 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make all views available to SQL, and count the rows that each holds for each game."""
     catalog.publish(stored_facts(spark, data_dir))
     return catalog.view_row_counts(spark)
+
+
+def views_follow_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views of a store once, and count their rows before and after a load."""
+    store = store_with_history(spark, data_dir)
+    catalog.publish_store(store)
+
+    def counts(stage: str) -> DataFrame:
+        dates = spark.table("last_update").withColumnRenamed("date", "latest_date")
+        counted = catalog.view_row_counts(spark).join(dates, "game_name")
+        return pin(counted.select(F.lit(stage).alias("stage"), "*"))
+
+    before = counts("before")
+    append_imports(store, *waiting_lines(spark, data_dir))
+    return before.union(counts("after"))

@@ -2,35 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cogledger.model import FACT_COLUMNS, FACT_SCHEMA, IMPORT
-from cogledger.operators.sizing import lookup
-from cogledger.sources.store import Commit, Store
+from cogledger.operators import overview
+from cogledger.operators.sizing import lookup, measure
+from cogledger.sources import filesystem
+from cogledger.sources.store import Change, Store
 
 _IMPORT_SCHEMA = "game_name string, date timestamp_ntz"
+_REJECTED = "line_pos bigint, line string, token string, reason string"
 
 _SCHEMAS = {
     # A fact's source file and loader call are null where they are not known.
     "facts": f"{FACT_SCHEMA}, source string, request_id bigint",
-    "rejections": (
-        f"{_IMPORT_SCHEMA}, source string, line_pos bigint, line string, token string, "
-        "reason string, request_id bigint"
-    ),
+    "rejections": f"{_IMPORT_SCHEMA}, source string, {_REJECTED}, request_id bigint",
     # The imports whose lines were loaded, whether or not they gave facts.
     "imports": _IMPORT_SCHEMA,
-    # The imports whose rows of earlier commits no longer count in the named table.
-    "replaced": f"{_IMPORT_SCHEMA}, table_name string",
     "requests": (
         "request_id bigint, status string, log_facts bigint, tech_facts bigint, rejections bigint"
     ),
+    # The imports that have facts. The store keeps this table by itself.
+    "dates": _IMPORT_SCHEMA,
 }
+_BY_DAY = ("facts", "rejections")
 
 
 class FactStore(Store):
     """The fact table and its companions. An empty or missing folder is an empty store.
 
-    Game names are free text and there are very many of them, so they stay inside the files instead
-    of naming folders. ``compact`` sorts by game, which lets readers skip files just as well.
+    Any tool can read ``<root>/facts`` as plain Parquet, since what is replaced or merged moves out
+    to ``<root>/_retired``. Facts lie in a folder per load and import ``day``, sorted by type and
+    game; game names are free text and too many to name folders.
+
+    Writing ``outcomes``, which have a ``reason`` if they are rejected, fills both ``facts`` and
+    ``rejections`` in one pass.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -40,20 +46,64 @@ class FactStore(Store):
         """The fact table, as the views and reports take it."""
         return self.table("facts").select(*FACT_COLUMNS)
 
-    def _current(self, name: str, commits: list[Commit]) -> DataFrame:
-        """Leave out the rows of imports that a later commit replaced."""
-        rows = self.written(name, commits)
-        columns = rows.columns
-        if name in ("facts", "rejections") and self.folders("replaced", commits):
-            replaced = self.written("replaced", commits).where(F.col("table_name") == name)
-            newest = replaced.groupBy(*IMPORT).agg(F.max("commit").alias("replaced_in"))
-            spread_by = ["force", "ig_tick"] if name == "facts" else ["line_pos"]
-            rows = lookup(rows, newest, IMPORT, "left", spread_by=spread_by)
-            rows = rows.where(F.col("commit") >= F.coalesce("replaced_in", "commit"))
-        return rows.select(*columns)
-
-    def _snapshot(self) -> dict[str, DataFrame]:
-        tables = {name: self.table(name) for name in self.schemas if name != "replaced"}
-        order = [*IMPORT, "data_type", "data_subtype", "force", "data_name", "ig_tick"]
-        clustered = tables["facts"].repartitionByRange(*order).sortWithinPartitions(*order)
-        return {**tables, "facts": clustered}
+    def latest(self) -> DataFrame:
+        """The facts of each game's latest import. Days without such an import are not read."""
+        commits = self.live_commits()
+        dates = measure(overview.last_update(self.written("dates", commits)))
+        days = [day for (day,) in dates.rows.select(F.to_date("date")).distinct().collect()]
+        recent = self.written("facts", commits).where(F.col("day").isin(days))
+        return overview.of_imports(recent, dates)
+
+    def open_folder(self, name: str) -> str:
+        """The folder of a table for plain reads. If empty, it gets a file that gives its schema."""
+        folder = f"{self.root}/{name}"
+        if not filesystem.names_in(self.spark, folder):
+            day = "/day=1970-01-01" if name in _BY_DAY else ""
+            self.table(name).write.mode("ignore").parquet(f"{folder}/commit=none{day}")
+        return folder
+
+    def displace(self, change: Change, name: str, imports: DataFrame) -> None:
+        """Let a change take imports out of a table, rewriting only the files that hold them."""
+        imports = measure(imports.select(*IMPORT).distinct())
+        stored = self.written(name)
+        if not stored.inputFiles():
+            return
+        path = F.substring_index(F.input_file_name(), "/", -3).alias("path")
+        holding = stored.select(*IMPORT, path).distinct()
+        holding = lookup(holding, imports, IMPORT, "left_semi", spread_by=["path"])
+        files = [f"{name}/{path}" for (path,) in holding.select("path").distinct().collect()]
+        if files:
+            paths = (filesystem.literal(f"{self.root}/{file}") for file in files)
+            rows = self.spark.read.schema(self.schemas[name]).parquet(*paths)
+            others = lookup(rows, imports, IMPORT, "left_anti", spread_by=rows.columns)
+            change.write(**{name: others})
+            change.retired += files
+
+    def _partitions(self, name: str) -> str:
+        return "commit string, day date" if name in _BY_DAY else "commit string"
+
+    def _write(self, staged: str, name: str, rows: DataFrame) -> None:
+        if name == "outcomes":
+            rows = rows.to(StructType.fromDDL(f"{self.schemas['facts']}, {_REJECTED}"))
+            table = F.when(F.isnull("reason"), "facts").otherwise("rejections")
+            _write_by_day(rows.withColumn("table", table), staged, "table")
+        elif name in _BY_DAY:
+            rows = rows.to(StructType.fromDDL(self.schemas[name]))
+            _write_by_day(rows, f"{staged}/table={name}")
+        elif name != "dates":
+            super()._write(staged, name, rows)
+
+    def _complete(self, change: Change) -> None:
+        super()._write(change.folder, "dates", change.table("facts").select(*IMPORT).distinct())
+        for name in reversed(self.schemas):
+            folders = self.folders(name, change.merged)
+            change.retired += [folder.removeprefix(f"{self.root}/") for folder in folders]
+
+
+def _write_by_day(rows: DataFrame, folder: str, *outer_partitions: str) -> None:
+    """Rebalancing gives a quiet day one file and splits a busy one over many tasks."""
+    partitions = [*outer_partitions, "day"]
+    order = [name for name in ("data_type", "game_name") if name in rows.columns]
+    rows = rows.withColumn("day", F.to_date("date")).hint("rebalance", *partitions)
+    rows = rows.sortWithinPartitions(*partitions, *order)
+    rows.write.partitionBy(*partitions).parquet(folder, mode="append")

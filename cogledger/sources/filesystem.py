@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -15,19 +17,28 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(target)
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """The path from its file system's root, without scheme or host."""
+def exists(spark: SparkSession, path: str) -> bool:
     system, target = resolve(spark, path)
-    return system.makeQualified(target).toUri().getPath()
+    return system.exists(target)
 
 
-def make_task_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder that must not exist yet, and return the URI by which PyArrow finds it."""
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which PyArrow finds a path from inside a task."""
+    system, target = resolve(spark, path)
+    return system.makeQualified(target).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
+def make_folders(spark: SparkSession, folder: str) -> None:
     system, target = resolve(spark, folder)
-    if system.exists(target):
-        raise FileExistsError(folder)
     system.mkdirs(target)
-    return system.makeQualified(target).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
+def make_task_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder that must not exist yet, and return its ``task_uri``."""
+    if exists(spark, folder):
+        raise FileExistsError(folder)
+    make_folders(spark, folder)
+    return task_uri(spark, folder)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -42,17 +53,51 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which every file system does in one step. It must not exist yet."""
+def claim(spark: SparkSession, path: str, text: str) -> bool:
+    """Put a text at a path in one step, unless someone else has; say whether it is ours.
+
+    The text is a file in a folder that is renamed into place. Renaming a file would not do, since
+    a local file system lets that overwrite another.
+    """
     system, target = resolve(spark, path)
-    system.create(target, False).close()
+    _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}/text")
+    stream = system.create(draft, False)
+    stream.write(text.encode())
+    stream.close()
+    if system.getScheme() == "file":
+        # Hadoop would copy the folder into the rival's when the rename is refused.
+        file = _java_class(spark, "java.io.File")
+        file(draft.getParent().toUri().getPath()).renameTo(file(target.toUri().getPath()))
+    else:
+        system.rename(draft.getParent(), target)
+    return read_text(spark, path) == text
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text that a path was claimed with, if any."""
+    system, target = resolve(spark, f"{path}/text")
+    if not system.exists(target):
+        return None
+    stream = system.open(target)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def finish_moves(spark: SparkSession, root: str, moves: Sequence[Sequence[str]]) -> None:
+    """Make, in order, those of some renames under a root that have not been made yet."""
+    if moves and exists(spark, f"{root}/{moves[-1][0]}"):
+        for path, new_path in moves:
+            if exists(spark, f"{root}/{path}"):
+                move(spark, f"{root}/{path}", f"{root}/{new_path}")
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     system, source = resolve(spark, path)
     _, target = resolve(spark, new_path)
     system.mkdirs(target.getParent())
-    if not system.rename(source, target):
+    if not system.rename(source, target) and system.exists(source):
         raise OSError(f"could not move {path} to {new_path}")
 
 

@@ -1,15 +1,16 @@
 """Folders of Parquet tables that readers only ever see complete.
 
-A write goes to new folders, ``<root>/<table>/commit=<id>``, and counts once an empty marker file
-for it exists in ``<root>/_commits``. A job that dies before its marker leaves nothing that anyone
-reads, and nothing is ever overwritten or deleted. A store takes one writer at a time.
+A write is staged under ``<root>/_staged``. It counts once it has claimed the next number in
+``<root>/_commits``, which only one writer can, and is then renamed to ``<table>/commit=<id>``.
+Whoever next opens the store finishes renames that were cut short. Nothing is ever deleted.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,120 +20,158 @@ from cogledger.operators.sizing import lookup
 from cogledger.session import concurrently
 from cogledger.sources import filesystem
 
-# After this many commits, a table whose rows supersede each other is rewritten as one.
+# This many commits are merged into one.
 COMMITS_PER_SNAPSHOT = 24
 
 
 class Commit(NamedTuple):
-    """A finished write. Ids sort by age. One of the kind ``snapshot`` replaces all before it."""
+    """A finished write, and how often its rows have been merged. Ids sort by age."""
 
     id: str
-    kind: str
-    label: str
+    merges: int
+
+
+class Change:
+    """A write in the making, which takes the place of the ``merged`` commits."""
+
+    def __init__(self, store: "Store", number: int, merged: list[Commit]):
+        self.store, self.merged, self.retired = store, merged, []
+        merges = max((commit.merges + 1 for commit in merged), default=0)
+        self.commit = Commit(f"{number:010d}-{uuid.uuid4().hex[:12]}", merges)
+        self.folder = f"{store.root}/_staged/{self.commit.id}"
+
+    def write(self, **tables: DataFrame) -> None:
+        """Add rows to tables by keyword."""
+        store, folder = self.store, self.folder
+        concurrently(store.spark, lambda name: store._write(folder, name, tables[name]), tables)
+
+    def table(self, name: str) -> DataFrame:
+        """What has been written to a table so far."""
+        spark, folder = self.store.spark, f"{self.folder}/table={name}"
+        folders = [folder] if filesystem.exists(spark, folder) else []
+        return _read(spark, self.store.schemas[name], folder, folders).drop("day")
 
 
 class Store:
     """Tables with fixed schemas under one root, written to together."""
 
+    # Whether later rows take the place of earlier ones, so that only all commits can be merged.
+    supersedes = False
+
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
+        self._version = 0
 
-    def commits(self) -> list[Commit]:
-        """Every finished write, oldest first."""
-        markers = filesystem.names_in(self.spark, f"{self.root}/_commits")
-        return [Commit(*unquote(name).split(".", 2)) for name in markers if name[0].isdigit()]
+    def version(self) -> int:
+        """The number of finished writes, found by probing ahead instead of listing them."""
+        known, step = self._version, 1
+        while step:
+            found = filesystem.exists(self.spark, self._marker(known + step))
+            known, step = (known + step, 2 * step) if found else (known, step // 2)
+        self._version = known
+        return known
 
     def live_commits(self) -> list[Commit]:
         """The commits that readers use. The folders of all others may be cleared away."""
-        commits = self.commits()
-        snapshots = [at for at, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
+        record = self._record(self.version())
+        filesystem.finish_moves(self.spark, self.root, record.get("moves", []))
+        return [Commit(*commit) for commit in record.get("live", [])]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label was finished, so that a retry can be skipped."""
-        return any(commit.label == label for commit in self.commits())
+        attempts = filesystem.names_in(self.spark, self._attempts(label))
+        return any(self._record(int(number)).get("label") == label for number in attempts)
 
     def folders(self, name: str, commits: list[Commit] | None = None) -> list[str]:
         """A table's folders that belong to some commits, by default the live ones."""
         commits = self.live_commits() if commits is None else commits
-        wanted = {f"commit={commit.id}" for commit in commits}
-        written = filesystem.names_in(self.spark, f"{self.root}/{name}")
-        return [f"{self.root}/{name}/{folder}" for folder in written if folder in wanted]
+        folders = (f"{self.root}/{name}/commit={commit.id}" for commit in commits)
+        return [folder for folder in folders if filesystem.exists(self.spark, folder)]
 
     def written(self, name: str, commits: list[Commit] | None = None) -> DataFrame:
         """All rows in those folders, superseded ones too, each with the id of its ``commit``."""
-        return self._read(name, self.folders(name, commits))
+        schema = f"{self.schemas[name]}, {self._partitions(name)}"
+        return _read(self.spark, schema, f"{self.root}/{name}", self.folders(name, commits))
 
     def table(self, name: str) -> DataFrame:
         """A table as it stands."""
         return self.tables(name)[0]
 
     def tables(self, *names: str) -> list[DataFrame]:
-        """Several tables as they stand at one moment, whatever is committed meanwhile."""
+        """Several tables as they stand at one moment, whatever is added meanwhile."""
         commits = self.live_commits()
-        return [self._current(name, commits).drop("commit") for name in names]
+        return [self._current(name, commits).drop("commit", "day") for name in names]
 
     @contextmanager
-    def transaction(
-        self, label: str = "", snapshot: bool = False
-    ) -> Iterator[Callable[..., dict[str, DataFrame]]]:
-        """Give a function that writes tables by keyword and returns them as read back.
+    def transaction(self, label: str = "", keep: int | None = None) -> Iterator[Change]:
+        """Give a change to write to, which becomes visible when the block ends without an error.
 
-        All that it wrote becomes visible together when the block ends without an error.
+        With ``keep``, it takes the place of all live commits but that many oldest.
         """
-        earlier = self.commits()
-        commit_id = f"{len(earlier):010d}-{uuid.uuid4().hex[:12]}"
-
-        def write(**tables: DataFrame) -> dict[str, DataFrame]:
-            def write_one(name: str) -> DataFrame:
-                folder = f"{self.root}/{name}/commit={commit_id}"
-                tables[name].to(StructType.fromDDL(self.schemas[name])).write.parquet(folder)
-                return self._read(name, [folder]).drop("commit")
-
-            return dict(zip(tables, concurrently(self.spark, write_one, tables)))
-
-        yield write
-        if self.commits() != earlier:
+        number, live = self.version() + 1, self.live_commits()
+        change = Change(self, number, live[len(live[:keep]) :])
+        yield change
+        self._complete(change)
+        own, staged = change.commit.id, filesystem.names_in(self.spark, change.folder)
+        moves = [(path, f"_retired/{own}/{path}") for path in change.retired]
+        for name in (name for name in self.schemas if f"table={name}" in staged):
+            moves.append((f"_staged/{own}/table={name}", f"{name}/commit={own}"))
+        record = {"label": label, "live": [*live[:keep], change.commit], "moves": moves}
+        if label:
+            filesystem.make_folders(self.spark, f"{self._attempts(label)}/{number}")
+        if not filesystem.claim(self.spark, self._marker(number), json.dumps(record)):
             raise RuntimeError(f"another writer changed {self.root}; nothing was committed")
-        marker = f"{commit_id}.{'snapshot' if snapshot else 'change'}.{quote(label, safe='')}"
-        filesystem.touch(self.spark, f"{self.root}/_commits/{marker}")
+        filesystem.finish_moves(self.spark, self.root, moves)
 
     def commit(self, label: str = "", **tables: DataFrame) -> None:
         """Write tables by keyword, all or nothing."""
-        with self.transaction(label) as write:
-            write(**tables)
+        with self.transaction(label) as change:
+            change.write(**tables)
 
-    def compact(self) -> None:
-        """Rewrite all tables as they stand, in one commit that readers use instead of the rest."""
-        with self.transaction(snapshot=True) as write:
-            write(**self._snapshot())
+    def compact(self, keep: int = 0) -> None:
+        """Rewrite all commits but the ``keep`` oldest as one."""
+        with self.transaction(keep=keep) as change:
+            change.write(**{name: self._current(name, change.merged) for name in self.schemas})
 
     def compact_if_due(self) -> None:
-        """Compact once readers have to merge many commits."""
-        if len(self.live_commits()) >= COMMITS_PER_SNAPSHOT:
-            self.compact()
+        """Keep the commits few. Rows that only pile up are merged in tiers, so rarely rewritten."""
+        while len(live := self.live_commits()) >= COMMITS_PER_SNAPSHOT:
+            keep = 0 if self.supersedes else len(live) - COMMITS_PER_SNAPSHOT
+            if not self.supersedes and live[keep].merges > live[-1].merges:
+                break
+            self.compact(keep)
 
     def _current(self, name: str, commits: list[Commit]) -> DataFrame:
         """The written rows that still count. Stores whose rows supersede each other narrow this."""
         return self.written(name, commits)
 
-    def _snapshot(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in self.schemas}
+    def _partitions(self, name: str) -> str:
+        return "commit string"
+
+    def _write(self, staged: str, name: str, rows: DataFrame) -> None:
+        rows = rows.to(StructType.fromDDL(self.schemas[name]))
+        rows.write.parquet(f"{staged}/table={name}", mode="append")
+
+    def _complete(self, change: Change) -> None:
+        """Add to a change what the store keeps up by itself."""
+
+    def _record(self, number: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._marker(number)) or "{}")
 
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
-        schema = f"{self.schemas[table]}, commit string"
-        if not folders:
-            no_rows = F.array().cast(f"array<struct<{schema}>>")
-            return self.spark.tvf.inline(no_rows).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*map(filesystem.literal, folders))
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:010d}"
+
+    def _attempts(self, label: str) -> str:
+        return f"{self.root}/_labels/label={quote(label, safe='')}"
 
 
 class KeyedTable(Store):
     """A table whose rows are replaced by key. An upsert writes only the rows that it changes."""
 
+    supersedes = True
+
     def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]):
         super().__init__(spark, root, {"rows": schema})
         self.key = list(key)
@@ -164,3 +203,10 @@ def save(rows: DataFrame, folder: str) -> DataFrame:
     """Write a result to a folder that must not exist yet, and return it as read back."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(folder))
+
+
+def _read(spark: SparkSession, schema: str, base: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.tvf.inline(F.array().cast(f"array<struct<{schema}>>")).limit(0)
+    reader = spark.read.schema(schema).option("basePath", base)
+    return reader.parquet(*map(filesystem.literal, folders))

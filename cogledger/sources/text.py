@@ -1,31 +1,50 @@
-"""History logs and tech files as UTF-8 text files, read into numbered lines."""
+"""History logs and tech files as UTF-8 text files, read into numbered lines.
 
+Lines end at LF, CRLF or CR, and a last line without a line end keeps all its characters.
+"""
+
+import codecs
+import io
 import posixpath
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cogledger.operators.ordered import scan, sum_before
+from cogledger.operators.sizing import lookup, pin, spread
+from cogledger.session import ship_by_value
 from cogledger.sources import filesystem
 
-# Up to this many wanted files are picked from a folder's listing; for more, all files are read.
-_MOST_FILES_TO_PICK = 5_000
+ship_by_value(__name__)
+
+_COMPRESSED = (".gz", ".bz2", ".zst", ".lz4")
+_LEAVES_FOLDER = r"(^|/)\.{0,2}(/|\z)|\x00"
+_LINES_PER_BATCH = 4096
 
 
 def read_lines(spark: SparkSession, path: str, game_name: str, date: datetime) -> DataFrame:
     """Read one file as the waiting lines of an import, with ``line_pos`` counting from 1.
 
-    Lines end at LF, CRLF or CR, and a last line without a line end keeps all its characters.
+    Ids rise within a split, and only the splits' line counts meet, so no task sees the whole file.
     """
     if posixpath.basename(path).startswith(("_", ".")):
         raise ValueError(f"Spark does not read files whose name starts with '_' or '.': {path}")
-    text = spark.read.text(filesystem.literal(path))
-    return _numbered_lines(text.withColumn("file", F.col("_metadata.file_name"))).select(
+    lines = spark.read.text(filesystem.literal(path)).select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
+    )
+    return scan(lines, ["file"], ["split_start", "id"], (1,), before=sum_before(F.lit(1))).select(
         F.lit(game_name).alias("game_name"),
         F.lit(date.isoformat()).cast("timestamp_ntz").alias("date"),
-        F.col("line_no").alias("line_pos"),
+        (F.col("before") + 1).alias("line_pos"),
         "line",
     )
 
@@ -33,53 +52,103 @@ def read_lines(spark: SparkSession, path: str, game_name: str, date: datetime) -
 class Inbox:
     """A folder of text files that loader calls name by path.
 
-    A path is taken relative to the folder, unless a ``manifest`` of ``(path, file)`` says under
-    which relative name each path was stored.
+    The folder is never listed: tasks look up and open just the files that are named, through
+    PyArrow. A path is taken relative to the folder, unless a ``manifest`` of ``(path, file, size)``
+    says under which relative name each path was stored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, manifest: DataFrame | None = None):
-        self.spark = spark
-        self.folder = folder
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        manifest: DataFrame | None = None,
+        split_bytes: int = 128 * 2**20,
+    ):
+        self._uri = filesystem.task_uri(spark, folder)
         self._manifest = manifest
+        self._split_bytes = split_bytes
 
-    def files(self) -> DataFrame:
-        """The ``path`` and ``file`` of everything that is there now, empty files included."""
+    def files(self, named: DataFrame) -> DataFrame:
+        """The ``path``, ``file`` and ``size`` of those named paths that are files in the folder."""
+        paths, uri = named.select("path").distinct(), self._uri
         if self._manifest is not None:
-            return self._manifest
-        uris = pa.table({"uri": pa.array(self._text().inputFiles(), pa.string())})
-        name = self._relative(F.col("uri"))
-        return self.spark.createDataFrame(uris).select(name.alias("path"), name.alias("file"))
-
-    def lines(self, files: DataFrame) -> DataFrame:
-        """The ``file``, ``line_no`` and ``line`` of each line of at least the given files."""
-        text = self._text().withColumn("file", self._relative(F.col("_metadata.file_path")))
-        codes = files.select(F.xxhash64("file")).take(_MOST_FILES_TO_PICK + 1)
-        if len(codes) <= _MOST_FILES_TO_PICK:
-            # A filter on file metadata is applied to the listing, so no other file is opened.
-            wanted = ", ".join(["NULL", *(f"{code}L" for (code,) in codes)])
-            text = text.where(f"xxhash64(file) IN ({wanted})")
-        return _numbered_lines(text)
+            return self._manifest.join(paths, "path", "left_semi")
 
-    def _text(self) -> DataFrame:
-        return self.spark.read.text(filesystem.literal(self.folder), recursiveFileLookup=True)
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = FileSystem.from_uri(uri)
+            for batch in batches:
+                found = system.get_file_info([f"{base}/{path}" for path in batch["path"]])
+                sizes = [file.size if file.is_file else None for file in found]
+                yield batch.append_column("size", pa.array(sizes, pa.int64())).drop_null()
 
-    def _relative(self, uri: Column) -> Column:
-        escaped = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
-        path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        prefix = filesystem.absolute(self.spark, self.folder).rstrip("/") + "/"
-        return F.substr(path, F.lit(len(prefix) + 1))
+        inside = paths.where(~F.col("path").rlike(_LEAVES_FOLDER))
+        sized = inside.mapInArrow(look_up, "path string, size long")
+        return sized.select("path", F.col("path").alias("file"), "size")
 
-
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of each ``file`` from 1, however many splits it is read in.
-
-    Ids rise within a split, and only the splits' line counts meet, so no task sees a whole file.
-    """
-    lines = text.select(
-        "file",
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("id"),
-        F.col("value").alias("line"),
-    )
-    counted = scan(lines, ["file"], ["split_start", "id"], (1,), before=sum_before(F.lit(1)))
-    return counted.select("file", (F.col("before") + 1).alias("line_no"), "line")
+    def lines(self, files: DataFrame) -> DataFrame:
+        """Replace the ``size`` of each row by the ``line_no`` and ``line`` of its ``file``'s lines.
+
+        A large file is read in splits, whose lines are counted beforehand. No line is shuffled.
+        """
+        uri, step, files = self._uri, self._split_bytes, pin(files)
+        kept = files.drop("size").schema
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counts = [sum(1 for _ in lines) for lines in _read_splits(uri, batch, step)]
+                yield batch.append_column("lines", pa.array(counts, pa.int64()))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                numbered = (
+                    (row, number, line)
+                    for row, lines in enumerate(_read_splits(uri, batch, step))
+                    for number, line in enumerate(lines, batch["before"][row].as_py() + 1)
+                )
+                for lot in batched(numbered, _LINES_PER_BATCH):
+                    rows, numbers, lines = map(pa.array, zip(*lot))
+                    owners = batch.select(kept.names).take(rows)
+                    yield owners.append_column("line_no", numbers).append_column("line", lines)
+
+        suffix = F.concat(F.lit("."), F.substring_index("file", ".", -1))
+        last = F.when(suffix.isin(*_COMPRESSED), 0).otherwise(F.col("size") - 1)
+        starts = F.explode(F.sequence(F.lit(0), last, F.lit(step)))
+        splits = files.where("size > 0").withColumns({"start": starts, "before": F.lit(0)})
+        if not files.where(last >= step).isEmpty():
+            earlier = splits.where(F.col("start") + step <= last).select("file", "start")
+            counts = spread(earlier.distinct(), "file", "start")
+            counts = counts.mapInArrow(count, "file string, start long, lines long")
+            before = F.sum("lines").over(Window.partitionBy("file").orderBy("start"))
+            counts = counts.select("file", F.col("start") + step, before)
+            counts, split = counts.toDF("file", "start", "before"), ["file", "start"]
+            splits = lookup(splits.drop("before"), counts, split, "left", spread_by=kept.names)
+        splits = spread(splits.fillna(0, "before"), *kept.names, "start")
+        schema = StructType([*kept]).add("line_no", "long").add("line", "binary")
+        return splits.mapInArrow(read, schema).withColumn("line", F.col("line").cast("string"))
+
+
+def _read_splits(uri: str, splits: pa.RecordBatch, length: int) -> Iterator[Iterator[bytes]]:
+    system, base = FileSystem.from_uri(uri)
+    for file, start in zip(splits["file"].to_pylist(), splits["start"].to_pylist()):
+        if file.endswith(_COMPRESSED):
+            yield _lines_between(system.open_input_stream(f"{base}/{file}"), 0, float("inf"))
+        else:
+            stream = system.open_input_file(f"{base}/{file}")
+            stream.seek(start)
+            yield _lines_between(stream, start, start + length)
+
+
+def _lines_between(stream: pa.NativeFile, start: int, end: float) -> Iterator[bytes]:
+    """The lines that begin after ``start`` and up to ``end``, and from 0 the first line too."""
+    position = start
+    # Latin-1 has one character for each byte, so lengths are offsets and no byte is changed.
+    with io.TextIOWrapper(io.BufferedReader(stream, 2**20), "latin-1", newline="") as text:
+        for line in text:
+            if position > end:
+                break
+            data = line.rstrip("\r\n").encode("latin-1")
+            if position > start:
+                yield data
+            elif position == 0:
+                yield data.removeprefix(codecs.BOM_UTF8)
+            position += len(line)

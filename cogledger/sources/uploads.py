@@ -1,6 +1,7 @@
 """Uploads that arrive as rows of ``(path, content)`` rather than as files."""
 
 import codecs
+import posixpath
 import uuid
 from collections.abc import Iterator
 
@@ -24,9 +25,9 @@ def unpack(uploads: DataFrame, folder: str) -> Inbox:
     """Write every upload to a text file of its own in a new, shared folder.
 
     Files are named by a digest of their path, so no path can leave the folder or clash with
-    another. Executors write them directly, which spares the folder per file that Spark's
-    partitioned writer would make. A file gets its name only once it is whole, so tasks can be
-    lost or run twice.
+    another, and are spread over subfolders by it. Executors write them directly, which spares the
+    folder per file that Spark's partitioned writer would make. A file gets its name only once it
+    is whole, so tasks can be lost or run twice.
     """
     spark = uploads.sparkSession
     folder_uri = filesystem.make_task_folder(spark, folder)
@@ -34,6 +35,7 @@ def unpack(uploads: DataFrame, folder: str) -> Inbox:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(folder_uri)
         for batch in batches:
+            sizes = []
             for name, content in zip(batch["file"].to_pylist(), batch["content"]):
                 unfinished = f"{base}/_{uuid.uuid4().hex}"
                 data = content.as_py()
@@ -41,10 +43,12 @@ def unpack(uploads: DataFrame, folder: str) -> Inbox:
                     # Readers drop one byte order mark, so text that starts with one needs another.
                     stream.write(codecs.BOM_UTF8 if data.startswith(codecs.BOM_UTF8) else b"")
                     stream.write(data)
+                    sizes.append(stream.tell())
+                system.create_dir(posixpath.dirname(f"{base}/{name}"))
                 system.move(unfinished, f"{base}/{name}")
-            yield batch.select(["path", "file"])
+            yield batch.select(["path", "file"]).append_column("size", pa.array(sizes, pa.int64()))
 
-    named = uploads.select(
-        "path", F.sha2("path", 256).alias("file"), F.col("content").cast("binary")
-    )
-    return Inbox(spark, folder, pin(named.mapInArrow(write_files, "path string, file string")))
+    file = F.regexp_replace(F.sha2("path", 256), "^(..)", "$1/").alias("file")
+    named = uploads.select("path", file, F.col("content").cast("binary"))
+    manifest = named.mapInArrow(write_files, "path string, file string, size long")
+    return Inbox(spark, folder, pin(manifest))

@@ -10,6 +10,9 @@ from cogledger.streaming.job import StreamJob
 
 _BYTES_PER_BATCH = 64 * 2**30
 
+# Spark skips files that are this much older than the newest one; by default, a week.
+_OLDEST_FILE = "1000000d"
+
 
 def read_feed(
     spark: SparkSession,
@@ -17,21 +20,22 @@ def read_feed(
     schema: StructType | str,
     bytes_per_batch: int = _BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Stream the files that appear anywhere under a folder, in batches of bounded size."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    """Stream the files that appear anywhere under a folder, however old, in bounded batches."""
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_OLDEST_FILE)
     return reader.parquet(filesystem.literal(folder), recursiveFileLookup=True)
 
 
 def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
     """Backfill a new job from a stored table, and return the job's result.
 
-    All rows are dealt into deliveries, in no particular order. Each delivery is dropped into a
-    feed folder, and the job is then run from its checkpoint until it has caught up, as a scheduler
-    would run it.
+    All rows are dealt into deliveries, in no particular order, and copies of a row independently.
+    Each delivery is dropped into a feed folder, and the job is then run from its checkpoint until
+    it has caught up, as a scheduler would run it.
     """
     spark = rows.sparkSession
     staged, feed = scratch_path(spark, "deliveries"), scratch_path(spark, "feed")
-    delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+    delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
     tuning = {
         # With a writer per delivery, tasks need not sort their rows first.
         "spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1),

@@ -61,4 +61,5 @@ class StreamJob(ABC):
             # The batch must still be computed, for Spark to move its state on.
             batch.write.format("noop").mode("append").save()
         else:
+            self.store.compact_if_due()
             self.write(batch, label)

@@ -8,7 +8,8 @@ that keep only a maximum or a minimum need not, and so carry no state for it.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cogledger.model import COUNTER_TYPES, FORCE, MATERIAL_TYPES, STOCK
+from cogledger.functions.kinds import is_kind
+from cogledger.model import COUNTER_TYPES, FORCE, MATERIAL_TYPES, SIDES, STOCK
 from cogledger.operators import parsing, research
 from cogledger.operators.balances import pair_sides
 from cogledger.operators.counters import readings
@@ -50,23 +51,43 @@ class LiveFacts(StreamJob):
 
 
 class LiveBalances(StreamJob):
-    """Append a balance as soon as both of its sides have arrived, however far apart."""
+    """Append a balance as soon as both of its sides have arrived, however far apart.
 
-    SCHEMA = (
-        "game_name string, force string, ig_tick bigint, data_type string, data_name string, "
-        "input_message_id bigint, output_message_id bigint, input string, output string, "
-        "stock double"
-    )
+    The sides are kept in a table rather than in the state of a stream join, which could not split
+    a key that has very many of them.
+    """
+
+    KEY = (*STOCK, "ig_tick")
+    _MOMENT = "game_name string, force string, ig_tick bigint, data_type string, data_name string"
+    SCHEMAS = {
+        "sides": f"{_MOMENT}, data_subtype string, message_id bigint, value string",
+        "balances": (
+            f"{_MOMENT}, input_message_id bigint, output_message_id bigint, input string, "
+            "output string, stock double"
+        ),
+    }
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(Store(spark, root, {"balances": self.SCHEMA}))
+        super().__init__(Store(spark, root, self.SCHEMAS))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         facts = parsing.parse_logs(_once(_with_lines(stream))).facts
-        return pair_sides(facts, COUNTER_TYPES, [*STOCK, "ig_tick"], ["message_id"])
+        sides = facts.where(is_kind(COUNTER_TYPES, SIDES))
+        return sides.select(*self.KEY, "data_subtype", "message_id", "value")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.store.commit(label, balances=batch)
+        new = pin(batch)
+        keys, stored = new.select(*self.KEY).distinct(), self.store.table("sides")
+        old = pin(lookup(stored, keys, self.KEY, "left_semi", spread_by=["message_id"]))
+        # New inputs meet all outputs, and old inputs only the new ones.
+        is_input = F.col("data_subtype") == "INPUT"
+        sides = (
+            new.withColumn("input_is_new", F.lit(True))
+            .unionByName(new.where(~is_input).withColumn("input_is_new", F.lit(False)))
+            .unionByName(old.withColumn("input_is_new", ~is_input))
+        )
+        pairs = pair_sides(sides, COUNTER_TYPES, [*self.KEY, "input_is_new"], ["message_id"])
+        self.store.commit(label, sides=new, balances=pairs)
 
     def result(self) -> DataFrame:
         return self.store.table("balances")

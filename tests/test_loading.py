@@ -13,6 +13,8 @@ import pytest
 from cogledger.loading import imports
 from cogledger.loading.current import CounterTable, LatestImportTable
 from cogledger.loading.exports import describe_exports, export_games, read_game
+from cogledger.model import FACT_COLUMNS
+from cogledger.operators import catalog
 from cogledger.plans.inputs import stored_facts, waiting_lines
 from cogledger.plans.statements import statement
 from cogledger.sources import filesystem
@@ -58,7 +60,9 @@ def test_replacing_twice_and_compacting_change_nothing(spark, odd_dir, tmp_path)
     for step in (lambda: None, store.compact):
         step()
         rejections = store.table("rejections").drop("request_id")
-        assert_same_table(store.facts().toArrow(), run_sql(statement("replace_import"), odd_dir))
+        expected = run_sql(statement("replace_import"), odd_dir)
+        assert_same_table(store.facts().toArrow(), expected)
+        assert_same_table(pq.read_table(tmp_path / "facts", columns=list(FACT_COLUMNS)), expected)
         assert_same_table(rejections.toArrow(), run_sql(rejected, odd_dir))
     assert len(store.folders("facts")) == 1
 
@@ -68,7 +72,7 @@ def test_a_load_that_dies_midway_is_finished_exactly_once(spark, odd_dir, tmp_pa
     expected = run_sql(statement("resume_import"), odd_dir)
     first = imports.load_pending(store, *waiting, instalments=3, stop_after=1)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(filesystem, "touch", fail)
+        patch.setattr(filesystem, "claim", fail)
         imports.load_pending(store, *waiting)
 
     visible = tuples(imports.load_summary(store))
@@ -82,6 +86,38 @@ def test_a_load_that_dies_midway_is_finished_exactly_once(spark, odd_dir, tmp_pa
     assert_same_table(imports.load_summary(store).toArrow(), expected)
 
 
+def test_a_load_that_dies_among_its_renames_is_finished_by_a_reader(spark, tmp_path, monkeypatch):
+    log = lines(spark, ["0:0:1.0: ;x;f;SOLID;INPUT;a:2"])
+    FactStore(spark, str(tmp_path)).commit(facts=facts(spark, [fact("SOLID/INPUT", "a", "1")]))
+    move = filesystem.move
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "move", lambda *args: fail(move(*args)))
+        imports.replace_imports(FactStore(spark, str(tmp_path)), log, lines(spark, []))
+    assert tuples(FactStore(spark, str(tmp_path)).latest(), "value") == [("2",)]
+
+
+def test_published_views_follow_loads_and_skip_the_days_of_old_imports(spark, tmp_path):
+    def load(days, made):
+        line = f"0:0:1.0: ;x;f;SOLID;INPUT;a:{made};OUTPUT;a:1"
+        log = lines(spark, [line], date=DATE + timedelta(days))
+        imports.append_imports(FactStore(spark, str(tmp_path)), log, lines(spark, []))
+
+    reader = spark.newSession()
+    catalog.publish_store(FactStore(reader, str(tmp_path)))
+    assert reader.table("forces").isEmpty()
+    load(0, made=5)
+    assert tuples(reader.table("last_update")) == [(DATE, "alpha")]
+    load(3, made=8)
+    load(1, made=6)
+    assert tuples(reader.table("last_update")) == [(DATE + timedelta(3), "alpha")]
+    assert tuples(reader.table("SOLID"), "stock") == [(4,), (5,), (7,)]
+
+    (old_file,) = (tmp_path / "facts").glob(f"*/day={DATE.date() + timedelta(1)}/*.parquet")
+    old_file.write_text("Made-up damage: opening this file would fail.")
+    for latest in (reader.table("last_data"), FactStore(spark, str(tmp_path)).latest()):
+        assert tuples(latest, "value") == [("1",), ("8",)]
+
+
 def test_only_strictly_newer_facts_change_a_counter(spark, tmp_path):
     table = CounterTable(spark, str(tmp_path))
     table.merge(facts(spark, [fact("SOLID/INPUT", name, "5", 120) for name in "abcde"]))

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cogledger import settings
+from cogledger.model import SIDES
 from cogledger.operators import ordered, sizing
 from cogledger.operators.balances import balance
 from cogledger.operators.parsing import parse_imports
@@ -89,6 +90,31 @@ def test_a_much_repeated_fact_is_split_over_several_balance_tasks(spark, plan_of
         assert "SortMergeJoin(skew=true)" in plan_of(balance(table.repartition(4), "SOLID"))
 
 
+@pytest.mark.parametrize("values", [3000, 1])
+def test_the_pairs_of_a_hot_key_are_spread_at_default_settings(spark, values):
+    sides = [fact(f"SOLID/{side}", "cog", str(n % values)) for side in SIDES for n in range(3000)]
+    others = [fact("SOLID/INPUT", "rod", "9"), *[fact("SOLID/OUTPUT", "rod", None)] * 2]
+    by_task = balance(facts(spark, sides + others), "SOLID").groupBy(F.spark_partition_id())
+    totals = by_task.agg(F.count("*"), F.sum(F.col("stock") ** 2)).fillna(0)
+    _, counts, squares = zip(*totals.collect())
+    assert sum(counts) == 9_000_002 and max(counts) < 5_000_000
+    assert sum(squares) == 9_000_000 * (values**2 - 1) / 6
+
+
+def test_logs_are_parsed_once_for_a_load_and_for_balances(spark, sample_dir, plan_of):
+    logs, tech = (read_table(spark, sample_dir, name) for name in ("log_lines", "tech_lines"))
+    assert plan_of(parse_imports(logs, tech).outcomes).count("Generate posexplode(slice(") == 2
+    assert "posexplode" not in plan_of(JOBS["logs_to_balances"](spark, sample_dir))
+
+
+def test_rows_are_numbered_without_gaps_through_any_ties(spark, skewed):
+    rows = skewed.selectExpr("key", "sign(value) AS value")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = sizing.number_rows(rows, ["key"], ["value"], "number")
+    number = F.row_number().over(Window.partitionBy("key").orderBy("value")) - 1
+    assert tuples(found) == tuples(rows.select("*", number))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, plan_of, how):
     other = spark.range(60).selectExpr("id % 30 AS key", "id AS detail")

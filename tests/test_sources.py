@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from cogledger import session
+from cogledger.sources import filesystem
 from cogledger.sources import store as store_module
+from cogledger.sources.scratch import ScratchTable
 from cogledger.sources.store import KeyedTable, Store
 from cogledger.sources.text import Inbox, read_lines
 from cogledger.sources.uploads import unpack
@@ -39,23 +41,54 @@ def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
         read_file(spark, f"{tmp_path}/_history.log")
 
 
-def test_an_inbox_lists_all_files_and_opens_only_the_wanted(spark, tmp_path):
+def named(spark, paths):
+    return frame(spark, [(path,) for path in paths], "path string")
+
+
+def test_an_inbox_finds_any_name_inside_its_folder_and_opens_only_the_wanted(spark, tmp_path):
     folder = tmp_path / "in box+[1]"
-    (folder / "k=v").mkdir(parents=True)
-    contents = {"k=v/a b+%41 工.log": "x\ny", "empty": "", "unreadable.gz": "not compressed"}
-    for name, content in contents.items():
-        (folder / name).write_text(content)
-    inbox = Inbox(spark, str(folder))
-    assert tuples(inbox.files(), "path") == [(name,) for name in sorted(contents)]
-    found = inbox.lines(inbox.files().where("path NOT LIKE '%.gz'"))
-    assert tuples(found) == [("k=v/a b+%41 工.log", 1, "x"), ("k=v/a b+%41 工.log", 2, "y")]
+    contents = {"k=v/a b+%41 工.log": "x\ny", "_x.log": "u", ".game/h": "\ufeffv\r", "empty": ""}
+    for name, content in {**contents, "unreadable.gz": "not compressed", "../secret": "s"}.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    (folder / "z.gz").write_bytes(gzip.compress(b"packed\n\n"))
+    inbox = Inbox(spark, str(folder), split_bytes=8)
+    others = ["absent", "k=v", "", None, "../secret", f"{tmp_path}/secret", "empty/x", "a\x00"]
+    files = inbox.files(named(spark, [*contents, *contents, "z.gz", *others]))
+    assert tuples(files, "path") == [(name,) for name in sorted([*contents, "z.gz"])]
+    assert tuples(inbox.lines(files), "path", "line_no", "line") == [
+        (".game/h", 1, "v"),
+        ("_x.log", 1, "u"),
+        ("k=v/a b+%41 工.log", 1, "x"),
+        ("k=v/a b+%41 工.log", 2, "y"),
+        ("z.gz", 1, "packed"),
+        ("z.gz", 2, ""),
+    ]
+
+
+def test_thousands_of_wanted_files_do_not_bring_an_unwanted_one_along(spark, tmp_path):
+    names = [f"{number}.log" for number in range(5200)]
+    for name in [*names, "unreadable.gz"]:
+        (tmp_path / name).write_text(name)
+    inbox = Inbox(spark, str(tmp_path))
+    found = inbox.lines(inbox.files(named(spark, names)))
+    assert tuples(found, "path", "line") == sorted(zip(names, names))
+
+
+def test_an_inbox_numbers_lines_wherever_its_splits_end(spark, tmp_path):
+    texts = ["é" * (number % 9) + "." for number in range(600)]
+    content = "".join(text + ["\n", "\r\n", "\r", "\r\n"][at % 4] for at, text in enumerate(texts))
+    (tmp_path / "big").write_bytes(content.encode() + b"\nlast")
+    inbox = Inbox(spark, str(tmp_path), split_bytes=7)
+    found = tuples(inbox.lines(inbox.files(named(spark, ["big"]))), "line_no", "line")
+    assert found == list(enumerate([*texts, "", "last"], start=1))
 
 
 def test_uploads_stay_inside_a_new_folder(spark, tmp_path):
     uploads = frame(spark, [("../out", "a"), (f"{tmp_path}/x", "")], "path string, content string")
     inbox = unpack(uploads, f"{tmp_path}/in box")
     assert [entry.name for entry in tmp_path.iterdir()] == ["in box"]
-    assert tuples(inbox.lines(inbox.files()), "line") == [("a",)]
+    assert tuples(inbox.lines(inbox.files(uploads)), "line") == [("a",)]
     with pytest.raises(FileExistsError):
         unpack(uploads, f"{tmp_path}/in box")
 
@@ -63,8 +96,9 @@ def test_uploads_stay_inside_a_new_folder(spark, tmp_path):
 def test_a_transaction_shows_all_its_tables_or_none(spark, tmp_path):
     store = Store(spark, str(tmp_path), {"one": PAIRS, "two": PAIRS})
     rows = frame(spark, [("a", 1)], PAIRS)
-    with pytest.raises(InterruptedError), store.transaction("a.b/c") as write:
-        assert tuples(write(one=rows)["one"]) == [("a", 1)]
+    with pytest.raises(InterruptedError), store.transaction("a.b/c") as change:
+        change.write(one=rows)
+        assert tuples(change.table("one")) == [("a", 1)]
         assert store.table("one").isEmpty()
         raise InterruptedError
     assert store.table("one").isEmpty() and not store.has("a.b/c")
@@ -76,9 +110,38 @@ def test_a_transaction_shows_all_its_tables_or_none(spark, tmp_path):
 
 def test_a_write_that_another_overtook_is_not_committed(spark, tmp_path):
     store = Store(spark, str(tmp_path), {"one": PAIRS})
-    with pytest.raises(RuntimeError, match="another writer"), store.transaction(snapshot=True):
+    with pytest.raises(RuntimeError, match="another writer"), store.transaction("late", keep=0):
         store.commit(one=frame(spark, [("a", 1)], PAIRS))
-    assert tuples(store.table("one")) == [("a", 1)]
+    assert tuples(store.table("one")) == [("a", 1)] and not store.has("late")
+
+
+def test_of_many_rivals_exactly_one_claims_a_path(spark, tmp_path):
+    def claim(text):
+        return filesystem.claim(spark, f"{tmp_path}/1", text)
+
+    won = session.concurrently(spark, claim, "abcdefgh")
+    assert sum(won) == 1
+    assert filesystem.read_text(spark, f"{tmp_path}/1") == "abcdefgh"[won.index(True)]
+
+
+def test_appended_rows_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "COMMITS_PER_SNAPSHOT", 2)
+    store, folders = Store(spark, str(tmp_path), {"one": PAIRS}), []
+    for number in range(7):
+        store.commit(one=frame(spark, [("a", number)], PAIRS))
+        store.compact_if_due()
+        folders.append(store.folders("one"))
+    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2, 3] and folders[3] == folders[6][:1]
+    reopened = Store(spark, str(tmp_path), {"one": PAIRS})
+    assert tuples(reopened.table("one")) == [("a", number) for number in range(7)]
+
+
+def test_a_scratch_table_removes_its_own_folder(spark):
+    with ScratchTable(spark.range(3), "numbers") as rows:
+        assert tuples(rows) == [(0,), (1,), (2,)]
+        folder = rows.inputFiles()[0].rpartition("/")[0]
+    assert not filesystem.exists(spark, folder)
+    assert filesystem.exists(spark, session.shared_folder(spark))
 
 
 def test_upserts_replace_whole_keys_and_are_folded_into_snapshots(spark, tmp_path, monkeypatch):

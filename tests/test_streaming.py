@@ -1,5 +1,7 @@
 """Streaming jobs under late, repeated and interrupted delivery. The messages are made up."""
 
+import os
+import time
 from datetime import timedelta
 from itertools import count
 
@@ -8,10 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cogledger.sources import filesystem
+from cogledger.sources import store as store_module
 from cogledger.sources.tables import SCHEMAS
 from cogledger.sources.text import Inbox
 from cogledger.streaming import live
-from cogledger.streaming.feeds import read_feed
+from cogledger.streaming.feeds import read_feed, replay
 from cogledger.streaming.imports import LatestImports, LoaderService
 from tests.support import DATE, arrow_table, fact, facts, tuples
 
@@ -32,9 +35,11 @@ def deliver(spark, tmp_path):
     feed, numbers = tmp_path / "feed", count()
     feed.mkdir()
 
-    def run(job, *rows, table="live_lines"):
+    def run(job, *rows, table="live_lines", days_old=0):
         if rows:
-            pq.write_table(arrow_table(rows, SCHEMAS[table]), feed / f"{next(numbers)}.parquet")
+            file = feed / f"{next(numbers)}.parquet"
+            pq.write_table(arrow_table(rows, SCHEMAS[table]), file)
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
         job.start(read_feed(spark, str(feed), SCHEMAS[table])).awaitTermination()
         return job.result()
 
@@ -48,13 +53,36 @@ def test_sides_pair_across_batches_and_a_repeated_message_counts_once(spark, roo
     assert tuples(pairs, "input_message_id", "output_message_id", "stock") == [(1, 2, 6), (1, 2, 7)]
 
 
+def test_every_pair_is_stored_once_whichever_side_comes_first(spark, root, deliver):
+    job = live.LiveBalances(spark, root)
+    for number in (1, 2):
+        pairs = deliver(job, message(number, "SOLID;INPUT;cog:9;OUTPUT;cog:2"))
+    found = tuples(pairs, "input_message_id", "output_message_id")
+    assert found == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_a_backlog_of_old_files_is_stored_once_in_few_folders(spark, root, deliver, monkeypatch):
+    monkeypatch.setattr(store_module, "COMMITS_PER_SNAPSHOT", 2)
+    job = live.LiveFacts(spark, root)
+    for number, days_old in enumerate([0, 30, 6]):
+        stored = deliver(job, message(number, "SOLID;INPUT;cog:9"), days_old=days_old)
+    assert tuples(stored, "message_id") == [(0,), (1,), (2,)]
+    assert len(job.store.folders("facts")) == 2
+
+
+def test_a_replay_deals_copies_of_a_row_into_different_batches(spark, root):
+    job = LatestImports(spark, root)
+    assert replay(job, facts(spark, [fact("SOLID/INPUT", "cog", "1")] * 40), 2).count() == 40
+    assert job.store.version() == 2
+
+
 def test_a_batch_that_fails_before_its_commit_is_stored_once(spark, root, deliver, monkeypatch):
     def fail(*_):
         raise InterruptedError
 
     job, sent = live.LiveFacts(spark, root), message(1, "stray;SOLID;INPUT;cog:9")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(filesystem, "touch", fail)
+        patch.setattr(filesystem, "claim", fail)
         deliver(job, sent)
     assert job.result().isEmpty()
     assert tuples(deliver(job, sent), "message_id", "field_no", "value") == [(1, 6, "9")]
@@ -62,15 +90,15 @@ def test_a_batch_that_fails_before_its_commit_is_stored_once(spark, root, delive
 
 
 def test_a_batch_that_fails_after_its_commit_is_counted_once(spark, root, deliver, monkeypatch):
-    touch = filesystem.touch
+    claim = filesystem.claim
 
-    def touch_and_fail(*args):
-        touch(*args)
+    def claim_and_fail(*args):
+        claim(*args)
         raise InterruptedError
 
     job, early, late = live.PlaySessions(spark, root), message(1, ""), message(2, "", 5, minute=60)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(filesystem, "touch", touch_and_fail)
+        patch.setattr(filesystem, "claim", claim_and_fail)
         deliver(job, early, late)
     assert tuples(deliver(job), "messages", "last_tick") == [(1, 60), (1, 300)]
 
