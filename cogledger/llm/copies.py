@@ -1,6 +1,6 @@
 """Turning a count into that many rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cogledger.operators.sizing import spread
@@ -11,13 +11,20 @@ _COPIES_PER_LOT = 1024
 def explode_copies(rows: DataFrame, most: int) -> DataFrame:
     """Repeat each row ``copies`` times, numbering them from 0 in a column ``copy``.
 
-    ``most`` bounds the counts. If it is large, lots of copies are dealt out before they are made,
-    so that no task has to write all copies of one row.
+    ``most`` bounds the counts. If it is large, lots of copies are dealt out by the row's
+    ``fingerprint`` before they are made, so that no task has to write all copies of one row.
     """
     rows, last = rows.where("copies > 0"), F.col("copies").cast("long") - 1
     if most <= _COPIES_PER_LOT:
-        return rows.withColumn("copy", F.explode(F.sequence(F.lit(0), last)))
-    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_LOT)))
-    lots = spread(rows.withColumn("copy", firsts), "fingerprint", "copy")
+        return _one_row_each(rows, F.sequence(F.lit(0), last))
+    lots = _one_row_each(rows, F.sequence(F.lit(0), last, F.lit(_COPIES_PER_LOT)))
     lot_last = F.least(last, F.col("copy") + _COPIES_PER_LOT - 1)
-    return lots.withColumn("copy", F.explode(F.sequence("copy", lot_last)))
+    return _one_row_each(spread(lots, "fingerprint", "copy"), F.sequence("copy", lot_last))
+
+
+def _one_row_each(rows: DataFrame, numbers: Column) -> DataFrame:
+    # A generator drops spent columns by position, and pruning a struct's fields shifts whatever
+    # follows the struct. So the spent columns have to come first.
+    others = rows.drop("copy", "copies").columns
+    listed = rows.select(numbers.alias("copy"), "copies", *others)
+    return listed.withColumn("copy", F.explode("copy"))

@@ -50,7 +50,8 @@ def test_tempered_shares_in_one_order_for_any_layout(spark):
     for stretch in (mixed[:3000], mixed[-3000:]):
         assert sum(row.source == "small" for row in stretch) == pytest.approx(750, rel=0.12)
     with configured(spark, TIGHT_LIMITS):
-        assert mix_sources(documents.repartition(5)).collect() == mixed
+        again = mix_sources(documents.repartition(5)).select("doc_id", "source", "copy")
+        assert again.collect() == [(row.doc_id, row.source, row["copy"]) for row in mixed]
 
 
 def test_nothing_to_mix(spark):
