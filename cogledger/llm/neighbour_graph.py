@@ -146,7 +146,7 @@ def floor_of(count: int) -> Column:
 
 
 def _reversed(edges: DataFrame, count: int, order: Column) -> DataFrame:
-    """At most ``count`` of the nodes that list each hub. Spark limits them before the shuffle too."""
+    """At most ``count`` of the nodes that list each hub, limited before the shuffle too."""
     place = F.row_number().over(Window.partitionBy("neighbours").orderBy(order, "node"))
     chosen = edges.withColumn("place", place).where(F.col("place") <= count)
     return chosen.select(F.col("neighbours").alias("hub"), F.col("node").alias("member"))

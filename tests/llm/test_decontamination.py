@@ -36,7 +36,7 @@ def test_matches_equal_a_scan_of_every_start(spark, slop):
     chance = random.Random(slop)
 
     def babble(most):
-        return " ".join(chance.choices(["a", "A,", "b", "c!", "dé", "9"], k=chance.randint(0, most)))
+        return " ".join(chance.choices("a A, b c! dé 9".split(), k=chance.randint(0, most)))
 
     rows = [(doc_id, babble(40)) for doc_id in range(80)] + awkward_rows(100)
     items = [(item_id, babble(9)) for item_id in range(12)] + [(20, None), (21, "ONE"), (22, "zz")]

@@ -33,7 +33,8 @@ def plain_scores(training, rows):
         if len(gram) == 2:
             return bigram
         whole = counts[gram[:2]] + OPTIONS.trigram_prior
-        return min(1, rounded(counts[gram] / whole) + rounded(OPTIONS.trigram_prior / whole) * bigram)
+        back_off = rounded(OPTIONS.trigram_prior / whole)
+        return min(1, rounded(counts[gram] / whole) + back_off * bigram)
 
     for doc_id, text in rows:
         tokens = [END, *lower_words(text), END]

@@ -35,7 +35,8 @@ def patchwork(count):
 def test_removal_equals_a_scan_of_every_window(spark):
     odd, exact = awkward_rows(500), "".join(f"{number:04}" for number in range(25))
     rows = [*patchwork(150), *odd, (-3, "ab" * 400), (700, "Der " * 300 + "end"), (701, "x" * 100)]
-    rows += [(702, f"<{exact}>"), (703, f"[{exact}]"), (704, f"({exact[1:]})"), (705, odd[7][1][9:])]
+    rows += [(702, f"<{exact}>"), (703, f"[{exact}]"), (704, f"({exact[1:]})")]
+    rows.append((705, odd[7][1][9:]))
     result = remove_repeats(documents(spark, rows))
     assert sorted(map(tuple, result.collect())) == window_by_window(rows, 100)
 
