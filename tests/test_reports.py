@@ -93,7 +93,7 @@ FILES = {
     "log_lines": numbered(LOG) + numbered(["0:0:2.0: ;x;solo;ROCKETS;1"], game="beta"),
     "tech_lines": numbered(TECH),
     "raw_data": [
-        *series("SOLID/INPUT", "old", [(tick, "1") for tick in (0, 60, 300, 360, 420)], date=EARLIER),
+        *(fact("SOLID/INPUT", "old", "1", tick, date=EARLIER) for tick in (0, 60, 300, 360, 420)),
         *series("SOLID/INPUT", "cut", [(420, None), (420, None)]),
         needs("b", "a", tick=0),
     ],
@@ -115,7 +115,11 @@ CASES = {
         "data_name ig_tick input_amount output_amount stock peak_stock peak_tick",
         [("cog", 3 * DAY, 20, 14, 6, 6, 0), ("oil", HOUR, 9, 6, 3, 9, 0)],
     ),
-    "stock_deficit_spells": (STOCKS, "*", [(*PLAYER, "SOLID", "cog", DAY, 2 * DAY, 2, -5, 3 * DAY)]),
+    "stock_deficit_spells": (
+        STOCKS,
+        "*",
+        [(*PLAYER, "SOLID", "cog", DAY, 2 * DAY, 2, -5, 3 * DAY)],
+    ),
     "stock_at_research": (
         STOCKS,
         "research data_name research_tick stock_tick stock",
@@ -303,7 +307,10 @@ CASES = {
     "surviving_timeline": (
         {"log_lines": numbered(LOG)},
         "line_pos rewind branch abandoned",
-        [(0, False, 0, False), (5e6, False, 0, True), (15e6, True, 1, False), (2e7, False, 1, False)],
+        [
+            *((0, False, 0, False), (5_000_000, False, 0, True)),
+            *((15_000_000, True, 1, False), (20_000_000, False, 1, False)),
+        ],
     ),
     "surviving_facts": (FILES, "force ig_tick data_name value", [("rival", 120, "ROCKETS", "3")]),
     "stitch_game_history": (
