@@ -98,10 +98,9 @@ def merge_spans(
 
 
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
-    """A column in one piece."""
-    if isinstance(column, pa.Array):
-        return column
-    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+    """A column in one piece. Empty pieces are left out, as the JVM sends them without offsets."""
+    chunks = list(filter(len, [column] if isinstance(column, pa.Array) else column.chunks))
+    return chunks[0] if len(chunks) == 1 else pa.concat_arrays([pa.array([], column.type), *chunks])
 
 
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray | None = None) -> pa.Array:
