@@ -34,9 +34,17 @@ class Measured(NamedTuple):
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from lost executors."""
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    shared_folder(spark)
     # Naming the columns anew lets Spark tell the result from its source when the two are joined.
-    return rows.toDF(*rows.columns).checkpoint()
+    pinned = rows.toDF(*rows.columns).checkpoint()
+    # A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop that
+    # number soon has millions of digits and stalls planning, so it is dropped once it is absurd.
+    execution = pinned._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < 2**63:
+        return pinned
+    unsized = execution.toRdd(), pinned._jdf.schema(), False
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(*unsized), spark)
 
 
 def measure(rows: DataFrame) -> Measured:

@@ -189,3 +189,11 @@ def test_percentiles_by_rank_equal_spark_s_own(skewed):
     builtin = (F.percentile("value", fraction).alias(name) for name, fraction in fractions.items())
     found = ordered.percentiles(skewed, ["key"], "value", fractions)
     assert_same_table(found.toArrow(), skewed.groupBy("key").agg(*builtin).toArrow())
+
+
+def test_size_estimates_do_not_run_away_in_a_loop_of_joins(spark):
+    rows = spark.range(3, numPartitions=1)
+    for _ in range(8):
+        rows = sizing.pin(rows.join(rows.toDF("id"), "id"))
+    assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**63
+    assert tuples(rows) == [(0,), (1,), (2,)]
