@@ -1,8 +1,9 @@
 """Near-duplicate groups from an exact Jaccard join with adaptive multi-match prefixes.
 
 With all sets in one order, two sets that overlap in k shingles share at least m of their first
-``size - k + m``. The larger set of a pair *probes* with the m that it chose by estimated cost, and
-the smaller is *indexed* deep enough for any m. Pairs with enough matches are verified in full.
+``size - k + m``. Each document lengthens its prefix for the m that it estimates to be cheapest, and
+a pair must have the smaller of its two m matches before it is verified in full. The larger set of a
+pair *probes*, and the smaller is *indexed*, for which a shorter prefix is enough.
 
 Only connectivity is wanted, so pairs inside a known component are never formed. Crowded posting
 lists are first tried against one leader each, which unites a large group of near copies at linear
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cogledger.llm import arrays, corpus
 from cogledger.llm.components import Components
-from cogledger.llm.shingles import MOST_MATCHES, shingle_sets
+from cogledger.llm.shingles import shingle_sets
 from cogledger.operators.sizing import lookup, pin, salted_join, spread
 from cogledger.sources.scratch import ScratchTable
 
@@ -95,7 +96,7 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     probe_length = n_shared - _at_least(size, threshold) + F.col("matches")
     # The smaller set of a pair has to share as much as with a set of its own size.
     spare = n_shared - _at_least(2 * size, threshold / (1 + threshold))
-    index_length = F.when(spare >= 0, spare + MOST_MATCHES).otherwise(0)
+    index_length = F.when(spare >= 0, spare + F.col("matches")).otherwise(0)
     prefix = F.slice("shared", 1, F.greatest(probe_length, index_length).cast("int"))
     rest = (n_shared - F.col("at")).alias("rest")
     return sets.select("*", F.posexplode(prefix).alias("at", "shingle")).select(
@@ -111,7 +112,7 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _open_lists(table: ScratchTable, components: Components) -> _OpenLists:
-    """Replace postings by those that can still link, marked if ``outside`` their list's majority."""
+    """Keep the postings that can still link, marked if ``outside`` their list's majority."""
     with table as postings:
         postings = components.label(postings.drop("outside", "crowded"), "doc_id", "component")
         members = postings.groupBy("shingle", "component").agg(
@@ -170,9 +171,10 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Count the prefix matches of paired postings, and verify the documents that have enough."""
     probe, other = F.col("probe"), F.col("other")
     overlap = _at_least(probe["size"] + other["size"], threshold / (1 + threshold))
-    in_prefixes = F.least(probe["rest"], other["rest"]) + probe["matches"] > overlap
+    matches = F.least(probe["matches"], other["matches"])
+    in_prefixes = F.least(probe["rest"], other["rest"]) + matches > overlap
     apart = probe["component"] != other["component"]
-    spare = (F.count("*") - F.max("probe.matches")).alias("spare")
+    spare = (F.count("*") - F.max(matches)).alias("spare")
     candidates = pin(
         pairs.where(apart & (probe > other) & (other["size"] >= overlap) & in_prefixes)
         .groupBy(probe["doc_id"].alias("one"), other["doc_id"].alias("other"))

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from cogledger.llm import arrays, corpus, words
 from cogledger.sources.scratch import ScratchTable
 
-MOST_MATCHES = 8
-
+_MOST_MATCHES = 8
 _SHINGLES_PER_TASK = 1_500_000
 _CELL_BITS = 27
 
@@ -90,7 +89,7 @@ def choose_matches(
     becomes a candidate to verify (Wang, Li and Feng, 2012). Costs are those for partners of the
     set's own size.
     """
-    sizes, matches = np.diff(offsets)[:, None], np.arange(1, MOST_MATCHES + 1)
+    sizes, matches = np.diff(offsets)[:, None], np.arange(1, _MOST_MATCHES + 1)
     lengths = np.minimum(sizes - _at_least(sizes, 2 * threshold / (1 + threshold)) + matches, sizes)
     before = arrays.offsets_of(frequencies - 1)
     postings = before[offsets[:-1, None] + lengths] - before[offsets[:-1, None]]
