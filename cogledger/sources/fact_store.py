@@ -57,7 +57,8 @@ class FactStore(Store):
     def open_folder(self, name: str) -> str:
         """The folder of a table for plain reads. If empty, it gets a file that gives its schema."""
         folder = f"{self.root}/{name}"
-        if not filesystem.names_in(self.spark, folder):
+        loads = (filesystem.names_in(self.spark, load) for load in self.folders(name))
+        if all(entry.startswith(("_", ".")) for entries in loads for entry in entries):
             day = "/day=1970-01-01" if name in _BY_DAY else ""
             self.table(name).write.mode("ignore").parquet(f"{folder}/commit=none{day}")
         return folder
