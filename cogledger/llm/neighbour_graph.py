@@ -47,20 +47,7 @@ def build_graph(
     numbered = number_rows(distinct, [], ["vec_id"], "node").select("node", "vector")
     with ScratchTable(numbered, "vectors") as vectors:
         size = vectors.count()
-        parts = corpus.parts_for(rows.sparkSession, size, NODES_PER_TASK)
-        lists = vectors.select(
-            "node",
-            random_nodes(F.col("node"), degree, size, seed).alias("neighbours"),
-            F.array().cast("array<double>").alias("scores"),
-        )
-        # The distance that a list can have covered doubles with each pass.
-        for number in range(max(size.bit_length(), 1)):
-            proposals = _proposals(lists, vectors, degree, parts, F.lit(seed + number))
-            lists = ScratchTable(_improved(lists, proposals, degree, parts), "neighbours").rows
-            ((renewed,),) = lists.select(F.sum("renewed")).fillna(0).collect()
-            if renewed <= tolerance * degree * size:
-                break
-
+        lists = _descend(vectors, size, degree, tolerance, seed)
         edges = lists.select("node", F.inline(F.arrays_zip("neighbours", "scores")))
         reverse = _reversed(edges, degree, F.desc("scores")).groupBy(F.col("hub").alias("node"))
         reverse = reverse.agg(F.sort_array(F.collect_list("member")).alias("reverse"))
@@ -145,6 +132,26 @@ def floor_of(count: int) -> Column:
     return F.coalesce(F.get("scores", count - 1), F.lit(float("-inf"))).alias("floor")
 
 
+def _descend(vectors: DataFrame, size: int, degree: int, tolerance: float, seed: int) -> DataFrame:
+    parts, table = corpus.parts_for(vectors.sparkSession, size, NODES_PER_TASK), None
+    lists = vectors.select(
+        "node",
+        random_nodes(F.col("node"), degree, size, seed).alias("neighbours"),
+        F.array().cast("array<double>").alias("scores"),
+    )
+    # The distance that a list can have covered doubles with each pass.
+    for number in range(max(size.bit_length(), 1)):
+        proposals = _proposals(lists, vectors, degree, parts, F.lit(seed + number))
+        spent, table = table, ScratchTable(_improved(lists, proposals, degree, parts), "neighbours")
+        lists = table.rows
+        if spent:
+            spent.drop()
+        ((renewed,),) = lists.select(F.sum("renewed")).fillna(0).collect()
+        if renewed <= tolerance * degree * size:
+            break
+    return lists
+
+
 def _reversed(edges: DataFrame, count: int, order: Column) -> DataFrame:
     """At most ``count`` of the nodes that list each hub, limited before the shuffle too."""
     place = F.row_number().over(Window.partitionBy("neighbours").orderBy(order, "node"))
