@@ -18,6 +18,12 @@ BLOCK_BYTES = 6 * 2**20
 # The columns that address a row which a block sends to a part, and the answer back.
 ROUTES = "part int, block long"
 
+# Parts are sized for executors with about 1.5 GB a core. Larger ones can take a multiple of that.
+_PART_SCALE = "spark.cogledger.llm.partScale"
+
+# Beyond this many groups, a task takes several of them, one after the other.
+_MOST_TASKS = 100_000
+
 _ROW_BYTES = 64
 _BLOCKS_PER_TASK = 2**24
 
@@ -69,24 +75,24 @@ def parcels(block: pa.Scalar, parts: np.ndarray) -> tuple[dict, np.ndarray]:
 
 def parts_for(spark: SparkSession, size: int, size_per_part: int) -> int:
     """Enough parts to keep each within a size, and to feed all cores unless the work is tiny."""
+    size_per_part *= int(spark.conf.get(_PART_SCALE, "1"))
     busy_cores = min(spark.sparkContext.defaultParallelism, 16 * size // size_per_part)
     return max(1, busy_cores, math.ceil(size / size_per_part))
 
 
-def to_parts(rows: DataFrame, parts: int, part: Column | None = None) -> DataFrame:
-    """Shuffle by a ``part`` column that counts from 0, with exactly one task for each part."""
-    rows = rows.withColumn("part", (F.col("part") if part is None else part).cast("int"))
-    return rows.repartitionById(parts, "part")
-
-
 def by_part(rows: DataFrame, parts: int, part: Column | None = None) -> GroupedData:
-    """Group by part. The columns are named anew, so that two views of a table can be cogrouped."""
-    return to_parts(rows.toDF(*rows.columns), parts, part).groupBy("part")
-
-
-def by_block(rows: DataFrame, tasks: int) -> GroupedData:
-    """Group by ``block`` over so many tasks. Adaptive execution would go by packed bytes."""
-    return rows.repartition(max(tasks, 1), "block").groupBy("block")
+    """Group by a ``part`` column that counts from 0, with a task for each part."""
+    # The columns are named anew, so that two views of one table can be cogrouped.
+    part = (F.col("part") if part is None else part).cast("int")
+    rows = rows.toDF(*rows.columns).withColumn("part", part)
+    if parts > _MOST_TASKS:
+        return rows.repartition(_MOST_TASKS, "part").groupBy("part")
+    return rows.repartitionById(parts, "part").groupBy("part")
+
+
+def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
+    """Group by ``block``, with about a task for each, however few bytes it is packed into."""
+    return rows.repartition(min(max(n_blocks, 1), _MOST_TASKS), "block").groupBy("block")
 
 
 def _regrouped(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:

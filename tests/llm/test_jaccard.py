@@ -5,7 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from cogledger.llm import jaccard
+from cogledger.llm import corpus, jaccard
 from cogledger.llm.components import Components
 from cogledger.llm.shingles import choose_matches
 from tests.llm.support import awkward_rows, by_id, documents, lower_words, prose
@@ -57,6 +57,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
 
 def test_small_dense_sets_in_tiles_and_salted_joins(spark, tight_limits, monkeypatch):
     monkeypatch.setattr(jaccard, "_TILE_SIDE", 20)
+    monkeypatch.setattr(jaccard, "_SHINGLES_PER_TASK", 100)
+    monkeypatch.setattr(corpus, "_MOST_TASKS", 2)
     chance = random.Random(1)
     texts = (chance.choices("abcdefghijklmnopqrstuv", k=chance.randint(1, 12)) for _ in range(200))
     rows = list(enumerate(map(" ".join, texts)))
