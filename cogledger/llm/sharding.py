@@ -110,6 +110,8 @@ def _placed(
 ) -> Iterator[pa.RecordBatch]:
     """Shuffle one bucket, starting from an order that does not depend on how its rows arrived."""
     number, total = bucket["bucket"][0].as_py(), offsets[-1]
+    if len(bucket) != offsets[number + 1] - offsets[number]:
+        raise RuntimeError("the records changed after they were counted; store them first")
     random = np.random.default_rng([seed % 2**64, number])
     order = np.argsort(bucket["key"].to_numpy())[fisher_yates(len(bucket), random)]
     positions = offsets[number] + np.arange(len(bucket))
