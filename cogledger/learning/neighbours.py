@@ -24,7 +24,8 @@ _PROFILE = (*FORCE, "names", "weights")
 _BRANCHES = 8
 _WEIGHT_STEPS = 16
 _SPARE_CELL = -1
-# The most promising cells are visited first, since what they give rules most others out.
+# A force with a poor match first visits the most promising cells, which rules most others out.
+_POOR_MATCH = 0.95
 _FIRST_VISITS = 2
 
 
@@ -42,8 +43,11 @@ def similar_forces(
     at_home = members.withColumn("lot", F.lit(0))
     matches = pin(_search(at_home, at_home, places))
     hosts = members.unionByName(_spares(members, places))
-    for most_nodes in (_FIRST_VISITS, None):
-        seekers = pin(_standing(members, matches, places, tolerance).where("to_beat < 1"))
+    for most_nodes, below in ((_FIRST_VISITS, _POOR_MATCH), (None, 1)):
+        standing = _standing(members, matches, places, tolerance)
+        seekers, seeking, _ = measure(standing.where(F.col("to_beat") < below))
+        if not seeking:
+            continue
         short = seekers.where("short").withColumn("cell", F.lit(_SPARE_CELL))
         visitors = seekers.join(_prospects(seekers, levels, most_nodes), list(FORCE))
         visitors, visits, _ = measure(visitors.unionByName(short).select(*_PROFILE, "cell"))
