@@ -5,6 +5,7 @@ every node's neighbours and reverse neighbours to their vectors, compares them w
 lets each keep the best that it met. A pool has a fixed size, so hubs cost no more than other nodes.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,12 @@ NODES_PER_TASK = 4096
 _LIST_SCHEMA = "node long, neighbours array<long>, scores array<double>"
 _PROPOSALS_PER_POOL = 4
 _POOLS_AT_ONCE = 128
+_NODES_AT_ONCE = 2048
 _RANDOM_LINKS = 3
 
+# A node's pools are listed for this many tasks at a time, which bounds the row of a node in all.
+_TASKS_PER_ROW = 64
+
 
 class NeighbourGraph(NamedTuple):
     """All indexed ``rows``, and their distinct vectors as ``nodes`` with outgoing ``links``."""
@@ -167,16 +172,50 @@ def _proposals(
     forward = F.explode(F.array_append("neighbours", F.col("node"))).alias("member")
     pools = lists.select(F.col("node").alias("hub"), forward)
     pools = pools.union(_reversed(edges, degree, F.xxhash64("node", "neighbours", salt)))
+    tasks = F.floor(F.col("hub") % parts / _TASKS_PER_ROW)
     members = (
-        pools.groupBy(F.col("member").alias("node"), (F.col("hub") % parts).alias("part"))
+        pools.groupBy(F.col("member").alias("node"), tasks)
         .agg(F.collect_list("hub").alias("hubs"))
         .join(vectors.join(lists.select("node", floor_of(degree)), "node"), "node")
+        .select("node", "vector", "floor", "hubs")
     )
 
-    def compare(some: pa.Table) -> pa.Table:
-        return _local_join(some.sort_by("node"), degree)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _NODES_AT_ONCE):
+                yield from _to_hubs(batch.slice(start, _NODES_AT_ONCE), parts).to_batches()
+
+    def compare(bundles: pa.Table) -> pa.Table:
+        offers = _local_join(_unbundled(bundles).sort_by("node"), degree)
+        return _bundled(offers, offers["node"].to_numpy() % parts)
+
+    sent = members.mapInArrow(send, f"part long, rows array<{members.schema.simpleString()}>")
+    offers = f"part long, rows array<struct<{_LIST_SCHEMA}>>"
+    return corpus.by_part(sent, parts).applyInArrow(compare, offers)
+
+
+def _to_hubs(members: pa.RecordBatch, parts: int) -> pa.Table:
+    """Address each member once to every task that has pools of it."""
+    hubs, offsets = arrays.from_lists(members["hubs"])
+    rows = arrays.owners(np.diff(offsets))
+    hubs = hubs[arrays.sort_order(rows, hubs % parts)]
+    offsets = arrays.runs(rows, hubs % parts)
+    copies = pa.table(members.drop_columns("hubs").take(rows[offsets[:-1]]))
+    copies = copies.append_column("hubs", arrays.to_lists(hubs, offsets))
+    return _bundled(copies, hubs[offsets[:-1]] % parts)
+
+
+def _bundled(rows: pa.Table, parts: np.ndarray) -> pa.Table:
+    """All rows for a part as one, which spares Spark shuffling and sorting them one by one."""
+    order = arrays.sort_order(parts)
+    offsets = arrays.runs(parts[order])
+    columns = [arrays.whole(column) for column in rows.take(order).columns]
+    structs = pa.StructArray.from_arrays(columns, rows.column_names)
+    return pa.table({"part": parts[order[offsets[:-1]]], "rows": arrays.to_lists(structs, offsets)})
+
 
-    return corpus.by_part(members, parts).applyInArrow(compare, _LIST_SCHEMA)
+def _unbundled(bundles: pa.Table) -> pa.Table:
+    return pa.Table.from_struct_array(arrays.whole(bundles["rows"]).flatten())
 
 
 def _local_join(members: pa.Table, degree: int) -> pa.Table:
@@ -217,13 +256,13 @@ def _local_join(members: pa.Table, degree: int) -> pa.Table:
 
 def _improved(lists: DataFrame, proposals: DataFrame, degree: int, parts: int) -> DataFrame:
     def merge(old: pa.Table, offers: pa.Table) -> pa.Table:
-        columns, origins, offsets = merged_lists(old.sort_by("node"), offers, "node", degree)
+        old, offers = old.sort_by("node"), _unbundled(offers)
+        columns, origins, offsets = merged_lists(old, offers, "node", degree)
         n_old = len(arrays.whole(old["scores"]).flatten())
         return pa.table({**columns, "renewed": arrays.sums(origins >= n_old, offsets)})
 
     # The random lists of the start have no scores, and give way to the first offers.
     scored = F.slice("neighbours", 1, F.size("scores")).alias("neighbours")
-    part = F.col("node") % parts
-    groups = corpus.by_part(lists.select("node", scored, "scores"), parts, part)
-    groups = groups.cogroup(corpus.by_part(proposals, parts, part))
+    groups = corpus.by_part(lists.select("node", scored, "scores"), parts, F.col("node") % parts)
+    groups = groups.cogroup(corpus.by_part(proposals, parts))
     return groups.applyInArrow(merge, f"{_LIST_SCHEMA}, renewed long")
