@@ -35,7 +35,7 @@ def nearest_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int = 20,
-    beam: int = 128,
+    beam: int = 192,
     least_recall: float = 0.95,
     seed: int = 0,
 ) -> DataFrame:
