@@ -25,7 +25,7 @@ _POOLS_AT_ONCE = 128
 _NODES_AT_ONCE = 2048
 _RANDOM_LINKS = 3
 
-# A node's pools are listed for this many tasks at a time, which bounds the row of a node in all.
+# A row lists a node's pools for this many tasks, so it stays bounded even for a node in all pools.
 _TASKS_PER_ROW = 64
 
 
