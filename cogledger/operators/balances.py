@@ -6,16 +6,20 @@ They are stated in SQL, so that a published view finds its hot keys anew each ti
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cogledger.functions.kinds import is_kind
 from cogledger.functions.numbers import number_sql
 from cogledger.model import COUNTER_TYPES
 
 # The columns on which the two sides of a stored balance must agree.
 BALANCE_KEY = ("date", "game_name", "force", "ig_tick", "data_type", "data_name")
+_COLUMNS = (*BALANCE_KEY[:4], "input_ig_date ig_date", *BALANCE_KEY[4:], "input", "output", "stock")
 
 # A key is hot if its pairs overfill a square tile with this side.
 _TILE_SIDE = 1000
 _COPIES_PER_LOT = 100
+_SAMPLED = 0.02
 
 # Any key after this many of the hottest has too small a share of all pairs to hold a job up.
 _MOST_HOT_KEYS = 10_000
@@ -30,12 +34,20 @@ def pair_sides(
     of ``details`` once per side. A name with one side only gives no row, and repeats multiply.
     """
     spark = facts.sparkSession
-    return spark.sql(_pairs_sql(spark, "{facts}", types, key, details), facts=facts)
+    # Both queries give the same rows, so a sample is enough to tell if the simpler one will do.
+    sample = facts.where(is_kind(types)).select(F.xxhash64(*key).alias("key")).sample(_SAMPLED, 0)
+    if sample.groupBy("key").count().where(F.col("count") > _SAMPLED * _TILE_SIDE).count():
+        return spark.sql(_tiled_pairs(spark, "{facts}", types, key, details), facts=facts)
+    query = f"""
+        {_sides("{facts}", types, key, details)}
+        SELECT /*+ MERGE(outputs) */ {_pair(key, details)}
+        FROM inputs JOIN outputs USING ({", ".join(key)})"""
+    return spark.sql(query, facts=facts)
 
 
 def balances(facts: DataFrame, types: Sequence[str] = COUNTER_TYPES) -> DataFrame:
     """The balance of every name at every logged moment of every import."""
-    return facts.sparkSession.sql(balances_sql(facts.sparkSession, "{facts}", types), facts=facts)
+    return pair_sides(facts, types, BALANCE_KEY, ["ig_date"]).selectExpr(*_COLUMNS)
 
 
 def balance(facts: DataFrame, data_type: str) -> DataFrame:
@@ -44,14 +56,32 @@ def balance(facts: DataFrame, data_type: str) -> DataFrame:
 
 
 def balances_sql(spark: SparkSession, table: str, types: Sequence[str]) -> str:
-    """The query for ``balances`` over a named table."""
-    return f"""
-        SELECT date, game_name, force, ig_tick, input_ig_date AS ig_date, data_type, data_name,
-            input, output, stock
-        FROM ({_pairs_sql(spark, table, types, BALANCE_KEY, ["ig_date"])})"""
+    """The query for ``balances`` over a named table, whatever that may hold later."""
+    pairs = _tiled_pairs(spark, table, types, BALANCE_KEY, ["ig_date"])
+    return f"SELECT {', '.join(_COLUMNS)} FROM ({pairs})"
+
 
+def _sides(table: str, types: Sequence[str], key: Sequence[str], details: Sequence[str]) -> str:
+    """Define ``inputs`` and ``outputs``. Numbers are read here, once per fact and not per pair."""
+
+    def side(name: str) -> str:
+        renamed = ", ".join([*key, *(f"{detail} AS {name}_{detail}" for detail in details)])
+        return f"""
+            {name}s AS (
+                SELECT {renamed}, value AS {name}, {number_sql("value")} AS {name}_number
+                FROM sides WHERE data_subtype = '{name.upper()}'
+            )"""
 
-def _pairs_sql(
+    of_types = f"SELECT * FROM {table} WHERE data_type IN ({', '.join(map(repr, types))})"
+    return f"WITH sides AS ({of_types}), {side('input')}, {side('output')}"
+
+
+def _pair(key: Sequence[str], details: Sequence[str]) -> str:
+    sided = (f"input_{detail}, output_{detail}" for detail in details)
+    return ", ".join([*key, *sided, "input, output, input_number - output_number AS stock"])
+
+
+def _tiled_pairs(
     spark: SparkSession,
     table: str,
     types: Sequence[str],
@@ -60,18 +90,14 @@ def _pairs_sql(
 ) -> str:
     """A plain join for most keys, and a join in tiles for those with very many pairs.
 
-    Adaptive execution goes by input bytes, so it would leave m × n pairs to one task. It does drop
-    the second join, and the filters of the first, as soon as it sees that no key is hot.
+    Adaptive execution goes by input bytes, so it would leave m × n pairs to one task. Equal facts
+    are counted and dealt out in lots, so that they too reach different tiles.
     """
     keys, tasks = ", ".join(key), spark.conf.get("spark.sql.shuffle.partitions")
 
     def side(name: str, other: str) -> str:
-        renamed = ", ".join(f"{detail} AS {name}_{detail}" for detail in details)
         return f"""
-            {name}s AS (
-                SELECT {keys}, {renamed}, value AS {name}, {number_sql("value")} AS {name}_number
-                FROM sides WHERE data_subtype = '{name.upper()}'
-            ), usual_{name}s AS (
+            usual_{name}s AS (
                 SELECT /*+ BROADCAST(hot) */ *
                 FROM {name}s LEFT ANTI JOIN hot ON xxhash64({keys}) = key_hash
             ), counted_{name}s AS (
@@ -88,12 +114,8 @@ def _pairs_sql(
                 FROM {name}_lots
             )"""
 
-    sided = ", ".join(f"input_{detail}, output_{detail}" for detail in details)
-    pair = f"{keys}, {sided}, input, output, input_number - output_number AS stock"
     return f"""
-        WITH sides AS (
-            SELECT * FROM {table} WHERE data_type IN ({", ".join(map(repr, types))})
-        ), sizes AS (
+        {_sides(table, types, key, details)}, sizes AS (
             SELECT xxhash64({keys}) AS key_hash,
                 count_if(data_subtype = 'INPUT') / {_TILE_SIDE} AS m,
                 count_if(data_subtype = 'OUTPUT') / {_TILE_SIDE} AS n
@@ -103,9 +125,9 @@ def _pairs_sql(
                 least(ceil(m), {tasks}) AS input_tiles, least(ceil(n), {tasks}) AS output_tiles
             FROM sizes WHERE m * n > 1 ORDER BY m * n DESC, key_hash LIMIT {_MOST_HOT_KEYS}
         ), {side("input", "output")}, {side("output", "input")}
-        SELECT /*+ MERGE(usual_outputs) */ {pair}
+        SELECT /*+ MERGE(usual_outputs) */ {_pair(key, details)}
         FROM usual_inputs JOIN usual_outputs USING ({keys})
         UNION ALL
-        SELECT /*+ MERGE(tiled_outputs) */ {pair}
+        SELECT /*+ MERGE(tiled_outputs) */ {_pair(key, details)}
         FROM tiled_inputs JOIN tiled_outputs USING ({keys}, input_tile, output_tile)
         LATERAL VIEW explode(sequence(1, input_copies * output_copies)) AS copy"""
