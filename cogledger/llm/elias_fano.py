@@ -6,6 +6,9 @@ import numpy as np
 
 from cogledger.llm import arrays
 
+# Low bits are fetched as eight bytes that may start up to seven bits early.
+_MOST_LOW_BITS = 56
+
 # For each byte, the places of its one bits from the lowest up.
 _ONES_OF_BYTE = np.array(
     [sorted(range(8), key=lambda bit: not byte >> bit & 1) for byte in range(256)], np.uint8
@@ -29,7 +32,7 @@ class EliasFano(NamedTuple):
     def encode(cls, values: np.ndarray) -> "EliasFano":
         """Encode non-negative values that never fall."""
         largest, places = int(values.max(initial=0)), np.arange(len(values))
-        width = max((largest // max(len(values), 1)).bit_length() - 1, 0)
+        width = min((largest // max(len(values), 1) >> 1).bit_length(), _MOST_LOW_BITS)
         buckets = (largest >> width) + 1
 
         low = np.zeros(len(values) * width // 64 + 2, np.uint64)
@@ -57,15 +60,17 @@ class EliasFano(NamedTuple):
         width, buckets = map(int, self.shape)
         bucket, wanted = np.minimum(targets >> width, buckets), targets & (1 << width) - 1
         places, ends = self._bucket_start(bucket), self._bucket_start(bucket + 1)
-        equal, active = np.zeros(len(targets), bool), np.flatnonzero(places < ends)
-        while len(active):
-            middle = (places[active] + ends[active]) >> 1
-            excess = self._low_bits(middle) - wanted[active]
-            equal[active[excess == 0]] = True
-            places[active] = np.where(excess < 0, middle + 1, places[active])
-            ends[active] = np.where(excess < 0, ends[active], middle)
-            active = active[places[active] < ends[active]]
-        return places, equal
+
+        # Largest buckets first, so that each step of the binary search works on a leading stretch.
+        depths = np.frexp(ends - places)[1].astype(np.int8)
+        order = np.argsort(-depths, kind="stable")
+        found, limits, sought = places[order], ends[order], wanted[order]
+        for depth in range(depths.max(initial=0), 0, -1):
+            some = slice(np.count_nonzero(depths >= depth))
+            further = np.minimum(found[some] + (1 << depth - 1), limits[some])
+            found[some] += (further - found[some]) * (self._low_bits(further - 1) < sought[some])
+        places[order] = found
+        return places, (places < ends) & (self._low_bits(places) == wanted)
 
     def _bucket_start(self, buckets: np.ndarray) -> np.ndarray:
         word = np.searchsorted(self.zeros, buckets.astype(np.int32), "right") - 1
@@ -74,9 +79,8 @@ class EliasFano(NamedTuple):
     def _low_bits(self, places: np.ndarray) -> np.ndarray:
         width = int(self.shape[0])
         at = places * width
-        word, shifts = at >> 6, (at & 63).view(np.uint64)
-        bits = (self.low[word] >> shifts) | (self.low[word + 1] << 1 << 63 - shifts)
-        return bits.view(np.int64) & (1 << width) - 1
+        from_each_byte = np.ndarray(self.low.nbytes - 7, "<i8", self.low, strides=(1,))
+        return (from_each_byte[at >> 3] >> (at & 7)) & (1 << width) - 1
 
 
 def _select(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:

@@ -6,8 +6,8 @@ Each order is smoothed with the one below it as a Dirichlet prior of weight m:
     P(c | b)   = (n(b c)   + m2 * P(c))     / (n(b)   + m2)
 
 The model grows with the corpus, so it is never broadcast. A block of documents sends its distinct
-trigrams to the shards of their contexts: with counts to build the tries, and without to have them
-looked up. Tokens are lower-cased words and an end token, which is also the context of a first word.
+trigrams, with their training counts, to the shards of their contexts, and gets their codes back.
+Tokens are lower-cased words and an end token, which is also the context of a first word.
 """
 
 from collections.abc import Iterator
@@ -24,9 +24,10 @@ from cogledger.llm.ngram_trie import ABSENT, PROBABILITY_OF_CODE, TrigramTrie, m
 from cogledger.llm.vocabulary import UNKNOWN, TokenBlocks, Unigrams
 from cogledger.session import broadcast_by_value, scratch_path
 from cogledger.sources import filesystem
-from cogledger.sources.scratch import ScratchTable, run_and_free
+from cogledger.sources.scratch import ScratchTable
 
-_TRIGRAM_SCHEMA = f"{corpus.ROUTES}, first binary, second binary, third binary"
+_TRIGRAM_SCHEMA = f"{corpus.ROUTES}, first binary, second binary, third binary, counts binary"
+_ANSWER_SCHEMA = f"{corpus.ROUTES}, codes binary"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _LOOKUPS_AT_ONCE = 2**16
 _ID_BITS = 31
@@ -78,6 +79,15 @@ class LanguageModel(NamedTuple):
     options: ModelOptions
 
 
+class _Common(NamedTuple):
+    """All of a model that every task needs."""
+
+    unigrams: Unigrams
+    layout: ShardLayout
+    folder: str
+    options: ModelOptions
+
+
 def fit_and_score(
     documents: DataFrame, learn_from: Column, options: ModelOptions = ModelOptions()
 ) -> tuple[LanguageModel, DataFrame]:
@@ -85,13 +95,24 @@ def fit_and_score(
 
     With nothing to learn from, every token is the unknown word and all scores are 0.
     """
+    spark = documents.sparkSession
     blocks = vocabulary.tokenize(documents, learn_from, options.block_bytes)
     words, unigrams = vocabulary.count_words(blocks)
     blocks = vocabulary.encode(blocks, words)
     layout = _plan_shards(blocks, unigrams, options.shard_tokens)
-    folder = _build_tries(blocks, unigrams, layout, options)
-    model = LanguageModel(words, unigrams, layout, folder, options)
-    return model, _scores(model, blocks)
+    folder = filesystem.make_task_folder(spark, scratch_path(spark, "ngram-tries"))
+    shared = broadcast_by_value(spark, _Common(unigrams, layout, folder, options))
+
+    def build_and_answer(shard: pa.Table, parcels: pa.Table) -> pa.Table:
+        return _answers(shard["part"][0].as_py(), parcels, shared.value, build=True)
+
+    every_shard = spark.range(layout.shards).select(F.col("id").alias("part"))
+    answers = (
+        corpus.by_part(every_shard, layout.shards)
+        .cogroup(corpus.by_part(_send_trigrams(blocks, shared), layout.shards))
+        .applyInArrow(build_and_answer, _ANSWER_SCHEMA)
+    )
+    return LanguageModel(words, unigrams, layout, folder, options), _scores(blocks, answers, shared)
 
 
 def score(model: LanguageModel, documents: DataFrame) -> DataFrame:
@@ -102,8 +123,21 @@ def score(model: LanguageModel, documents: DataFrame) -> DataFrame:
     on its own, also if it is repeated or has a null id. Other columns are ignored, and an empty
     table gives no rows.
     """
-    blocks = vocabulary.tokenize(documents, F.lit(False), model.options.block_bytes)
-    return _scores(model, vocabulary.encode(blocks, model.words))
+    spark, shards, options = documents.sparkSession, model.layout.shards, model.options
+    blocks = vocabulary.tokenize(documents, F.lit(False), options.block_bytes)
+    blocks = vocabulary.encode(blocks, model.words)
+    shared = broadcast_by_value(spark, _Common(*model[1:]))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lot in corpus.text_lots(batch["counts"], options.shard_tokens):
+                yield _answers(batch["part"][0].as_py(), batch[lot], shared.value, build=False)
+
+    # Text that far outweighs the model is looked up by several tasks per shard.
+    lanes = max(1, corpus.parts_for(spark, blocks.n_tokens, options.shard_tokens) // shards)
+    task = F.col("part") * lanes + F.pmod(F.hash("block"), F.lit(lanes))
+    asked = _send_trigrams(blocks, shared).repartitionById(shards * lanes, task)
+    return _scores(blocks, asked.mapInArrow(answer, _ANSWER_SCHEMA), shared)
 
 
 def _plan_shards(blocks: TokenBlocks, unigrams: Unigrams, shard_tokens: int) -> ShardLayout:
@@ -115,8 +149,8 @@ def _plan_shards(blocks: TokenBlocks, unigrams: Unigrams, shard_tokens: int) ->
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in corpus.one_by_one(batches):
-            first, second, _ = _trigrams(block, learning=True)
-            frequent = np.maximum(first, second) < first_rare
+            (first, second, _), learns = _trigrams(block)
+            frequent = learns & (np.maximum(first, second) < first_rare)
             keys = np.sort(_context_keys(first[frequent], second[frequent]))
             offsets = arrays.runs(keys)
             yield pa.record_batch({"key": keys[offsets[:-1]], "count": np.diff(offsets)})
@@ -127,88 +161,41 @@ def _plan_shards(blocks: TokenBlocks, unigrams: Unigrams, shard_tokens: int) ->
     return ShardLayout(shards, keys, counts, np.minimum(-(-counts // limit), shards))
 
 
-def _build_tries(
-    blocks: TokenBlocks, unigrams: Unigrams, layout: ShardLayout, options: ModelOptions
-) -> str:
-    spark = blocks.table.rows.sparkSession
-    folder = filesystem.make_task_folder(spark, scratch_path(spark, "ngram-tries"))
-    shared_layout, shared_unigrams = (broadcast_by_value(spark, it) for it in (layout, unigrams))
-
-    def build(shard: pa.Table, parcels: pa.Table) -> pa.Table:
-        number = shard["part"][0].as_py()
-        trie = _estimate(number, parcels, shared_unigrams.value, shared_layout.value, options)
-        trie.save(f"{folder}/{number}.arrow")
-        return shard
-
-    every_shard = spark.range(layout.shards).select(F.col("id").alias("part"))
-    counted = corpus.by_part(_send_trigrams(blocks, shared_layout, learning=True), layout.shards)
-    groups = corpus.by_part(every_shard, layout.shards).cogroup(counted)
-    run_and_free(groups.applyInArrow(build, "part int"))
-    return folder
-
-
-def _scores(model: LanguageModel, blocks: TokenBlocks) -> DataFrame:
-    spark, folder, options = model.words.sparkSession, model.folder, model.options
-    layout, unigrams = (broadcast_by_value(spark, it) for it in (model.layout, model.unigrams))
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            with mapped_trie(f"{folder}/{batch['part'][0]}.arrow") as trie:
-                for lot in corpus.text_lots(batch["first"], _LOOKUPS_AT_ONCE):
-                    trigrams, offsets = _unpacked(batch[lot])
-                    codes = arrays.to_binary(trie.look_up(*trigrams).ravel(), 3 * offsets)
-                    yield batch[lot].select(["part", "block"]).append_column("codes", codes)
-
-    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _document_scores(block, answers, unigrams.value, layout.value, options)
-
-    # Text that far outweighs the model is looked up by several tasks per shard.
-    shards = model.layout.shards
-    lanes = max(1, corpus.parts_for(spark, blocks.n_tokens, options.shard_tokens) // shards)
-    task = F.col("part") * lanes + F.pmod(F.hash("block"), F.lit(lanes))
-    asked = _send_trigrams(blocks, layout, learning=False).repartitionById(shards * lanes, task)
-    answered = asked.mapInArrow(look_up, f"{corpus.ROUTES}, codes binary")
-    with blocks.table as rows, ScratchTable(answered, "ngram-codes") as answers:
-        groups = corpus.by_block(rows, blocks.n_blocks)
-        groups = groups.cogroup(corpus.by_block(answers, blocks.n_blocks))
-        return ScratchTable(groups.applyInArrow(add_up, _SCORE_SCHEMA), "scores").rows
-
-
-def _send_trigrams(blocks: TokenBlocks, layout: Broadcast, learning: bool) -> DataFrame:
-    """One row per block and shard with the block's distinct trigrams, and counts if learning."""
+def _send_trigrams(blocks: TokenBlocks, shared: Broadcast) -> DataFrame:
+    """One row per block and shard with the block's distinct trigrams and their training counts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in corpus.one_by_one(batches):
-            first, second, third = _trigrams(block, learning)
-            shard = layout.value.shard_of(first, second, third)
+            (first, second, third), learns = _trigrams(block)
+            shard = shared.value.layout.shard_of(first, second, third)
             picks, places = arrays.distinct(shard, first, second, third)
+            counts = np.bincount(places[learns], minlength=len(picks))
             parcels, offsets = corpus.parcels(block["block"][0], shard[picks])
             parcels["first"] = arrays.to_gaps(first[picks], offsets)
             parcels["second"] = arrays.to_varints(second[picks], offsets)
             parcels["third"] = arrays.to_varints(third[picks], offsets)
-            if learning:
-                parcels["counts"] = arrays.to_varints(np.bincount(places), offsets)
-            yield pa.record_batch(parcels)
+            yield pa.record_batch({**parcels, "counts": arrays.to_varints(counts, offsets)})
+
+    return blocks.table.rows.mapInArrow(send, _TRIGRAM_SCHEMA)
 
-    return blocks.table.rows.mapInArrow(send, _TRIGRAM_SCHEMA + ", counts binary" * learning)
 
+def _scores(blocks: TokenBlocks, answers: DataFrame, shared: Broadcast) -> DataFrame:
+    def add_up(block: pa.Table, codes: pa.Table) -> pa.Table:
+        return _document_scores(block, codes, shared.value)
 
-def _trigrams(block: pa.RecordBatch | pa.Table, learning: bool) -> list[np.ndarray]:
-    """Every token of a block between its neighbours. Nothing known follows the end of a text."""
+    with blocks.table as rows, ScratchTable(answers, "ngram-codes") as answers:
+        groups = corpus.by_block(rows, blocks.n_blocks)
+        groups = groups.cogroup(corpus.by_block(answers, blocks.n_blocks))
+        return ScratchTable(groups.applyInArrow(add_up, _SCORE_SCHEMA), "scores").rows
+
+
+def _trigrams(block: pa.RecordBatch | pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """Every token between its neighbours, and whether it is learnt. Nothing follows an end."""
     tokens, _ = arrays.from_varints(block["tokens"])
-    lengths, _ = arrays.from_lists(block["lengths"])
-    if learning:
-        learns, _ = arrays.from_lists(block["learns"])
-        tokens, lengths = tokens[np.repeat(learns, lengths)], lengths[learns]
+    lengths, learns = (arrays.from_lists(block[name])[0] for name in ("lengths", "learns"))
     following = np.roll(tokens, -1)
     following[np.cumsum(lengths) - 1] = UNKNOWN
-    return [np.roll(tokens, 1), tokens, following]
-
-
-def _unpacked(parcels: pa.RecordBatch | pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    first, offsets = arrays.from_gaps(parcels["first"])
-    second, third = (arrays.from_varints(parcels[name])[0] for name in ("second", "third"))
-    return [first, second, third], offsets
+    return [np.roll(tokens, 1), tokens, following], learns.repeat(lengths)
 
 
 def _context_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -217,18 +204,37 @@ def _context_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (np.minimum(first, largest) << _ID_BITS) | np.minimum(second, largest)
 
 
-def _estimate(
-    shard: int, parcels: pa.Table, unigrams: Unigrams, layout: ShardLayout, options: ModelOptions
-) -> TrigramTrie:
+def _answers(
+    shard: int, parcels: pa.RecordBatch | pa.Table, model: _Common, build: bool
+) -> pa.RecordBatch | pa.Table:
+    """Look parcels of trigrams up in a shard's trie, after building it from them if asked to."""
+    layout, uri = model.layout, f"{model.folder}/{shard}.arrow"
+    first, offsets = arrays.from_gaps(parcels["first"])
+    rest = (arrays.from_varints(parcels[name])[0] for name in ("second", "third", "counts"))
     # Each shard of a hot context needs its node, even if none of its trigrams came there.
     hot = layout.hot_keys[(shard - layout.home(layout.hot_keys)) % layout.shards < layout.spreads]
     placeholders = *np.divmod(hot, 1 << _ID_BITS), np.full_like(hot, UNKNOWN), np.zeros_like(hot)
-    received = *_unpacked(parcels)[0], arrays.from_varints(parcels["counts"])[0]
-    *trigrams, counts = map(np.append, received, placeholders)
-    del received
+    *trigrams, counts = map(np.append, (first, *rest), placeholders)
 
     picks, places = arrays.distinct(*trigrams)
-    trigrams, counts = [words[picks] for words in trigrams], np.bincount(places, counts)
+    trigrams = [words[picks] for words in trigrams]
+    if build:
+        counts = np.bincount(places, counts)
+        held = counts > 0
+        held[places[len(first) :]] = True
+        _estimate([words[held] for words in trigrams], counts[held], model).save(uri)
+
+    codes = np.empty((len(picks), 3), np.uint8)
+    with mapped_trie(uri) as trie:
+        for start in range(0, len(codes), _LOOKUPS_AT_ONCE):
+            lot = slice(start, start + _LOOKUPS_AT_ONCE)
+            codes[lot] = trie.look_up(*(words[lot] for words in trigrams))
+    codes = arrays.to_binary(codes.take(places[: len(first)], axis=0).ravel(), 3 * offsets)
+    return parcels.select(["part", "block"]).append_column("codes", codes)
+
+
+def _estimate(trigrams: list[np.ndarray], counts: np.ndarray, model: _Common) -> TrigramTrie:
+    unigrams, layout, _, options = model
     contexts = arrays.runs(*trigrams[:2])
     first, second = (words[contexts[:-1]] for words in trigrams[:2])
     pair_counts = arrays.sums(counts, contexts)
@@ -252,18 +258,13 @@ def _bigram(
     return (pair_counts + prior * unigrams.probability(word_counts)) / (context_counts + prior)
 
 
-def _document_scores(
-    block: pa.Table,
-    answers: pa.Table,
-    unigrams: Unigrams,
-    layout: ShardLayout,
-    options: ModelOptions,
-) -> pa.Table:
+def _document_scores(block: pa.Table, answers: pa.Table, model: _Common) -> pa.Table:
     """Hand the codes back to the tokens in the order in which they were asked for, and add up."""
-    trigrams = _trigrams(block, learning=False)
+    unigrams, layout, _, options = model
+    trigrams, _ = _trigrams(block)
     _, places = arrays.distinct(layout.shard_of(*trigrams), *trigrams)
     codes, _ = arrays.from_binary(answers.sort_by("part")["codes"])
-    pair, back_off, share = codes.reshape(-1, 3)[places].T
+    pair, back_off, share = codes.reshape(-1, 3).take(places, axis=0).T
 
     counts = unigrams.count(trigrams[1])
     unseen = _bigram(0, np.roll(counts, 1), counts, unigrams, options)

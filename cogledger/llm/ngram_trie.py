@@ -49,11 +49,12 @@ class Level(NamedTuple):
         is_new = arrays.changes(nodes, words)
         nodes, words = nodes[is_new], words[is_new]
         known = np.flatnonzero(nodes >= 0)
-        bases = self.words.at(self.pointers.at(nodes[known]))
-        places, equal = self.words.successor(bases + words[known] + 1)
-        known, places = known[equal], places[equal]
+        offsets = arrays.runs(nodes[known])
+        contexts, asked = nodes[known[offsets[:-1]]], np.diff(offsets)
+        bases, ends = self.words.at(self.pointers.at(contexts)), self.pointers.at(contexts + 1)
+        places, equal = self.words.successor(bases.repeat(asked) + words[known] + 1)
         found = np.full(len(nodes), -1)
-        found[known] = np.where(places <= self.pointers.at(nodes[known] + 1), places - 1, -1)
+        found[known] = places * (equal & (places <= ends.repeat(asked))) - 1
         return found[np.cumsum(is_new) - 1]
 
 
