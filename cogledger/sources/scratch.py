@@ -41,9 +41,3 @@ class ScratchTable:
 
     def __exit__(self, *_) -> None:
         self.drop()
-
-
-def run_and_free(rows: DataFrame) -> None:
-    """Compute rows for the files that their tasks write, and free the shuffle files behind them."""
-    with unless_set(rows.sparkSession, _FREE_SHUFFLES):
-        rows.write.format("noop").mode("append").save()
