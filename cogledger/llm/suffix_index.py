@@ -4,8 +4,8 @@ Every window of ``min_length`` bytes elects one suffix that starts inside it, by
 so equal windows elect equal suffixes and it is enough to index those: about one in forty. The
 windows that elect a suffix lie side by side, and the text that they cover is its *reach*.
 
-A level is a table of such suffixes, sorted by their first 24 bytes and then by a digest of their
-reach. It is cut into ranges of even size, however often one passage occurs.
+A level is a table of pages of such suffixes, sorted by their first 24 bytes and then by a digest of
+their reach. Levels are merged in ranges of even size, however often one passage occurs.
 """
 
 from collections.abc import Iterator
@@ -23,12 +23,31 @@ from cogledger.sources.scratch import ScratchTable
 
 PREFIX_BYTES = 24
 
-# The reach is ``length`` bytes from ``start``, and the suffix begins ``lead`` bytes into it.
-_ENTRY = ("prefix", "digest", "doc_id", "start", "length", "lead")
-_ENTRY_SCHEMA = "prefix binary, digest long, doc_id long, start int, length int, lead int"
-_SORT_KEY = _ENTRY[:4]
+# The reach is ``length`` bytes from ``start``, and the suffix begins ``lead`` bytes into it. With
+# big-endian numbers and the sign bit of ids flipped, entries sort as plain bytes.
+_ENTRY = np.dtype(
+    [
+        ("prefix", np.uint64, PREFIX_BYTES // 8),
+        ("digest", np.uint64),
+        ("doc_id", ">i8"),
+        ("start", ">i4"),
+        ("length", ">i4"),
+        ("lead", ">i4"),
+    ]
+)
+_BYTES = np.dtype(f"S{_ENTRY.itemsize}")
+_SIGN_BIT = np.iinfo(np.int64).min
 _KNOWN_REPEAT = -1
 
+_PAGE_SCHEMA = "size long, entries binary, samples array<binary>"
+_MATCH_SCHEMA = "doc_id long, start int, length int, lead int, repeated boolean"
+_PAGE_ENTRIES = 2**14
+_SAMPLE_STEP = 256
+
+# The ranges are chosen from so many samples for each, and from a bounded number in all.
+_SAMPLES_PER_RANGE = 100
+_MOST_SAMPLES = 2**20
+
 _WINDOWS_AT_ONCE = 2**17
 _POSITION_BITS = 18
 _ODD_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -41,9 +60,10 @@ class Level(NamedTuple):
     table: ScratchTable
     size: int
 
-    @property
-    def entries(self) -> DataFrame:
-        return self.table.rows.where("stays").select(*_ENTRY)
+    @classmethod
+    def write(cls, pages: DataFrame) -> "Level":
+        table = ScratchTable(pages, "suffix-level")
+        return cls(table, table.rows.select(F.sum("size")).first()[0] or 0)
 
 
 class SuffixIndex:
@@ -63,8 +83,8 @@ class SuffixIndex:
     def add(self, texts: DataFrame) -> DataFrame:
         """Index a batch of new ``doc_id`` and binary ``text``, and return its long matches.
 
-        The batch's suffixes are sorted in among those of all levels, and one scan compares
-        neighbours. The same scan writes the batch's level, merged with the levels of equal size.
+        Each block of the batch gets a suffix array. These are merged with all levels, and one scan
+        compares neighbours. It also writes the batch's level, with those of equal size merged in.
 
         A match is a reach (``doc_id``, ``start``, ``length``, ``lead``) of this or an older batch.
         If ``repeated``, all of it occurs earlier. If not, it shares its suffix's first bytes with
@@ -72,27 +92,20 @@ class SuffixIndex:
         """
         min_length = self.min_length
 
-        def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _suffixes(batch, min_length)
-
-        with ScratchTable(texts.mapInArrow(elect, _ENTRY_SCHEMA), "suffixes") as new:
-            size, staying = new.count(), len(self.levels)
-            total = size + sum(level.size for level in self.levels)
-            while staying and self.levels[staying - 1].size <= _GROWTH * size:
-                staying -= 1
-                size += self.levels[staying].size
-            runs = [
-                level.entries.withColumns({"is_new": F.lit(False), "merges": F.lit(at >= staying)})
-                for at, level in enumerate(self.levels)
-            ]
-            runs.append(new.withColumns({"is_new": F.lit(True), "merges": F.lit(True)}))
-            scanned = ScratchTable(self._merge_scan(runs, total), "suffix-level")
-
-        for level in self.levels[staying:]:
-            level.table.drop()
-        self.levels[staying:] = [Level(scanned, scanned.rows.where("stays").count())]
-        matches = scanned.rows.where("matched").select(*_ENTRY[2:], "repeated")
+        def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, rows in corpus.blocks(batches, corpus.BLOCK_BYTES):
+                entries = np.concatenate([np.empty(0, _BYTES), *_suffixes(rows, min_length)])
+                yield from _pages(np.sort(entries)).to_batches()
+
+        runs = [*self.levels, Level.write(texts.mapInArrow(sort_suffixes, _PAGE_SCHEMA))]
+        staying = len(self.levels)
+        while staying and runs[staying - 1].size <= _GROWTH * sum(n for _, n in runs[staying:]):
+            staying -= 1
+        merged = Level.write(self._merge_scan(runs, staying))
+        for run in runs[staying:]:
+            run.table.drop()
+        self.levels[staying:] = [merged]
+        matches = merged.table.rows.where("size IS NULL").drop("size", "entries", "samples")
         return ScratchTable(matches, "long-matches").rows
 
     def drop(self) -> None:
@@ -100,22 +113,65 @@ class SuffixIndex:
         while self.levels:
             self.levels.pop().table.drop()
 
-    def _merge_scan(self, runs: list[DataFrame], entries: int) -> DataFrame:
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_compare_neighbours, filter(len, batches))
-
-        tasks = corpus.parts_for(runs[0].sparkSession, entries, self.entries_per_task)
-        return (
-            reduce(DataFrame.union, runs)
-            .repartitionByRange(tasks, *_SORT_KEY)
-            .sortWithinPartitions(*_SORT_KEY)
-            .mapInArrow(scan, f"{_ENTRY_SCHEMA}, stays boolean, matched boolean, repeated boolean")
-        )
-
-
-def _suffixes(batch: pa.RecordBatch, min_length: int) -> Iterator[pa.RecordBatch]:
-    """The entries of a batch of texts, from a bounded stretch of its bytes at a time."""
-    data, bounds = arrays.from_binary(batch["text"])
+    def _merge_scan(self, runs: list[Level], staying: int) -> DataFrame:
+        """The matches of the last run, and the pages of all but the ``staying`` oldest as one."""
+        newest = len(runs) - 1
+        numbered = (run.table.rows.withColumn("run", F.lit(at)) for at, run in enumerate(runs))
+        pages = (rows.where("size > 0").select("run", "entries", "samples") for rows in numbered)
+        pages = reduce(DataFrame.union, pages)
+        bounds = _range_bounds(pages, sum(run.size for run in runs), self.entries_per_task)
+        shared_bounds = pages.sparkSession.sparkContext.broadcast(bounds)
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for page in corpus.one_by_one(batches):
+                entries = _unpacked(page["entries"])
+                parts = np.searchsorted(shared_bounds.value, entries)
+                routes, offsets = corpus.parcels(page["run"][0].cast(pa.int64()), parts)
+                yield pa.record_batch({**routes, "entries": _packed(entries, offsets)})
+
+        def scan(pieces: pa.Table) -> pa.Table:
+            data, offsets = arrays.from_binary(pieces["entries"])
+            origins = pieces["block"].to_numpy().repeat(np.diff(offsets) // _BYTES.itemsize)
+            # The stable sort finds the sorted pieces and only merges them.
+            order = np.argsort(data.view(_BYTES), kind="stable")
+            entries, origins = data.view(_BYTES)[order], origins[order]
+            return _scanned(entries, origins == newest, origins >= staying)
+
+        sent = pages.drop("samples").mapInArrow(cut, f"{corpus.ROUTES}, entries binary")
+        ranges = corpus.by_part(sent, len(bounds) + 1)
+        return ranges.applyInArrow(scan, f"{_PAGE_SCHEMA}, {_MATCH_SCHEMA}")
+
+
+def _range_bounds(pages: DataFrame, entries: int, entries_per_range: int) -> np.ndarray:
+    ranges = corpus.parts_for(pages.sparkSession, entries, entries_per_range)
+    wanted = min(_SAMPLES_PER_RANGE * ranges, _MOST_SAMPLES)
+    share = min(wanted * _SAMPLE_STEP / max(entries, 1), 1.0)
+    samples = pages.select(F.explode("samples")).sample(share, seed=0).toArrow()
+    samples = np.sort(_unpacked(samples.column(0)))
+    step = max(len(samples) // ranges, 1)
+    return samples[step::step].copy()
+
+
+def _pages(entries: np.ndarray) -> pa.Table:
+    offsets = np.append(np.arange(0, len(entries), _PAGE_ENTRIES), len(entries))
+    samples = entries[_SAMPLE_STEP - 1 :: _SAMPLE_STEP].copy()
+    samples = _packed(samples, np.arange(len(samples) + 1))
+    samples = arrays.to_lists(samples, offsets // _SAMPLE_STEP)
+    columns = [np.diff(offsets), _packed(entries, offsets), samples]
+    return pa.table(columns, ["size", "entries", "samples"])
+
+
+def _packed(entries: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return arrays.to_binary(entries.view(np.uint8), offsets * _BYTES.itemsize)
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return arrays.from_binary(column)[0].view(_BYTES)
+
+
+def _suffixes(rows: pa.Table, min_length: int) -> Iterator[np.ndarray]:
+    """The entries of some texts, from a bounded stretch of their bytes at a time."""
+    (data, bounds), doc_ids = arrays.from_binary(rows["text"]), rows["doc_id"].to_numpy()
     breaks = np.union1d(bounds, bounds - min_length + 1)
     for first in range(0, len(data) - min_length + 1, _WINDOWS_AT_ONCE):
         stretch = data[first : first + _WINDOWS_AT_ONCE + min_length - 1]
@@ -128,7 +184,7 @@ def _suffixes(batch: pa.RecordBatch, min_length: int) -> Iterator[pa.RecordBatch
         texts = np.searchsorted(bounds, first + starts, "right") - 1
         inside = first + ends <= bounds[texts + 1]
         starts, ends, texts = starts[inside], ends[inside], texts[inside]
-        digests = words.hash_spans(stretch, starts, ends - starts).view(np.int64)
+        digests = words.hash_spans(stretch, starts, ends - starts)
 
         # Periodic text gives the same reach again and again. Its second stands for all the rest.
         again = ~arrays.changes(texts, digests)
@@ -136,15 +192,12 @@ def _suffixes(batch: pa.RecordBatch, min_length: int) -> Iterator[pa.RecordBatch
         starts, ends, texts = starts[kept], ends[np.roll(kept, -1)], texts[kept]
 
         prefixes = sliding_window_view(stretch, PREFIX_BYTES)[elected[starts]]
-        columns = [
-            arrays.to_binary(prefixes.ravel(), np.arange(len(starts) + 1) * PREFIX_BYTES),
-            digests[kept],
-            batch["doc_id"].take(texts),
-            (first + starts - bounds[texts]).astype(np.int32),
-            (ends - starts).astype(np.int32),
-            np.where(again[kept], _KNOWN_REPEAT, elected[starts] - starts).astype(np.int32),
-        ]
-        yield pa.record_batch(columns, _ENTRY)
+        entries = np.empty(len(starts), _ENTRY)
+        entries["prefix"], entries["digest"] = prefixes.view(np.uint64), digests[kept]
+        entries["doc_id"] = doc_ids[texts] ^ _SIGN_BIT
+        entries["start"], entries["length"] = first + starts - bounds[texts], ends - starts
+        entries["lead"] = np.where(again[kept], _KNOWN_REPEAT, elected[starts] - starts)
+        yield entries.view(_BYTES)
 
 
 def _elections(data: np.ndarray, min_length: int) -> np.ndarray:
@@ -161,18 +214,22 @@ def _elections(data: np.ndarray, min_length: int) -> np.ndarray:
     return least & (1 << _POSITION_BITS) - 1
 
 
-def _compare_neighbours(entries: pa.RecordBatch) -> pa.RecordBatch:
-    prefixes = arrays.from_binary(entries["prefix"])[0].view(f"V{PREFIX_BYTES}")
-    opens = arrays.changes(prefixes)
-    is_first = opens | arrays.changes(entries["digest"].to_numpy())
-    is_first &= entries["lead"].to_numpy() != _KNOWN_REPEAT
-    is_new, merges = (entries[name].to_numpy(zero_copy_only=False) for name in ("is_new", "merges"))
-
+def _scanned(packed: np.ndarray, is_new: np.ndarray, merges: np.ndarray) -> pa.Table:
+    """Compare the neighbours in a sorted range, and give its pages and its matches as rows."""
+    entries = packed.view(_ENTRY)
+    opens = arrays.changes(*entries["prefix"].T)
+    is_first = (opens | arrays.changes(entries["digest"])) & (entries["lead"] != _KNOWN_REPEAT)
     offsets = np.append(np.flatnonzero(opens), len(opens))
     shared = (arrays.sums(is_first, offsets) > 1) & (arrays.sums(is_first & is_new, offsets) > 0)
-    # The outermost prefixes may go on in rows that another call sees.
+    # The outermost prefixes may go on in the next ranges.
     shared[[0, -1]] = True
-    stays, matched = is_first & merges, ~is_first | np.repeat(shared, np.diff(offsets))
-    columns = [*entries.select(_ENTRY).columns, stays, matched, ~is_first]
-    flagged = pa.record_batch(columns, [*_ENTRY, "stays", "matched", "repeated"])
-    return flagged.filter(stays | matched)
+
+    matched = ~is_first | np.repeat(shared, np.diff(offsets))
+    found = packed[matched].view(_ENTRY)
+    matches = {
+        "doc_id": found["doc_id"] ^ _SIGN_BIT,
+        **{name: found[name].astype(np.int32) for name in ("start", "length", "lead")},
+        "repeated": ~is_first[matched],
+    }
+    both = _pages(packed[is_first & merges]), pa.table(matches)
+    return pa.concat_tables(both, promote_options="default")
