@@ -73,10 +73,11 @@ class _Walk:
 
     def __init__(self, graph: NeighbourGraph, n_queries: int, beam: int):
         spark, self.beam = graph.nodes.sparkSession, beam
-        self.links = measure(graph.nodes.select("node", "links"))
+        links = graph.nodes.select("node", F.sort_array("links").alias("links"))
+        self.links = measure(links.mapInArrow(_packed_links, "node long, links binary"))
         parts = corpus.parts_for(spark, graph.size, 4 * NODES_PER_TASK)
         part = (F.col("node") % parts).alias("part")
-        targets = self.links.rows.select(F.explode("links").alias("node")).groupBy(part).count()
+        targets = graph.nodes.select(F.explode("links").alias("node")).groupBy(part).count()
         pointing = targets.toArrow().sort_by("part")["count"].to_numpy()
 
         visits = pointing * (n_queries * beam / _STEPS_PER_BEAM / graph.size)
@@ -129,9 +130,16 @@ class _Walk:
         )
 
 
+def _packed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links take part in every step, so they travel as gaps of a few bytes each."""
+    for batch in batches:
+        links = arrays.to_gaps(*arrays.from_lists(batch["links"]))
+        yield pa.record_batch({"node": batch["node"], "links": links})
+
+
 def _visits(batch: pa.RecordBatch, first_tasks: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Regroup followed links into one row per query and task, naming each node once."""
-    nodes, offsets = arrays.from_lists(batch["links"])
+    nodes, offsets = arrays.from_gaps(batch["links"])
     ids, firsts, queries = np.unique(batch["query_id"], return_index=True, return_inverse=True)
     queries, parts = np.repeat(queries, np.diff(offsets)), nodes % (len(first_tasks) - 1)
     picks, _ = arrays.distinct(queries, parts, nodes)
