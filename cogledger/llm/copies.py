@@ -1,9 +1,9 @@
-"""Turning a count into that many rows."""
+"""Making copies of rows, and telling equal rows apart."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cogledger.operators.sizing import spread
+from cogledger.operators.sizing import measure, spread
 
 _COPIES_PER_LOT = 1024
 
@@ -22,6 +22,40 @@ def explode_copies(rows: DataFrame, most: int) -> DataFrame:
     return _one_row_each(spread(lots, "fingerprint", "copy"), F.sequence("copy", lot_last))
 
 
+def row_fingerprint(records: DataFrame, seed: int) -> Column:
+    """A hash of the whole row. Spark's hash skips nulls and refuses maps, so those need help."""
+    values = []
+    for name, kind in records.dtypes:
+        column = F.col("`" + name.replace("`", "``") + "`")
+        is_nested = kind.startswith(("array", "map", "struct", "variant"))
+        values += [column.isNull(), F.to_json(column) if is_nested else column]
+    return F.xxhash64(F.lit(seed), *values)
+
+
+def numbered_copies(rows: DataFrame, census: DataFrame, most: int) -> DataFrame:
+    """Tell the repeats of a row apart by a ``copy`` number, so that they can go separate ways.
+
+    ``rows`` has a ``fingerprint`` and the ``row`` as a struct. ``census`` has the ``copies`` of
+    each fingerprint, of which there are at ``most`` so many.
+
+    Repeats are folded into one row with a count and unfolded again. All other rows skip that
+    shuffle if the fingerprints of the repeated ones are few enough to broadcast.
+    """
+    single = rows.withColumn("copy", F.lit(0).cast("long"))
+    if most <= 1:
+        return single
+
+    def unfolded(some: DataFrame) -> DataFrame:
+        folded = F.first("row").alias("row"), F.count("*").alias("copies")
+        return explode_copies(some.groupBy("fingerprint").agg(*folded), most).drop("copies")
+
+    repeated = measure(census.where("copies > 1").select("fingerprint"))
+    if not repeated.fits_broadcast:
+        return unfolded(rows)
+    repeats = unfolded(rows.join(repeated.join_side(), "fingerprint", "left_semi"))
+    return single.join(repeated.join_side(), "fingerprint", "left_anti").unionByName(repeats)
+
+
 def _one_row_each(rows: DataFrame, numbers: Column) -> DataFrame:
     # A generator drops spent columns by position, and pruning a struct's fields shifts whatever
     # follows the struct. So the spent columns have to come first.

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cogledger.llm.copies import explode_copies
+from cogledger.llm.copies import explode_copies, numbered_copies, row_fingerprint
 from cogledger.llm.corpus import parts_for, utf8
 from cogledger.operators.sizing import lookup, measure, pin, row_bytes
 
@@ -32,28 +32,42 @@ def mix_sources(
     The result has all input columns and the copy's number in ``copy_column``, which replaces a
     column of that name. Its partitions in order are one global shuffle, the same for any layout of
     the input. A null source is a source, a null text is empty, and a null id is hashed like any
-    other. Repeated rows draw the same count. A source without a weight gives nothing, the weight of
-    an absent source goes to the others, and an empty table stays empty.
+    other. Each repeat of a row draws its own count and places, so a crowd of them neither vanishes
+    together nor lands in one partition. A source without a weight gives nothing, the weight of an
+    absent source goes to the others, and an empty table stays empty.
     """
+    if temperature <= 0 or scale < 0 or any(weight < 0 for weight in (weights or {}).values()):
+        raise ValueError("weights and scale must not be negative, and temperature must be positive")
     if copy_column:
         documents = documents.drop(copy_column)
     rows = documents.select(
-        # Inside a struct, a null source joins like any other.
-        F.struct(F.col("source").cast("string").alias("source")).alias("key"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("fingerprint"),
+        row_fingerprint(documents, seed).alias("fingerprint"),
         (F.octet_length(utf8("text")) + 1).alias("size"),
         row_bytes(documents).alias("bytes"),
         F.struct("*").alias("row"),
     )
-    rates = _repetition_rates(rows, weights, temperature, scale)
+    # Inside a struct, a null source joins like any other.
+    key = F.struct(F.col("row.source").cast("string").alias("source")).alias("key")
+    totals = (F.sum(name).alias(name) for name in ("size", "bytes"))
+    census = pin(rows.groupBy("fingerprint", key).agg(F.count("*").alias("copies"), *totals))
+    ((most_repeats,),) = census.select(F.max("copies")).fillna(0).collect()
+
+    rates = _repetition_rates(census, weights, temperature, scale)
     tables = measure(_poisson_tables(rates))
     ((expected_bytes,),) = rates.select(F.sum(F.col("rate") * F.col("bytes"))).collect()
     ((most,),) = tables.rows.select(F.max(F.col("fewest") + F.size("cumulative"))).collect()
 
-    draw = _uniform(F.col("fingerprint"))
-    copies = F.col("fewest") + F.size(F.filter("cumulative", lambda below: below <= draw))
-    drawn = lookup(rows, tables, ["key"], spread_by=["fingerprint"]).withColumn("copies", copies)
-    copied = explode_copies(drawn.select("fingerprint", "row", "copies"), most or 0)
+    # The hash skips a null, so a row draws the same whether or not it has repeats.
+    luck = F.xxhash64(F.lit(seed), "row.doc_id", "row.text", F.nullifzero("copy"))
+    distinct = numbered_copies(rows.select("fingerprint", "row"), census, most_repeats).select(
+        key,
+        F.xxhash64("fingerprint", "copy").alias("fingerprint"),
+        _uniform(luck).alias("draw"),
+        "row",
+    )
+    copies = F.col("fewest") + F.size(F.filter("cumulative", lambda below: below <= F.col("draw")))
+    drawn = lookup(distinct, tables, ["key"], spread_by=["fingerprint"])
+    copied = explode_copies(drawn.select("fingerprint", "row", copies.alias("copies")), most or 0)
 
     # The sort key is uniform, so equal ranges of it need no sampling pass.
     partitions = parts_for(rows.sparkSession, int(expected_bytes or 0), _PARTITION_BYTES)
@@ -67,8 +81,6 @@ def _repetition_rates(
     rows: DataFrame, weights: Mapping[str | None, float] | None, temperature: float, scale: float
 ) -> DataFrame:
     """The mean number of copies for each source that is wanted, with the bytes of its rows."""
-    if temperature <= 0 or scale < 0 or any(weight < 0 for weight in (weights or {}).values()):
-        raise ValueError("weights and scale must not be negative, and temperature must be positive")
     weight = F.pow("size", 1 / temperature)
     if weights is not None:
         cases = (

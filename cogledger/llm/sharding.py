@@ -5,13 +5,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cogledger.llm import arrays
-from cogledger.llm.copies import explode_copies
-from cogledger.operators.sizing import measure, pin, row_bytes
+from cogledger.llm.copies import explode_copies, numbered_copies, row_fingerprint
+from cogledger.operators.sizing import pin, row_bytes
 from cogledger.sources.filesystem import literal
 
 _BATCHES_PER_BUCKET = 8
@@ -36,7 +36,7 @@ def write_shards(
         raise ValueError("there must be at least one shard")
     spark, records = records.sparkSession, records.drop("shard", "slot")
     rows = records.select(
-        _fingerprint(records, seed).alias("fingerprint"),
+        row_fingerprint(records, seed).alias("fingerprint"),
         row_bytes(records).alias("bytes"),
         F.struct("*").alias("row"),
     )
@@ -58,7 +58,7 @@ def write_shards(
             held = pa.concat_batches(held)
             yield from _placed(held, offsets.value, shards, seed)
 
-    scattered = _numbered_copies(rows.drop("bytes"), census, most).select("row", key, bucket)
+    scattered = numbered_copies(rows.drop("bytes"), census, most).select("row", key, bucket)
     schema = StructType([rows.schema["row"]]).add("shard", "integer").add("slot", "long")
     placed = scattered.repartitionById(buckets, "bucket").mapInArrow(shuffle_bucket, schema)
     placed = placed.select("row.*", "shard", "slot").sortWithinPartitions("shard", "slot")
@@ -74,37 +74,6 @@ def fisher_yates(size: int, random: np.random.Generator) -> np.ndarray:
     return np.array(order, np.int64)
 
 
-def _fingerprint(records: DataFrame, seed: int) -> Column:
-    """A hash of the whole row. Spark's hash skips nulls and refuses maps, so those need help."""
-    values = []
-    for name, kind in records.dtypes:
-        column = F.col("`" + name.replace("`", "``") + "`")
-        is_nested = kind.startswith(("array", "map", "struct", "variant"))
-        values += [column.isNull(), F.to_json(column) if is_nested else column]
-    return F.xxhash64(F.lit(seed), *values)
-
-
-def _numbered_copies(rows: DataFrame, census: DataFrame, most: int) -> DataFrame:
-    """Tell the repeats of a row apart by a ``copy`` number, so that they do not share a bucket.
-
-    Repeats are folded into one row with a count and unfolded again. All other rows skip that
-    shuffle if the fingerprints of the repeated ones are few enough to broadcast.
-    """
-    single = rows.withColumn("copy", F.lit(0).cast("long"))
-    if most <= 1:
-        return single
-
-    def unfolded(some: DataFrame) -> DataFrame:
-        folded = F.first("row").alias("row"), F.count("*").alias("copies")
-        return explode_copies(some.groupBy("fingerprint").agg(*folded), most).drop("copies")
-
-    repeated = measure(census.where("copies > 1").select("fingerprint"))
-    if not repeated.fits_broadcast:
-        return unfolded(rows)
-    repeats = unfolded(rows.join(repeated.join_side(), "fingerprint", "left_semi"))
-    return single.join(repeated.join_side(), "fingerprint", "left_anti").unionByName(repeats)
-
-
 def _placed(
     bucket: pa.RecordBatch, offsets: np.ndarray, shards: int, seed: int
 ) -> Iterator[pa.RecordBatch]:

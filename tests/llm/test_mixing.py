@@ -2,8 +2,10 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cogledger.llm import mixing
 from cogledger.llm.mixing import mix_sources
 from tests.llm.support import awkward_rows, runs_python, with_clashes
 from tests.support import TIGHT_LIMITS, configured, frame, tuples
@@ -28,7 +30,9 @@ def test_counts_invert_the_poisson_distribution(spark):
         sizes[source] += len((text or "").encode()) + 1
     documents = with_clashes(frame(spark, rows, SCHEMA))
 
-    expected, hashed = Counter(), F.xxhash64(F.lit(0), "doc_id", "text")
+    repeat = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("source")) - 1
+    hashed = F.xxhash64(F.lit(0), "doc_id", "text", F.nullifzero(repeat.cast("long")))
+    expected = Counter()
     for *row, draw in documents.select("doc_id", "text", "source", hashed).collect():
         if row[2] in weights:
             rate = weights[row[2]] / 20 * sizes.total() / sizes[row[2]]
@@ -54,6 +58,21 @@ def test_tempered_shares_in_one_order_for_any_layout(spark):
         assert again.collect() == [(row.doc_id, row.source, row["copy"]) for row in mixed]
 
 
+@pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS], ids=["broadcast", "shuffled"])
+def test_repeats_of_one_row_draw_and_scatter_independently(spark, monkeypatch, limits):
+    monkeypatch.setattr(mixing, "_PARTITION_BYTES", 100_000)
+    rows = [(doc_id, "some text", "web") for doc_id in range(6000)]
+    rows += [(-1, "same text", "web")] * 3000
+    with configured(spark, limits):
+        mixed = mix_sources(frame(spark, rows, SCHEMA))
+        placed = mixed.select("doc_id", "copy", F.spark_partition_id()).collect()
+    crowd = [(copy, partition) for doc_id, copy, partition in placed if doc_id == -1]
+    assert len(crowd) == pytest.approx(3000, rel=0.06) and not runs_python(mixed)
+    assert sum(copy == 0 for copy, _ in crowd) == pytest.approx(3000 * (1 - 1 / math.e), rel=0.05)
+    loads = Counter(partition for _, partition in crowd)
+    assert len(loads) >= 4 and max(loads.values()) < 1.5 * len(crowd) / len(loads)
+
+
 def test_nothing_to_mix(spark):
     assert mix_sources(frame(spark, [], SCHEMA)).collect() == []
     assert mix_sources(frame(spark, [(1, "text", "web")], SCHEMA), {}).collect() == []
