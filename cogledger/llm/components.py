@@ -23,8 +23,8 @@ class Components:
         return _renamed(rows, name, self._names, spread_by=id_column)
 
     def link(self, links: DataFrame) -> None:
-        """Unite the components of the ids in the two columns of each row."""
-        edges = _between(links, self._names)
+        """Unite the components of the ids ``one`` and ``other`` of each row."""
+        edges = _between(links.select("one", "other"), self._names)
         while edges.count:
             hooks = edges.rows.groupBy("id").agg(F.min("root").alias("root"))
             roots = _followed(measure(hooks))

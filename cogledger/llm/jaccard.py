@@ -1,11 +1,11 @@
-"""Near-duplicate groups from an exact Jaccard join with adaptive multi-match prefixes.
+"""An exact Jaccard join with adaptive multi-match prefixes, as pairs or as groups.
 
 With all sets in one order, two sets that overlap in k shingles share at least m of their first
 ``size - k + m``. Each document lengthens its prefix for the m that it estimates to be cheapest, and
 a pair must have the smaller of its two m matches before it is verified in full. The larger set of a
 pair *probes*, and the smaller is *indexed*, for which a shorter prefix is enough.
 
-Only connectivity is wanted, so pairs inside a known component are never formed. Crowded posting
+Groups need only connectivity, so pairs inside a known component are never formed. Crowded posting
 lists are first tried against one leader each, which unites a large group of near copies at linear
 cost. Then all pairs that still span two components are tried, so no link between groups is missed.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cogledger.llm import arrays, corpus
 from cogledger.llm.components import Components
 from cogledger.llm.shingles import shingle_sets
-from cogledger.operators.sizing import lookup, pin, salted_join, spread
+from cogledger.operators.sizing import lookup, measure, pin, salted_join, spread
 from cogledger.sources.scratch import ScratchTable
 
 # A list is crowded if it would give more pairs than this for each of its postings.
@@ -51,15 +51,9 @@ def near_duplicate_groups(
     that share one are one document with their greatest text, other columns are ignored, and an
     empty table gives no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10_000)
+    least = _as_fraction(threshold)
     sets = shingle_sets(corpus.texts_by_id(documents), shingle_words, least, block_bytes)
-
-    # Documents with equal sets enter the join as one.
-    linkable = sets.where("n_shared > 0")
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    linkable = lookup(linkable, firsts, ["digest"], spread_by=["doc_id"])
+    linkable = _linkable(sets)
     components = _connect(linkable.where("doc_id = first_id"), least)
 
     linked = components.label(linkable.select("doc_id", "first_id"), "first_id", "component_id")
@@ -70,6 +64,76 @@ def near_duplicate_groups(
     )
 
 
+class SimilarPairs(NamedTuple):
+    """A whole join. Documents with equal sets form a class, named after its smallest id.
+
+    ``members`` has each ``doc_id`` with its ``n_shingles``, its ``class_id`` and ``n_links``, the
+    number of other documents that it links with. ``pairs`` has each link between two classes once:
+    ``class_id``, the greater ``other_class_id`` and their exact ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similar_pairs(
+    documents: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    block_bytes: int = corpus.BLOCK_BYTES,
+) -> SimilarPairs:
+    """List every link, with links and odd rows defined as for ``near_duplicate_groups``.
+
+    Copies cost a row each, but n different texts that all resemble each other are n² / 2 pairs.
+    Where only the groups matter, ``near_duplicate_groups`` is spared those.
+    """
+    least = _as_fraction(threshold)
+    sets = shingle_sets(corpus.texts_by_id(documents), shingle_words, least, block_bytes)
+    linkable = _linkable(sets)
+    firsts = linkable.where("doc_id = first_id")
+    lists = _open_lists(ScratchTable(_postings(firsts, least), "postings"), Components())
+    with lists.postings as postings:
+        links = _links(_across_components(postings), firsts, least).select(
+            F.least("one", "other").alias("class_id"),
+            F.greatest("one", "other").alias("other_class_id"),
+            "similarity",
+        )
+        pairs = ScratchTable(links, "similar-pairs").rows
+
+    classes = linkable.select("doc_id", F.col("first_id").alias("class_id"))
+    counted = lookup(classes, _link_counts(classes, pairs), ["class_id"], spread_by=["doc_id"])
+    members = sets.join(counted, "doc_id", "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
+    return SimilarPairs(members, pairs)
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _linkable(sets: DataFrame) -> DataFrame:
+    """The sets that can have a partner. Equal ones enter the join as one, their ``first_id``."""
+    linkable = sets.where("n_shared > 0")
+    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    return lookup(linkable, firsts, ["digest"], spread_by=["doc_id"])
+
+
+def _link_counts(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A document links with the rest of its class, and with all of each class paired with it."""
+    sizes = measure(classes.groupBy("class_id").count())
+    forth = pairs.select(F.col("other_class_id").alias("partner"), "class_id")
+    both_ways = forth.union(forth.select("class_id", "partner"))
+    reached = lookup(both_ways, sizes, ["class_id"], spread_by=["partner"])
+    reached = sizes.rows.union(reached.select("partner", "count"))
+    return reached.groupBy("class_id").agg((F.sum("count") - 1).alias("n_links"))
+
+
 class _OpenLists(NamedTuple):
     """The postings of the lists that span several components, and the pairs in crowded ones."""
 
@@ -187,19 +251,22 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     parts = corpus.parts_for(sets.sparkSession, 2 * work, _SHINGLES_PER_TASK)
     candidates = candidates.withColumn("part", F.pmod(F.xxhash64("one", "other"), F.lit(parts)))
     needed = candidates.select("part", F.explode(F.array("one", "other")).alias("doc_id"))
-    needed = needed.distinct().join(sets.select("doc_id", "shared"), "doc_id")
+    needed = needed.distinct().join(sets.select("doc_id", "size", "shared"), "doc_id")
     groups = corpus.by_part(candidates, parts).cogroup(corpus.by_part(needed, parts))
-    return groups.applyInArrow(_verified, "one long, other long")
+    return groups.applyInArrow(_verified, "one long, other long, similarity double")
 
 
 def _verified(candidates: pa.Table, sets: pa.Table) -> pa.Table:
+    sets = sets.sort_by("doc_id")
     shingles, offsets = arrays.from_lists(sets["shared"])
-    by_id = dict(zip(sets["doc_id"].to_pylist(), np.split(shingles, offsets[1:-1])))
-    overlaps = [
-        len(np.intersect1d(by_id[one], by_id[other], assume_unique=True))
-        for one, other in zip(candidates["one"].to_pylist(), candidates["other"].to_pylist())
-    ]
-    return candidates.filter(overlaps >= candidates["overlap"].to_numpy()).select(["one", "other"])
+    shared, sizes = np.split(shingles, offsets[1:-1]), sets["size"].to_numpy()
+    ones, others = (np.searchsorted(sets["doc_id"], candidates[end]) for end in ("one", "other"))
+    overlaps = np.zeros(len(candidates), np.int64)
+    for at, (one, other) in enumerate(zip(ones, others)):
+        overlaps[at] = len(np.intersect1d(shared[one], shared[other], assume_unique=True))
+    similarity = pa.array(overlaps / (sizes[ones] + sizes[others] - overlaps))
+    pairs = candidates.select(["one", "other"]).append_column("similarity", similarity)
+    return pairs.filter(overlaps >= candidates["overlap"].to_numpy())
 
 
 def _posting() -> Column:

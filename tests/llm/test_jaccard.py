@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -20,21 +21,39 @@ def smallest_reachable(ids, links):
     return {one: min(group) for one, group in groups.items()}
 
 
-def all_pairs(rows, threshold, width):
+def sets_and_links(rows, threshold, width):
     sets = {}
-    for doc_id, text in by_id(rows).items():
+    for doc_id, text in sorted(by_id(rows).items()):
         words = lower_words(text)
         starts = range(max(len(words) - width + 1, bool(words)))
-        sets[doc_id] = {tuple(words[at : at + width]) for at in starts}
-    links = [
-        (one, other)
+        sets[doc_id] = frozenset(tuple(words[at : at + width]) for at in starts)
+    links = {
+        (one, other): shared / (len(a) + len(b) - shared)
         for (one, a), (other, b) in itertools.combinations(sets.items(), 2)
         if (shared := len(a & b)) and shared >= threshold * (len(a) + len(b) - shared)
-    ]
+    }
+    return sets, links
+
+
+def all_pairs(rows, threshold, width):
+    sets, links = sets_and_links(rows, threshold, width)
     groups = smallest_reachable(sets, links)
     return sorted((doc_id, len(sets[doc_id]), group) for doc_id, group in groups.items())
 
 
+def check_join(found, rows, threshold, width):
+    sets, links = sets_and_links(rows, threshold, width)
+    firsts, n_links = {}, Counter(itertools.chain(*links))
+    classes = {one: firsts.setdefault(own, one) if own else one for one, own in sets.items()}
+    members = [(one, len(own), classes[one], n_links[one]) for one, own in sets.items()]
+    assert tuples(found.members) == members
+    assert tuples(found.pairs) == [
+        (one, other, similarity)
+        for (one, other), similarity in links.items()
+        if (classes[one], classes[other]) == (one, other)
+    ]
+
+
 def edited(words, edits, chance):
     words = words[chance.randint(0, 4) :]
     for _ in range(edits):
@@ -42,7 +61,8 @@ def edited(words, edits, chance):
     return words
 
 
-def test_groups_equal_a_comparison_of_all_pairs(spark):
+def near_copies():
+    """A crowd, small groups, a drifting chain, a tie, a near miss, exact copies and odd rows."""
     chance, drift, tie = random.Random(0), prose(400, "drift"), prose(44, "tie")
     texts = [edited(prose(150, "crowd"), chance.randint(1, 5), chance) for _ in range(200)]
     texts += [edited(prose(20 + at % 40 * 4, at % 40), at % 3, chance) for at in range(160)]
@@ -51,6 +71,17 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     chance.shuffle(texts)
     rows = [*enumerate(map(" ".join, texts)), *awkward_rows(1000)]
     rows.append((-5, rows[-4][1][:-9000].upper().replace("É", "é")))
+    return rows
+
+
+def dense_sets():
+    chance = random.Random(1)
+    texts = (chance.choices("abcdefghijklmnopqrstuv", k=chance.randint(1, 12)) for _ in range(200))
+    return list(enumerate(map(" ".join, texts)))
+
+
+def test_groups_equal_a_comparison_of_all_pairs(spark):
+    rows = near_copies()
     result = jaccard.near_duplicate_groups(documents(spark, rows), block_bytes=40_000)
     assert tuples(result) == all_pairs(rows, 0.75, 5)
 
@@ -59,15 +90,26 @@ def test_small_dense_sets_in_tiles_and_salted_joins(spark, tight_limits, monkeyp
     monkeypatch.setattr(jaccard, "_TILE_SIDE", 20)
     monkeypatch.setattr(jaccard, "_SHINGLES_PER_TASK", 100)
     monkeypatch.setattr(corpus, "_MOST_TASKS", 2)
-    chance = random.Random(1)
-    texts = (chance.choices("abcdefghijklmnopqrstuv", k=chance.randint(1, 12)) for _ in range(200))
-    rows = list(enumerate(map(" ".join, texts)))
+    rows = dense_sets()
     result = jaccard.near_duplicate_groups(documents(spark, rows), 0.625, shingle_words=1)
     assert tuples(result) == all_pairs(rows, 0.625, 1)
 
 
+def test_pairs_and_link_counts_equal_a_comparison_of_all_pairs(spark):
+    rows = near_copies()
+    rows += [(2000 + doc_id, text) for doc_id, text in rows[:60]]
+    check_join(jaccard.similar_pairs(documents(spark, rows), block_bytes=40_000), rows, 0.75, 5)
+
+
+def test_pairs_of_dense_sets_in_tiles_and_salted_joins(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(jaccard, "_TILE_SIDE", 20)
+    rows = dense_sets()
+    check_join(jaccard.similar_pairs(documents(spark, rows), 0.5, shingle_words=1), rows, 0.5, 1)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_nothing_to_link(spark, rows):
+    check_join(jaccard.similar_pairs(documents(spark, rows)), rows, 0.75, 5)
     assert tuples(jaccard.near_duplicate_groups(documents(spark, rows))) == all_pairs(rows, 0.75, 5)
 
 
