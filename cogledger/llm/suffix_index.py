@@ -15,11 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cogledger.llm import arrays, corpus, words
 from cogledger.sources.scratch import ScratchTable
+from cogledger.sources.store import Commit, Store
 
 PREFIX_BYTES = 24
 
@@ -57,13 +58,28 @@ _GROWTH = 1.5
 
 
 class Level(NamedTuple):
-    table: ScratchTable
+    """The pages of ``size`` suffixes, and the matches of the batch that was merged in last."""
+
+    rows: DataFrame
     size: int
+    scratch: ScratchTable | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, scratch: ScratchTable | None = None) -> "Level":
+        return cls(rows, rows.select(F.sum("size")).first()[0] or 0, scratch)
 
     @classmethod
     def write(cls, pages: DataFrame) -> "Level":
         table = ScratchTable(pages, "suffix-level")
-        return cls(table, table.rows.select(F.sum("size")).first()[0] or 0)
+        return cls.of(table.rows, table)
+
+    @property
+    def matches(self) -> DataFrame:
+        return self.rows.where("size IS NULL").drop("size", "entries", "samples")
+
+    def drop(self) -> None:
+        if self.scratch:
+            self.scratch.drop()
 
 
 class SuffixIndex:
@@ -98,25 +114,28 @@ class SuffixIndex:
                 yield from _pages(np.sort(entries)).to_batches()
 
         runs = [*self.levels, Level.write(texts.mapInArrow(sort_suffixes, _PAGE_SCHEMA))]
-        staying = len(self.levels)
-        while staying and runs[staying - 1].size <= _GROWTH * sum(n for _, n in runs[staying:]):
+        staying, sizes = len(self.levels), [run.size for run in runs]
+        while staying and sizes[staying - 1] <= _GROWTH * sum(sizes[staying:]):
             staying -= 1
-        merged = Level.write(self._merge_scan(runs, staying))
+        merged = self._write_level(self._merge_scan(runs, staying), staying)
         for run in runs[staying:]:
-            run.table.drop()
+            run.drop()
         self.levels[staying:] = [merged]
-        matches = merged.table.rows.where("size IS NULL").drop("size", "entries", "samples")
-        return ScratchTable(matches, "long-matches").rows
+        return ScratchTable(merged.matches, "long-matches").rows
 
     def drop(self) -> None:
-        """Remove the levels. The matches that were returned stay readable."""
-        while self.levels:
-            self.levels.pop().table.drop()
+        """Remove the levels that are not stored. The matches that were returned stay readable."""
+        while self.levels and self.levels[-1].scratch:
+            self.levels.pop().drop()
+
+    def _write_level(self, rows: DataFrame, staying: int) -> Level:
+        """Write the level that takes the place of all but the ``staying`` oldest."""
+        return Level.write(rows)
 
     def _merge_scan(self, runs: list[Level], staying: int) -> DataFrame:
         """The matches of the last run, and the pages of all but the ``staying`` oldest as one."""
         newest = len(runs) - 1
-        numbered = (run.table.rows.withColumn("run", F.lit(at)) for at, run in enumerate(runs))
+        numbered = (run.rows.withColumn("run", F.lit(at)) for at, run in enumerate(runs))
         pages = (rows.where("size > 0").select("run", "entries", "samples") for rows in numbered)
         pages = reduce(DataFrame.union, pages)
         bounds = _range_bounds(pages, sum(run.size for run in runs), self.entries_per_task)
@@ -142,6 +161,44 @@ class SuffixIndex:
         return ranges.applyInArrow(scan, f"{_PAGE_SCHEMA}, {_MATCH_SCHEMA}")
 
 
+class StoredSuffixIndex(SuffixIndex):
+    """An index that lives in a folder, so that later runs match their batches against it.
+
+    Each batch is one commit: a run that stops leaves the levels as they were, and of two runs at
+    once the second fails. A missing folder is an empty index, and each ``min_length`` has its own.
+    Levels that were merged away stay in the folder, but are not read again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_length: int = 100,
+        entries_per_task: int = 500_000,
+    ):
+        super().__init__(min_length, entries_per_task)
+        schemas = {"levels": f"{_PAGE_SCHEMA}, {_MATCH_SCHEMA}"}
+        self._store = Store(spark, f"{folder}/windows-of-{min_length}", schemas)
+        self._n_batches = self._store.version()
+        self.levels = [self._read_level(commit) for commit in self._store.live_commits()]
+
+    @property
+    def n_batches(self) -> int:
+        """Where a stopped run goes on. A batch that is added again would repeat itself whole."""
+        return self._n_batches
+
+    def _write_level(self, rows: DataFrame, staying: int) -> Level:
+        with self._store.transaction(keep=staying) as change:
+            if self._store.version() != self._n_batches:
+                raise RuntimeError("another run has added a batch; open the index again")
+            change.write(levels=rows)
+        self._n_batches += 1
+        return self._read_level(change.commit)
+
+    def _read_level(self, commit: Commit) -> Level:
+        return Level.of(self._store.written("levels", [commit]).drop("commit"))
+
+
 def _range_bounds(pages: DataFrame, entries: int, entries_per_range: int) -> np.ndarray:
     ranges = corpus.parts_for(pages.sparkSession, entries, entries_per_range)
     wanted = min(_SAMPLES_PER_RANGE * ranges, _MOST_SAMPLES)

@@ -1,9 +1,11 @@
 import random
 import re
 
+import pytest
+
 from cogledger.llm import corpus
 from cogledger.llm.repeats import cut_spans, remove_repeats, repeated_spans
-from cogledger.llm.suffix_index import SuffixIndex
+from cogledger.llm.suffix_index import StoredSuffixIndex, SuffixIndex
 from tests.llm.support import awkward_rows, by_id, documents, prose
 
 
@@ -54,5 +56,24 @@ def test_levels_merge_like_a_binary_counter_whatever_the_order_of_ids(spark, tig
     assert sorted(map(tuple, result.collect())) == window_by_window(rows, 40)
 
 
+def test_a_stored_index_matches_each_run_s_batch_against_all_earlier_ones(spark, tmp_path):
+    rows = [(doc_id, text + " ".join(prose(900, -doc_id - 1))) for doc_id, text in patchwork(45)]
+    texts, stale = corpus.texts_by_id(documents(spark, rows)), StoredSuffixIndex(spark, tmp_path)
+    matches, depths = [], []
+    for _ in range(3):
+        index = StoredSuffixIndex(spark, tmp_path)
+        matches.append(index.add(texts.where(f"doc_id DIV 15 = {index.n_batches}")))
+        index.drop()
+        depths.append(len(index.levels))
+    with pytest.raises(RuntimeError, match="another run"):
+        stale.add(texts.limit(1))
+
+    reopened = StoredSuffixIndex(spark, tmp_path)
+    assert depths == [1, 1, 2] and reopened.n_batches == 3
+    found = matches[0].union(matches[1]).union(reopened.levels[-1].matches)
+    result = cut_spans(texts, repeated_spans(texts, found, 100))
+    assert sorted(map(tuple, result.collect())) == window_by_window(rows, 100)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
