@@ -10,13 +10,14 @@ trigrams, with their training counts, to the shards of their contexts, and gets
 Tokens are lower-cased words and an end token, which is also the context of a first word.
 """
 
+import json
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cogledger.llm import arrays, corpus, vocabulary
@@ -25,6 +26,7 @@ from cogledger.llm.vocabulary import UNKNOWN, TokenBlocks, Unigrams
 from cogledger.session import broadcast_by_value, scratch_path
 from cogledger.sources import filesystem
 from cogledger.sources.scratch import ScratchTable
+from cogledger.sources.store import save
 
 _TRIGRAM_SCHEMA = f"{corpus.ROUTES}, first binary, second binary, third binary, counts binary"
 _ANSWER_SCHEMA = f"{corpus.ROUTES}, codes binary"
@@ -89,19 +91,23 @@ class _Common(NamedTuple):
 
 
 def fit_and_score(
-    documents: DataFrame, learn_from: Column, options: ModelOptions = ModelOptions()
+    documents: DataFrame,
+    learn_from: Column,
+    options: ModelOptions = ModelOptions(),
+    model_folder: str | None = None,
 ) -> tuple[LanguageModel, DataFrame]:
     """Learn from the rows where a condition holds, and score all rows as ``score`` does.
 
-    With nothing to learn from, every token is the unknown word and all scores are 0.
+    With nothing to learn from, every token is the unknown word and all scores are 0. If a
+    ``model_folder`` is given, which must not exist yet, ``load_model`` finds the model there.
     """
     spark = documents.sparkSession
+    root = filesystem.make_task_folder(spark, model_folder or scratch_path(spark, "ngram-tries"))
     blocks = vocabulary.tokenize(documents, learn_from, options.block_bytes)
     words, unigrams = vocabulary.count_words(blocks)
     blocks = vocabulary.encode(blocks, words)
     layout = _plan_shards(blocks, unigrams, options.shard_tokens)
-    folder = filesystem.make_task_folder(spark, scratch_path(spark, "ngram-tries"))
-    shared = broadcast_by_value(spark, _Common(unigrams, layout, folder, options))
+    shared = broadcast_by_value(spark, _Common(unigrams, layout, root, options))
 
     def build_and_answer(shard: pa.Table, parcels: pa.Table) -> pa.Table:
         return _answers(shard["part"][0].as_py(), parcels, shared.value, build=True)
@@ -112,7 +118,26 @@ def fit_and_score(
         .cogroup(corpus.by_part(_send_trigrams(blocks, shared), layout.shards))
         .applyInArrow(build_and_answer, _ANSWER_SCHEMA)
     )
-    return LanguageModel(words, unigrams, layout, folder, options), _scores(blocks, answers, shared)
+    scores = _scores(blocks, answers, shared)
+    if model_folder:
+        words = save(words, f"{model_folder}/words")
+        # The header comes last, so a model that has one is whole.
+        header = json.dumps([unigrams, layout, options], default=lambda numbers: numbers.tolist())
+        filesystem.claim(spark, f"{model_folder}/header", header)
+    return LanguageModel(words, unigrams, layout, root, options), scores
+
+
+def load_model(spark: SparkSession, model_folder: str) -> LanguageModel:
+    """Open a model that ``fit_and_score`` has finished writing. Its folder may have been moved."""
+    header = filesystem.read_text(spark, f"{model_folder}/header")
+    if header is None:
+        raise FileNotFoundError(f"no finished model in {model_folder}")
+    unigrams, layout, options = (
+        kind._make(np.array(value, np.int64) if isinstance(value, list) else value for value in row)
+        for kind, row in zip((Unigrams, ShardLayout, ModelOptions), json.loads(header))
+    )
+    words = spark.read.parquet(filesystem.literal(f"{model_folder}/words"))
+    return LanguageModel(words, unigrams, layout, filesystem.task_uri(spark, model_folder), options)
 
 
 def score(model: LanguageModel, documents: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cogledger.llm.language_model import ModelOptions, fit_and_score, score
+from cogledger.llm.language_model import ModelOptions, fit_and_score, load_model, score
 from cogledger.llm.ngram_trie import ABSENT, LOG_STEP, TrigramTrie, mapped_trie, quantise
 from tests.llm.support import awkward_rows, documents, lower_words, prose
 from tests.support import tuples
@@ -68,17 +68,24 @@ def test_a_mapped_trie_finds_exactly_what_it_holds(tmp_path):
         assert trie.look_up(*asked.T).tolist() == expected
 
 
-def test_scores_equal_a_dictionary_model_also_with_a_hot_context(spark):
+def test_scores_equal_a_dictionary_model_also_with_a_hot_context(spark, tmp_path):
     rows = [(doc_id, " ".join(prose(doc_id % 60, doc_id % 150))) for doc_id in range(300)]
     rows += [(400 + at, " ".join(f"So it {word}" for word in prose(150, -at))) for at in range(30)]
     rows += awkward_rows(1000)
     training = [row for row in rows if row[0] is not None and row[0] % 4]
-    model, scored = fit_and_score(documents(spark, rows), F.col("doc_id") % 4 != 0, OPTIONS)
+    folder = str(tmp_path / "a model")
+    model, scored = fit_and_score(documents(spark, rows), F.col("doc_id") % 4 != 0, OPTIONS, folder)
     assert model.layout.shards > 5 and model.layout.spreads.max() > 1
     assert_scores(scored, training, rows)
 
     later = [(1, "so it goes with unseen words"), (2, rows[310][1]), (3, None)]
     assert_scores(score(model, documents(spark, later)), training, later)
+    assert_scores(score(load_model(spark, folder), documents(spark, later)), training, later)
+
+
+def test_an_unfinished_model_is_not_opened(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "two words")]])
