@@ -21,40 +21,45 @@ from cogledger.operators.sizing import lookup
 HAS_EXTRA_COLON = "substring_index(token, ':', 2) != token"
 
 _CONTEXT = ("force", "ig_date", "ig_tick")
+_READINGS = ("field_no", "data_type", "data_subtype", "data_name", "value")
 _WHEREABOUTS = ("line_pos", "token")
 _FIELDS_BEFORE_TOKENS = {"log": 3, "tech": 1}
 
 
 @dataclass(frozen=True)
 class Parsed:
-    """Some lines and their data tokens, each with a ``source`` and a ``reason`` if rejected."""
+    """One row per data token, and one per rejected line, whose ``token`` is null.
 
-    lines: DataFrame
-    tokens: DataFrame
+    Each has a ``source``, and a ``reason`` if it is rejected. Every view of them reads a line once.
+    """
+
+    rows: DataFrame
+
+    @property
+    def tokens(self) -> DataFrame:
+        """One row per data token, accepted or not."""
+        return self.rows.where("token IS NOT NULL")
 
     @property
     def facts(self) -> DataFrame:
         """One row per accepted token, with its ``field_no`` and the fields of a fact."""
-        return _accepted(self.tokens).drop("token", "line")
+        return _accepted(self.rows).drop("token", "line")
 
     @property
     def quarantine(self) -> DataFrame:
         """One row per rejected ``token`` with its whole ``line``, and one per rejected line."""
-        lines = self.lines.drop(*_CONTEXT, "research", "tokens").withColumn("token", F.lit(None))
-        return self.tokens.select(*lines.columns).union(lines).where("reason IS NOT NULL")
+        return self.rows.where("reason IS NOT NULL").drop(*_CONTEXT, *_READINGS)
 
     @property
     def rejections(self) -> DataFrame:
         """The same with either the line or the token, so it grows no faster than the input."""
-        return self.quarantine.withColumn("line", F.expr("if(token IS NULL, line, NULL)"))
+        return self.quarantine.withColumn("line", _rejected_line())
 
     @property
     def outcomes(self) -> DataFrame:
-        """The facts and, with a ``reason``, the rejections, from one pass over the tokens."""
+        """The facts and, with a ``reason``, the rejections."""
         if_rejected = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in _WHEREABOUTS}
-        tokens = self.tokens.drop("line").withColumns(if_rejected)
-        lines = self.lines.drop(*_CONTEXT, "research", "tokens").where("reason IS NOT NULL")
-        return tokens.unionByName(lines, allowMissingColumns=True)
+        return self.rows.withColumns({**if_rejected, "line": _rejected_line()})
 
 
 def check_log_lines(lines: DataFrame) -> DataFrame:
@@ -142,16 +147,14 @@ def tech_edges(tech_lines: DataFrame) -> DataFrame:
 
 def parse_logs(log_lines: DataFrame) -> Parsed:
     """Flatten history logs: ``name:value`` is split, and a bare value is named after its type."""
-    lines = check_log_lines(log_lines)
     reason = _first_of(
         no_type="data_type IS NULL", no_subtype="data_subtype IS NULL", bad_pair=HAS_EXTRA_COLON
     )
     fields = {
         "data_name": F.expr("if(contains(token, ':'), substring_index(token, ':', 1), data_type)"),
         "value": F.substring_index("token", ":", -1),
-        "reason": reason,
     }
-    return Parsed(lines, data_tokens(_accepted(lines), "log").withColumns(fields))
+    return _parsed(check_log_lines(log_lines), "log", fields, reason)
 
 
 def parse_tech(tech_lines: DataFrame, logs: DataFrame, key: Sequence[str] = IMPORT) -> Parsed:
@@ -160,27 +163,33 @@ def parse_tech(tech_lines: DataFrame, logs: DataFrame, key: Sequence[str] = IMPO
     A tech file has no force or clock, so its facts take those of the last of the log records, in
     file order, that have the same ``key``. Without such a record they are rejected.
     """
-    lines = check_tech_lines(tech_lines)
+    lines = check_tech_lines(tech_lines).withColumnRenamed("research", "data_name")
     last_line = F.max_by(F.struct(*_CONTEXT), "line_pos").alias("last")
     contexts = logs.groupBy(*key).agg(last_line).select(*key, "last.*")
-    records = lookup(_accepted(lines), contexts, key, "left", spread_by=["line_pos"])
-    fields = {
-        "data_subtype": _tech_subtype(),
-        "value": F.col("token"),
-        "reason": _first_of(no_type="data_type IS NULL", no_context="ig_tick IS NULL"),
-    }
-    tokens = data_tokens(records, "tech").withColumnRenamed("research", "data_name")
-    return Parsed(lines, tokens.withColumns(fields))
+    lines = lookup(lines, contexts, key, "left", spread_by=["line_pos"])
+    fields = {"data_subtype": _tech_subtype(), "value": F.col("token")}
+    reason = _first_of(no_type="data_type IS NULL", no_context="ig_tick IS NULL")
+    return _parsed(lines, "tech", fields, reason)
 
 
 def parse_imports(
     log_lines: DataFrame, tech_lines: DataFrame, key: Sequence[str] = IMPORT
 ) -> Parsed:
     """Flatten both files of many imports. Repeated lines and tokens give repeated facts."""
-    logs = parse_logs(log_lines)
-    tech = parse_tech(tech_lines, _accepted(logs.lines), key)
-    lines = logs.lines.unionByName(tech.lines, allowMissingColumns=True)
-    return Parsed(lines, logs.tokens.unionByName(tech.tokens))
+    tech = parse_tech(tech_lines, log_records(log_lines), key)
+    return Parsed(parse_logs(log_lines).rows.unionByName(tech.rows))
+
+
+def _parsed(lines: DataFrame, source: str, fields: dict[str, Column], reason: Column) -> Parsed:
+    """Give the tokens of checked lines their fields. A rejected line goes along as one token."""
+    is_read = F.isnull("reason")
+    lines = lines.withColumn("tokens", F.when(is_read, F.col("tokens")).otherwise("?"))
+    outcome = {"token": F.when(is_read, F.col("token")), "reason": F.coalesce("reason", reason)}
+    return Parsed(data_tokens(lines, source).withColumns(fields | outcome))
+
+
+def _rejected_line() -> Column:
+    return F.when(F.isnull("token"), F.col("line"))
 
 
 def _first_of(**conditions: str) -> Column:

@@ -107,6 +107,12 @@ def test_logs_are_parsed_once_for_a_load_and_for_balances(spark, sample_dir, pla
     assert "posexplode" not in plan_of(JOBS["logs_to_balances"](spark, sample_dir))
 
 
+@pytest.mark.parametrize("view", ["outcomes", "quarantine"])
+def test_rejected_lines_take_no_scan_of_their_own(spark, odd_dir, plan_of, view):
+    logs, tech = (read_table(spark, odd_dir, name) for name in ("log_lines", "tech_lines"))
+    assert plan_of(getattr(parse_imports(logs, tech), view)).count("FileScan") == 2
+
+
 def test_rows_are_numbered_without_gaps_through_any_ties(spark, skewed):
     rows = skewed.selectExpr("key", "sign(value) AS value")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
