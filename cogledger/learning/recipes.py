@@ -13,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cogledger.model import FORCE, MATERIAL_TYPES
 from cogledger.operators.counters import rates
-from cogledger.operators.sizing import lookup, measure, pin, spread
+from cogledger.operators.sizing import Measured, lookup, measure, pin, spread
 from cogledger.session import ship_by_value
 
 ship_by_value(__name__)
@@ -35,13 +35,13 @@ _MIN_INTERVALS = 10
 _PRECISION = 1e-4
 
 _SUMS_SCHEMA = (
-    "ingredient long, lot long, products array<long>, intervals array<long>, gram array<double>, "
-    "moments array<double>, rows long, misfit double"
+    "ingredient long, products array<long>, intervals array<long>, gram array<double>, "
+    "moments array<double>, rows long, misfit double, quantities array<double>"
 )
 _FIT_SCHEMA = (
-    "ingredient long, lots array<long>, products array<long>, intervals array<long>, "
-    "quantities array<double>, errors array<double>"
+    "ingredient long, products array<long>, intervals array<long>, quantities array<double>"
 )
+_ERRORS_SCHEMA = "ingredient long, errors array<double>"
 
 
 def infer_recipes(latest: DataFrame, least_evidence: float = 4.0) -> DataFrame:
@@ -59,15 +59,15 @@ def infer_recipes(latest: DataFrame, least_evidence: float = 4.0) -> DataFrame:
         )
     )
     lots = pin(_lots(_trusted(gains)))
-    fits = lots.select("ingredient", F.array("lot").alias("lots"))
-    fits = fits.withColumns({"products": F.lit([0]), "quantities": F.lit([0.0])})
+    nothing = {"products": F.lit([0]), "quantities": F.lit([0.0])}
+    fits = measure(lots.select("ingredient").distinct().withColumns(nothing))
     # Residuals below a blur count alike. Starting wide and narrowing it takes far fewer passes.
     for blur in np.geomspace(1, _PRECISION, _PASSES):
-        fits = _refit(lots, fits, float(blur))
-    errors = _refit(lots, fits, blur=None).select("ingredient", "errors")
+        fits = measure(_summed(lots, fits, float(blur)).applyInPandas(_solve, _FIT_SCHEMA))
+    errors = _summed(lots, fits, blur=None).applyInPandas(_errors, _ERRORS_SCHEMA)
 
     pairs = F.inline(F.arrays_zip("products", "quantities", "errors", "intervals"))
-    found = fits.drop("errors").join(errors, "ingredient").select("ingredient", pairs)
+    found = fits.rows.join(pin(errors), "ingredient").select("ingredient", pairs)
     found = found.where(F.col("quantities") >= least_evidence * F.col("errors"))
     found = found.toDF("ingredient_id", "product_id", "quantity", "standard_error", "intervals")
     items = measure(gains.select("item", "data_type", "data_name").distinct())
@@ -112,15 +112,14 @@ def _lots(gains: DataFrame) -> DataFrame:
     )
 
 
-def _refit(lots: DataFrame, fits: DataFrame, blur: float | None) -> DataFrame:
+def _summed(lots: DataFrame, fits: Measured, blur: float | None) -> GroupedData:
     """One pass. Without a ``blur`` all rows weigh the same, which gives the errors of the fit."""
 
     def sum_lots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (pd.DataFrame(_sums(lot, blur) for lot in frame.itertuples()) for frame in frames)
 
-    so_far = fits.select("ingredient", F.explode("lots").alias("lot"), "products", "quantities")
-    sums = lots.join(so_far, ["ingredient", "lot"]).mapInPandas(sum_lots, _SUMS_SCHEMA)
-    return pin(spread(sums, "ingredient").groupBy("ingredient").applyInPandas(_solve, _FIT_SCHEMA))
+    paired = lookup(lots, fits, ["ingredient"], spread_by=["lot"])
+    return spread(paired.mapInPandas(sum_lots, _SUMS_SCHEMA), "ingredient").groupBy("ingredient")
 
 
 def _sums(lot: tuple, blur: float | None) -> tuple:
@@ -131,40 +130,52 @@ def _sums(lot: tuple, blur: float | None) -> tuple:
     scale = np.maximum(lot.used, made.max(axis=1))
     made, used = made / scale[:, None], lot.used / scale
     known = dict(zip(lot.products, lot.quantities))
-    excess = used - made @ [known.get(product, 0) for product in products]
+    quantities = np.array([known.get(product, 0.0) for product in products])
+    excess = used - made @ quantities
     side = np.where(excess > 0, _QUANTILE, 1 - _QUANTILE)
     trusted = made.T * (side / np.maximum(abs(excess), blur) if blur else 1)
     sums = (trusted @ made).ravel(), trusted @ used, len(used), abs(excess).sum()
-    return lot.ingredient, lot.lot, products, intervals, *sums
+    return lot.ingredient, products, intervals, *sums, quantities
 
 
-def _solve(lots: pd.DataFrame) -> pd.DataFrame:
-    """Add up an ingredient's lots, and solve without negative slopes by block pivoting."""
+def _added(lots: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """An ingredient's products, with their intervals, normal equations and quantities so far."""
     products = np.unique(np.concatenate(lots["products"].tolist()))
     size = len(products)
-    gram, moments, intervals = np.zeros((size, size)), np.zeros(size), np.zeros(size, int)
+    gram, intervals = np.zeros((size, size)), np.zeros(size, int)
+    moments, quantities = np.zeros((2, size))
     for lot in lots.itertuples():
         at = np.searchsorted(products, lot.products)
         gram[np.ix_(at, at)] += lot.gram.reshape(len(at), -1)
         moments[at] += lot.moments
         intervals[at] += lot.intervals
+        quantities[at] = lot.quantities
     gram += np.diag(1e-9 * gram.diagonal() + 1e-300)
+    return products, intervals, gram, moments, quantities
 
-    def inverse(chosen: np.ndarray) -> np.ndarray:
-        return np.linalg.inv(gram[np.ix_(chosen, chosen)])
 
-    free = fitted = intervals >= _MIN_INTERVALS
+def _solve(lots: pd.DataFrame) -> pd.DataFrame:
+    """Solve without negative slopes by block pivoting, starting from the last pass's products."""
+    products, intervals, gram, moments, earlier = _added(lots)
+    fitted = intervals >= _MIN_INTERVALS
+    free = earlier > 0 if earlier.any() else fitted
     for _ in range(_PIVOTS):
-        slopes = np.zeros(size)
-        slopes[free] = inverse(free) @ moments[free]
+        slopes = np.zeros(len(products))
+        slopes[free] = np.linalg.solve(gram[np.ix_(free, free)], moments[free])
         misplaced = fitted & np.where(free, slopes < 0, moments > gram @ slopes)
         if not misplaced.any():
             break
         free = free ^ misplaced
+    return pd.DataFrame([(lots["ingredient"].iloc[0], products, intervals, np.maximum(slopes, 0))])
+
 
-    errors, spare_rows = np.full(size, np.inf), lots["rows"].sum() - fitted.sum()
+def _errors(lots: pd.DataFrame) -> pd.DataFrame:
+    """The standard error of each product's quantity; infinite where there are too few intervals."""
+    products, intervals, gram, _, _ = _added(lots)
+    fitted = intervals >= _MIN_INTERVALS
+    errors, spare_rows = np.full(len(products), np.inf), lots["rows"].sum() - fitted.sum()
     if spare_rows >= _MIN_INTERVALS:
         noise = max(lots["misfit"].sum() / spare_rows, _PRECISION)
-        errors[fitted] = noise * np.sqrt(abs(inverse(fitted).diagonal()))
-    fit = lots["lot"].to_numpy(), products, intervals, np.maximum(slopes, 0), errors
-    return pd.DataFrame([(lots["ingredient"].iloc[0], *fit)])
+        variances = np.linalg.inv(gram[np.ix_(fitted, fitted)]).diagonal()
+        errors[fitted] = noise * np.sqrt(abs(variances))
+    return pd.DataFrame([(lots["ingredient"].iloc[0], errors)])
