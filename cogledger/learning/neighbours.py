@@ -2,9 +2,10 @@
 
 Forces are sorted by the items that they make most of and cut into cells of a fixed size, so like
 meets like and no crowd of equal profiles can overfill a cell. Runs of cells form a tree, whose
-nodes know the range of each name's weight below them. Each force searches its own cell first. It
-then descends only into nodes that could beat its worst match by more than the tolerance. So every
-similarity found is exact, and at most the tolerance below that of the true neighbour in its place.
+nodes know the range of each name's weight below them. Each force first searches its own cell and
+the near edges of the two beside it. It then descends only into nodes that could beat its worst
+match by more than the tolerance. So every similarity found is exact, and at most the tolerance
+below that of the true neighbour in its place.
 """
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -23,6 +24,7 @@ _MATCH_SCHEMA = (
 _PROFILE = (*FORCE, "names", "weights")
 _BRANCHES = 8
 _WEIGHT_STEPS = 16
+_EDGE_SHARE = 1 / 8
 _SPARE_CELL = -1
 # A force with a poor match first visits the most promising cells, which rules most others out.
 _POOR_MATCH = 0.95
@@ -35,19 +37,15 @@ def similar_forces(
     """The ``places`` most similar forces of other games, by the cosine of their profiles."""
     unit = profiles(latest).withColumn("weights", unit_length(F.col("shares")))
     members, count, _ = measure(_in_cells(unit.select(*_PROFILE), cell_size))
-    levels = []
-    while not levels or cell_size * _BRANCHES ** len(levels) < count:
-        nodes = members.withColumn("cell", quotient("cell", _BRANCHES ** len(levels)))
-        levels.insert(0, measure(_ranges(nodes)))
-
     at_home = members.withColumn("lot", F.lit(0))
-    matches = pin(_search(at_home, at_home, places))
-    hosts = members.unionByName(_spares(members, places))
+    matches = pin(_search(at_home, _with_edges(at_home, count, cell_size), places))
+    hosts, levels = members.unionByName(_spares(members, places)), None
     for most_nodes, below in ((_FIRST_VISITS, _POOR_MATCH), (None, 1)):
         standing = _standing(members, matches, places, tolerance)
         seekers, seeking, _ = measure(standing.where(F.col("to_beat") < below))
         if not seeking:
             continue
+        levels = levels or _tree(members, count, cell_size)
         short = seekers.where("short").withColumn("cell", F.lit(_SPARE_CELL))
         visitors = seekers.join(_prospects(seekers, levels, most_nodes), list(FORCE))
         visitors, visits, _ = measure(visitors.unionByName(short).select(*_PROFILE, "cell"))
@@ -62,7 +60,23 @@ def _in_cells(forces: DataFrame, size: int) -> DataFrame:
     # Among like forces the games are mixed, since a force may not match its own.
     order = {"outline": F.arrays_zip("names", steps), "mixed": F.xxhash64(*FORCE)}
     numbered = number_rows(forces.withColumns(order), [], list(order), "number")
-    return numbered.select(*_PROFILE, quotient("number", size).alias("cell"))
+    return numbered.select(*_PROFILE, "number", quotient("number", size).alias("cell"))
+
+
+def _with_edges(members: DataFrame, count: int, size: int) -> DataFrame:
+    """Copy each end of a cell into the next cell, as a cut may part a few from their like."""
+    number, edge = F.col("number"), int(size * _EDGE_SHARE)
+    ends = F.greatest(number - edge, F.lit(0)), F.least(number + edge, F.lit(count - 1))
+    return members.withColumn("cell", F.explode(F.sequence(*(F.floor(end / size) for end in ends))))
+
+
+def _tree(members: DataFrame, count: int, cell_size: int) -> list[Measured]:
+    """The ranges of the nodes at each level, from below the root down to the cells."""
+    levels = []
+    while not levels or cell_size * _BRANCHES ** len(levels) < count:
+        nodes = members.withColumn("cell", quotient("cell", _BRANCHES ** len(levels)))
+        levels.insert(0, measure(_ranges(nodes)))
+    return levels
 
 
 def _standing(members: DataFrame, found: DataFrame, places: int, tolerance: float) -> DataFrame:

@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cogledger.learning import cell_search, forecast, next_research, recipes
+from cogledger.learning import cell_search, forecast, neighbours, next_research, recipes
 from cogledger.learning.evaluation import recorded_metrics
 from cogledger.learning.launches import predict_launches
 from cogledger.learning.neighbours import similar_forces
 from cogledger.learning.playstyles import playstyles
 from cogledger.learning.profiles import profiles as profiles_of
+from cogledger.operators import sizing
 from cogledger.plans.inputs import latest_facts
 from cogledger.plans.learning import queries
 from cogledger.plans.statements import statement
@@ -99,6 +100,30 @@ def test_a_crowd_of_equal_forces_finds_forces_it_shares_nothing_with(spark):
     assert found == [("big", 0.0)] * 90 + [(f"small{n}", 0.0) for n in range(3) for _ in range(5)]
 
 
+def test_the_search_s_work_grows_in_proportion_to_the_forces(spark, monkeypatch):
+    joined, search = [], neighbours._search
+
+    def counted_lookup(*arguments, **options):
+        rows = sizing.lookup(*arguments, **options)
+        joined[-1] += rows.count()
+        return rows
+
+    def counted_search(visitors, hosts, places):
+        joined[-1] += visitors.count()
+        return search(visitors, hosts, places)
+
+    monkeypatch.setattr(neighbours, "lookup", counted_lookup)
+    monkeypatch.setattr(neighbours, "_search", counted_search)
+    shared = facts(spark, [fact("SOLID/INPUT", name, "1") for name in ("cog", "rod", "lens")])
+    amount = (F.pmod(F.xxhash64("game_name", "data_name"), F.lit(1000)) + 1).cast("string")
+    for forces in (4000, 64_000):
+        games = F.explode(F.sequence(F.lit(1), F.lit(forces)).cast("array<string>"))
+        joined.append(0)
+        found = similar_forces(shared.withColumn("game_name", games).withColumn("value", amount))
+        assert found.count() == 5 * forces
+    assert joined[1] <= 1.25 * 16 * joined[0]
+
+
 def test_styles_are_nearly_as_tight_as_the_best_of_ten_runs(spark, large_sample_dir):
     profiles = true_profiles(large_sample_dir)
     cost = check_styles(queries.playstyle_clusters(spark, large_sample_dir), profiles)
