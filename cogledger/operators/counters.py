@@ -2,16 +2,19 @@
 
 A reloaded save or a doubled import logs one tick several times. A *reading* is the greatest number
 logged for a counter at a tick, so every report built on these series is blind to repeats. Null
-values are left out. Repeats collapse in the partial aggregate, before anything is shuffled.
+values are left out. Series are shuffled once, by game day, which is how ``ordered`` works on them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cogledger.functions.kinds import Names, all_present, has_value
-from cogledger.functions.numbers import number
-from cogledger.model import COUNTER, SIDES, STOCK, TICKS_PER_MINUTE
+from cogledger.functions.numbers import number, quotient
+from cogledger.model import COUNTER, SIDES, STOCK, TICKS_PER_DAY, TICKS_PER_MINUTE
 from cogledger.operators.ordered import steps
+from cogledger.operators.sizing import divide
 
 
 def amounts(facts: DataFrame, types: Names, subtypes: Names | None = None) -> DataFrame:
@@ -23,8 +26,7 @@ def amounts(facts: DataFrame, types: Names, subtypes: Names | None = None) -> Da
 
 def readings(latest: DataFrame, types: Names, subtypes: Names = SIDES) -> DataFrame:
     """One ``amount`` per counter and tick."""
-    by_tick = amounts(latest, types, subtypes).groupBy(*COUNTER, "ig_tick")
-    return by_tick.agg(F.max("amount").alias("amount"))
+    return _by_tick(amounts(latest, types, subtypes), COUNTER, F.max("amount").alias("amount"))
 
 
 def final_amount() -> Column:
@@ -49,7 +51,13 @@ def rates(latest: DataFrame, types: Names, subtypes: Names = SIDES) -> DataFrame
 def stocks(latest: DataFrame, types: Names) -> DataFrame:
     """The INPUT reading less the OUTPUT reading of each name, at every tick that has both."""
     made, used = (F.max(F.when(F.col("data_subtype") == side, F.col("amount"))) for side in SIDES)
-    by_tick = amounts(latest, types, SIDES).groupBy(*STOCK, "ig_tick")
-    paired = by_tick.agg(made.alias("input_amount"), used.alias("output_amount"))
+    sides = made.alias("input_amount"), used.alias("output_amount")
+    paired = _by_tick(amounts(latest, types, SIDES), STOCK, *sides)
     stock = F.col("input_amount") - F.col("output_amount")
     return paired.withColumn("stock", stock).where(F.col("stock").isNotNull())
+
+
+def _by_tick(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    day = quotient("ig_tick", TICKS_PER_DAY)
+    days = divide(rows.select(*COUNTER, "ig_tick", "amount"), *STOCK, day).withColumn("_day", day)
+    return days.groupBy(*keys, "ig_tick", "_day").agg(*aggregates).drop("_day")

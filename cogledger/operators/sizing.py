@@ -5,6 +5,7 @@ one row per game, still grow with the data. So nothing is broadcast or held in a
 a guess: it is measured first, and there is always a second way for what is too large.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,9 @@ from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField,
 from cogledger import settings
 from cogledger.session import shared_folder
 
+_SAMPLED = 0.01
+_MOST_OVERLOAD = 4
+
 
 class Measured(NamedTuple):
     """Checkpointed rows with their number and their size in memory."""
@@ -67,6 +71,27 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def divide(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle rows into tasks of bounded size, ahead of groups and windows that include the keys.
+
+    Where nearly every row is a group, aggregating before the shuffle saves nothing, holds a whole
+    file split in memory and scrambles rows that would compress well. So the rows go first, and the
+    steps that follow need no shuffle. If a sample shows a hot key, the rows are dealt out evenly
+    instead, and its repeats collapse in many tasks before they meet.
+    """
+    spark = rows.sparkSession
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED, 0).groupBy("key").count()
+    ((total, most),) = sample.select(F.sum("count"), F.max("count")).fillna(0).collect()
+    needed = total / _SAMPLED / settings.ROWS_PER_TASK.of(spark)
+    # Beyond this many partitions, a task buffers all its output to sort it. That is put off.
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = math.ceil(max(min(needed, unbuffered), needed / _MOST_OVERLOAD))
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    if most / _SAMPLED > settings.ROWS_PER_KEY.of(spark):
+        return rows.repartition(tasks)
+    return rows.repartition(tasks, *keys)
+
+
 def lookup(
     rows: DataFrame,
     other: DataFrame | Measured,

@@ -22,6 +22,9 @@ BROADCAST_BYTES = Limit("spark.cogledger.broadcastBytes", 64 * 2**20)
 # How many rows of one join key a task may receive before the key is salted.
 ROWS_PER_KEY = Limit("spark.cogledger.rowsPerKey", 1_000_000)
 
+# How many rows a task should sort or group at once.
+ROWS_PER_TASK = Limit("spark.cogledger.rowsPerTask", 250_000)
+
 # The largest group that a task may hold in memory; larger groups are worked on with joins.
 GROUP_ROWS = Limit("spark.cogledger.groupRows", 200_000)
 

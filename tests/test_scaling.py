@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cogledger import settings
 from cogledger.model import SIDES
-from cogledger.operators import ordered, sizing
+from cogledger.operators import ordered, production, sizing
 from cogledger.operators.balances import balance
 from cogledger.operators.parsing import parse_imports
 from cogledger.plans.registry import all_jobs
@@ -42,6 +42,18 @@ def skewed(spark):
     )
 
 
+@pytest.fixture
+def many_facts(spark):
+    """20,000 facts of 200 forces, while a task is meant to take 500."""
+    rows = [
+        fact("SOLID/INPUT", "cog", str(1 + tick // 50), tick, force=str(force))
+        for force in range(200)
+        for tick in range(100)
+    ]
+    with configured(spark, {"spark.cogledger.rowsPerTask": 500}):
+        yield facts(spark, rows)
+
+
 def test_a_view_s_filter_and_columns_reach_the_scan(spark, sample_dir, plan_of):
     listing = plan_of(JOBS["unlocked_items"](spark, sample_dir))
     assert "EqualTo(data_type,UNLOCKED), EqualTo(data_subtype,SOLID)" in listing
@@ -79,6 +91,19 @@ def test_work_along_series_reads_the_facts_once(spark, sample_dir, plan_of, name
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_readings_and_their_runs_share_one_shuffle_into_bounded_tasks(many_facts, plan_of):
+    stalls = production.stalls(many_facts)
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan_of(stalls))
+    assert len(tasks) == 2 and int(tasks[-1]) >= 30
+    assert Counter(tuples(stalls, "start_tick", "readings")) == {(0, 50): 200, (50, 50): 200}
+
+
+def test_dividing_deals_out_a_hot_key(spark, tight_limits):
+    rows = sizing.divide(spark.range(20_000).selectExpr("0 AS key"), "key")
+    per_task = tuples(rows.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(per_task) == spark.sparkContext.defaultParallelism
+
+
 def test_a_much_repeated_fact_is_split_over_several_balance_tasks(spark, plan_of):
     rows = [fact(f"SOLID/{side}", str(n), "1") for side in ("INPUT", "OUTPUT") for n in range(40)]
     table = facts(spark, rows + [fact("SOLID/OUTPUT", "0", str(value)) for value in range(20_000)])
