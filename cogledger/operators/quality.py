@@ -8,6 +8,7 @@ from cogledger.functions.numbers import numeric_prefix
 from cogledger.model import COUNTER_TYPES, IMPORT, SIDES
 from cogledger.operators import parsing
 from cogledger.operators.balances import BALANCE_KEY
+from cogledger.operators.sizing import divide
 
 
 def balance_key_audit(facts: DataFrame) -> DataFrame:
@@ -19,14 +20,11 @@ def balance_key_audit(facts: DataFrame) -> DataFrame:
     def varies(on_side: Column) -> Column:
         return F.min(F.when(on_side, value)) != F.max(F.when(on_side, value))
 
-    groups = (
-        facts.where(is_kind(COUNTER_TYPES, SIDES))
-        .groupBy(*BALANCE_KEY)
-        .agg(
-            F.count_if(is_input).alias("inputs"),
-            F.count_if(is_output).alias("outputs"),
-            (varies(is_input) | varies(is_output)).alias("conflicting"),
-        )
+    sides = divide(facts.where(is_kind(COUNTER_TYPES, SIDES)), *IMPORT, "force", "ig_tick")
+    groups = sides.groupBy(*BALANCE_KEY).agg(
+        F.count_if(is_input).alias("inputs"),
+        F.count_if(is_output).alias("outputs"),
+        (varies(is_input) | varies(is_output)).alias("conflicting"),
     )
     inputs, outputs = F.col("inputs"), F.col("outputs")
     problem = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cogledger import settings
 from cogledger.model import SIDES
-from cogledger.operators import ordered, production, sizing
+from cogledger.operators import ordered, production, quality, sizing
 from cogledger.operators.balances import balance
 from cogledger.operators.parsing import parse_imports
 from cogledger.plans.registry import all_jobs
@@ -98,6 +98,12 @@ def test_readings_and_their_runs_share_one_shuffle_into_bounded_tasks(many_facts
     assert Counter(tuples(stalls, "start_tick", "readings")) == {(0, 50): 200, (50, 50): 200}
 
 
+def test_balance_keys_are_audited_in_tasks_of_bounded_size(many_facts):
+    by_task = quality.balance_key_audit(many_facts).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in by_task.collect()]
+    assert sum(counts) == 20_000 and max(counts) < 1000
+
+
 def test_dividing_deals_out_a_hot_key(spark, tight_limits):
     rows = sizing.divide(spark.range(20_000).selectExpr("0 AS key"), "key")
     per_task = tuples(rows.groupBy(F.spark_partition_id()).count(), "count")
