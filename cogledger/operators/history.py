@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cogledger.functions.kinds import is_tech_kind, is_tree_fact
-from cogledger.model import FACT_COLUMNS, IMPORT
-from cogledger.operators.sizing import lookup, pin
+from cogledger.model import FACT_COLUMNS, FORCE, IMPORT
+from cogledger.operators.sizing import divide, lookup, pin
 
 # What a fact says, as opposed to when it was imported.
 _CONTENT = tuple(name for name in FACT_COLUMNS if name != "date")
@@ -183,7 +183,9 @@ def compact(facts: DataFrame) -> DataFrame:
     latest import still holds the fact. ``restore`` is the way back.
     """
     imports = _imports(facts).select(*IMPORT, "import_no", "next_date")
-    held = facts.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
+    # All imports of a snapshot meet in one task, which counts copies and finds runs alike.
+    snapshots = divide(facts.select(*FACT_COLUMNS), *FORCE, "ig_tick")
+    held = snapshots.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
     held = lookup(held, imports, IMPORT, spread_by=["force", "ig_tick"], skewed_like=facts)
     gaps_before = F.col("import_no") - F.row_number().over(_by_date(*_CONTENT, "copies"))
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cogledger import settings
 from cogledger.model import SIDES
-from cogledger.operators import ordered, production, quality, sizing
+from cogledger.operators import history, ordered, production, quality, sizing
 from cogledger.operators.balances import balance
 from cogledger.operators.parsing import parse_imports
 from cogledger.plans.registry import all_jobs
@@ -104,6 +104,10 @@ def test_balance_keys_are_audited_in_tasks_of_bounded_size(many_facts):
     assert sum(counts) == 20_000 and max(counts) < 1000
 
 
+def test_compacting_a_history_shuffles_its_facts_once(many_facts, plan_of):
+    assert plan_of(history.compact(many_facts)).count("Exchange hashpartitioning") == 1
+
+
 def test_dividing_deals_out_a_hot_key(spark, tight_limits):
     rows = sizing.divide(spark.range(20_000).selectExpr("0 AS key"), "key")
     per_task = tuples(rows.groupBy(F.spark_partition_id()).count(), "count")
