@@ -108,6 +108,13 @@ def test_compacting_a_history_shuffles_its_facts_once(many_facts, plan_of):
     assert plan_of(history.compact(many_facts)).count("Exchange hashpartitioning") == 1
 
 
+def test_restoring_from_a_compacted_history_adds_no_shuffle(many_facts, plan_of):
+    imports = many_facts.select("game_name", "date").distinct()
+    restored = history.restore(history.compact(many_facts), imports)
+    assert plan_of(restored).count("Exchange hashpartitioning") == 1
+    assert tuples(restored) == tuples(many_facts)
+
+
 def test_dividing_deals_out_a_hot_key(spark, tight_limits):
     rows = sizing.divide(spark.range(20_000).selectExpr("0 AS key"), "key")
     per_task = tuples(rows.groupBy(F.spark_partition_id()).count(), "count")
