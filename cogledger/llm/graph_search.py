@@ -1,35 +1,48 @@
 """Greedy search of a neighbour graph, with all queries taking each step together.
 
-A query keeps a beam of the best nodes that it has met. In each step it follows the links of the
-best ones that it has not followed yet, sends its vector to where those nodes are stored, and takes
-in the ones that beat its beam. It rests when its whole beam has been followed.
+A query keeps a beam of the best nodes that it has met. In each step it names the best ones that it
+has not followed yet to the shards of the graph. A shard holds some nodes and the links that lead to
+them, and answers with those that beat the beam. A query rests when its whole beam is followed.
 """
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cogledger.llm import arrays, corpus
 from cogledger.llm.neighbour_graph import (
-    NODES_PER_TASK,
+    BUNDLE_SCHEMA,
     NeighbourGraph,
-    floor_of,
+    bundled,
     matrix,
     merged_lists,
     random_nodes,
+    unbundled,
     usable_vectors,
 )
-from cogledger.operators.sizing import lookup, measure, pin
+from cogledger.operators.sizing import lookup, measure
 from cogledger.sources.scratch import ScratchTable
 
 _STEPS_PER_BEAM = 2
-_VISITS_PER_TASK = 2_000_000
-_PRODUCTS_AT_ONCE = 4096
+_NODES_PER_SHARD = 2**16
+_COMPONENTS_PER_SHARD = 2**22
+_LINKS_PER_SHARD = 5_000_000
+_QUERY_BYTES_PER_TASK = 2**26
+_BEAM_NODES_PER_TASK = 500_000
+_FOLLOWED_AT_ONCE = 2**13
 _RECALL_SAMPLE = 128
 
+# Lists travel as plain bytes, which Spark copies whole instead of element by element.
+_OFFER_SCHEMA = "query_id long, neighbours binary, scores binary"
+
 
 def nearest_neighbours(
     graph: NeighbourGraph,
@@ -54,121 +67,233 @@ def nearest_neighbours(
         F.array().cast("array<double>").alias("scores"),
         F.array().cast("array<boolean>").alias("followed"),
         random_nodes(F.col("vec_id"), beam // _STEPS_PER_BEAM, graph.size, seed).alias("frontier"),
+        F.lit(-math.inf).alias("floor"),
         "vector",
     )
-    while n_queries and graph.size:
-        beams = _Walk(graph, n_queries, beam).to_rest(beams)
-        if beam >= graph.size or _sample_recall(graph, beams, k + 1) >= least_recall:
-            break
-        beam, beams = 2 * beam, beams.withColumn("frontier", F.col("neighbours"))
-    return _ranked(graph, beams, k)
+    if not n_queries or not graph.size:
+        return _ranked(graph, beams, k)
+    ids = np.min_scalar_type(graph.size)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield from _packed(pa.table(batch), ids).to_batches()
+
+    shards, beams = _shards_of(graph, ids), beams.mapInArrow(pack, _beam_schema(beams))
+    with shards.table:
+        while True:
+            beams = _Walk(shards, n_queries, beam, 2 * k).to_rest(beams)
+            best = _best_nodes(beams, 2 * k, ids)
+            if beam >= graph.size or _sample_recall(graph, best, k + 1) >= least_recall:
+                return _ranked(graph, best, k)
+            reopened = {"frontier": F.col("neighbours"), "floor": F.lit(-math.inf)}
+            beam, beams = 2 * beam, beams.withColumns(reopened)
+
+
+class _Shards(NamedTuple):
+    """A graph as ``count`` bundles. Its nodes lie in ``parts``, and their numbers fit ``ids``."""
+
+    table: ScratchTable
+    count: int
+    parts: int
+    dimensions: int
+    ids: np.dtype
+
+
+def _shards_of(graph: NeighbourGraph, ids: np.dtype) -> _Shards:
+    """A part that very many links lead to is copied to several shards, which divide the links."""
+    spark = graph.nodes.sparkSession
+    per_shard = min(_NODES_PER_SHARD, math.ceil(_COMPONENTS_PER_SHARD / graph.dimensions))
+    parts = min(corpus.parts_for(spark, graph.size, per_shard), graph.size)
+    part = (F.col("node") % parts).alias("part")
+    targets = graph.nodes.select(F.explode("links").alias("node")).groupBy(part).count()
+    lanes = -(-targets.toArrow().sort_by("part")["count"].to_numpy() // _LINKS_PER_SHARD)
+    firsts, count = arrays.offsets_of(lanes), int(lanes.sum())
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            links, offsets = arrays.from_lists(batch["links"])
+            sources, homes = batch["node"].to_numpy().repeat(np.diff(offsets)), links % parts
+            rows = pa.table({"source": sources.astype(ids), "place": (links // parts).astype(ids)})
+            lane = arrays.mix(sources).view(np.int64) % lanes[homes]
+            yield from bundled(rows, firsts[homes] + lane).to_batches()
+
+    def assemble(nodes: pa.Table, bundles: pa.Table) -> pa.Table:
+        if not len(bundles):
+            return pa.schema({"part": pa.int64(), "rows": pa.binary()}).empty_table()
+        shard = _shard(nodes.sort_by("node"), unbundled(bundles))
+        return bundled(shard, np.array([nodes["part"][0].as_py()]))
+
+    copies = pa.table({"part": arrays.owners(lanes), "shard": np.arange(count)})
+    copies = measure(spark.createDataFrame(copies)).join_side()
+    nodes = graph.nodes.select("node", "vector", part).join(copies, "part")
+    links = graph.nodes.select("node", "links").mapInArrow(route, BUNDLE_SCHEMA)
+    groups = corpus.by_part(nodes, count, F.col("shard")).cogroup(corpus.by_part(links, count))
+    table = ScratchTable(groups.applyInArrow(assemble, BUNDLE_SCHEMA), "shards")
+    return _Shards(table, count, parts, graph.dimensions, ids)
+
+
+def _shard(nodes: pa.Table, links: pa.Table) -> pa.Table:
+    """One row: nodes with their vectors, and for each source the places of those it links to."""
+    sources = links["source"].to_numpy()
+    order = arrays.sort_order(sources)
+    starts = arrays.runs(sources[order])
+    columns = {
+        "nodes": nodes["node"].to_numpy(),
+        "vectors": matrix(nodes["vector"]).ravel(),
+        "sources": sources[order[starts[:-1]]],
+        "starts": starts.astype(np.int32),
+        "places": links["place"].to_numpy()[order].astype(np.min_scalar_type(len(nodes) - 1)),
+    }
+    return pa.table({name: arrays.to_lists(values) for name, values in columns.items()})
 
 
 class _Walk:
-    """The graph laid out for a number of queries.
+    """A search with one width of beam. The shards stay where they are, and only queries move.
 
-    Nodes are stored in parts. A part that many links point to is copied to several tasks, between
-    which the queries are divided, so a hub does not draw all of them into one.
+    Many queries are divided between several copies of the shards. A shard offers a query up to
+    twice its share of the beam, and ``wanted`` nodes in any case, so no better answer is lost.
     """
 
-    def __init__(self, graph: NeighbourGraph, n_queries: int, beam: int):
-        spark, self.beam = graph.nodes.sparkSession, beam
-        links = graph.nodes.select("node", F.sort_array("links").alias("links"))
-        self.links = measure(links.mapInArrow(_packed_links, "node long, links binary"))
-        parts = corpus.parts_for(spark, graph.size, 4 * NODES_PER_TASK)
-        part = (F.col("node") % parts).alias("part")
-        targets = graph.nodes.select(F.explode("links").alias("node")).groupBy(part).count()
-        pointing = targets.toArrow().sort_by("part")["count"].to_numpy()
-
-        visits = pointing * (n_queries * beam / _STEPS_PER_BEAM / graph.size)
-        first_tasks = arrays.offsets_of(np.ceil(visits / _VISITS_PER_TASK))
-        self.first_tasks = spark.sparkContext.broadcast(first_tasks)
-        self.query_parts = corpus.parts_for(spark, int(visits.sum()), _VISITS_PER_TASK // 2)
-        tasks = {"part": arrays.owners(np.diff(first_tasks)), "task": np.arange(first_tasks[-1])}
-        tasks = measure(spark.createDataFrame(pa.table(tasks))).join_side()
-        self.stored = pin(graph.nodes.select("node", "vector", part).join(tasks, "part"))
+    def __init__(self, shards: _Shards, n_queries: int, beam: int, wanted: int):
+        self.shards, self.beam = shards, beam
+        self.share = min(beam, max(math.ceil(2 * beam / shards.parts), wanted))
+        query_bytes = 2 * beam + 12 * self.share + 4 * shards.dimensions
+        self.copies = math.ceil(n_queries * query_bytes / _QUERY_BYTES_PER_TASK)
+        copy = F.explode(F.sequence(F.lit(0), F.lit(self.copies - 1)))
+        part = (F.col("copy") * shards.count + F.col("part")).cast("int").alias("part")
+        stored = shards.table.rows.withColumn("copy", copy).select(part, "rows")
+        self.stored = stored.repartitionById(self.copies * shards.count, "part")
 
     def to_rest(self, beams: DataFrame) -> DataFrame:
-        table = ScratchTable(self._step(beams), "beams")
-        while table.rows.where(F.size("frontier") > 0).count():
-            with table as beams:
-                table = ScratchTable(self._step(beams), "beams")
-        return table.rows
-
-    def _step(self, beams: DataFrame) -> DataFrame:
-        first_tasks, beam = self.first_tasks, self.beam
-        parts, tasks = len(first_tasks.value) - 1, int(first_tasks.value[-1])
-        vector = f"vector {dict(beams.dtypes)['vector']}"
-        found = "query_id long, neighbours array<long>, scores array<double>"
-        advanced = f"{found}, followed array<boolean>, frontier array<long>, {vector}"
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _visits(batch, first_tasks.value)
-
-        def score(visits: pa.Table, nodes: pa.Table) -> pa.Table:
-            return _better_nodes(visits, matrix(nodes.sort_by("node")["vector"]), parts)
+        is_walking, walking, tables = F.length("frontier") > 0, beams.count(), []
+        # Spark relies on the partitioning of a cache only once the cache is filled.
+        self.stored.persist().count()
+        try:
+            spent = None
+            while walking:
+                table = ScratchTable(self._step(beams, walking), "beams")
+                if spent:
+                    spent.drop()
+                beams, before = table.rows.where(is_walking), walking
+                walking = beams.count()
+                spent = table if walking == before else None
+                if not spent:
+                    tables.append(table)
+        finally:
+            self.stored.unpersist()
+        resting = reduce(DataFrame.union, (table.rows.where(~is_walking) for table in tables))
+        result = ScratchTable(resting, "beams")
+        for table in tables:
+            table.drop()
+        return result.rows
+
+    def _step(self, beams: DataFrame, n_queries: int) -> DataFrame:
+        beam, share, count, ids = self.beam, self.share, self.shards.count, self.shards.ids
+
+        def score(visits: pa.Table, shard: pa.Table) -> pa.Table:
+            if not len(visits) or not len(shard):
+                kinds = {"query_id": pa.int64(), "neighbours": pa.binary(), "scores": pa.binary()}
+                return pa.schema(kinds).empty_table()
+            return _packed(_better_nodes(_unpacked(visits, ids), unbundled(shard), share), ids)
 
         def advance(old: pa.Table, offers: pa.Table) -> pa.Table:
-            return _advanced(old.sort_by("query_id"), offers, beam)
+            old = _unpacked(old.sort_by("query_id"), ids)
+            offers = _unpacked(offers, ids) if len(offers) else old[:0]
+            return _packed(_advanced(old, offers, beam), ids)
 
-        frontier = F.explode("frontier").alias("node")
-        following = beams.select("query_id", "vector", floor_of(beam), frontier)
-        visits = lookup(following, self.links, ["node"], spread_by=["query_id"]).mapInArrow(
-            route, f"query_id long, {vector}, floor double, part long, nodes array<long>"
-        )
+        first = F.pmod(F.xxhash64("query_id"), F.lit(self.copies)) * count
+        tasks = F.explode(F.sequence(first, first + count - 1)).alias("part")
+        visits = beams.select("query_id", "vector", "floor", "frontier", tasks)
         offers = (
-            corpus.by_part(visits, tasks)
-            .cogroup(corpus.by_part(self.stored, tasks, F.col("task")))
-            .applyInArrow(score, found)
+            corpus.by_part(visits, self.copies * count)
+            .cogroup(self.stored.groupBy("part"))
+            .applyInArrow(score, _OFFER_SCHEMA)
         )
-        part = F.pmod(F.xxhash64("query_id"), F.lit(self.query_parts))
+        parts = corpus.parts_for(beams.sparkSession, n_queries * beam, _BEAM_NODES_PER_TASK)
+        part = F.pmod(F.xxhash64("query_id"), F.lit(parts))
         return (
-            corpus.by_part(beams.drop("frontier"), self.query_parts, part)
-            .cogroup(corpus.by_part(offers, self.query_parts, part))
-            .applyInArrow(advance, advanced)
+            corpus.by_part(beams.drop("frontier"), parts, part)
+            .cogroup(corpus.by_part(offers, parts, part))
+            .applyInArrow(advance, _beam_schema(beams))
         )
 
 
-def _packed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The links take part in every step, so they travel as gaps of a few bytes each."""
-    for batch in batches:
-        links = arrays.to_gaps(*arrays.from_lists(batch["links"]))
-        yield pa.record_batch({"node": batch["node"], "links": links})
-
-
-def _visits(batch: pa.RecordBatch, first_tasks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Regroup followed links into one row per query and task, naming each node once."""
-    nodes, offsets = arrays.from_gaps(batch["links"])
-    ids, firsts, queries = np.unique(batch["query_id"], return_index=True, return_inverse=True)
-    queries, parts = np.repeat(queries, np.diff(offsets)), nodes % (len(first_tasks) - 1)
-    picks, _ = arrays.distinct(queries, parts, nodes)
-    offsets = arrays.runs(queries[picks], parts[picks])
-    queries, parts = queries[picks[offsets[:-1]]], parts[picks[offsets[:-1]]]
-    lanes = first_tasks[parts + 1] - first_tasks[parts]
-    tasks = first_tasks[parts] + arrays.mix(ids[queries]).view(np.int64) % lanes
-    lists, asking = arrays.to_lists(nodes[picks], offsets), ["query_id", "vector", "floor"]
-    for start in range(0, len(tasks), _PRODUCTS_AT_ONCE):
-        lot = slice(start, start + _PRODUCTS_AT_ONCE)
-        rows = batch.select(asking).take(firsts[queries[lot]])
-        yield rows.append_column("part", pa.array(tasks[lot])).append_column("nodes", lists[lot])
-
-
-def _better_nodes(visits: pa.Table, vectors: np.ndarray, parts: int) -> pa.Table:
-    nodes, offsets = arrays.from_lists(visits["nodes"])
-    rows, queries = arrays.owners(np.diff(offsets)), matrix(visits["vector"])
-    scores = np.empty(len(nodes))
-    for start in range(0, len(nodes), _PRODUCTS_AT_ONCE):
-        lot = slice(start, start + _PRODUCTS_AT_ONCE)
-        pair = queries[rows[lot]], vectors[nodes[lot] // parts]
-        scores[lot] = np.einsum("ij,ij->i", *pair, dtype=np.float64)
-    better = np.flatnonzero(scores > visits["floor"].to_numpy()[rows])
-    offsets = arrays.runs(rows[better])
+def _beam_schema(beams: DataFrame) -> str:
+    vector = dict(beams.dtypes)["vector"]
+    return f"{_OFFER_SCHEMA}, followed binary, frontier binary, floor double, vector {vector}"
+
+
+def _list_columns(rows: pa.Table, ids: np.dtype) -> list[tuple[int, str, np.dtype]]:
+    kinds = {"neighbours": ids, "scores": np.float64, "followed": bool, "frontier": ids}
+    named = enumerate(rows.column_names)
+    return [(at, name, np.dtype(kinds[name])) for at, name in named if name in kinds]
+
+
+def _packed(rows: pa.Table, ids: np.dtype) -> pa.Table:
+    for at, name, kind in _list_columns(rows, ids):
+        values, offsets = arrays.from_lists(rows[name])
+        data = values.astype(kind).view(np.uint8)
+        rows = rows.set_column(at, name, arrays.to_binary(data, offsets * kind.itemsize))
+    return rows
+
+
+def _unpacked(rows: pa.Table, ids: np.dtype) -> pa.Table:
+    for at, name, kind in _list_columns(rows, ids):
+        data, offsets = arrays.from_binary(rows[name])
+        rows = rows.set_column(at, name, arrays.to_lists(data.view(kind), offsets // kind.itemsize))
+    return rows
+
+
+def _best_nodes(beams: DataFrame, count: int, ids: np.dtype) -> DataFrame:
+    """The head of each beam, as arrays of ``neighbours`` and ``scores``."""
+
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            query_ids, vectors, nodes, scores = _unpacked(pa.table(batch), ids).columns
+            nodes = pc.list_slice(nodes, 0, count).cast(pa.list_(pa.int64()))
+            columns = [query_ids, vectors, nodes, pc.list_slice(scores, 0, count)]
+            yield from pa.table(columns, batch.column_names).to_batches()
+
+    vector = f"vector {dict(beams.dtypes)['vector']}"
+    return beams.select("query_id", "vector", "neighbours", "scores").mapInArrow(
+        heads, f"query_id long, {vector}, neighbours array<long>, scores array<double>"
+    )
+
+
+def _better_nodes(visits: pa.Table, shard: pa.Table, share: int) -> pa.Table:
+    """Of a shard's nodes that each frontier links to, the best ``share`` above the floor."""
+    nodes, vectors, sources, starts, places = (arrays.from_lists(c)[0] for c in shard.columns)
+    vectors, bits = vectors.reshape(len(nodes), -1), len(nodes).bit_length()
+    frontiers, offsets = arrays.from_lists(visits["frontier"])
+    queries, floors = matrix(visits["vector"]), visits["floor"].to_numpy()
+    lengths, found = np.diff(offsets), []
+    for lot in arrays.lots(lengths, _FOLLOWED_AT_ONCE):
+        followed = frontiers[offsets[lot.start] : offsets[lot.stop]]
+        at = np.searchsorted(sources[:-1], followed)
+        counts = np.where(sources[at] == followed, starts[at + 1] - starts[at], 0)
+        met = (arrays.owners(lengths[lot]) << bits).repeat(counts)
+        met |= places[arrays.ranges(starts[at], counts)]
+        met.sort()
+        met = met[arrays.changes(met)]
+        rows, met = met >> bits, met & (1 << bits) - 1
+
+        cuts, scores = np.searchsorted(rows, np.arange(len(lengths[lot]) + 1)), np.empty(len(met))
+        for query, (start, end) in zip(queries[lot].astype(np.float64), pairwise(cuts.tolist())):
+            scores[start:end] = vectors.take(met[start:end], axis=0).dot(query)
+        better = scores > floors[lot][rows]
+        for row in np.flatnonzero(arrays.sums(better, cuts) > share):
+            own = slice(cuts[row], cuts[row + 1])
+            better[own][(-scores[own]).argpartition(share)[share:]] = False
+        better = np.flatnonzero(better)
+        found.append((rows[better] + lot.start, met[better], scores[better]))
+
+    rows, met, scores = map(np.concatenate, zip(*found))
+    offsets = arrays.runs(rows)
     return pa.table(
         {
-            "query_id": visits["query_id"].take(rows[better[offsets[:-1]]]),
-            "neighbours": arrays.to_lists(nodes[better], offsets),
-            "scores": arrays.to_lists(scores[better], offsets),
+            "query_id": visits["query_id"].take(rows[offsets[:-1]]),
+            "neighbours": arrays.to_lists(nodes[met], offsets),
+            "scores": arrays.to_lists(scores, offsets),
         }
     )
 
@@ -184,7 +309,9 @@ def _advanced(beams: pa.Table, offers: pa.Table, beam: int) -> pa.Table:
     frontier = columns["neighbours"].values.take(chosen)
     columns["followed"] = arrays.to_lists(followed, offsets)
     columns["frontier"] = arrays.to_lists(frontier, arrays.offsets_of(n_chosen))
-    return pa.table({**columns, "vector": beams["vector"]})
+    floors, full = np.full(len(beams), -np.inf), np.diff(offsets) == beam
+    floors[full] = columns["scores"].values.to_numpy()[offsets[1:][full] - 1]
+    return pa.table({**columns, "floor": floors, "vector": beams["vector"]})
 
 
 def _sample_recall(graph: NeighbourGraph, beams: DataFrame, k: int) -> float:

@@ -1,11 +1,16 @@
 """A nearest-neighbour graph by inner product, built with NN-descent (Dong et al., 2011).
 
-A neighbour's neighbour is likely to be a neighbour. Starting from random lists, each pass joins
-every node's neighbours and reverse neighbours to their vectors, compares them with each other, and
-lets each keep the best that it met. A pool has a fixed size, so hubs cost no more than other nodes.
+A neighbour's neighbour is likely to be a neighbour. Each pass joins every node's neighbours and
+reverse neighbours to their vectors, compares them with each other, and lets each keep the best that
+it met. A pool has a fixed size, so hubs cost no more than other nodes.
+
+The first lists come from overlapping cells of similar direction. From random lists, a larger table
+takes more passes and ends with a poorer graph, which every search then pays for.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +22,11 @@ from cogledger.llm import arrays, corpus
 from cogledger.operators.sizing import number_rows
 from cogledger.sources.scratch import ScratchTable
 
-NODES_PER_TASK = 4096
+BUNDLE_SCHEMA = "part long, rows binary"
 
 _LIST_SCHEMA = "node long, neighbours array<long>, scores array<double>"
+_NODES_PER_TASK = 2**14
+_COMPONENTS_PER_TASK = 2**20
 _PROPOSALS_PER_POOL = 4
 _POOLS_AT_ONCE = 128
 _NODES_AT_ONCE = 2048
@@ -28,6 +35,11 @@ _RANDOM_LINKS = 3
 # A row lists a node's pools for this many tasks, so it stays bounded even for a node in all pools.
 _TASKS_PER_ROW = 64
 
+# Cells form around a bounded sample of the nodes, and are split if far above their intended size.
+_MOST_PIVOTS = 2**14
+_CELLS_PER_NODE = 8
+_CELL_NODES = 4096
+
 
 class NeighbourGraph(NamedTuple):
     """All indexed ``rows``, and their distinct vectors as ``nodes`` with outgoing ``links``."""
@@ -52,7 +64,9 @@ def build_graph(
     numbered = number_rows(distinct, [], ["vec_id"], "node").select("node", "vector")
     with ScratchTable(numbered, "vectors") as vectors:
         size = vectors.count()
-        lists = _descend(vectors, size, degree, tolerance, seed)
+        per_task = min(_NODES_PER_TASK, math.ceil(_COMPONENTS_PER_TASK / dimensions))
+        parts = corpus.parts_for(vectors.sparkSession, size, per_task)
+        lists = _descend(vectors, size, degree, parts, tolerance, seed)
         edges = lists.select("node", F.inline(F.arrays_zip("neighbours", "scores")))
         reverse = _reversed(edges, degree, F.desc("scores")).groupBy(F.col("hub").alias("node"))
         reverse = reverse.agg(F.sort_array(F.collect_list("member")).alias("reverse"))
@@ -132,25 +146,108 @@ def merged_lists(
     return columns, kept, offsets
 
 
-def floor_of(count: int) -> Column:
+def bundled(rows: pa.Table, parts: np.ndarray) -> pa.Table:
+    """All rows for a part as one value, which spares Spark converting and sorting them."""
+    order = arrays.sort_order(parts)
+    rows, offsets, bundles = rows.take(order), arrays.runs(parts[order]), []
+    for start, end in pairwise(offsets):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema) as stream:
+            stream.write_table(rows[start:end])
+        bundles.append(sink.getvalue().to_pybytes())
+    return pa.table({"part": parts[order[offsets[:-1]]], "rows": pa.array(bundles, pa.binary())})
+
+
+def unbundled(bundles: pa.Table) -> pa.Table:
+    """The rows of one or more bundles."""
+    streams = (pa.ipc.open_stream(bundle.as_buffer()) for bundle in bundles["rows"])
+    return pa.concat_tables(stream.read_all() for stream in streams)
+
+
+def _floor_of(count: int) -> Column:
     """The score to beat to get into a list of ``scores`` that holds so many."""
     return F.coalesce(F.get("scores", count - 1), F.lit(float("-inf"))).alias("floor")
 
 
-def _descend(vectors: DataFrame, size: int, degree: int, tolerance: float, seed: int) -> DataFrame:
-    parts, table = corpus.parts_for(vectors.sparkSession, size, NODES_PER_TASK), None
+def _first_lists(vectors: DataFrame, size: int, degree: int, parts: int, seed: int) -> ScratchTable:
+    """Put each node into the cells of its nearest pivots, and list the best that it meets there."""
     lists = vectors.select(
         "node",
-        random_nodes(F.col("node"), degree, size, seed).alias("neighbours"),
+        F.array().cast("array<long>").alias("neighbours"),
         F.array().cast("array<double>").alias("scores"),
     )
+    if not size:
+        return ScratchTable(lists, "neighbours")
+    cell_nodes = min(5 * math.isqrt(size), _CELL_NODES)
+    spacing = math.ceil(max(cell_nodes / _CELLS_PER_NODE, size / _MOST_PIVOTS))
+    sample = vectors.where(F.col("node") % spacing == 0).toArrow().sort_by("node")
+    pivots = vectors.sparkSession.sparkContext.broadcast(matrix(sample["vector"]))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield batch.append_column("cells", _cells_of(matrix(batch["vector"]), pivots.value))
+
+    def compare(members: pa.Table) -> pa.Table:
+        offers = _best_in_cell(members.sort_by("draw"), math.ceil(degree / 2))
+        return bundled(offers, offers["node"].to_numpy() % parts)
+
+    schema = f"node long, vector {dict(vectors.dtypes)['vector']}, cells array<long>"
+    with ScratchTable(vectors.mapInArrow(place, schema), "cells") as placed:
+        members = placed.select("node", "vector", F.explode("cells").alias("cell"))
+        pieces = members.groupBy("cell").agg(F.ceil(F.count("*") / (1.5 * cell_nodes)).alias("n"))
+        offers = (
+            members.join(F.broadcast(pieces), "cell")
+            .withColumn("draw", F.xxhash64("node", "cell", F.lit(seed)))
+            .withColumn("piece", F.pmod("draw", "n"))
+            .repartition(parts, "cell", "piece")
+            .groupBy("cell", "piece")
+            .applyInArrow(compare, BUNDLE_SCHEMA)
+        )
+        return ScratchTable(_improved(lists, offers, degree, parts), "neighbours")
+
+
+def _cells_of(points: np.ndarray, pivots: np.ndarray) -> pa.Array:
+    """The pivots that lie most nearly in each point's direction, as seen from their centre."""
+    centre, count = pivots.mean(axis=0, dtype=np.float64), min(_CELLS_PER_NODE, len(pivots))
+    lengths = np.linalg.norm(pivots - centre, axis=1)
+    directions, cells = (pivots - centre).T / np.where(lengths > 0, lengths, 1), []
+    for start in range(0, len(points), _POOLS_AT_ONCE):
+        scores = (points[start : start + _POOLS_AT_ONCE] - centre) @ directions
+        cells.append(scores.argpartition(-count, axis=1)[:, -count:].flatten())
+    return arrays.to_lists(np.concatenate(cells), np.arange(len(points) + 1) * count)
+
+
+def _best_in_cell(members: pa.Table, count: int) -> pa.Table:
+    """Cut a shuffled cell into ``count`` stretches, and offer each member its best in each."""
+    nodes, width = members["node"].to_numpy(), math.ceil(len(members) / count)
+    points = matrix(members["vector"]).astype(np.float64)
+    others, found = np.pad(points, ((0, count * width - len(nodes)), (0, 0))).T, []
+    for start in range(0, len(nodes), _POOLS_AT_ONCE):
+        scores = points[start : start + _POOLS_AT_ONCE] @ others
+        scores[:, len(nodes) :] = -np.inf
+        np.fill_diagonal(scores[:, start:], -np.inf)
+        best = scores.reshape(-1, count, width).argmax(axis=2) + np.arange(count) * width
+        found.append((best, np.take_along_axis(scores, best, axis=1)))
+    best, scores = map(np.concatenate, zip(*found))
+    real = scores > -np.inf
+    offsets = arrays.offsets_of(real.sum(axis=1))
+    lists = (arrays.to_lists(values, offsets) for values in (nodes[best[real]], scores[real]))
+    return pa.table([nodes, *lists], ["node", "neighbours", "scores"])
+
+
+def _descend(
+    vectors: DataFrame, size: int, degree: int, parts: int, tolerance: float, seed: int
+) -> DataFrame:
+    table = _first_lists(vectors, size, degree, parts, seed)
+    filled = F.concat("neighbours", random_nodes(F.col("node"), degree, size, seed))
+    short = F.when(F.size("neighbours") < degree, F.slice(filled, 1, degree))
+    lists = table.rows.withColumn("neighbours", F.coalesce(short, "neighbours"))
     # The distance that a list can have covered doubles with each pass.
     for number in range(max(size.bit_length(), 1)):
         proposals = _proposals(lists, vectors, degree, parts, F.lit(seed + number))
         spent, table = table, ScratchTable(_improved(lists, proposals, degree, parts), "neighbours")
         lists = table.rows
-        if spent:
-            spent.drop()
+        spent.drop()
         ((renewed,),) = lists.select(F.sum("renewed")).fillna(0).collect()
         if renewed <= tolerance * degree * size:
             break
@@ -176,7 +273,7 @@ def _proposals(
     members = (
         pools.groupBy(F.col("member").alias("node"), tasks)
         .agg(F.collect_list("hub").alias("hubs"))
-        .join(vectors.join(lists.select("node", floor_of(degree)), "node"), "node")
+        .join(vectors.join(lists.select("node", _floor_of(degree)), "node"), "node")
         .select("node", "vector", "floor", "hubs")
     )
 
@@ -186,12 +283,11 @@ def _proposals(
                 yield from _to_hubs(batch.slice(start, _NODES_AT_ONCE), parts).to_batches()
 
     def compare(bundles: pa.Table) -> pa.Table:
-        offers = _local_join(_unbundled(bundles).sort_by("node"), degree)
-        return _bundled(offers, offers["node"].to_numpy() % parts)
+        offers = _local_join(unbundled(bundles).sort_by("node"), degree)
+        return bundled(offers, offers["node"].to_numpy() % parts)
 
-    sent = members.mapInArrow(send, f"part long, rows array<{members.schema.simpleString()}>")
-    offers = f"part long, rows array<struct<{_LIST_SCHEMA}>>"
-    return corpus.by_part(sent, parts).applyInArrow(compare, offers)
+    sent = members.mapInArrow(send, BUNDLE_SCHEMA)
+    return corpus.by_part(sent, parts).applyInArrow(compare, BUNDLE_SCHEMA)
 
 
 def _to_hubs(members: pa.RecordBatch, parts: int) -> pa.Table:
@@ -202,20 +298,7 @@ def _to_hubs(members: pa.RecordBatch, parts: int) -> pa.Table:
     offsets = arrays.runs(rows, hubs % parts)
     copies = pa.table(members.drop_columns("hubs").take(rows[offsets[:-1]]))
     copies = copies.append_column("hubs", arrays.to_lists(hubs, offsets))
-    return _bundled(copies, hubs[offsets[:-1]] % parts)
-
-
-def _bundled(rows: pa.Table, parts: np.ndarray) -> pa.Table:
-    """All rows for a part as one, which spares Spark shuffling and sorting them one by one."""
-    order = arrays.sort_order(parts)
-    offsets = arrays.runs(parts[order])
-    columns = [arrays.whole(column) for column in rows.take(order).columns]
-    structs = pa.StructArray.from_arrays(columns, rows.column_names)
-    return pa.table({"part": parts[order[offsets[:-1]]], "rows": arrays.to_lists(structs, offsets)})
-
-
-def _unbundled(bundles: pa.Table) -> pa.Table:
-    return pa.Table.from_struct_array(arrays.whole(bundles["rows"]).flatten())
+    return bundled(copies, hubs[offsets[:-1]] % parts)
 
 
 def _local_join(members: pa.Table, degree: int) -> pa.Table:
@@ -256,12 +339,12 @@ def _local_join(members: pa.Table, degree: int) -> pa.Table:
 
 def _improved(lists: DataFrame, proposals: DataFrame, degree: int, parts: int) -> DataFrame:
     def merge(old: pa.Table, offers: pa.Table) -> pa.Table:
-        old, offers = old.sort_by("node"), _unbundled(offers)
+        old, offers = old.sort_by("node"), unbundled(offers) if len(offers) else old[:0]
         columns, origins, offsets = merged_lists(old, offers, "node", degree)
         n_old = len(arrays.whole(old["scores"]).flatten())
         return pa.table({**columns, "renewed": arrays.sums(origins >= n_old, offsets)})
 
-    # The random lists of the start have no scores, and give way to the first offers.
+    # The random nodes that fill short lists have no scores, and give way to the first offers.
     scored = F.slice("neighbours", 1, F.size("scores")).alias("neighbours")
     groups = corpus.by_part(lists.select("node", scored, "scores"), parts, F.col("node") % parts)
     groups = groups.cogroup(corpus.by_part(proposals, parts))

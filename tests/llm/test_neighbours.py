@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from cogledger.llm import graph_search
 from cogledger.llm.graph_search import nearest_neighbours
 from cogledger.llm.neighbour_graph import build_graph
 from tests.llm.support import with_clashes
@@ -32,6 +33,29 @@ def test_graph_and_search_reach_the_true_neighbours(spark):
     assert all(row.score == pytest.approx(products[row.query_id, row.vec_id]) for row in found)
 
 
+def test_one_pass_gives_a_good_graph_of_unstructured_vectors(spark):
+    vectors = np.random.default_rng(1).normal(size=(4000, 32)).astype("f4")
+    graph = build_graph(embeddings(spark, list(enumerate(vectors.tolist()))), 12, tolerance=1.0)
+    products = vectors[:200] @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    nearest = np.argsort(-products, axis=1)[:, :5]
+    rows = graph.nodes.where("node < 200").collect()
+    assert np.mean([np.isin(nearest[row.node], row.links) for row in rows]) > 0.85
+
+
+def test_a_search_over_split_and_copied_shards_finds_the_true_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "_NODES_PER_SHARD", 1600)
+    monkeypatch.setattr(graph_search, "_LINKS_PER_SHARD", 3000)
+    monkeypatch.setattr(graph_search, "_QUERY_BYTES_PER_TASK", 20_000)
+    vectors = np.random.default_rng(2).normal(size=(300, 8)).astype("f4")
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    products = np.einsum("ik,jk->ij", vectors, vectors, dtype=float)
+    np.fill_diagonal(products, -np.inf)
+    found = nearest_neighbours(build_graph(table), table.where("vec_id % 20 = 0"), k=5)
+    truth = np.argsort(-products[::20], axis=1)[:, :5]
+    assert [row[2] for row in tuples(found)] == truth.ravel().tolist()
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0]), (4, [-2.0, 3.0]), (0, [1.0, 5.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
