@@ -6,20 +6,26 @@ lower edge of use against production, which a non-negative low-quantile regressi
 
 It is fitted by reweighted least squares. In each pass, lots of intervals give their sums, and the
 sums of an ingredient are added up and solved. A recipe thus rests on all evidence about its
-ingredient, and on nothing else in the table.
+ingredient, and on nothing else in the table. The sums are sparse: mods keep adding products, but
+few of them are ever made together.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cogledger.model import FORCE, MATERIAL_TYPES
+from cogledger.functions.numbers import quotient
+from cogledger.learning.sparse_gram import SparseGram, added_up
+from cogledger.model import FORCE, MATERIAL_TYPES, TICKS_PER_HOUR
 from cogledger.operators.counters import rates
-from cogledger.operators.sizing import Measured, lookup, measure, pin, spread
+from cogledger.operators.sizing import Measured, lookup, measure, pin
 from cogledger.session import ship_by_value
+from cogledger.sources.scratch import ScratchTable
 
 ship_by_value(__name__)
 
@@ -28,20 +34,30 @@ _QUANTILE = 0.05
 _PASSES = 12
 _PIVOTS = 10
 
-_INTERVALS_PER_LOT = 5000
+_INTERVALS_PER_LOT = 50_000
+_GAINS_PER_LOT = 1_250_000
+_INTERVALS_AT_ONCE = 512
+# So much of a force's play stays in one lot, so that few lots meet each of its rarer products.
+_TICKS_TOGETHER = 6 * TICKS_PER_HOUR
+
 # A product is fitted only if it was made in this many of all the ingredient's intervals.
 _MIN_INTERVALS = 10
 # Counters are rounded, so no fit counts as closer than this share of an interval's gains.
 _PRECISION = 1e-4
 
+# What was made is listed by interval, and what was used by item. Both name items by their place.
+_LOT_SCHEMA = (
+    "lot long, items array<long>, made_offsets array<long>, made_items array<int>, "
+    "made array<double>, used_offsets array<long>, used_intervals array<int>, used array<double>"
+)
 _SUMS_SCHEMA = (
-    "ingredient long, products array<long>, intervals array<long>, gram array<double>, "
-    "moments array<double>, rows long, misfit double, quantities array<double>"
+    "lot long, ingredient long, products array<long>, intervals array<long>, cells array<long>, "
+    "gram array<double>, moments array<double>, rows long, misfit double, quantities array<double>"
 )
-_FIT_SCHEMA = (
-    "ingredient long, products array<long>, intervals array<long>, quantities array<double>"
+_FIT_SCHEMA = "lot long, ingredient long, quantities array<double>"
+_PAIRS_SCHEMA = (
+    "ingredient_id long, product_id long, quantity double, standard_error double, intervals long"
 )
-_ERRORS_SCHEMA = "ingredient long, errors array<double>"
 
 
 def infer_recipes(latest: DataFrame, least_evidence: float = 4.0) -> DataFrame:
@@ -50,27 +66,27 @@ def infer_recipes(latest: DataFrame, least_evidence: float = 4.0) -> DataFrame:
     ``intervals`` counts the times that both were seen together. A pair is reported, however small
     its quantity, if that is at least ``least_evidence`` times its ``standard_error``.
     """
-    gains = pin(
-        rates(latest, MATERIAL_TYPES).select(
-            F.xxhash64(*FORCE, "prev_tick").alias("start"),
-            F.xxhash64(*FORCE, "ig_tick").alias("end"),
-            F.xxhash64("data_type", "data_name").alias("item"),
-            *("data_type", "data_name", "data_subtype", "gain"),
-        )
+    steps = rates(latest, MATERIAL_TYPES).select(
+        F.xxhash64(*FORCE, quotient("ig_tick", _TICKS_TOGETHER)).alias("stretch"),
+        F.xxhash64(*FORCE, "prev_tick").alias("start"),
+        F.xxhash64(*FORCE, "ig_tick").alias("end"),
+        F.xxhash64("data_type", "data_name").alias("item"),
+        (F.col("data_subtype") == "INPUT").alias("is_made"),
+        *("data_type", "data_name", "gain"),
     )
-    lots = pin(_lots(_trusted(gains)))
-    nothing = {"products": F.lit([0]), "quantities": F.lit([0.0])}
-    fits = measure(lots.select("ingredient").distinct().withColumns(nothing))
+    with ScratchTable(steps, "gains") as gains:
+        items = measure(gains.select("item", "data_type", "data_name").distinct())
+        n_lots = _lots_needed(gains)
+        lots = pin(_lots(_trusted(gains), n_lots))
+    fits = measure(lots.select("lot", F.array().cast("array<double>").alias("quantities")))
     # Residuals below a blur count alike. Starting wide and narrowing it takes far fewer passes.
     for blur in np.geomspace(1, _PRECISION, _PASSES):
-        fits = measure(_summed(lots, fits, float(blur)).applyInPandas(_solve, _FIT_SCHEMA))
-    errors = _summed(lots, fits, blur=None).applyInPandas(_errors, _ERRORS_SCHEMA)
-
-    pairs = F.inline(F.arrays_zip("products", "quantities", "errors", "intervals"))
-    found = fits.rows.join(pin(errors), "ingredient").select("ingredient", pairs)
-    found = found.where(F.col("quantities") >= least_evidence * F.col("errors"))
-    found = found.toDF("ingredient_id", "product_id", "quantity", "standard_error", "intervals")
-    items = measure(gains.select("item", "data_type", "data_name").distinct())
+        solved = _summed(lots, n_lots, fits, float(blur)).applyInArrow(_solve, _FIT_SCHEMA)
+        in_order = F.sort_array(F.collect_list(F.struct("ingredient", "quantities")))["quantities"]
+        fits = measure(solved.groupBy("lot").agg(F.flatten(in_order).alias("quantities")))
+    found = pin(_summed(lots, n_lots, fits, blur=None).applyInArrow(_pairs, _PAIRS_SCHEMA))
+
+    found = found.where(F.col("quantity") >= least_evidence * F.col("standard_error"))
     for role in ("product", "ingredient"):
         named = items._replace(rows=items.rows.toDF(f"{role}_id", f"{role}_type", role))
         found = lookup(found, named, [f"{role}_id"], spread_by=["quantity"])
@@ -92,90 +108,177 @@ def _trusted(gains: DataFrame) -> DataFrame:
     return gains.where("gain > 0")
 
 
-def _lots(gains: DataFrame) -> DataFrame:
-    """Each ingredient's intervals in lots: how much was ``used``, and which ``items`` ``made``."""
-    made = gains.where("data_subtype = 'INPUT'").groupBy("start", "end")
-    made = made.agg(F.collect_list(F.struct("item", "gain")).alias("made"))
-    uses = gains.where("data_subtype = 'OUTPUT'").withColumnRenamed("item", "ingredient")
-    counts = uses.groupBy("ingredient").agg(F.ceil(F.count("*") / _INTERVALS_PER_LOT).alias("lots"))
-    return (
-        lookup(uses, counts, ["ingredient"], spread_by=["end"])
-        .join(made, ["start", "end"])
-        .withColumn("lot", F.pmod("end", "lots"))
-        .transform(spread, "ingredient", "lot")
-        .groupBy("ingredient", "lot")
-        .agg(F.expr("collect_list(struct(gain, made.item AS items, made.gain AS made)) AS seen"))
-        .selectExpr(
-            *("ingredient", "lot", "seen.gain AS used", "transform(seen, s -> size(s.made)) AS n"),
-            *("flatten(seen.items) AS items", "flatten(seen.made) AS made"),
-        )
-    )
+def _lots_needed(gains: DataFrame) -> int:
+    """Enough lots to keep each within its size, and to feed all cores unless the work is tiny."""
+    ((rows, intervals),) = gains.select(F.count("*"), F.approx_count_distinct("end")).collect()
+    needed = max(rows / _GAINS_PER_LOT, intervals / _INTERVALS_PER_LOT)
+    cores = gains.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(needed), min(cores, int(16 * needed)))
+
+
+def _lots(gains: DataFrame, count: int) -> DataFrame:
+    """The intervals in lots of one row. An interval stands once, however many things it used."""
+    lot = F.pmod("stretch", F.lit(count)).cast("int").alias("lot")
+    dealt = gains.select(lot, "start", "end", "item", "is_made", "gain")
+    return dealt.repartitionById(count, "lot").groupBy("lot").applyInArrow(_lot, _LOT_SCHEMA)
+
+
+def _lot(gains: pa.Table) -> pa.Table:
+    """Order the intervals by their rarest product, so that neighbours have few between them."""
+    lot, start, end, item, is_made, gain = (column.to_numpy() for column in gains.columns)
+    items, item = np.unique(item, return_inverse=True)
+    interval = _ranks(_ranks(end) * len(gains) + _ranks(start))
+    rarity = np.argsort(np.argsort(-np.bincount(item[is_made], minlength=len(items))))
+    rarest = np.full(interval.max() + 1, -1)
+    np.maximum.at(rarest, interval[is_made], rarity[item[is_made]])
+    made, used = np.flatnonzero(is_made), np.flatnonzero(~is_made & (rarest[interval] >= 0))
+    interval = np.argsort(np.argsort(rarest, kind="stable"))[interval]
+
+    def listed(rows: np.ndarray, owners: np.ndarray, others: np.ndarray) -> tuple:
+        rows = rows[np.argsort(owners[rows] * len(gains) + others[rows])]
+        offsets = np.searchsorted(owners[rows], np.arange(owners.max() + 2))
+        return offsets, others[rows].astype(np.int32), gain[rows]
+
+    row = int(lot[0]), items, *listed(made, interval, item), *listed(used, item, interval)
+    return _table([row], _LOT_SCHEMA)
+
+
+def _summed(lots: DataFrame, n_lots: int, fits: Measured, blur: float | None) -> GroupedData:
+    """One pass. Without a ``blur`` all rows weigh the same, which gives the errors of the fit.
+
+    ``fits`` has each lot's quantities so far, in the order of its ingredients and their products.
+    """
 
+    def sum_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for number, *lists in zip(*batch.columns):
+                lot = dict(zip(batch.column_names[1:], (one.values.to_numpy() for one in lists)))
+                if rows := [(number.as_py(), *sums) for sums in _lot_sums(lot, blur)]:
+                    yield from _table(rows, _SUMS_SCHEMA).to_batches()
 
-def _summed(lots: DataFrame, fits: Measured, blur: float | None) -> GroupedData:
-    """One pass. Without a ``blur`` all rows weigh the same, which gives the errors of the fit."""
+    sums = lookup(lots, fits, ["lot"], spread_by=["lot"]).mapInArrow(sum_lots, _SUMS_SCHEMA)
+    return sums.repartition(n_lots, "ingredient").groupBy("ingredient")
 
-    def sum_lots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (pd.DataFrame(_sums(lot, blur) for lot in frame.itertuples()) for frame in frames)
 
-    paired = lookup(lots, fits, ["ingredient"], spread_by=["lot"])
-    return spread(paired.mapInPandas(sum_lots, _SUMS_SCHEMA), "ingredient").groupBy("ingredient")
+def _lot_sums(lot: dict[str, np.ndarray], blur: float | None) -> Iterator[tuple]:
+    """For each ingredient of a lot, the products seen with it and their normal equations."""
+    items, offsets, known = lot["items"], lot["made_offsets"], lot["quantities"]
+    for ingredient, (first, end) in enumerate(pairwise(lot["used_offsets"])):
+        if first == end:
+            continue
+        rows, used = lot["used_intervals"][first:end], lot["used"][first:end]
+        lengths = offsets[rows + 1] - offsets[rows]
+        cuts = np.append(0, np.cumsum(lengths))
+        entries = np.repeat(offsets[rows] - cuts[:-1], lengths) + np.arange(cuts[-1])
+        made_items = lot["made_items"][entries]
+        products, columns, intervals = _present(made_items)
+        made = lot["made"][entries] * (made_items != ingredient)
+        quantities = known[: len(products)] if len(known) else np.zeros(len(products))
+        known = known[len(products) :]
+        sums = _sums(used, cuts, columns, made, quantities, blur)
+        yield items[ingredient], items[products], intervals, *sums, quantities
 
 
-def _sums(lot: tuple, blur: float | None) -> tuple:
-    """A lot's weighted normal equations. Rows are scaled alike, so no huge one outweighs others."""
-    products, columns, intervals = np.unique(lot.items, return_inverse=True, return_counts=True)
-    made = np.zeros((len(lot.used), len(products)))
-    made[np.repeat(np.arange(len(made)), lot.n), columns] = lot.made * (lot.items != lot.ingredient)
-    scale = np.maximum(lot.used, made.max(axis=1))
-    made, used = made / scale[:, None], lot.used / scale
-    known = dict(zip(lot.products, lot.quantities))
-    quantities = np.array([known.get(product, 0.0) for product in products])
-    excess = used - made @ quantities
-    side = np.where(excess > 0, _QUANTILE, 1 - _QUANTILE)
-    trusted = made.T * (side / np.maximum(abs(excess), blur) if blur else 1)
-    sums = (trusted @ made).ravel(), trusted @ used, len(used), abs(excess).sum()
-    return lot.ingredient, products, intervals, *sums, quantities
+def _sums(
+    all_used: np.ndarray,
+    cuts: np.ndarray,
+    products: np.ndarray,
+    gains: np.ndarray,
+    quantities: np.ndarray,
+    blur: float | None,
+) -> tuple:
+    """Weighted normal equations. Rows are scaled alike, so that no huge one outweighs others."""
+    cells, values, moments, misfit = [], [], np.zeros(len(quantities)), 0.0
+    for first in range(0, len(all_used), _INTERVALS_AT_ONCE):
+        used = all_used[first : first + _INTERVALS_AT_ONCE]
+        offsets = cuts[first : first + len(used) + 1]
+        entries = slice(offsets[0], offsets[-1])
+        present, columns, _ = _present(products[entries])
+        rows = np.repeat(np.arange(len(used)), np.diff(offsets))
+        scale = np.maximum(used, np.maximum.reduceat(gains[entries], offsets[:-1] - offsets[0]))
+        made, used = np.zeros((len(used), len(present))), used / scale
+        made[rows, columns] = gains[entries] / scale[rows]
+        excess = used - made @ quantities[present]
+        side = np.where(excess > 0, _QUANTILE, 1 - _QUANTILE)
+        trusted = made.T * (side / np.maximum(abs(excess), blur) if blur else 1)
+        gram = trusted @ made
+        upper = np.nonzero((gram != 0) & (present[:, None] <= present))
+        cells.append(present[upper[0]] * len(quantities) + present[upper[1]])
+        values.append(gram[upper])
+        moments[present] += trusted @ used
+        misfit += abs(excess).sum()
+    return *added_up(cells, values), moments, len(all_used), misfit
 
 
-def _added(lots: pd.DataFrame) -> tuple[np.ndarray, ...]:
+def _added(lots: pa.Table) -> tuple:
     """An ingredient's products, with their intervals, normal equations and quantities so far."""
-    products = np.unique(np.concatenate(lots["products"].tolist()))
-    size = len(products)
-    gram, intervals = np.zeros((size, size)), np.zeros(size, int)
-    moments, quantities = np.zeros((2, size))
-    for lot in lots.itertuples():
-        at = np.searchsorted(products, lot.products)
-        gram[np.ix_(at, at)] += lot.gram.reshape(len(at), -1)
-        moments[at] += lot.moments
-        intervals[at] += lot.intervals
-        quantities[at] = lot.quantities
-    gram += np.diag(1e-9 * gram.diagonal() + 1e-300)
-    return products, intervals, gram, moments, quantities
-
-
-def _solve(lots: pd.DataFrame) -> pd.DataFrame:
-    """Solve without negative slopes by block pivoting, starting from the last pass's products."""
+    names = "products", "intervals", "cells", "gram", "moments", "quantities"
+    known, counts, cells, values, moments, so_far = (_arrays(lots[name]) for name in names)
+    products, intervals = added_up(known, counts)
+    size, quantities, renumbered = len(products), np.zeros(len(products)), []
+    for own, own_cells, own_quantities in zip(known, cells, so_far):
+        at = np.searchsorted(products, own)
+        renumbered.append(at[own_cells // len(own)] * size + at[own_cells % len(own)])
+        quantities[at] = own_quantities
+    gram = SparseGram(size, *added_up(renumbered, values))
+    return products, intervals.astype(np.int64), gram, added_up(known, moments)[1], quantities
+
+
+def _solve(lots: pa.Table) -> pa.Table:
+    """Solve without negative slopes by block pivoting, and answer each lot for its own products."""
     products, intervals, gram, moments, earlier = _added(lots)
     fitted = intervals >= _MIN_INTERVALS
     free = earlier > 0 if earlier.any() else fitted
     for _ in range(_PIVOTS):
-        slopes = np.zeros(len(products))
-        slopes[free] = np.linalg.solve(gram[np.ix_(free, free)], moments[free])
-        misplaced = fitted & np.where(free, slopes < 0, moments > gram @ slopes)
+        slopes = gram.solve(free, moments)
+        misplaced = fitted & np.where(free, slopes < 0, moments > gram.times(slopes))
         if not misplaced.any():
             break
         free = free ^ misplaced
-    return pd.DataFrame([(lots["ingredient"].iloc[0], products, intervals, np.maximum(slopes, 0))])
+    slopes = np.maximum(slopes, 0)
+    answers = (slopes[np.searchsorted(products, own)] for own in _arrays(lots["products"]))
+    keys = lots["lot"].to_pylist(), lots["ingredient"].to_pylist()
+    return _table(list(zip(*keys, answers)), _FIT_SCHEMA)
 
 
-def _errors(lots: pd.DataFrame) -> pd.DataFrame:
-    """The standard error of each product's quantity; infinite where there are too few intervals."""
-    products, intervals, gram, _, _ = _added(lots)
+def _pairs(lots: pa.Table) -> pa.Table:
+    """Each product's quantity and its standard error, which is infinite for too few intervals."""
+    products, intervals, gram, _, quantities = _added(lots)
     fitted = intervals >= _MIN_INTERVALS
-    errors, spare_rows = np.full(len(products), np.inf), lots["rows"].sum() - fitted.sum()
+    rows, misfit = (lots[name].to_numpy().sum() for name in ("rows", "misfit"))
+    errors, spare_rows = np.full(len(products), np.inf), rows - fitted.sum()
     if spare_rows >= _MIN_INTERVALS:
-        noise = max(lots["misfit"].sum() / spare_rows, _PRECISION)
-        variances = np.linalg.inv(gram[np.ix_(fitted, fitted)]).diagonal()
-        errors[fitted] = noise * np.sqrt(abs(variances))
-    return pd.DataFrame([(lots["ingredient"].iloc[0], errors)])
+        noise = max(misfit / spare_rows, _PRECISION)
+        errors[fitted] = noise * np.sqrt(abs(gram.inverse_diagonal(fitted)[fitted]))
+    ingredient = pa.repeat(lots["ingredient"][0], len(products))
+    return pa.table([ingredient, products, quantities, errors, intervals], _names(_PAIRS_SCHEMA))
+
+
+def _ranks(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]
+
+
+def _present(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Without sorting: the distinct small numbers, each one's rank, and how often they occur."""
+    counts = np.bincount(places)
+    return np.flatnonzero(counts), (np.cumsum(counts > 0) - 1)[places], counts[counts > 0]
+
+
+def _arrays(lists: pa.ChunkedArray) -> list[np.ndarray]:
+    return [one.values.to_numpy() for one in lists]
+
+
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    """Rows of numbers and arrays."""
+
+    def column(values: tuple) -> pa.Array:
+        if not isinstance(values[0], np.ndarray):
+            return pa.array(np.array(values))
+        offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(values))
+
+    return pa.table(list(map(column, zip(*rows))), _names(schema))
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(",")]

@@ -12,6 +12,7 @@ from cogledger.learning.launches import predict_launches
 from cogledger.learning.neighbours import similar_forces
 from cogledger.learning.playstyles import playstyles
 from cogledger.learning.profiles import profiles as profiles_of
+from cogledger.learning.sparse_gram import SparseGram
 from cogledger.operators import sizing
 from cogledger.plans.inputs import latest_facts
 from cogledger.plans.learning import queries
@@ -323,6 +324,23 @@ def test_planted_recipes_are_recovered_whatever_else_the_table_holds(spark, monk
     assert inferred(table.union(table).union(unrelated.drop("copy"))) == pytest.approx(found)
 
 
+def test_the_sums_of_many_mods_stay_sparse_and_solve_like_dense_ones():
+    rng, n_rows, size = np.random.default_rng(0), 4000, 1002
+    mods = np.arange(n_rows) // 20
+    columns = np.column_stack([0 * mods, 0 * mods + 1, *(2 + 5 * mods + at for at in range(5))])
+    gains, made, used = rng.random(columns.shape), np.zeros((n_rows, size)), np.ones(n_rows)
+    np.put_along_axis(made, columns, gains, axis=1)
+    listed = 7 * np.arange(n_rows + 1), columns.ravel(), gains.ravel()
+    cells, values, moments, _, _ = recipes._sums(used, *listed, np.zeros(size), None)
+    gram, chosen = SparseGram(size, cells, values), np.arange(size) % 7 != 3
+    assert len(cells) < 6 * size and len(gram.core) < size / 4
+
+    inverse = np.linalg.inv(made[:, chosen].T @ made[:, chosen])
+    slopes = inverse @ made[:, chosen].T @ used
+    assert gram.solve(chosen, moments)[chosen] == pytest.approx(slopes, abs=1e-6)
+    assert gram.inverse_diagonal(chosen)[chosen] == pytest.approx(inverse.diagonal())
+
+
 def test_recipes_of_odd_counters_are_finite(spark, odd_dir):
     assert np.isfinite(tuples(queries.recipe_inference(spark, odd_dir), "quantity")).all()
 
