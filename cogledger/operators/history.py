@@ -1,16 +1,27 @@
 """How a game's imports relate to each other: what each holds, adds and loses."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cogledger.functions.kinds import is_tech_kind, is_tree_fact
-from cogledger.model import FACT_COLUMNS, FORCE, IMPORT
-from cogledger.operators.sizing import divide, lookup, pin
+from cogledger.functions.numbers import quotient
+from cogledger.model import FACT_COLUMNS, FORCE, IMPORT, TICKS_PER_HOUR
+from cogledger.operators.sizing import divide, lookup, measure, pin
+from cogledger.session import ship_by_value
+
+ship_by_value(__name__)
 
 # What a fact says, as opposed to when it was imported.
 _CONTENT = tuple(name for name in FACT_COLUMNS if name != "date")
 _TREE_ELEMENT = ("data_subtype", "research", "target")
 
+_COUNTS = ("facts", "distinct_facts", "null_values")
+_BYTES_PER_LOT = 2**25
+
 # Goes through a game's pieces from the newest, handing each the gaps that are still open in it.
 _GAPS_OF_PIECES = """
     aggregate(
@@ -63,14 +74,33 @@ def stitch(stored: DataFrame, waiting: DataFrame) -> DataFrame:
 
 
 def import_sizes(facts: DataFrame) -> DataFrame:
-    """How many facts each import has, how many differ, how many lack a value, and its last tick."""
-    distinct = facts.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
-    return distinct.groupBy(*IMPORT).agg(
-        F.sum("copies").alias("facts"),
-        F.count("*").alias("distinct_facts"),
-        F.sum(F.when(F.isnull("value"), F.col("copies")).otherwise(0)).alias("null_values"),
-        F.max("ig_tick").alias("last_tick"),
+    """How many facts each import has, how many differ, how many lack a value, and its last tick.
+
+    Equal facts share a *section*: a force's facts of one type and game hour. Sections are counted
+    where they are read, and only those that turn up in several places are shuffled and recounted.
+    """
+    section = F.xxhash64("force", "data_type", quotient("ig_tick", TICKS_PER_HOUR))
+    facts = facts.select(*FACT_COLUMNS, section.alias("section"))
+    totals = [*(F.sum(name).alias(name) for name in _COUNTS), F.max("last_tick").alias("last_tick")]
+    numbers = ", ".join(f"{name} long" for name in ("section", *_COUNTS, "last_tick"))
+    counted = pin(
+        facts.mapInArrow(_section_sizes, f"{facts.select(*IMPORT).schema.toDDL()}, {numbers}")
+        .groupBy(*IMPORT, "section")
+        .agg(*totals, F.count("*").alias("places"))
+        .withColumn("section", F.when(F.col("places") > 1, F.col("section")))
+        .groupBy(*IMPORT, "section")
+        .agg(*totals)
     )
+    # Inside a struct, nulls match each other.
+    key = F.struct(*IMPORT, "section").alias("key")
+    scattered = measure(counted.where("section IS NOT NULL").select(key))
+    sizes = counted.where("section IS NULL").drop("section")
+    if not scattered.count:
+        return sizes
+    rest = lookup(facts.select("*", key), scattered, ["key"], "left_semi", spread_by=_CONTENT)
+    distinct = rest.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
+    recounted = distinct.selectExpr(*IMPORT, "copies", "1", "nvl2(value, 0, copies)", "ig_tick")
+    return sizes.union(recounted).groupBy(*IMPORT).agg(*totals)
 
 
 def import_audit(facts: DataFrame) -> DataFrame:
@@ -208,6 +238,30 @@ def restore(compacted: DataFrame, imports: DataFrame) -> DataFrame:
     return lots.withColumn("copy", copy).select(*FACT_COLUMNS)
 
 
+def _section_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sizes of the sections within each lot of a task's facts."""
+    key = [*IMPORT, "section"]
+    totals = [("count_all", "sum"), ("count_all", "count"), ("nulls", "sum"), ("ig_tick", "max")]
+    for lot in _lots(batches):
+        distinct = lot.group_by(lot.column_names, use_threads=False).aggregate([([], "count_all")])
+        nulls = pc.if_else(distinct["value"].is_null(), distinct["count_all"], 0)
+        sections = distinct.append_column("nulls", nulls).group_by(key, use_threads=False)
+        sizes = sections.aggregate(totals).select([*key, *map("_".join, totals)])
+        yield from sizes.rename_columns([*key, *_COUNTS, "last_tick"]).to_batches()
+
+
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, size = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_PER_LOT:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _imports(facts: DataFrame) -> DataFrame:
     """Each import with its number in its game and the dates of its neighbours."""
     by_date = _by_date("game_name")

@@ -1,5 +1,7 @@
 """The stored history of all games: facts, rejections and the record of what was loaded."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +29,10 @@ _SCHEMAS = {
 }
 _BY_DAY = ("facts", "rejections")
 
+# Shuffled facts take ten times their size when sorted, and a fifth of it as Parquet.
+_TASK_BYTES = 32 * 2**20
+_SMALL_FILE_BYTES = _TASK_BYTES // 8
+
 
 class FactStore(Store):
     """The fact table and its companions. An empty or missing folder is an empty store.
@@ -39,6 +45,8 @@ class FactStore(Store):
     ``rejections`` in one pass.
     """
 
+    write_settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_TASK_BYTES)}
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, _SCHEMAS)
 
@@ -74,12 +82,35 @@ class FactStore(Store):
         holding = lookup(holding, imports, IMPORT, "left_semi", spread_by=["path"])
         files = [f"{name}/{path}" for (path,) in holding.select("path").distinct().collect()]
         if files:
-            paths = (filesystem.literal(f"{self.root}/{file}") for file in files)
-            rows = self.spark.read.schema(self.schemas[name]).parquet(*paths)
+            rows = self._rows_in(name, files)
             others = lookup(rows, imports, IMPORT, "left_anti", spread_by=rows.columns)
             change.write(**{name: others})
             change.retired += files
 
+    def compact(self, keep: int = 0) -> None:
+        """Make all commits but the ``keep`` oldest one, merging the small files of each day."""
+        with self.transaction(keep=keep) as change:
+            tables = {name: self._current(name, change.merged) for name in self.schemas}
+            small = {name: self._small_files(change, name, tables[name]) for name in _BY_DAY}
+            change.write(**tables | small)
+
+    def _small_files(self, change: Change, name: str, stored: DataFrame) -> DataFrame:
+        """The rows to merge. A full file, or a day's only small one, is carried over as it is."""
+        files = sorted("/".join([name, *uri.split("/")[-3:]]) for uri in stored.inputFiles())
+        by_day = defaultdict(list)
+        for file in files:
+            if filesystem.file_bytes(self.spark, f"{self.root}/{file}") < _SMALL_FILE_BYTES:
+                by_day[file.split("/")[2]].append(file)
+        merging = [file for small in by_day.values() if len(small) > 1 for file in small]
+        change.carried += sorted(set(files) - set(merging))
+        emptied = tuple(change.emptied())
+        change.retired += [file for file in merging if file.startswith(emptied)]
+        return self._rows_in(name, merging) if merging else stored.limit(0)
+
+    def _rows_in(self, name: str, files: list[str]) -> DataFrame:
+        paths = (filesystem.literal(f"{self.root}/{file}") for file in files)
+        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
+
     def _partitions(self, name: str) -> str:
         return "commit string, day date" if name in _BY_DAY else "commit string"
 
@@ -95,10 +126,13 @@ class FactStore(Store):
             super()._write(staged, name, rows)
 
     def _complete(self, change: Change) -> None:
-        super()._write(change.folder, "dates", change.table("facts").select(*IMPORT).distinct())
+        facts = self.written("facts", change.merged) if change.carried else change.table("facts")
+        super()._write(change.folder, "dates", facts.select(*IMPORT).distinct())
+        emptied = change.emptied()
         for name in reversed(self.schemas):
             folders = self.folders(name, change.merged)
-            change.retired += [folder.removeprefix(f"{self.root}/") for folder in folders]
+            folders = (folder.removeprefix(f"{self.root}/") for folder in folders)
+            change.retired += [folder for folder in folders if folder not in emptied]
 
 
 def _write_by_day(rows: DataFrame, folder: str, *outer_partitions: str) -> None:

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    system, target = resolve(spark, path)
+    return system.getFileStatus(target).getLen()
+
+
 def task_uri(spark: SparkSession, path: str) -> str:
     """The URI by which PyArrow finds a path from inside a task."""
     system, target = resolve(spark, path)

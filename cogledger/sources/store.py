@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cogledger.operators.sizing import lookup
-from cogledger.session import concurrently
+from cogledger.session import concurrently, unless_set
 from cogledger.sources import filesystem
 
 # This many commits are merged into one.
@@ -32,10 +32,13 @@ class Commit(NamedTuple):
 
 
 class Change:
-    """A write in the making, which takes the place of the ``merged`` commits."""
+    """A write in the making, which takes the place of the ``merged`` commits.
+
+    Their ``carried`` files become part of it as they are.
+    """
 
     def __init__(self, store: "Store", number: int, merged: list[Commit]):
-        self.store, self.merged, self.retired = store, merged, []
+        self.store, self.merged, self.retired, self.carried = store, merged, [], []
         merges = max((commit.merges + 1 for commit in merged), default=0)
         self.commit = Commit(f"{number:010d}-{uuid.uuid4().hex[:12]}", merges)
         self.folder = f"{store.root}/_staged/{self.commit.id}"
@@ -43,7 +46,12 @@ class Change:
     def write(self, **tables: DataFrame) -> None:
         """Add rows to tables by keyword."""
         store, folder = self.store, self.folder
-        concurrently(store.spark, lambda name: store._write(folder, name, tables[name]), tables)
+        with unless_set(store.spark, store.write_settings):
+            concurrently(store.spark, lambda name: store._write(folder, name, tables[name]), tables)
+
+    def emptied(self) -> list[str]:
+        """The folders that files are carried out of."""
+        return sorted({"/".join(path.split("/")[:2]) for path in self.carried})
 
     def table(self, name: str) -> DataFrame:
         """What has been written to a table so far."""
@@ -58,6 +66,9 @@ class Store:
     # Whether later rows take the place of earlier ones, so that only all commits can be merged.
     supersedes = False
 
+    # Spark settings for writes, where the session leaves them open.
+    write_settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -118,6 +129,10 @@ class Store:
         moves = [(path, f"_retired/{own}/{path}") for path in change.retired]
         for name in (name for name in self.schemas if f"table={name}" in staged):
             moves.append((f"_staged/{own}/table={name}", f"{name}/commit={own}"))
+        for path in change.carried:
+            name, _, within = path.split("/", 2)
+            moves.append((path, f"{name}/commit={own}/{within}"))
+        moves += [(path, f"_retired/{own}/_emptied/{path}") for path in change.emptied()]
         record = {"label": label, "live": [*live[:keep], change.commit], "moves": moves}
         if label:
             filesystem.make_folders(self.spark, f"{self._attempts(label)}/{number}")

@@ -67,6 +67,21 @@ def test_replacing_twice_and_compacting_change_nothing(spark, odd_dir, tmp_path)
     assert len(store.folders("facts")) == 1
 
 
+def test_compacting_rewrites_only_the_files_that_it_can_merge(spark, tmp_path):
+    store, later = FactStore(spark, str(tmp_path)), DATE + timedelta(1)
+    rows = [fact("SOLID/INPUT", "a", "1", date=later), *[fact("SOLID/INPUT", "b", None)] * 2]
+    store.commit(facts=facts(spark, rows[:2]))
+    store.commit(facts=facts(spark, rows[2:]))
+    (alone,) = (tmp_path / "facts").glob(f"*/day={later.date()}/*.parquet")
+    store.compact()
+    (folder,) = (tmp_path / "facts").iterdir()
+    names = [file.name for file in folder.glob("*/*.parquet")]
+    assert len(names) == 2 and alone.name in names
+    plain = spark.read.parquet(f"{tmp_path}/facts")
+    assert tuples(plain, *FACT_COLUMNS) == tuples(store.facts()) == tuples(facts(spark, rows))
+    assert tuples(store.latest()) == rows[:1]
+
+
 def test_a_load_that_dies_midway_is_finished_exactly_once(spark, odd_dir, tmp_path, monkeypatch):
     store, waiting = FactStore(spark, str(tmp_path)), waiting_lines(spark, odd_dir)
     expected = run_sql(statement("resume_import"), odd_dir)

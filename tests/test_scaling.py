@@ -115,6 +115,15 @@ def test_restoring_from_a_compacted_history_adds_no_shuffle(many_facts, plan_of)
     assert tuples(restored) == tuples(many_facts)
 
 
+def test_imports_are_sized_without_shuffling_facts_that_lie_together(spark, plan_of):
+    rows = [fact("SOLID/INPUT", "cog", value, game=g) for g in ("a", None) for value in ("", None)]
+    table = facts(spark, [*rows, *rows, fact("FLUID/INPUT", "oil", "1", 120, game="a")])
+    together, scattered = map(history.import_sizes, (table.coalesce(1), table.repartition(5)))
+    assert "data_name" not in plan_of(together)
+    for sizes in (together, scattered):
+        assert tuples(sizes.drop("date")) == [(None, 4, 2, 2, 60), ("a", 5, 3, 2, 120)]
+
+
 def test_dividing_deals_out_a_hot_key(spark, tight_limits):
     rows = sizing.divide(spark.range(20_000).selectExpr("0 AS key"), "key")
     per_task = tuples(rows.groupBy(F.spark_partition_id()).count(), "count")
