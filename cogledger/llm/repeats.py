@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cogledger import settings
 from cogledger.llm import arrays, corpus, words
 from cogledger.llm.suffix_index import PREFIX_BYTES, SuffixIndex
-from cogledger.operators.sizing import split_by_size
+from cogledger.operators.sizing import measure, split_by_size
 from cogledger.sources.scratch import ScratchTable
 
 _PIECES_PER_TASK = 150_000
@@ -42,7 +42,7 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, batches: int = 5
 def repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
     """Turn the matches of a ``SuffixIndex`` into the byte spans that occur earlier.
 
-    ``texts`` holds all documents that the matches name. Reaches that only share a prefix are
+    ``texts`` holds all documents that the matches name. Reaches that agree only in part are
     compared byte for byte: in one task per prefix, or window by window if a prefix is too common.
     """
     end = (F.col("start") + F.col("length")).alias("end")
@@ -57,6 +57,9 @@ def repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int) -> Dat
     def compare(pieces: pa.Table) -> pa.Table:
         return _repeated_windows(pieces, min_length)
 
+    named = measure(matches.where("NOT repeated").select("doc_id").distinct())
+    if named.fits_broadcast:
+        texts = texts.join(named.join_side(), "doc_id", "left_semi")
     cut = texts.join(doubtful.hint("shuffle_hash"), "doc_id").mapInArrow(
         cut_out, "prefix long, doc_id long, start int, lead int, piece binary"
     )

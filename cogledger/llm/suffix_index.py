@@ -6,10 +6,15 @@ windows that elect a suffix lie side by side, and the text that they cover is it
 
 A level is a table of pages of such suffixes, sorted by their first 24 bytes and then by a digest of
 their reach. Levels are merged in ranges of even size, however often one passage occurs.
+
+The larger a corpus, the more suffixes share 24 bytes by chance. But a window also has at least half
+of its other bytes on one side of those, so reaches matter to each other only if such a *flank* is
+equal too.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,15 +39,18 @@ _ENTRY = np.dtype(
         ("start", ">i4"),
         ("length", ">i4"),
         ("lead", ">i4"),
+        ("flanks", np.uint16, 2),
     ]
 )
 _BYTES = np.dtype(f"S{_ENTRY.itemsize}")
 _SIGN_BIT = np.iinfo(np.int64).min
 _KNOWN_REPEAT = -1
 
-_PAGE_SCHEMA = "size long, entries binary, samples array<binary>"
+_PAGE_SCHEMA = "size long, entries binary, ends binary, samples array<binary>"
+_PIECE_SCHEMA = "run int, size long, entries binary, part long"
 _MATCH_SCHEMA = "doc_id long, start int, length int, lead int, repeated boolean"
-_PAGE_ENTRIES = 2**14
+# Not a power of two, at which the byte positions of a page would compete for the same cache lines.
+_PAGE_ENTRIES = 2**14 + 64
 _SAMPLE_STEP = 256
 
 # The ranges are chosen from so many samples for each, and from a bounded number in all.
@@ -75,7 +83,7 @@ class Level(NamedTuple):
 
     @property
     def matches(self) -> DataFrame:
-        return self.rows.where("size IS NULL").drop("size", "entries", "samples")
+        return self.rows.where("size IS NULL").drop("size", "entries", "ends", "samples")
 
     def drop(self) -> None:
         if self.scratch:
@@ -103,8 +111,8 @@ class SuffixIndex:
         compares neighbours. It also writes the batch's level, with those of equal size merged in.
 
         A match is a reach (``doc_id``, ``start``, ``length``, ``lead``) of this or an older batch.
-        If ``repeated``, all of it occurs earlier. If not, it shares its suffix's first bytes with
-        another reach, and ``repeats.repeated_spans`` settles which of its windows occur earlier.
+        If ``repeated``, all of it occurs earlier. If not, it may share windows with another reach,
+        and ``repeats.repeated_spans`` settles which of its windows occur earlier.
         """
         min_length = self.min_length
 
@@ -136,27 +144,23 @@ class SuffixIndex:
         """The matches of the last run, and the pages of all but the ``staying`` oldest as one."""
         newest = len(runs) - 1
         numbered = (run.rows.withColumn("run", F.lit(at)) for at, run in enumerate(runs))
-        pages = (rows.where("size > 0").select("run", "entries", "samples") for rows in numbered)
-        pages = reduce(DataFrame.union, pages)
+        pages = (rows.select("run", "size", "entries", "ends", "samples") for rows in numbered)
+        pages = reduce(DataFrame.union, pages).where("size > 0")
         bounds = _range_bounds(pages, sum(run.size for run in runs), self.entries_per_task)
         shared_bounds = pages.sparkSession.sparkContext.broadcast(bounds)
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for page in corpus.one_by_one(batches):
-                entries = _unpacked(page["entries"])
-                parts = np.searchsorted(shared_bounds.value, entries)
-                routes, offsets = corpus.parcels(page["run"][0].cast(pa.int64()), parts)
-                yield pa.record_batch({**routes, "entries": _packed(entries, offsets)})
+            return (_routed(page, shared_bounds.value) for page in corpus.one_by_one(batches))
 
         def scan(pieces: pa.Table) -> pa.Table:
-            data, offsets = arrays.from_binary(pieces["entries"])
-            origins = pieces["block"].to_numpy().repeat(np.diff(offsets) // _BYTES.itemsize)
+            entries = np.concatenate(list(map(_expanded, pieces["entries"], pieces["size"])))
+            origins = pieces["run"].to_numpy().repeat(pieces["size"].to_numpy())
             # The stable sort finds the sorted pieces and only merges them.
-            order = np.argsort(data.view(_BYTES), kind="stable")
-            entries, origins = data.view(_BYTES)[order], origins[order]
+            order = np.argsort(entries, kind="stable")
+            entries, origins = entries.take(order), origins[order]
             return _scanned(entries, origins == newest, origins >= staying)
 
-        sent = pages.drop("samples").mapInArrow(cut, f"{corpus.ROUTES}, entries binary")
+        sent = pages.drop("samples").mapInArrow(cut, _PIECE_SCHEMA)
         ranges = corpus.by_part(sent, len(bounds) + 1)
         return ranges.applyInArrow(scan, f"{_PAGE_SCHEMA}, {_MATCH_SCHEMA}")
 
@@ -181,6 +185,8 @@ class StoredSuffixIndex(SuffixIndex):
         self._store = Store(spark, f"{folder}/windows-of-{min_length}", schemas)
         self._n_batches = self._store.version()
         self.levels = [self._read_level(commit) for commit in self._store.live_commits()]
+        if self.levels and self.levels[0].rows.where("size > 0 AND ends IS NULL").count():
+            raise ValueError(f"{folder} holds an index of an older format; build it anew")
 
     @property
     def n_batches(self) -> int:
@@ -214,8 +220,37 @@ def _pages(entries: np.ndarray) -> pa.Table:
     samples = entries[_SAMPLE_STEP - 1 :: _SAMPLE_STEP].copy()
     samples = _packed(samples, np.arange(len(samples) + 1))
     samples = arrays.to_lists(samples, offsets // _SAMPLE_STEP)
-    columns = [np.diff(offsets), _packed(entries, offsets), samples]
-    return pa.table(columns, ["size", "entries", "samples"])
+    ends = entries[np.column_stack([offsets[:-1], offsets[1:] - 1]).ravel()]
+    ends = _packed(ends, 2 * np.arange(len(offsets)))
+    columns = [np.diff(offsets), _compressed(entries, offsets), ends, samples]
+    return pa.table(columns, ["size", "entries", "ends", "samples"])
+
+
+def _routed(page: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+    """A row for each range that a page reaches into. Most pages of a level go on unopened."""
+    first, last = np.searchsorted(bounds, _unpacked(page["ends"]))
+    if first == last:
+        sizes, pieces, parts = page["size"], page["entries"], np.array([first])
+    else:
+        entries = _expanded(page["entries"][0], page["size"][0])
+        cuts = np.searchsorted(entries, bounds[first:last], "right")
+        sizes = np.diff(cuts, prepend=0, append=len(entries))
+        parts, sizes = first + np.flatnonzero(sizes), sizes[sizes > 0]
+        pieces = _compressed(entries, arrays.offsets_of(sizes))
+    columns = [pa.repeat(page["run"][0], len(sizes)), sizes, pieces, parts]
+    return pa.record_batch(columns, ["run", "size", "entries", "part"])
+
+
+def _compressed(entries: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Stretches of entries, each laid out by byte position, since neighbours agree in many."""
+    rows, codec = entries.view(np.uint8).reshape(-1, _BYTES.itemsize), pa.Codec("zstd", 1)
+    planes = (np.ascontiguousarray(rows[start:end].T) for start, end in pairwise(offsets))
+    return pa.array([codec.compress(data.ravel(), asbytes=True) for data in planes], pa.binary())
+
+
+def _expanded(data: pa.Scalar, size: pa.Scalar) -> np.ndarray:
+    planes = pa.decompress(data.as_buffer(), size.as_py() * _BYTES.itemsize, "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(_BYTES.itemsize, -1).T.ravel().view(_BYTES)
 
 
 def _packed(entries: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -254,9 +289,26 @@ def _suffixes(rows: pa.Table, min_length: int) -> Iterator[np.ndarray]:
         entries["doc_id"] = doc_ids[texts] ^ _SIGN_BIT
         entries["start"], entries["length"] = first + starts - bounds[texts], ends - starts
         entries["lead"] = np.where(again[kept], _KNOWN_REPEAT, elected[starts] - starts)
+        entries["flanks"] = _flanks(stretch, starts, elected[starts], ends, min_length)
         yield entries.view(_BYTES)
 
 
+def _flanks(
+    data: np.ndarray, starts: np.ndarray, suffixes: np.ndarray, ends: np.ndarray, min_length: int
+) -> np.ndarray:
+    """Short hashes of bytes from each reach's left and right flank; 0 where it has no whole one."""
+    chunks, width = words.eight_bytes(data), (min_length - PREFIX_BYTES) // 2
+
+    def hashed(far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        outer, inner = (chunks[at.clip(0, len(data))] for at in (far, near))
+        hashes = np.maximum(arrays.mix(arrays.mix(outer) + inner) >> 48, 1)
+        return hashes * ((far >= starts) & (far + 8 <= ends))
+
+    last = suffixes + PREFIX_BYTES - 8
+    left = hashed(suffixes - width, suffixes - width // 2)
+    return np.column_stack([left, hashed(last + width, last + width // 2)])
+
+
 def _elections(data: np.ndarray, min_length: int) -> np.ndarray:
     """For each window, the first position in it whose next ``PREFIX_BYTES`` hash lowest."""
     chunks, count = np.ascontiguousarray(words.eight_bytes(data)), len(data) - PREFIX_BYTES + 1
@@ -278,10 +330,15 @@ def _scanned(packed: np.ndarray, is_new: np.ndarray, merges: np.ndarray) -> pa.T
     is_first = (opens | arrays.changes(entries["digest"])) & (entries["lead"] != _KNOWN_REPEAT)
     offsets = np.append(np.flatnonzero(opens), len(opens))
     shared = (arrays.sums(is_first, offsets) > 1) & (arrays.sums(is_first & is_new, offsets) > 0)
+    rivals, matched = np.flatnonzero(is_first & shared.repeat(np.diff(offsets))), ~is_first
+    prefixes = np.cumsum(opens)[rivals]
+    for flanks in entries["flanks"][rivals].T:
+        _, groups = arrays.distinct(prefixes, flanks)
+        agreeing = (np.bincount(groups) > 1) & (np.bincount(groups, is_new[rivals]) > 0)
+        matched[rivals[agreeing[groups] & (flanks > 0)]] = True
     # The outermost prefixes may go on in the next ranges.
-    shared[[0, -1]] = True
+    matched[: offsets[1]] = matched[offsets[-2] :] = True
 
-    matched = ~is_first | np.repeat(shared, np.diff(offsets))
     found = packed[matched].view(_ENTRY)
     matches = {
         "doc_id": found["doc_id"] ^ _SIGN_BIT,

@@ -75,5 +75,13 @@ def test_a_stored_index_matches_each_run_s_batch_against_all_earlier_ones(spark,
     assert sorted(map(tuple, result.collect())) == window_by_window(rows, 100)
 
 
+def test_a_common_short_phrase_does_not_send_its_surroundings_to_be_compared(spark):
+    chance, phrase = random.Random(2), "a made-up phrase that every text holds"
+    noise = [chance.randbytes(100).hex() for _ in range(1000)]
+    rows = [(at, noise[2 * at] + phrase + noise[2 * at + 1]) for at in range(500)]
+    rows = [(at, text.replace("made-up", f"made-{at % 25:02}")) for at, text in rows]
+    assert SuffixIndex().add(corpus.texts_by_id(documents(spark, rows))).count() <= 6
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
