@@ -7,6 +7,7 @@ a guess: it is measured first, and there is always a second way for what is too
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField, TimestampNTZType
 
 from cogledger import settings
-from cogledger.session import shared_folder
+from cogledger.session import shared_folder, unless_set
 
 _SAMPLED = 0.01
 _MOST_OVERLOAD = 4
@@ -92,6 +93,19 @@ def divide(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def bounded_splits(table: DataFrame) -> AbstractContextManager[None]:
+    """For the length of a block, cut the table's files into splits by their number of rows.
+
+    Spark goes by bytes on disk, so a split of well compressed files is gigabytes in memory. A task
+    that feeds many partitions buffers all of that, and spills it before writing it to the shuffle.
+    A split is still at least one row group, and a session's own number of splits is kept.
+    """
+    spark = table.sparkSession
+    needed = math.ceil(table.count() / settings.ROWS_PER_TASK.of(spark) / _MOST_OVERLOAD)
+    splits = max(needed, spark.sparkContext.defaultParallelism)
+    return unless_set(spark, {"spark.sql.files.minPartitionNum": str(splits)})
+
+
 def lookup(
     rows: DataFrame,
     other: DataFrame | Measured,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cogledger.loading import exports, imports, requests
 from cogledger.loading.current import CounterTable, LatestImportTable
 from cogledger.operators import history, parsing
-from cogledger.operators.sizing import pin
+from cogledger.operators.sizing import bounded_splits, pin
 from cogledger.plans.inputs import (
     lines_to_parse,
     store_with_history,
@@ -93,7 +93,9 @@ def export_game_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a history in which each fact stands once, with the span of imports that hold it."""
-    return save(history.compact(stored_facts(spark, data_dir)), scratch_path(spark, "history"))
+    facts = stored_facts(spark, data_dir)
+    with bounded_splits(facts):
+        return save(history.compact(facts), scratch_path(spark, "history"))
 
 
 def stitch_game_history(spark: SparkSession, data_dir: str) -> DataFrame:

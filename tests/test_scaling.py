@@ -115,6 +115,21 @@ def test_restoring_from_a_compacted_history_adds_no_shuffle(many_facts, plan_of)
     assert tuples(restored) == tuples(many_facts)
 
 
+def test_a_history_reaches_its_compaction_in_splits_of_bounded_size(spark, tmp_path, monkeypatch):
+    total = 2000 * spark.sparkContext.defaultParallelism
+    table = facts(spark, [fact("SOLID/INPUT", "cog", "1", tick) for tick in range(total)])
+    table.coalesce(1).write.option("maxRecordsPerFile", 250).parquet(f"{tmp_path}/raw_data.parquet")
+
+    def split_sizes(rows):
+        return rows.groupBy(F.spark_partition_id().alias("split")).count()
+
+    monkeypatch.setattr(history, "compact", split_sizes)
+    with configured(spark, {settings.ROWS_PER_TASK.key: 125}):
+        counts = [count for _, count in JOBS["compact_history"](spark, str(tmp_path)).collect()]
+    assert sum(counts) == total and max(counts) <= 500
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_imports_are_sized_without_shuffling_facts_that_lie_together(spark, plan_of):
     rows = [fact("SOLID/INPUT", "cog", value, game=g) for g in ("a", None) for value in ("", None)]
     table = facts(spark, [*rows, *rows, fact("FLUID/INPUT", "oil", "1", 120, game="a")])
